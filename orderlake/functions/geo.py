@@ -40,3 +40,8 @@ def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column)
     # Rounding can push the value just outside the domain of the root and the arc sine.
     clamped = F.least(F.greatest(spread, F.lit(0.0)), F.lit(1.0))
     return F.when(spread.isNotNull() & ~F.isnan(spread), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamped)))
+
+
+def shipping_km() -> Column:
+    """Distance from ``seller_lat`` and ``seller_lng`` to ``customer_lat`` and ``customer_lng``."""
+    return great_circle_km(*map(F.col, ("seller_lat", "seller_lng", "customer_lat", "customer_lng")))

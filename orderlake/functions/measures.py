@@ -43,3 +43,17 @@ def correlation(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation; null when either side is constant, where ``corr`` would fail in ANSI mode."""
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def delay_figures() -> list[Column]:
+    """Aggregates over delivered orders: ``delivered_orders``, ``late_orders`` and ``delay_rate``."""
+    return [
+        F.count("*").alias("delivered_orders"),
+        F.sum("is_delayed").alias("late_orders"),
+        F.avg("is_delayed").alias("delay_rate"),
+    ]
+
+
+def period_level() -> Column:
+    """What a row of a rollup over ``ano`` and ``mes`` stands for: 'month', 'year' or 'total'."""
+    return F.when(F.grouping("ano") == 1, "total").when(F.grouping("mes") == 1, "year").otherwise("month")

@@ -23,25 +23,19 @@ _END_OF_SECOND_PLANE = 0x20000
 
 
 @cache
-def _ascii_forms() -> tuple[dict[str, str], dict[str, str]]:
-    """What NFKD leaves of each non-ASCII character in ASCII: one-character forms, and longer ones."""
+def _ascii_forms() -> str:
+    """A JSON object with what NFKD leaves in ASCII of each other character, where it leaves anything."""
     characters = filter(unicodedata.decomposition, map(chr, range(0x80, _END_OF_SECOND_PLANE)))
     forms = {char: "".join(filter(str.isascii, unicodedata.normalize("NFKD", char))) for char in characters}
-    return (
-        {char: form for char, form in forms.items() if len(form) == 1},
-        {char: form for char, form in forms.items() if len(form) > 1},
-    )
+    return json.dumps({char: form for char, form in forms.items() if form}, ensure_ascii=False)
 
 
 def to_ascii(text: Column) -> Column:
     """Decompose by Unicode NFKD and drop what is not ASCII: 'ã' gives 'a', 'ﬁ' gives 'fi', an emoji nothing."""
-    short_forms, long_forms = _ascii_forms()
-    long_form_of = F.from_json(F.lit(json.dumps(long_forms, ensure_ascii=False)), "map<string,string>")
-    to_expand = F.regexp_extract_all(text, F.lit(f"{_NON_ASCII}(?<=[{''.join(long_forms)}])"), 0)
-    expanded = F.reduce(F.array_distinct(to_expand), text, lambda done, char: F.replace(done, char, long_form_of[char]))
-    translated = F.translate(expanded, "".join(short_forms), "".join(short_forms.values()))
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, text).otherwise(F.regexp_replace(translated, _NON_ASCII, ""))
+    form_of = F.from_json(F.lit(_ascii_forms()), "map<string,string>")
+    foreign = F.array_distinct(F.regexp_extract_all(text, F.lit(_NON_ASCII), 0))
+    replaced = F.reduce(foreign, text, lambda done, char: F.replace(done, char, F.coalesce(form_of[char], F.lit(""))))
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(replaced)
 
 
 def clean_name(text: Column) -> Column:

@@ -27,12 +27,3 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
 def sum_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add up all other columns for each key."""
     return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
-
-
-def matching(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of a large ``lookup`` that ``rows`` refer to.
-
-    An outer join has to shuffle its large side however few rows look into it. This semi-join comes
-    first and only scans it, whenever ``rows`` are few enough to be broadcast.
-    """
-    return lookup.join(rows.select(key).distinct(), key, "left_semi")

@@ -101,6 +101,14 @@ REQUIRED = {
     PAYMENTS: PAYMENTS.key,
     REVIEWS: REVIEWS.key,
 }
+# The most characters that the warehouse's text columns hold.
+MAX_LENGTHS = {
+    CUSTOMERS: {"city_final": 100, "customer_state": 2, "location_full": 255},
+    PRODUCTS: {"product_id": MAX_ID_LENGTH, "product_category_name": 100},
+    SELLERS: {"city_final": 100, "seller_state": 2, "location_full": 255},
+    SALES: {"order_status": MAX_LABEL_LENGTH},
+    PAYMENTS: {"payment_type": MAX_LABEL_LENGTH},
+}
 
 
 def in_calendar(time: Column | str) -> Column:
@@ -131,19 +139,31 @@ def with_region(customers: DataFrame) -> DataFrame:
     return customers.withColumn("regiao", region_of(F.col("customer_state")))
 
 
-def sale_order_columns(orders: DataFrame, *extra: str) -> DataFrame:
+def calendar_month(time: str) -> tuple[Column, Column]:
+    """``ano`` and ``mes`` as a join with the calendar would give them: null for a day that it lacks."""
+    covered = F.when(in_calendar(time), F.col(time))
+    return F.year(covered).alias("ano"), F.month(covered).alias("mes")
+
+
+def sale_order_columns(orders: DataFrame) -> DataFrame:
     """What the sales fact shows of each silver order."""
     dated = orders.withColumns({"horario_venda": F.col(PURCHASED_AT), "fk_data_venda": date_key(PURCHASED_AT)})
-    return dated.select("order_id", *SALE_ORDER_COLUMNS, *extra)
+    return dated.select("order_id", *SALE_ORDER_COLUMNS)
 
 
-def build_sales(items: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
-    """One row per item with its order's columns, which are all null if the order is unknown.
+def _with_fitted_total(sales: DataFrame) -> DataFrame:
+    """A total that does not fit its column becomes null instead of failing the load."""
+    return sales.withColumn("total_value", F.col("total_value").try_cast(AMOUNT))
+
+
+def build_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per item with its order's columns, which are all null if the order is unknown."""
+    return SALES.conform(_with_fitted_total(items.join(sale_order_columns(orders), "order_id", "left")))
 
-    A total that does not fit its column becomes null instead of failing the load.
-    """
-    sales = items.join(sale_order_columns(orders), "order_id", how)
-    return SALES.conform(sales.withColumn("total_value", F.col("total_value").try_cast(AMOUNT)))
+
+def lacks_order() -> Column:
+    """Whether the order of a sale is unknown. Every known order has a delay flag."""
+    return F.col("is_delayed").isNull()
 
 
 def build_reviews(reviews: DataFrame) -> DataFrame:
@@ -151,15 +171,23 @@ def build_reviews(reviews: DataFrame) -> DataFrame:
     return REVIEWS.conform(reviews).dropDuplicates(list(REVIEWS.key))
 
 
-def with_refusal_reason(sales: DataFrame, products: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the first constraint of the warehouse that each sale breaks as ``reason``; null if it keeps all."""
-    for key, dimension in {"customer_id": customers, "product_id": products, "seller_id": sellers}.items():
-        sales = sales.join(dimension.select(key, F.lit(True).alias(f"known_{key}")), key, "left")
+def check_sales(
+    items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """The sales fact with ``reason``, the first constraint of the warehouse that a sale breaks; null if none.
+
+    Each id is looked up before items and orders meet, so the wide fact is shuffled for none of them.
+    """
 
+    def marked(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+        return rows.join(dimension.select(key, F.lit(True).alias(f"known_{key}")), key, "left")
+
+    sales = marked(marked(items, products, "product_id"), sellers, "seller_id").join(
+        marked(sale_order_columns(orders), customers, "customer_id"), "order_id", "left"
+    )
     longest_id = F.greatest(*map(F.length, ("order_id", "product_id", "seller_id", "customer_id")))
     breaches = {
-        # Every known order has a delay flag.
-        "unknown_order": F.col("is_delayed").isNull(),
+        "unknown_order": lacks_order(),
         "missing_value": F.greatest(*map(F.isnull, REQUIRED[SALES])),
         "outside_calendar": ~in_calendar("horario_venda"),
         "unknown_product": F.isnull("known_product_id"),
@@ -167,7 +195,7 @@ def with_refusal_reason(sales: DataFrame, products: DataFrame, sellers: DataFram
         "unknown_customer": F.isnull("known_customer_id"),
         "over_limit": (longest_id > MAX_ID_LENGTH)
         | (F.length("order_status") > MAX_LABEL_LENGTH)
-        | (F.abs(F.col("price") + F.col("freight_value")) >= AMOUNT_LIMIT),
+        | (F.abs("total_value") >= AMOUNT_LIMIT),
     }
     reason = F.coalesce(*(F.when(breach, name) for name, breach in breaches.items()))
-    return QUARANTINE.conform(sales.withColumn("reason", reason))
+    return QUARANTINE.conform(_with_fitted_total(sales.withColumn("reason", reason)))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from orderlake.functions.measures import flag
 from orderlake.functions.temporal import DAY, elapsed_whole, parse_time
 from orderlake.functions.text import clean_comment, clean_name, pad_zip, title_case
+from orderlake.operators.reshape import summarize
 from orderlake.operators.running import exact_medians
 from orderlake.plans import source
 from orderlake.plans.bronze import STAMP
 from orderlake.plans.source import DELIVERED_AT, ORDER_TIMES, PRODUCT_MEASURES, PROMISED_AT, PURCHASED_AT
-from orderlake.plans.zip_reference import ZIP, consolidate, tally
+from orderlake.plans.zip_reference import CITY, COORDINATES, STATE, ZIP, consolidate, tally
 from orderlake.table import Table
 
 UNNAMED_CATEGORY = "outros"
@@ -23,12 +24,7 @@ DELIVERY_FIGURES = {"delivery_days": "int", "delay_diff_days": "int", "is_delaye
 
 ZIP_REFERENCE = Table(
     "silver_geo_reference",
-    {
-        **source.GEOLOCATION.columns_named(
-            ZIP, "geolocation_city", "geolocation_state", "geolocation_lat", "geolocation_lng"
-        ),
-        "geolocation_city_normalized": "string",
-    },
+    {**source.GEOLOCATION.columns_named(ZIP, CITY, STATE, *COORDINATES), "geolocation_city_normalized": "string"},
     key=(ZIP,),
 )
 _LOCATION = {**ZIP_REFERENCE.columns, "city_final": "string", "location_full": "string"}
@@ -46,15 +42,14 @@ ITEMS = _extending(source.ITEMS, "silver_order_items", {"total_value": "decimal(
 PAYMENTS = _extending(source.PAYMENTS, "silver_payments", {})
 REVIEWS = _extending(source.REVIEWS, "silver_reviews", {"has_comment": "int"})
 
+PARTIES = {"customer": CUSTOMERS, "seller": SELLERS}
 TABLES = (ZIP_REFERENCE, ORDERS, PRODUCTS, CUSTOMERS, SELLERS, ITEMS, PAYMENTS, REVIEWS)
 
 
-def build_zip_reference(positions: DataFrame) -> DataFrame:
+def build_zip_reference(sightings: DataFrame) -> DataFrame:
     """One row per padded ZIP with its commonest city, also in cleaned form, its state and its mean position."""
-    places = consolidate(tally(positions))
-    return ZIP_REFERENCE.conform(
-        places.withColumn("geolocation_city_normalized", clean_name(F.col("geolocation_city")))
-    )
+    places = consolidate(tally(sightings))
+    return ZIP_REFERENCE.conform(places.withColumn("geolocation_city_normalized", clean_name(F.col(CITY))))
 
 
 def with_typed_times(orders: DataFrame) -> DataFrame:
@@ -88,6 +83,20 @@ def measure_medians(products: DataFrame) -> dict[str, float]:
     return dict(exact_medians(values, ["measure"], "value", block_size=1 << 16).collect())
 
 
+def estimate_medians(products: DataFrame) -> DataFrame:
+    """Per measure, in one pass: its positive values, its gaps, and a median that is at most 0.01% of ranks off."""
+    reports = (
+        {
+            "column_name": name,
+            "positive_count": F.count_if(F.col(name) > 0),
+            "fill_count": F.count_if(F.zeroifnull(name) == 0),
+            "median_estimate": F.percentile_approx(F.when(F.col(name) > 0, F.col(name)), 0.5).cast("double"),
+        }
+        for name in PRODUCT_MEASURES
+    )
+    return summarize(products, reports)
+
+
 def clean_products(products: DataFrame, medians: Mapping[str, float | None] | None = None) -> DataFrame:
     """Clean the category, fill null or zero measures with the medians and add the volume.
 
@@ -146,14 +155,12 @@ _STEPS = {
     PAYMENTS: (source.PAYMENTS, clean_payments),
     REVIEWS: (source.REVIEWS, clean_reviews),
 }
-# The tables that need the ZIP reference, with their raw table and the prefix of its columns.
-LOCATED = {CUSTOMERS: (source.CUSTOMERS, "customer"), SELLERS: (source.SELLERS, "seller")}
 
 
 def derive(table: Table, read_raw: Callable[[Table], DataFrame], zip_reference: Callable[[], DataFrame]) -> DataFrame:
     """The rows of any silver table, from a reader of source tables and, if needed, the ZIP reference."""
-    if table in LOCATED:
-        raw, role = LOCATED[table]
-        return locate(read_raw(raw), zip_reference(), role)
+    for role, located in PARTIES.items():
+        if table is located:
+            return locate(read_raw(source.PARTIES[role]), zip_reference(), role)
     raw, step = _STEPS[table]
     return step(read_raw(raw))

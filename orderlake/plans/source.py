@@ -12,6 +12,9 @@ DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_AT = "order_estimated_delivery_date"
 ORDER_TIMES = (PURCHASED_AT, APPROVED_AT, HANDED_OVER_AT, DELIVERED_AT, PROMISED_AT)
 
+# The statuses of an order that is paid for and on its way.
+IN_TRANSIT = ("processing", "invoiced", "shipped")
+
 PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 
 GEOLOCATION = Table(
@@ -107,5 +110,16 @@ CHANGES = Table(
     key=("change_id",),
 )
 
+# The two tables with an address, by the prefix of their columns.
+PARTIES = {"customer": CUSTOMERS, "seller": SELLERS}
+# Each child table with a parent whose key it holds in a column of the same name.
+FOREIGN_KEYS = (
+    (ORDERS, CUSTOMERS),
+    (ITEMS, ORDERS),
+    (ITEMS, PRODUCTS),
+    (ITEMS, SELLERS),
+    (PAYMENTS, ORDERS),
+    (REVIEWS, ORDERS),
+)
 # The tables that the daily run extracts in full.
 TABLES = (GEOLOCATION, CUSTOMERS, SELLERS, PRODUCTS, ORDERS, ITEMS, PAYMENTS, REVIEWS)

@@ -10,67 +10,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import pad_zip
-from orderlake.table import Table
+from orderlake.operators.keys import sum_per_key
 
 ZIP = "geolocation_zip_code_prefix"
+CITY = "geolocation_city"
+STATE = "geolocation_state"
+LATITUDE = "geolocation_lat"
+LONGITUDE = "geolocation_lng"
+COORDINATES = (LATITUDE, LONGITUDE)
 
-# Each sighting is tallied twice: under its city (field 'city') and under its state (field 'state').
-TALLIES = Table(
-    "zip_tallies",
-    {
-        ZIP: "string",
-        "field": "string",
-        "value": "string",
-        "points": "bigint",
-        "lat_sum": "double",
-        "lat_count": "bigint",
-        "lng_sum": "double",
-        "lng_count": "bigint",
-    },
-    key=(ZIP, "field", "value"),
-)
-
-
-def tally(positions: DataFrame) -> DataFrame:
-    """Count the sightings of each city and each state in each padded ZIP, and add up their coordinates."""
-
-    def known(coordinate: str) -> Column:
-        return F.when(~F.isnan(coordinate), F.col(coordinate))
-
-    sightings = positions.where(F.col(ZIP).isNotNull()).select(
-        pad_zip(F.col(ZIP)).alias(ZIP),
-        known("geolocation_lat").alias("lat"),
-        known("geolocation_lng").alias("lng"),
-        F.col("geolocation_city").alias("city"),
-        F.col("geolocation_state").alias("state"),
-    )
+
+def _known(coordinate: str) -> Column:
+    return F.when(~F.isnan(coordinate), F.col(coordinate))
+
+
+def tally(sightings: DataFrame) -> DataFrame:
+    """Count the sightings of each ZIP, city and state as they are spelled, and add up their coordinates."""
     return (
-        sightings.unpivot([ZIP, "lat", "lng"], ["city", "state"], "field", "value")
-        .groupBy(*TALLIES.key)
+        sightings.where(F.col(ZIP).isNotNull())
+        .groupBy(ZIP, CITY, STATE)
         .agg(
             F.count("*").alias("points"),
-            F.sum("lat").alias("lat_sum"),
-            F.count("lat").alias("lat_count"),
-            F.sum("lng").alias("lng_sum"),
-            F.count("lng").alias("lng_count"),
+            *(F.sum(_known(name)).alias(f"{name}_sum") for name in COORDINATES),
+            *(F.count(_known(name)).alias(f"{name}_count") for name in COORDINATES),
         )
     )
 
 
 def consolidate(tallies: DataFrame) -> DataFrame:
-    """One row per ZIP: its sightings, its commonest city and state (ties to the smallest) and its mean position."""
+    """One row per padded ZIP: its sightings, commonest city and state (ties to the smallest) and mean position."""
+    padded = tallies.withColumn(ZIP, pad_zip(F.col(ZIP)))
+    # Every tally votes twice: once for its city and once for its state.
+    ballots = padded.unpivot(padded.drop(CITY, STATE).columns, [CITY, STATE], "field", "value")
+    votes = sum_per_key(ballots, [ZIP, "field", "value"])
 
     def commonest(field: str) -> Column:
         is_candidate = (F.col("field") == field) & F.col("value").isNotNull()
         return F.min(F.when(is_candidate, F.struct((-F.col("points")).alias("rarity"), "value")))["value"]
 
     def total(measure: str) -> Column:
-        return F.sum(F.when(F.col("field") == "state", F.col(measure)))
+        return F.sum(F.when(F.col("field") == STATE, F.col(measure)))
 
-    return tallies.groupBy(ZIP).agg(
+    return votes.groupBy(ZIP).agg(
         total("points").alias("point_count"),
-        commonest("city").alias("geolocation_city"),
-        commonest("state").alias("geolocation_state"),
-        F.try_divide(total("lat_sum"), total("lat_count")).alias("geolocation_lat"),
-        F.try_divide(total("lng_sum"), total("lng_count")).alias("geolocation_lng"),
+        *(commonest(field).alias(field) for field in (CITY, STATE)),
+        *(F.try_divide(total(f"{name}_sum"), total(f"{name}_count")).alias(name) for name in COORDINATES),
+    )
+
+
+def mean_positions(sightings: DataFrame) -> DataFrame:
+    """Only the position of each padded ZIP, which takes one shuffle and reads no names."""
+    return (
+        sightings.where(F.col(ZIP).isNotNull())
+        .groupBy(pad_zip(F.col(ZIP)).alias(ZIP))
+        .agg(*(F.avg(_known(name)).alias(name) for name in COORDINATES))
     )

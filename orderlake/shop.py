@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import money_sum
+from orderlake.functions.text import pad_zip
 from orderlake.plans import bronze, gold, silver, source
+from orderlake.plans.zip_reference import LATITUDE, LONGITUDE, ZIP, mean_positions
 from orderlake.session import apply_job_defaults
 from orderlake.sources import files
 from orderlake.sources.extracts import Extracts
-from orderlake.sources.lake import Lake, Layer
+from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
 from orderlake.table import Table
 
@@ -24,46 +26,51 @@ LOWEST_HAPPY_SCORE = 4
 
 
 class Shop:
-    """Silver tables and the views on them that reports share.
+    """The silver tables and the views on them that reports share, derived from raw tables as far as needed.
 
-    With a ``stored`` layer the silver tables are read from it. Without one they are derived from the
-    raw tables, and only as far as a report needs them.
+    A ``role`` is 'customer' or 'seller'.
     """
 
-    def __init__(self, spark: SparkSession, read_raw: Callable[[Table], DataFrame], stored: Layer | None = None):
+    def __init__(self, spark: SparkSession, read_raw: Callable[[Table], DataFrame]):
         self.spark = apply_job_defaults(spark)
         self._read_raw = read_raw
-        self._stored = stored
 
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> Shop:
+    @staticmethod
+    def open(spark: SparkSession, data_dir: str) -> Shop:
         """The shop in ``data_dir``: the root of a lake if it has a silver layer, else a folder of extracts."""
         if files.exists(spark, f"{data_dir}/silver"):
-            return cls.of_lake(Lake.at(spark, data_dir))
-        return cls(spark, Extracts(spark, data_dir).read)
-
-    @classmethod
-    def of_lake(cls, lake: Lake) -> Shop:
-        return cls(lake.spark, lambda table: lake.bronze.read(bronze.COPIES[table]), lake.silver)
+            return StoredShop(Lake.at(spark, data_dir))
+        return Shop(spark, Extracts(spark, data_dir).read)
 
     def raw(self, table: Table) -> DataFrame:
         """A source table as it came."""
-        return self._read_raw(table).select(*table.columns)
+        return self._read_raw(table)
 
     def cleaned(self, table: Table) -> DataFrame:
         """A silver table without its ingestion stamp."""
-        if self._stored:
-            return self._stored.read(table).drop(*bronze.STAMP)
-        return silver.derive(table, self.raw, lambda: self.zip_reference)
+        return silver.derive(table, self.raw, lambda: self._zip_reference)
+
+    def addresses(self, role: str) -> DataFrame:
+        """Customers or sellers with the columns of their source table, which need no ZIP reference."""
+        return self.raw(source.PARTIES[role])
+
+    def positions(self, role: str) -> DataFrame:
+        """The id and state of each customer or seller, and ``<role>_lat`` and ``<role>_lng`` of their ZIP."""
+        return self._positioned(role).select(
+            f"{role}_id", f"{role}_state", F.col(LATITUDE).alias(f"{role}_lat"), F.col(LONGITUDE).alias(f"{role}_lng")
+        )
+
+    def _positioned(self, role: str) -> DataFrame:
+        own_zip = pad_zip(F.col(f"{role}_zip_code_prefix"))
+        return self.addresses(role).join(self._zip_positions, own_zip == F.col(ZIP), "left")
 
     @cached_property
-    def zip_reference(self) -> DataFrame:
-        rows = self.cleaned(silver.ZIP_REFERENCE)
-        return rows if self._stored else materialize(rows)
+    def _zip_reference(self) -> DataFrame:
+        return materialize(self.cleaned(silver.ZIP_REFERENCE))
 
     @cached_property
-    def products(self) -> DataFrame:
-        return self.cleaned(silver.PRODUCTS)
+    def _zip_positions(self) -> DataFrame:
+        return materialize(mean_positions(self.raw(source.GEOLOCATION)))
 
     @property
     def customers(self) -> DataFrame:
@@ -73,11 +80,21 @@ class Shop:
     def sellers(self) -> DataFrame:
         return self.cleaned(silver.SELLERS)
 
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.cleaned(silver.PRODUCTS)
+
     @property
+    def categories(self) -> DataFrame:
+        """Each product's cleaned ``category``, which needs no medians."""
+        category = silver.clean_category(F.col("product_category_name"))
+        return self.raw(source.PRODUCTS).select("product_id", category.alias("category"))
+
+    @cached_property
     def orders(self) -> DataFrame:
         return self.cleaned(silver.ORDERS)
 
-    @property
+    @cached_property
     def items(self) -> DataFrame:
         return self.cleaned(silver.ITEMS)
 
@@ -95,26 +112,6 @@ class Shop:
         """The sales fact before quarantine, so that reports add up to everything that was sold."""
         return gold.build_sales(self.items, self.orders)
 
-    @property
-    def customer_states(self) -> DataFrame:
-        """Each customer record's person and state, which need no ZIP reference."""
-        rows = self.cleaned(silver.CUSTOMERS) if self._stored else self.raw(source.CUSTOMERS)
-        return rows.select("customer_id", "customer_unique_id", "customer_state")
-
-    @property
-    def seller_states(self) -> DataFrame:
-        """Each seller's state, which needs no ZIP reference."""
-        rows = self.sellers if self._stored else self.raw(source.SELLERS)
-        return rows.select("seller_id", "seller_state")
-
-    @property
-    def categories(self) -> DataFrame:
-        """Each product's cleaned ``category``, which needs no medians."""
-        name = F.col("product_category_name")
-        if self._stored:
-            return self.products.select("product_id", name.alias("category"))
-        return self.raw(source.PRODUCTS).select("product_id", silver.clean_category(name).alias("category"))
-
     @property
     def order_totals(self) -> DataFrame:
         """``item_count`` and ``order_value`` of every order id that has items, known or not."""
@@ -122,6 +119,11 @@ class Shop:
             F.count("*").alias("item_count"), money_sum("total_value").alias("order_value")
         )
 
+    @property
+    def sold_orders(self) -> DataFrame:
+        """``order_totals`` with the order's columns, which are null for an unknown order."""
+        return self.order_totals.join(self.orders, "order_id", "left")
+
     @property
     def delivered_orders(self) -> DataFrame:
         """The orders that have a delivery time, whatever their status says."""
@@ -132,10 +134,18 @@ class Shop:
         """The delivered orders in which something was sold."""
         return self.delivered_orders.join(self.items.select("order_id").distinct(), "order_id", "left_semi")
 
+    @property
+    def order_payments(self) -> DataFrame:
+        """``payment_count`` and ``paid_value`` of every order id for which money came in."""
+        return self.payments.groupBy("order_id").agg(
+            F.count("*").alias("payment_count"), money_sum("payment_value").alias("paid_value")
+        )
+
     @property
     def ratings(self) -> DataFrame:
         """The reviews whose score is on the scale."""
-        return self.reviews.where(F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE))
+        on_scale = F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE)
+        return gold.build_reviews(self.cleaned(silver.REVIEWS).where(on_scale))
 
     @property
     def order_ratings(self) -> DataFrame:
@@ -146,15 +156,36 @@ class Shop:
             F.count_if(F.col("review_score") <= HIGHEST_UNHAPPY_SCORE).alias("unhappy_count"),
         )
 
+    @property
+    def comments(self) -> DataFrame:
+        """The reviews that have a comment. The others are dropped before copies are looked for."""
+        return gold.build_reviews(self.cleaned(silver.REVIEWS).where(F.col("has_comment") == 1))
+
     @property
     def opinions(self) -> DataFrame:
         """The commented reviews that are clearly unhappy (``is_unhappy`` 1) or clearly happy (0)."""
         score = F.col("review_score")
-        is_unhappy = F.when(score <= HIGHEST_UNHAPPY_SCORE, 1).when(score >= LOWEST_HAPPY_SCORE, 0)
-        commented = self.comments.where(score.between(LOWEST_SCORE, HIGHEST_SCORE))
-        return commented.withColumn("is_unhappy", is_unhappy).where(F.col("is_unhappy").isNotNull())
+        is_unhappy = score.between(LOWEST_SCORE, HIGHEST_UNHAPPY_SCORE)
+        is_happy = score.between(LOWEST_HAPPY_SCORE, HIGHEST_SCORE)
+        return self.comments.where(is_unhappy | is_happy).withColumn("is_unhappy", is_unhappy.cast("int"))
+
+
+class StoredShop(Shop):
+    """A shop whose raw and cleaned tables are read from the bronze and silver layers of a lake."""
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake.spark, lambda table: lake.bronze.read(bronze.COPIES[table]).select(*table.columns))
+        self._silver = lake.silver
+
+    def cleaned(self, table: Table) -> DataFrame:
+        return self._silver.read(table).drop(*bronze.STAMP)
+
+    def addresses(self, role: str) -> DataFrame:
+        return self._positioned(role).select(*source.PARTIES[role].columns)
+
+    def _positioned(self, role: str) -> DataFrame:
+        return self.cleaned(silver.PARTIES[role])
 
     @property
-    def comments(self) -> DataFrame:
-        """The reviews that have a comment. The others are dropped before copies are looked for."""
-        return gold.build_reviews(self.cleaned(silver.REVIEWS).where(F.col("has_comment") == 1))
+    def categories(self) -> DataFrame:
+        return self.products.select("product_id", F.col("product_category_name").alias("category"))

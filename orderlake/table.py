@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -33,11 +32,11 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly the declared columns, in their order and with their types."""
-        return rows.select(*(F.col(name).cast(dtype).alias(name) for name, dtype in self.columns.items()))
+        return rows.selectExpr(*(f"CAST({name} AS {dtype}) AS {name}" for name, dtype in self.columns.items()))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The declared columns without any row."""
-        return spark.range(0).select(*(F.lit(None).cast(dtype).alias(name) for name, dtype in self.columns.items()))
+        return spark.range(0).selectExpr(*(f"CAST(NULL AS {dtype}) AS {name}" for name, dtype in self.columns.items()))
 
     def columns_named(self, *names: str) -> dict[str, str]:
         """The declarations of some columns, for a table that inherits them."""

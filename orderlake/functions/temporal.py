@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ DAY = 24 * HOUR
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
+def time_literal(time: datetime) -> Column:
+    """A fixed time without a zone. ``lit`` would read it in the zone of the machine."""
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(sep=' ')}'")
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``.
 
@@ -34,7 +41,7 @@ def elapsed_hours(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(time: Column | str) -> Column:
     """A time as a number that keeps its order."""
-    return elapsed_micros(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return elapsed_micros(time_literal(datetime(1970, 1, 1)), time)
 
 
 def parse_time(text: Column) -> Column:
@@ -47,6 +54,13 @@ def month_key(time: Column | str) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
+def in_month(time: Column, key: int) -> Column:
+    """Whether ``time`` lies in the month yyyymm, stated as a range so that a Parquet scan can skip by it."""
+    year, month = divmod(key, 100)
+    start, end = datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
+    return (time >= time_literal(start)) & (time < time_literal(end))
+
+
 def date_key(time: Column | str) -> Column:
     """The date as the number yyyymmdd."""
     return month_key(time) * 100 + F.dayofmonth(time)

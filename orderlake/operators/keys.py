@@ -14,6 +14,11 @@ def _pick(rows: DataFrame, key: Sequence[str], choose: Callable[[Column], Column
     return picked.select(*key, "picked.*").select(rows.columns)
 
 
+def has_repeats(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether any key is held by more than one row."""
+    return not rows.groupBy(*key).count().where(F.col("count") > 1).isEmpty()
+
+
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One whole row per key: the smallest by its other columns, so the order of the input does not matter."""
     return _pick(rows, key, F.min, ())

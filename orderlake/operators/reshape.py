@@ -5,20 +5,27 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Value = Column | str | float
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same columns."""
     return reduce(DataFrame.unionByName, parts)
 
 
-def records(rows: Iterable[Mapping[str, Column | str | int]]) -> Column:
+def records(rows: Iterable[Mapping[str, Value]]) -> Column:
     """An array with one struct per mapping. Values that are not columns are literals."""
     return F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows))
 
 
-def summarize(rows: DataFrame, reports: Iterable[Mapping[str, Column | str | int]]) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Value]]) -> DataFrame:
+    """A table of a few literal rows. Unlike ``createDataFrame``, it needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(F.inline(records(rows)))
+
+
+def summarize(rows: DataFrame, reports: Iterable[Mapping[str, Value]]) -> DataFrame:
     """One output row per mapping of aggregates, all taken in a single pass, also over an empty table."""
     return rows.agg(records(reports).alias("reports")).select(F.inline("reports"))

@@ -56,18 +56,13 @@ def running_totals(
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number any amount of rows from 1 along an order without ties."""
-    return running_totals(rows, order, {name: F.lit(1)}).drop(f"{name}_total")
-
-
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows, led by their ``position``. Only those few rows reach the window."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, block_size: int) -> DataFrame:
+def median_per_key(rows: DataFrame, keys: Sequence[str], value: str, block_size: int) -> DataFrame:
     """The ``median`` of a whole-number column for each key: the mean of the middle two for an even count.
 
     Spark's ``median`` gathers a group's distinct values in one task. This counts each value, and finds

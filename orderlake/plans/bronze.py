@@ -6,8 +6,8 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from orderlake.functions.temporal import time_literal
 from orderlake.plans import source
 from orderlake.table import Partition, Table
 
@@ -19,7 +19,11 @@ COPIES: dict[Table, Table] = {table: replace(table, columns={**table.columns, **
 COPIES[source.CHANGES] = replace(source.CHANGES, partition=BY_INGESTION_DAY)
 
 
-def stamped(rows: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
-    """Add ``ingestion_date``, by default the present in UTC. It is a literal, so retried tasks agree on it."""
-    ingested_at = ingested_at or datetime.now(UTC).replace(tzinfo=None)
-    return rows.withColumn("ingestion_date", F.lit(ingested_at.isoformat()).cast(source.TIME))
+def now() -> datetime:
+    """The present in UTC, without a zone like every other time in the lake."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def stamped(rows: DataFrame, ingested_at: datetime) -> DataFrame:
+    """Add ``ingestion_date``. It is a literal, so retried tasks agree on it."""
+    return rows.withColumn("ingestion_date", time_literal(ingested_at))

@@ -92,7 +92,8 @@ PREDICTIONS = Table(
 FEATURE_IMPORTANCE = Table("dim_ml_feature_importance", {"feature": "string", "importance": "double"}, ("feature",))
 
 DIMENSIONS = (CALENDAR, CUSTOMERS, PRODUCTS, SELLERS)
-FACTS = (SALES, PAYMENTS, REVIEWS)
+STAR = (*DIMENSIONS, SALES, PAYMENTS, REVIEWS)
+MODEL_TABLES = (PREDICTIONS, FEATURE_IMPORTANCE)
 # The dimension that each column of the sales fact refers to.
 SALE_REFERENCES = {"fk_data_venda": CALENDAR, "product_id": PRODUCTS, "seller_id": SELLERS, "customer_id": CUSTOMERS}
 # The columns of each fact that the warehouse declares NOT NULL.
@@ -145,10 +146,13 @@ def calendar_month(time: str) -> tuple[Column, Column]:
     return F.year(covered).alias("ano"), F.month(covered).alias("mes")
 
 
-def sale_order_columns(orders: DataFrame) -> DataFrame:
-    """What the sales fact shows of each silver order."""
-    dated = orders.withColumns({"horario_venda": F.col(PURCHASED_AT), "fk_data_venda": date_key(PURCHASED_AT)})
-    return dated.select("order_id", *SALE_ORDER_COLUMNS)
+def with_sale_date(orders: DataFrame) -> DataFrame:
+    """Add the purchase time under its name in the sales fact, and its key in the calendar."""
+    return orders.withColumns({"horario_venda": F.col(PURCHASED_AT), "fk_data_venda": date_key(PURCHASED_AT)})
+
+
+def _sale_order_columns(orders: DataFrame) -> DataFrame:
+    return with_sale_date(orders).select("order_id", *SALE_ORDER_COLUMNS)
 
 
 def _with_fitted_total(sales: DataFrame) -> DataFrame:
@@ -158,7 +162,7 @@ def _with_fitted_total(sales: DataFrame) -> DataFrame:
 
 def build_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per item with its order's columns, which are all null if the order is unknown."""
-    return SALES.conform(_with_fitted_total(items.join(sale_order_columns(orders), "order_id", "left")))
+    return SALES.conform(_with_fitted_total(items.join(_sale_order_columns(orders), "order_id", "left")))
 
 
 def lacks_order() -> Column:
@@ -183,7 +187,7 @@ def check_sales(
         return rows.join(dimension.select(key, F.lit(True).alias(f"known_{key}")), key, "left")
 
     sales = marked(marked(items, products, "product_id"), sellers, "seller_id").join(
-        marked(sale_order_columns(orders), customers, "customer_id"), "order_id", "left"
+        marked(_sale_order_columns(orders), customers, "customer_id"), "order_id", "left"
     )
     longest_id = F.greatest(*map(F.length, ("order_id", "product_id", "seller_id", "customer_id")))
     breaches = {

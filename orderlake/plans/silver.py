@@ -11,7 +11,7 @@ from orderlake.functions.measures import flag
 from orderlake.functions.temporal import DAY, elapsed_whole, parse_time
 from orderlake.functions.text import clean_comment, clean_name, pad_zip, title_case
 from orderlake.operators.reshape import summarize
-from orderlake.operators.running import exact_medians
+from orderlake.operators.running import median_per_key
 from orderlake.plans import source
 from orderlake.plans.bronze import STAMP
 from orderlake.plans.source import DELIVERED_AT, ORDER_TIMES, PRODUCT_MEASURES, PROMISED_AT, PURCHASED_AT
@@ -73,14 +73,20 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def is_in_transit() -> Column:
+    return F.col("order_status").isin(*source.IN_TRANSIT)
+
+
 def clean_category(category: Column) -> Column:
     return F.coalesce(clean_name(category), F.lit(UNNAMED_CATEGORY))
 
 
-def measure_medians(products: DataFrame) -> dict[str, float]:
-    """The exact median of the positive values of each product measure that has any: at most four numbers."""
+def measure_medians(products: DataFrame, exact: bool = True) -> dict[str, float | None]:
+    """The median of the positive values of each product measure that has any: at most four numbers."""
+    if not exact:
+        return dict(estimate_medians(products).select("column_name", "median_estimate").collect())
     values = products.unpivot([], list(PRODUCT_MEASURES), "measure", "value").where(F.col("value") > 0)
-    return dict(exact_medians(values, ["measure"], "value", block_size=1 << 16).collect())
+    return dict(median_per_key(values, ["measure"], "value", block_size=1 << 16).collect())
 
 
 def estimate_medians(products: DataFrame) -> DataFrame:
@@ -97,12 +103,11 @@ def estimate_medians(products: DataFrame) -> DataFrame:
     return summarize(products, reports)
 
 
-def clean_products(products: DataFrame, medians: Mapping[str, float | None] | None = None) -> DataFrame:
+def clean_products(products: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
     """Clean the category, fill null or zero measures with the medians and add the volume.
 
-    ``medians`` defaults to the exact ones of ``products``. Negative measures are left for checks to find.
+    Negative measures are left for checks to find.
     """
-    medians = measure_medians(products) if medians is None else medians
 
     def filled(measure: str) -> Column:
         return F.when(F.col(measure) != 0, F.col(measure).cast("double")).otherwise(F.lit(medians.get(measure)))
@@ -147,20 +152,21 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn(name, clean_comment(message)).withColumn("has_comment", flag(F.col(name).isNotNull()))
 
 
-_STEPS = {
-    ZIP_REFERENCE: (source.GEOLOCATION, build_zip_reference),
-    ORDERS: (source.ORDERS, clean_orders),
-    PRODUCTS: (source.PRODUCTS, clean_products),
-    ITEMS: (source.ITEMS, clean_items),
-    PAYMENTS: (source.PAYMENTS, clean_payments),
-    REVIEWS: (source.REVIEWS, clean_reviews),
-}
-
-
-def derive(table: Table, read_raw: Callable[[Table], DataFrame], zip_reference: Callable[[], DataFrame]) -> DataFrame:
+def derive(
+    table: Table,
+    read_raw: Callable[[Table], DataFrame],
+    zip_reference: Callable[[], DataFrame],
+    exact_medians: bool = True,
+) -> DataFrame:
     """The rows of any silver table, from a reader of source tables and, if needed, the ZIP reference."""
-    for role, located in PARTIES.items():
-        if table is located:
-            return locate(read_raw(source.PARTIES[role]), zip_reference(), role)
-    raw, step = _STEPS[table]
-    return step(read_raw(raw))
+    raw, clean = {
+        ZIP_REFERENCE: (source.GEOLOCATION, build_zip_reference),
+        ORDERS: (source.ORDERS, clean_orders),
+        PRODUCTS: (source.PRODUCTS, lambda rows: clean_products(rows, measure_medians(rows, exact_medians))),
+        CUSTOMERS: (source.CUSTOMERS, lambda rows: locate(rows, zip_reference(), "customer")),
+        SELLERS: (source.SELLERS, lambda rows: locate(rows, zip_reference(), "seller")),
+        ITEMS: (source.ITEMS, clean_items),
+        PAYMENTS: (source.PAYMENTS, clean_payments),
+        REVIEWS: (source.REVIEWS, clean_reviews),
+    }[table]
+    return clean(read_raw(raw))

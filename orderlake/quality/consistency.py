@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.measures import as_money
 from orderlake.functions.temporal import SECOND, elapsed_whole
 from orderlake.operators.reshape import records
-from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, IN_TRANSIT, PURCHASED_AT
+from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
 from orderlake.shop import Shop
 
 # Each problem with the time that is too early and the time that it must not precede.
@@ -67,8 +67,7 @@ def unscored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         return dimension.select(key, F.lit(True).alias(f"known_{key}"))
 
     orders = (
-        shop.orders.where(F.col("order_status").isin(*IN_TRANSIT))
-        .join(known(shop.addresses("customer"), "customer_id"), "customer_id", "left")
+        shop.orders_in_transit.join(known(shop.addresses("customer"), "customer_id"), "customer_id", "left")
         .join(shop.items, "order_id", "left")
         .join(known(shop.categories, "product_id"), "product_id", "left")
         .join(known(shop.addresses("seller"), "seller_id"), "seller_id", "left")

@@ -68,7 +68,7 @@ def approx_active_buyers(spark: SparkSession, data_dir: str, lake_dir: str | Non
             F.hll_sketch_agg(F.xxhash64("customer_unique_id"), _BUYER_SKETCH_BITS).alias("buyers"),
         )
     )
-    stored = Lake.at(spark, lake_dir).gold.write(BUYER_SKETCHES, months)
+    stored = Lake.at(spark, lake_dir).gold.publish(BUYER_SKETCHES, months)
     periods = stored.rollup("ano", "mes").agg(
         period_level().alias("level"),
         F.sum("order_count").alias("order_count"),

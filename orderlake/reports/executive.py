@@ -61,7 +61,7 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_daily_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the calendar dimension, and show orders and revenue for each of its days, also the empty ones."""
-    calendar = Lake.at(spark, lake_dir).gold.write(gold.CALENDAR, gold.build_calendar(spark))
+    calendar = Lake.at(spark, lake_dir).gold.publish(gold.CALENDAR, gold.build_calendar(spark))
     days = (
         Shop.open(spark, data_dir)
         .sold_orders.where(gold.in_calendar(PURCHASED_AT))

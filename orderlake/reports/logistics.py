@@ -13,7 +13,7 @@ from orderlake.functions.geo import OTHER_REGION, shipping_km
 from orderlake.functions.measures import as_money, delay_figures, money_sum, ratio
 from orderlake.functions.temporal import DAY, HOUR, elapsed_micros
 from orderlake.operators.joins import join_aggregate
-from orderlake.operators.running import exact_medians, top
+from orderlake.operators.running import median_per_key, top
 from orderlake.plans import gold
 from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
 from orderlake.shop import Shop
@@ -146,7 +146,7 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("was_late").alias("delay_rate"),
         ratio(F.sum("score_sum"), F.sum("review_count")).alias("average_score"),
     )
-    medians = exact_medians(seller_orders.where(F.col("handling") >= 0), ["seller_id"], "handling", block_size=DAY)
+    medians = median_per_key(seller_orders.where(F.col("handling") >= 0), ["seller_id"], "handling", block_size=DAY)
     return (
         shop.addresses("seller")
         .join(totals, "seller_id", "left")

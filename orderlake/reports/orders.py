@@ -40,7 +40,7 @@ def sales_star_extract(spark: SparkSession, data_dir: str, lake_dir: str | None
     sales = shop.sales
     for key, dimension in dimensions.items():
         sales = sales.join(dimension, key, "left")
-    return Lake.at(spark, lake_dir).gold.write(STAR_EXTRACT, sales)
+    return Lake.at(spark, lake_dir).gold.publish(STAR_EXTRACT, sales)
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:

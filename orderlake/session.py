@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 JOB_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -53,14 +56,17 @@ def apply_job_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def run_together[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions side by side, so that small ones do not leave the cluster idle.
 
     Every step runs to its end. If any failed, one ``StepsFailed`` names them all.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
-    failures = {name: error for name, future in futures.items() if (error := future.exception())}
+    failures: dict[str, BaseException] = {}
+    for name, future in futures.items():
+        if error := future.exception():
+            failures |= error.failures if isinstance(error, StepsFailed) else {name: error}
     if failures:
         raise StepsFailed(failures) from next(iter(failures.values()))
     return {name: future.result() for name, future in futures.items()}

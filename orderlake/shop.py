@@ -112,18 +112,26 @@ class Shop:
         """The sales fact before quarantine, so that reports add up to everything that was sold."""
         return gold.build_sales(self.items, self.orders)
 
+    @staticmethod
+    def totals_of(items: DataFrame) -> DataFrame:
+        """``item_count`` and ``order_value`` of each order id among ``items``."""
+        orders = items.groupBy("order_id")
+        return orders.agg(F.count("*").alias("item_count"), money_sum("total_value").alias("order_value"))
+
     @property
     def order_totals(self) -> DataFrame:
-        """``item_count`` and ``order_value`` of every order id that has items, known or not."""
-        return self.items.groupBy("order_id").agg(
-            F.count("*").alias("item_count"), money_sum("total_value").alias("order_value")
-        )
+        """The totals of every order id that has items, known or not."""
+        return self.totals_of(self.items)
 
     @property
     def sold_orders(self) -> DataFrame:
         """``order_totals`` with the order's columns, which are null for an unknown order."""
         return self.order_totals.join(self.orders, "order_id", "left")
 
+    @property
+    def orders_in_transit(self) -> DataFrame:
+        return self.orders.where(silver.is_in_transit())
+
     @property
     def delivered_orders(self) -> DataFrame:
         """The orders that have a delivery time, whatever their status says."""

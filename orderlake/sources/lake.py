@@ -41,17 +41,21 @@ class Layer:
         ddl = f"{table.ddl}, {table.partition.name} {table.partition.dtype}" if table.partition else table.ddl
         return self.spark.read.schema(ddl).parquet(self.path(table))
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return it as stored."""
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Replace the whole table."""
         writer = _writer(table, _laid_out(table, rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
-        self._mark_complete(table)
-        return self.read(table)
+        self.mark_complete(table)
+
+    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the whole table, and return its declared columns as stored."""
+        self.write(table, rows)
+        return self.read(table).select(*table.columns)
 
     def declare(self, table: Table) -> None:
         """Make a table that does not exist yet readable as an empty one. No data file is written."""
         if not files.exists(self.spark, self.path(table)):
-            self._mark_complete(table)
+            self.mark_complete(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection[object]) -> None:
         """Replace the partitions named by ``values`` with their share of ``rows``; no other file is touched."""
@@ -83,7 +87,7 @@ class Layer:
         new_rows = rows.dropDuplicates(key).join(stored.select(key), key, "left_anti")
         _writer(table, _laid_out(table, new_rows)).mode("append").parquet(self.path(table))
 
-    def _mark_complete(self, table: Table) -> None:
+    def mark_complete(self, table: Table) -> None:
         files.write_text(self.spark, f"{self.path(table)}/{COMPLETE_MARKER}")
 
 

@@ -1,4 +1,4 @@
-"""A keyed Parquet table that takes updates in numbered, all-or-nothing batches."""
+"""Upserts on plain Parquet: batches are appended, and reduced to one row per key when read."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.sources import files
-from orderlake.sources.lake import COMPLETE_MARKER
+from orderlake.sources.lake import COMPLETE_MARKER, Layer
 from orderlake.table import Table
 
 _SNAPSHOT = "snapshot"
@@ -20,60 +20,46 @@ _DELTA = "delta"
 
 @dataclass(frozen=True)
 class MergeTable:
-    """The newest snapshot plus the deltas after it, reduced to one row per key when read.
+    """A keyed table made of its newest snapshot and the deltas after it.
 
     A merge writes only its own rows, so it costs as much as the batch and not as the table. Each
-    batch goes to a folder of its own that counts once it is marked complete. A stopped merge
-    therefore leaves the previous version readable, and a batch number that is already in is skipped.
-    There must be one writer at a time.
+    batch goes to a numbered folder that counts once it is marked complete, so a stopped merge leaves
+    the previous version readable. A stream passes its own ``batch`` numbers, and one that is already
+    in is skipped; without a number, the next one is taken. There must be one writer at a time.
 
     ``combine`` reduces the rows of each key to one and must not depend on their order or grouping.
     After ``max_deltas`` deltas the next merge writes a snapshot, which bounds the cost of reading.
     """
 
-    spark: SparkSession
-    folder: str
+    layer: Layer
     table: Table
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] | None = None
     max_deltas: int = 16
 
-    def last_batch(self) -> int:
-        """The number of the newest complete batch, -1 for a new table."""
-        live = self._live_parts()
-        return int(live[-1].split("-")[0]) if live else -1
+    def is_new(self) -> bool:
+        return not self._complete_parts()
 
     def read(self) -> DataFrame:
-        snapshot, *deltas = self._read_parts()
+        snapshot, *deltas = self._read_parts(self._live_parts())
         return self._apply(snapshot, deltas)
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted`` on its columns, which must belong to the key."""
-        versions = reduce(DataFrame.unionByName, self._read_parts())
-        return self.combine(versions.join(wanted.distinct(), wanted.columns, "left_semi"))
-
-    def replace(self, batch: int, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows``, which hold each key once, the whole table."""
-        if batch > self.last_batch():
-            self._write(batch, _SNAPSHOT, rows)
+        self._write(self._live_parts(), batch, _SNAPSHOT, rows)
 
-    def merge(self, batch: int, rows: DataFrame) -> None:
+    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
         """Combine ``rows`` with the stored rows of their keys, and insert those with new keys."""
-        if batch <= self.last_batch():
-            return
-        rows = self.table.conform(rows)
-        live = self._live_parts()
-        if not live:
-            self._write(batch, _SNAPSHOT, self.combine(rows))
-        elif len(live) <= self.max_deltas:
-            self._write(batch, _DELTA, self.combine(rows))
+        rows, live = self.table.conform(rows), self._live_parts()
+        if len(live) <= self.max_deltas:
+            self._write(live, batch, _DELTA if live else _SNAPSHOT, self.combine(rows))
         else:
-            snapshot, *deltas = self._read_parts()
-            self._write(batch, _SNAPSHOT, self._apply(snapshot, [*deltas, rows]))
+            snapshot, *deltas = self._read_parts(live)
+            self._write(live, batch, _SNAPSHOT, self._apply(snapshot, [*deltas, rows]))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. They are left to the storage's retention rules."""
         live = self._live_parts()
-        return [f"{self.folder}/{name}" for name in self._complete_parts() if name not in live]
+        return [self._path(name) for name in self._complete_parts() if name not in live]
 
     def _apply(self, snapshot: DataFrame, deltas: list[DataFrame]) -> DataFrame:
         """Only rows that a delta touches are combined; with small deltas the snapshot is not shuffled."""
@@ -85,21 +71,26 @@ class MergeTable:
         combined = self.combine(snapshot.join(changed_keys, is_changed, "left_semi").unionByName(changes))
         return snapshot.join(changed_keys, is_changed, "left_anti").unionByName(self.table.conform(combined))
 
+    def _path(self, part: str) -> str:
+        return f"{self.layer.path(self.table)}/{part}"
+
     def _complete_parts(self) -> list[str]:
-        return files.folders_holding(self.spark, self.folder, COMPLETE_MARKER)
+        return files.folders_holding(self.layer.spark, self.layer.path(self.table), COMPLETE_MARKER)
 
     def _live_parts(self) -> list[str]:
         parts = self._complete_parts()
         newest_snapshot = max((index for index, name in enumerate(parts) if name.endswith(_SNAPSHOT)), default=0)
         return parts[newest_snapshot:]
 
-    def _read_parts(self) -> list[DataFrame]:
+    def _read_parts(self, live: list[str]) -> list[DataFrame]:
         """The snapshot, which is empty for a new table, followed by the deltas."""
-        reader = self.spark.read.schema(self.table.ddl)
-        parts = [reader.parquet(f"{self.folder}/{name}") for name in self._live_parts()]
-        return parts or [self.table.empty(self.spark)]
-
-    def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
-        path = f"{self.folder}/{batch:012d}-{kind}"
-        self.table.conform(rows).write.mode("overwrite").parquet(path)
-        files.write_text(self.spark, f"{path}/{COMPLETE_MARKER}")
+        reader = self.layer.spark.read.schema(self.table.ddl)
+        return [reader.parquet(self._path(name)) for name in live] or [self.table.empty(self.layer.spark)]
+
+    def _write(self, live: list[str], batch: int | None, kind: str, rows: DataFrame) -> None:
+        next_batch = int(live[-1].split("-")[0]) + 1 if live else 0
+        batch = next_batch if batch is None else batch
+        if batch >= next_batch:
+            path = self._path(f"{batch:012d}-{kind}")
+            self.table.conform(rows).write.mode("overwrite").parquet(path)
+            files.write_text(self.layer.spark, f"{path}/{COMPLETE_MARKER}")

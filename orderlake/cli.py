@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import argparse
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderlake import catalog
 from orderlake.deployment import Deployment, SettingsError
 from orderlake.jobs import daily, merges, months
 from orderlake.ml.model import ALERT_THRESHOLD
@@ -76,7 +76,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show the first rows of a report or check, or write all of them."""
-    result = pkgutil.resolve_name(f"orderlake.{arguments.function}")(spark, arguments.data_dir)
+    result = catalog.queries()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -87,8 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderlake", description="Lakehouse jobs for an online marketplace.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, needs_settings: bool = True) -> Callable:
-        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Callable, needs_settings: bool = True, **details: object) -> Callable:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__, **details)
         subparser.set_defaults(action=action)
         if needs_settings:
             subparser.add_argument("settings", help="the TOML file that names source, lake and warehouse")
@@ -113,8 +113,10 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=STREAMS)
     option("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; otherwise stop when caught up")
 
-    option = command("query", _query, needs_settings=False)
-    option("function", help="e.g. reports.executive.gmv_by_month")
+    queries = catalog.queries()
+    listing = "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    option = command("query", _query, False, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    option("name", choices=queries, metavar="name", help="one of the queries below")
     option("data_dir", help="a folder of extracts, or the root of a lake")
     option("--output", help="a new folder for the result as Parquet")
     option("--rows", type=int, default=50, help="how many rows to show")

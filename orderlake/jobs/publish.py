@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,31 +22,19 @@ from orderlake.sources.warehouse import Warehouse
 from orderlake.table import Table
 
 
-def _dimension(table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` with each key once. Keys hardly ever repeat, so whole rows are shuffled only if ``keys`` do."""
-    rows = table.conform(rows)
-    return one_per_key(rows, table.key) if has_repeats(keys, table.key) else rows
-
-
-_BUILDERS: dict[Table, Callable[[Shop], DataFrame]] = {
-    gold.CALENDAR: lambda shop: gold.build_calendar(shop.spark),
-    gold.CUSTOMERS: lambda shop: _dimension(gold.CUSTOMERS, shop.customers, shop.addresses("customer")),
-    gold.PRODUCTS: lambda shop: _dimension(gold.PRODUCTS, shop.products, shop.categories),
-    gold.SELLERS: lambda shop: _dimension(gold.SELLERS, shop.sellers, shop.addresses("seller")),
-    gold.SALES: lambda shop: shop.sales,
-    gold.PAYMENTS: lambda shop: shop.payments,
-    gold.REVIEWS: lambda shop: shop.reviews,
-}
+def _rows(shop: Shop, table: Table) -> DataFrame:
+    """A dimension gets each key once. Keys hardly ever repeat, so whole rows are shuffled only if some do."""
+    rows = shop.modelled(table)
+    return one_per_key(rows, table.key) if table in gold.DIMENSIONS and has_repeats(rows, table.key) else rows
 
 
 def _write(shop: Shop, layer: Layer, table: Table) -> None:
-    layer.write(table, _BUILDERS[table](shop))
+    layer.write(table, _rows(shop, table))
 
 
-def publish_sales(shop: Shop, layer: Layer) -> None:
+def publish_sales(shop: Shop, layer: Layer, products: DataFrame, sellers: DataFrame, customers: DataFrame) -> None:
     """Write the sales that keep the warehouse's constraints as the fact, and the others to the quarantine."""
-    parties = shop.addresses("seller"), shop.addresses("customer")
-    checked = materialize(gold.check_sales(shop.items, shop.orders, shop.categories, *parties))
+    checked = materialize(gold.check_sales(shop.items, shop.orders, products, sellers, customers))
     shares = {gold.SALES: checked.where(F.isnull("reason")), gold.QUARANTINE: checked.where(F.isnotnull("reason"))}
     run_together(shop.spark, {table.name: partial(layer.write, table, rows) for table, rows in shares.items()})
 
@@ -57,7 +44,8 @@ def refresh_gold(lake: Lake, warehouse: Warehouse) -> None:
     shop = StoredShop(lake)
     run_together(lake.spark, {table.name: partial(_write, shop, lake.gold, table) for table in gold.DIMENSIONS})
     facts = {table.name: partial(_write, shop, lake.gold, table) for table in (gold.PAYMENTS, gold.REVIEWS)}
-    run_together(lake.spark, {gold.SALES.name: partial(publish_sales, shop, lake.gold), **facts})
+    dimensions = map(lake.gold.read, (gold.PRODUCTS, gold.SELLERS, gold.CUSTOMERS))
+    run_together(lake.spark, {gold.SALES.name: partial(publish_sales, shop, lake.gold, *dimensions), **facts})
     warehouse.replace({table: lake.gold.read(table) for table in gold.STAR})
 
 
@@ -84,8 +72,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
 
 def _published(table: Table, spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
-    rows = _BUILDERS[table](Shop.open(spark, data_dir))
-    return Lake.at(spark, lake_dir).gold.publish(table, rows)
+    return Lake.at(spark, lake_dir).gold.publish(table, _rows(Shop.open(spark, data_dir), table))
 
 
 def dim_clientes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -120,6 +107,6 @@ def fato_reviews(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
 def sales_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the sales fact and its quarantine, and list the refused sales with the reason for each."""
-    layer = Lake.at(spark, lake_dir).gold
-    publish_sales(Shop.open(spark, data_dir), layer)
+    shop, layer = Shop.open(spark, data_dir), Lake.at(spark, lake_dir).gold
+    publish_sales(shop, layer, shop.categories, shop.addresses("seller"), shop.addresses("customer"))
     return layer.read(gold.QUARANTINE).select(*gold.QUARANTINE.key, "price", "freight_value", "reason")

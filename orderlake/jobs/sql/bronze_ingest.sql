@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT 'shop_geolocation' AS table_name, count(*) AS row_count, list_value(UNPACK(count(COLUMNS(*)))) AS filled FROM shop_geolocation
+    SELECT 'shop_geolocation' AS table_name, count(*) AS row_count, list_value(UNPACK(count(COLUMNS(*)))) AS filled
+        FROM shop_geolocation
     UNION ALL SELECT 'shop_customers', count(*), list_value(UNPACK(count(COLUMNS(*)))) FROM shop_customers
     UNION ALL SELECT 'shop_sellers', count(*), list_value(UNPACK(count(COLUMNS(*)))) FROM shop_sellers
     UNION ALL SELECT 'shop_products', count(*), list_value(UNPACK(count(COLUMNS(*)))) FROM shop_products

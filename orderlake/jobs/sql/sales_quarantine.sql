@@ -1,7 +1,8 @@
 SELECT i.order_id, order_item_id, price, freight_value,
     CASE
         WHEN o.order_id IS NULL THEN 'unknown_order'
-        WHEN product_id IS NULL OR seller_id IS NULL OR customer_id IS NULL OR order_purchase_timestamp IS NULL THEN 'missing_value'
+        WHEN product_id IS NULL OR seller_id IS NULL OR customer_id IS NULL OR order_purchase_timestamp IS NULL
+            THEN 'missing_value'
         WHEN year(order_purchase_timestamp) NOT BETWEEN 2016 AND 2020 THEN 'outside_calendar'
         WHEN product_id NOT IN (SELECT product_id FROM shop_products) THEN 'unknown_product'
         WHEN seller_id NOT IN (SELECT seller_id FROM shop_sellers) THEN 'unknown_seller'

@@ -1,5 +1,6 @@
 WITH padded AS (
-    SELECT * REPLACE (repeat('0', 5 - length(customer_zip_code_prefix)) || customer_zip_code_prefix AS customer_zip_code_prefix)
+    SELECT * REPLACE (repeat('0', 5 - length(customer_zip_code_prefix)) || customer_zip_code_prefix
+        AS customer_zip_code_prefix)
     FROM shop_customers
 )
 SELECT c.*, g.*, clean_name AS city_final, title_name || ', ' || upper(customer_state) || ', Brazil' AS location_full

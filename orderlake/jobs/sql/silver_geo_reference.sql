@@ -2,7 +2,8 @@ WITH cities AS (
     SELECT zip, geolocation_city FROM padded_sightings WHERE geolocation_city IS NOT NULL GROUP BY zip, geolocation_city
     QUALIFY row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, geolocation_city) = 1
 ), states AS (
-    SELECT zip, geolocation_state FROM padded_sightings WHERE geolocation_state IS NOT NULL GROUP BY zip, geolocation_state
+    SELECT zip, geolocation_state
+        FROM padded_sightings WHERE geolocation_state IS NOT NULL GROUP BY zip, geolocation_state
     QUALIFY row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, geolocation_state) = 1
 ), positions AS (
     SELECT zip,

@@ -1,4 +1,5 @@
-SELECT 'silver_geo_reference' AS table_name, count(*) AS row_count, count(geolocation_city) AS marked_rows FROM silver_geo_reference
+SELECT 'silver_geo_reference' AS table_name, count(*) AS row_count, count(geolocation_city) AS marked_rows
+    FROM silver_geo_reference
 UNION ALL SELECT 'silver_orders', count(*), count(*) FILTER (is_delayed = 1) FROM silver_orders
 UNION ALL SELECT 'silver_products', count(*), count(*) FILTER (product_category_name = 'outros') FROM silver_products
 UNION ALL SELECT 'silver_customers', count(*), count(geolocation_lat) FROM silver_customers

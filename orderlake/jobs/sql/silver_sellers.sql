@@ -1,5 +1,6 @@
 WITH padded AS (
-    SELECT * REPLACE (repeat('0', 5 - length(seller_zip_code_prefix)) || seller_zip_code_prefix AS seller_zip_code_prefix)
+    SELECT * REPLACE (repeat('0', 5 - length(seller_zip_code_prefix)) || seller_zip_code_prefix
+        AS seller_zip_code_prefix)
     FROM shop_sellers
 )
 SELECT s.*, g.*, clean_name AS city_final, title_name || ', ' || upper(seller_state) || ', Brazil' AS location_full

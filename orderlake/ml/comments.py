@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -42,7 +43,6 @@ _HASH_BUCKETS = 1 << 16
 _VOCABULARY_SIZE = 4096
 _LABEL_WORDS = 8
 _SENTENCE_END = r"[.!?;]+"
-_SENTENCE_KEY = (*source.REVIEWS.key, "sentence_number")
 
 
 def _with_features(comments: DataFrame) -> DataFrame:
@@ -76,50 +76,50 @@ def comment_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> Data
     TF-IDF vectors. Scores play no part in that. ``position`` 1 is the theme with the lowest mean score.
     """
     sentences = materialize(_sentences(Shop.open(spark, data_dir).comments))
-    sentence_count, vocabulary = sentences.count(), _commonest_words(sentences)
+    vocabulary = _commonest_words(sentences)
     if not vocabulary:
         return THEMES.empty(spark)
-    rarities = [math.log(1 + sentence_count / uses) for uses in vocabulary.values()]
-    vectorizer = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "present"),
-            ElementwiseProduct(scalingVec=Vectors.dense(rarities), inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
-    known = sentences.where(F.exists("words", lambda word: word.isin(*vocabulary)))
-    with cached(vectorizer.transform(laid_out(known, _SENTENCE_KEY, sentence_count)).select("features")) as vectors:
-        model = without_summary(KMeans(k=themes, maxIter=15, seed=1).fit(vectors))
-
     words = list(vocabulary)
+    counter = CountVectorizerModel.from_vocabulary(words, "words", "bag", binary=True)
+    bags = counter.transform(sentences).where(F.size(F.unwrap_udt("bag")["indices"]) > 0)
+    model = _cluster(bags, vocabulary.values(), sentences.count(), themes)
+
     labels = (
-        {"prediction": theme, "top_terms": " ".join(words[i] for i in (-centre).argsort()[:_LABEL_WORDS] if centre[i])}
-        for theme, centre in enumerate(model.clusterCenters())
+        {"theme": theme, "top_terms": " ".join(words[i] for i in (-centre).argsort()[:_LABEL_WORDS] if centre[i])}
+        for theme, centre in enumerate(model.stages[-1].clusterCenters())
     )
     score = F.when(F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE), F.col("review_score"))
-    mentions = model.transform(vectorizer.transform(known)).select("prediction", *source.REVIEWS.key, "review_score")
-    ratings = (
-        mentions.distinct()
-        .groupBy("prediction")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.avg(score).alias("average_score"),
-            F.avg((score <= HIGHEST_UNHAPPY_SCORE).cast("int")).alias("unhappy_share"),
-        )
-        .join(literal_table(spark, labels), "prediction")
+    mentions = model.transform(bags).select("theme", *source.REVIEWS.key, "review_score").distinct()
+    ratings = mentions.groupBy("theme").agg(
+        F.count("*").alias("review_count"),
+        F.avg(score).alias("average_score"),
+        F.avg((score <= HIGHEST_UNHAPPY_SCORE).cast("int")).alias("unhappy_share"),
     )
-    return THEMES.conform(top(ratings, [F.asc_nulls_last("average_score"), "top_terms"], themes))
+    labelled = ratings.join(literal_table(spark, labels), "theme")
+    return THEMES.conform(top(labelled, [F.asc_nulls_last("average_score"), "top_terms"], themes))
 
 
 def _sentences(comments: DataFrame) -> DataFrame:
-    """The distinct ``words`` of each sentence, less those that any Portuguese sentence might have."""
-    fillers = terms(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
-    split = comments.select("*", F.posexplode(F.split(MESSAGE, _SENTENCE_END)).alias("sentence_number", "sentence"))
-    words = F.array_except(terms(F.col("sentence")), F.lit(comments.sparkSession.range(1).select(fillers).first()[0]))
-    return split.select(*_SENTENCE_KEY, "review_score", words.alias("words"))
+    split = comments.select("*", F.explode(F.split(MESSAGE, _SENTENCE_END)).alias("sentence"))
+    return split.select(*source.REVIEWS.key, "review_score", terms(F.col("sentence")).alias("words"))
 
 
 def _commonest_words(sentences: DataFrame) -> dict[str, int]:
-    """At most ``_VOCABULARY_SIZE`` recurring words, each with the number of sentences that use it."""
-    uses = sentences.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
-    return dict(uses.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect())
+    """At most ``_VOCABULARY_SIZE`` recurring words other than fillers, each with the sentences that use it."""
+    fillers = terms(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
+    uses = sentences.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    telling = uses.join(sentences.sparkSession.range(1).select(F.explode(fillers).alias("word")), "word", "left_anti")
+    return dict(telling.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect())
+
+
+def _cluster(bags: DataFrame, word_uses: Iterable[int], sentence_count: int, themes: int) -> PipelineModel:
+    """A model from a ``bag`` of words to its ``theme``. Equal bags take part in the fit as one weighted point."""
+    rarities = Vectors.dense([math.log(1 + sentence_count / uses) for uses in word_uses])
+    weighting = [
+        ElementwiseProduct(scalingVec=rarities, inputCol="bag", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    distinct = laid_out(bags.groupBy("bag").count(), ["bag"], sentence_count)
+    with cached(PipelineModel(weighting).transform(distinct).select("features", "count")) as points:
+        clusters = KMeans(k=themes, predictionCol="theme", weightCol="count", maxIter=15, seed=1).fit(points)
+    return PipelineModel([*weighting, without_summary(clusters)])

@@ -12,6 +12,7 @@ from orderlake.functions.temporal import elapsed_hours
 from orderlake.ml.risk import Risks, delivery_outcomes
 from orderlake.plans import source
 from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
+from orderlake.session import run_together
 from orderlake.shop import Shop
 
 # The model's inputs, in the order of its feature vector.
@@ -38,11 +39,6 @@ def handling_hours(ended_at: Column | str) -> Column:
     return F.when(hours >= 0, hours).otherwise(USUAL_HANDLING_HOURS)
 
 
-def scoring_time(shop: Shop) -> Column:
-    """A day after the newest purchase. It stands in for the clock, so the same tables always score the same."""
-    return shop.orders.select(F.max(PURCHASED_AT) + F.expr("INTERVAL 24 HOURS")).scalar()
-
-
 @dataclass(frozen=True)
 class Lookups:
     """The tables that describe the goods of an order and the two ends of their journey."""
@@ -54,7 +50,9 @@ class Lookups:
 
     @classmethod
     def of(cls, shop: Shop) -> Lookups:
-        return cls(shop.items, shop.products, shop.positions("seller"), shop.positions("customer"))
+        """Products may have to wait for their medians and sellers for their ZIPs, so both are fetched at once."""
+        steps = {"products": lambda: shop.products, "sellers": lambda: shop.positions("seller")}
+        return cls(items=shop.items, **run_together(shop.spark, steps), customers=shop.positions("customer"))
 
     def describe(self, orders: DataFrame, now: Column, *kept: str) -> DataFrame:
         """One row per item of ``orders`` whose product, seller and customer are known.
@@ -91,13 +89,13 @@ class Lookups:
 
 def items_in_transit(shop: Shop) -> DataFrame:
     """The described items of the orders that are on their way."""
-    return Lookups.of(shop).describe(shop.orders_in_transit, scoring_time(shop))
+    return Lookups.of(shop).describe(shop.orders_in_transit, shop.present)
 
 
 def labelled_items(shop: Shop) -> DataFrame:
     """The described items whose outcome is known, with ``is_delayed`` and their times of purchase and delivery."""
     orders = shop.delivered_orders.where(F.isnotnull(PURCHASED_AT))
-    return Lookups.of(shop).describe(orders, scoring_time(shop), PURCHASED_AT, DELIVERED_AT, "is_delayed")
+    return Lookups.of(shop).describe(orders, shop.present, PURCHASED_AT, DELIVERED_AT, "is_delayed")
 
 
 def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ def laid_out(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
 
 
 def _task_count(row_count: int) -> int:
-    """A task per 5,000 rows until there are eight, and from then on one per 250,000."""
-    return max(min(math.ceil(row_count / 5_000), 8), math.ceil(row_count / 250_000), 1)
+    """A task per 5,000 rows until there are eight, and then eight more for every four million rows."""
+    return max(min(math.ceil(row_count / 5_000), 8 * math.ceil(row_count / 4_000_000)), 1)
 
 
 def without_summary(model: Model) -> Model:

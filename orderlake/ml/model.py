@@ -137,7 +137,7 @@ class DelayModel:
         return json.dumps({"family": self.family, "features": list(self.features), "best_threshold": self.threshold})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Add a version under ``folder``. Its configuration comes last and makes it count, so none is seen half saved."""
+        """Add a version under ``folder``. It counts once its configuration, which is written last, is there."""
         versions = saved_versions(spark, folder)
         version = f"{folder}/{int(versions[-1]) + 1 if versions else 1:06d}"
         save_classifier = partial(self.classifier.write().overwrite().save, f"{version}/{CLASSIFIER}")

@@ -9,7 +9,9 @@ WITH timed AS (
 SELECT order_id, order_item_id, order_status, order_purchase_timestamp, order_delivered_customer_date, is_delayed,
     route_key, product_category_name AS category,
     coalesce(price, 0)::DOUBLE AS price, coalesce(freight_value, 0)::DOUBLE AS freight_value,
-    coalesce(product_weight_g, 0) AS product_weight_g, coalesce(volume_cm3, 0) AS volume_cm3, coalesce(km, 0) AS distancia_km,
+    coalesce(product_weight_g, 0) AS product_weight_g, coalesce(volume_cm3, 0) AS volume_cm3,
+    coalesce(km, 0) AS distancia_km,
     coalesce(product_weight_g / nullif(volume_cm3 + 1, 0), 0) AS densidade_prod,
-    coalesce(isodow(order_purchase_timestamp) - 1, 0)::INT AS dia_semana_compra, if(hours >= 0, hours, 24) AS handling_time_h
+    coalesce(isodow(order_purchase_timestamp) - 1, 0)::INT AS dia_semana_compra,
+    if(hours >= 0, hours, 24) AS handling_time_h
 FROM timed

@@ -1,6 +1,7 @@
 WITH scored AS (
     SELECT is_delayed, if(micros < 0, 24, micros // 3600000000) AS score
-    FROM (SELECT *, date_diff('microsecond', order_approved_at, order_delivered_carrier_date) AS micros FROM silver_orders)
+    FROM (SELECT *, date_diff('microsecond', order_approved_at, order_delivered_carrier_date) AS micros
+        FROM silver_orders)
     WHERE micros IS NOT NULL AND order_delivered_customer_date IS NOT NULL
 ), cells AS (
     SELECT score AS threshold_h,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.geo import region_of
 from orderlake.functions.measures import flag
 from orderlake.functions.temporal import date_key
+from orderlake.operators.joins import with_known
 from orderlake.plans import silver, source
 from orderlake.plans.source import AMOUNT, PURCHASED_AT, TIME
 from orderlake.table import Partition, Table
@@ -182,21 +183,16 @@ def check_sales(
 
     Each id is looked up before items and orders meet, so the wide fact is shuffled for none of them.
     """
-
-    def marked(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-        return rows.join(dimension.select(key, F.lit(True).alias(f"known_{key}")), key, "left")
-
-    sales = marked(marked(items, products, "product_id"), sellers, "seller_id").join(
-        marked(_sale_order_columns(orders), customers, "customer_id"), "order_id", "left"
-    )
+    goods = with_known(with_known(items, products, "product_id"), sellers, "seller_id")
+    sales = goods.join(with_known(_sale_order_columns(orders), customers, "customer_id"), "order_id", "left")
     longest_id = F.greatest(*map(F.length, ("order_id", "product_id", "seller_id", "customer_id")))
     breaches = {
         "unknown_order": lacks_order(),
         "missing_value": F.greatest(*map(F.isnull, REQUIRED[SALES])),
         "outside_calendar": ~in_calendar("horario_venda"),
-        "unknown_product": F.isnull("known_product_id"),
-        "unknown_seller": F.isnull("known_seller_id"),
-        "unknown_customer": F.isnull("known_customer_id"),
+        "unknown_product": ~F.col("known_product_id"),
+        "unknown_seller": ~F.col("known_seller_id"),
+        "unknown_customer": ~F.col("known_customer_id"),
         "over_limit": (longest_id > MAX_ID_LENGTH)
         | (F.length("order_status") > MAX_LABEL_LENGTH)
         | (F.abs("total_value") >= AMOUNT_LIMIT),

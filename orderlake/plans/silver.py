@@ -126,12 +126,14 @@ def locate(parties: DataFrame, zip_reference: DataFrame, role: str) -> DataFrame
     The ZIP's commonest city is trusted over the one that was typed in, which serves as the fallback.
     """
     own_zip, own_city, own_state = (f"{role}_{part}" for part in ("zip_code_prefix", "city", "state"))
-    display = F.concat(title_case(F.col("city_final")), F.lit(", "), F.upper(own_state), F.lit(f", {COUNTRY}"))
+    titled_reference = zip_reference.withColumn("zip_title", title_case(F.col("geolocation_city_normalized")))
+    title = F.coalesce("zip_title", title_case(F.col("city_final")))
     return (
         parties.withColumn(own_zip, pad_zip(F.col(own_zip)))
-        .join(zip_reference, F.col(own_zip) == F.col(ZIP), "left")
+        .join(titled_reference, F.col(own_zip) == F.col(ZIP), "left")
         .withColumn("city_final", F.coalesce("geolocation_city_normalized", clean_name(F.col(own_city))))
-        .withColumn("location_full", display)
+        .withColumn("location_full", F.concat(title, F.lit(", "), F.upper(own_state), F.lit(f", {COUNTRY}")))
+        .drop("zip_title")
     )
 
 

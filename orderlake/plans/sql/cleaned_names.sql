@@ -6,7 +6,8 @@ WITH names AS (
     UNION SELECT seller_city FROM shop_sellers
     UNION SELECT product_category_name FROM shop_products
 ), decomposed AS (
-    SELECT raw_name, strip_accents(replace(translate(lower(raw_name), 'ªº¹²³´¨¸¯' || chr(160), 'ao123     '), 'ﬁ', 'fi')) AS name
+    SELECT raw_name,
+        strip_accents(replace(translate(lower(raw_name), 'ªº¹²³´¨¸¯' || chr(160), 'ao123     '), 'ﬁ', 'fi')) AS name
     FROM names
     WHERE raw_name IS NOT NULL
 ), spaced AS (
@@ -16,5 +17,6 @@ WITH names AS (
     FROM spaced
 )
 SELECT raw_name, clean_name,
-    coalesce(array_to_string([upper(run[1]) || run[2:] FOR run IN regexp_extract_all(clean_name, '[A-Za-z]+|[^A-Za-z]+')], ''), '') AS title_name
+    coalesce(array_to_string([upper(run[1]) || run[2:]
+        FOR run IN regexp_extract_all(clean_name, '[A-Za-z]+|[^A-Za-z]+')], ''), '') AS title_name
 FROM cleaned

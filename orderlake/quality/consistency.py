@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import as_money
 from orderlake.functions.temporal import SECOND, elapsed_whole
+from orderlake.operators.joins import with_known
 from orderlake.operators.reshape import records
 from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
 from orderlake.shop import Shop
@@ -62,24 +63,20 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def unscored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in transit that get no delay prediction, each with the first reason that applies."""
     shop = Shop.open(spark, data_dir)
-
-    def known(dimension: DataFrame, key: str) -> DataFrame:
-        return dimension.select(key, F.lit(True).alias(f"known_{key}"))
-
-    orders = (
-        shop.orders_in_transit.join(known(shop.addresses("customer"), "customer_id"), "customer_id", "left")
-        .join(shop.items, "order_id", "left")
-        .join(known(shop.categories, "product_id"), "product_id", "left")
-        .join(known(shop.addresses("seller"), "seller_id"), "seller_id", "left")
-        .groupBy("order_id", "order_status", "known_customer_id")
-        .agg(
-            F.count("order_item_id").alias("item_count"),
-            F.count_if(F.col("known_product_id") & F.col("known_seller_id")).alias("usable_items"),
-        )
+    items = shop.items.join(shop.orders_in_transit, "order_id", "left_semi")
+    checked = with_known(with_known(items, shop.categories, "product_id"), shop.addresses("seller"), "seller_id")
+    contents = checked.groupBy("order_id").agg(
+        F.count("*").alias("item_count"),
+        F.bool_or(F.col("known_product_id") & F.col("known_seller_id")).alias("has_usable_item"),
     )
     reason = (
-        F.when(F.col("item_count") == 0, "no_items")
-        .when(F.col("known_customer_id").isNull(), "unknown_customer")
-        .when(F.col("usable_items") == 0, "no_usable_item")
+        F.when(F.isnull("item_count"), "no_items")
+        .when(~F.col("known_customer_id"), "unknown_customer")
+        .when(~F.col("has_usable_item"), "no_usable_item")
+    )
+    return (
+        with_known(shop.orders_in_transit, shop.addresses("customer"), "customer_id")
+        .join(contents, "order_id", "left")
+        .select("order_id", "order_status", F.zeroifnull("item_count").alias("item_count"), reason.alias("reason"))
+        .dropna(subset="reason")
     )
-    return orders.select("order_id", "order_status", "item_count", reason.alias("reason")).dropna(subset="reason")

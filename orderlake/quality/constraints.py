@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from orderlake.operators.reshape import stack, summarize
 from orderlake.plans import gold, source
 from orderlake.plans.source import PURCHASED_AT
 from orderlake.shop import HIGHEST_SCORE, LOWEST_SCORE, Shop
+from orderlake.sources.scratch import materialize
 from orderlake.table import Table
 
 
@@ -81,11 +83,30 @@ def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(orphans(child, parent) for child, parent in source.FOREIGN_KEYS)
 
 
+def dq_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each primary and foreign key of the star schema would refuse, before any sale is quarantined."""
+    shop = Shop.open(spark, data_dir)
+    star = {table: shop.modelled(table) for table in gold.STAR}
+    star[gold.SALES] = materialize(star[gold.SALES].select(*gold.SALES.key, *gold.SALE_REFERENCES))
+
+    def report(rows: DataFrame, table: Table, rule: str, refused: Column) -> DataFrame:
+        return summarize(rows, [{"table_name": table.name, "rule": rule, "refused_rows": count_sum(refused)}])
+
+    def primary_key(table: Table) -> DataFrame:
+        surplus = F.col("row_count") - F.col("distinct_keys")
+        return report(key_repeats(table, star[table]), table, "primary key", surplus)
+
+    def foreign_key(column: str, dimension: Table) -> DataFrame:
+        missing = missing_keys(star[gold.SALES], column, star[dimension].select(*dimension.key))
+        return report(missing, gold.SALES, f"references {dimension.name}", F.col("child_rows"))
+
+    return stack([*map(primary_key, gold.STAR), *starmap(foreign_key, gold.SALE_REFERENCES.items())])
+
+
 def dq_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the fact columns that the warehouse requires, before any sale is quarantined."""
     shop = Shop.open(spark, data_dir)
-    facts = {gold.SALES: shop.sales, gold.PAYMENTS: shop.payments, gold.REVIEWS: shop.reviews}
-    return stack(null_counts(table, rows, gold.REQUIRED[table]) for table, rows in facts.items())
+    return stack(null_counts(table, shop.modelled(table), columns) for table, columns in gold.REQUIRED.items())
 
 
 def dq_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def city_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sightings_by_name(sightings: DataFrame) -> DataFrame:
     """The ``points`` of each cleaned name in each padded ZIP. A spelling is cleaned once per ZIP, not per row."""
-    spellings = sightings.where(F.isnotnull(ZIP) & F.isnotnull(CITY)).groupBy(ZIP, CITY).agg(F.count("*").alias("points"))
+    named = sightings.where(F.isnotnull(ZIP) & F.isnotnull(CITY))
+    spellings = named.groupBy(ZIP, CITY).agg(F.count("*").alias("points"))
     cleaned = spellings.select(pad_zip(F.col(ZIP)).alias(ZIP), clean_name(F.col(CITY)).alias("city_name"), "points")
     return materialize(sum_per_key(cleaned, [ZIP, "city_name"])).where(F.col("city_name") != "")
 

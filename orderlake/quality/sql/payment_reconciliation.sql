@@ -5,7 +5,8 @@ WITH bills AS (
 )
 SELECT order_id, coalesce(b.amount, 0)::DECIMAL(20, 2) AS billed, coalesce(r.amount, 0)::DECIMAL(20, 2) AS paid,
     (paid - billed)::DECIMAL(20, 2) AS difference,
-    CASE WHEN items IS NULL THEN 'no_items' WHEN paid = 0 THEN 'no_payment' WHEN paid > billed THEN 'overpaid' ELSE 'underpaid' END AS finding
+    CASE WHEN items IS NULL THEN 'no_items' WHEN paid = 0 THEN 'no_payment' WHEN paid > billed
+        THEN 'overpaid' ELSE 'underpaid' END AS finding
 FROM bills b
 FULL JOIN receipts r USING (order_id)
 WHERE difference <> 0

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.measures import as_money, ratio
+from orderlake.functions.measures import as_money, flag, ratio
+from orderlake.functions.temporal import DAY, elapsed_whole
 from orderlake.operators.periods import value_periods
 from orderlake.plans import gold, source
+from orderlake.plans.source import PROMISED_AT, PURCHASED_AT
 from orderlake.shop import Shop
 from orderlake.sources.lake import Lake
 from orderlake.table import Table
@@ -70,6 +72,23 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ongoing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in transit, with their whole days under way and past the promise a day after the newest purchase.
+
+    An order with ``is_overdue`` 1 needs no prediction: it would be late even if it arrived at once.
+    """
+    shop = Shop.open(spark, data_dir)
+    days_past_promise = elapsed_whole(DAY, PROMISED_AT, "present").cast("int")
+    return shop.orders_in_transit.withColumn("present", shop.present).select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        elapsed_whole(DAY, PURCHASED_AT, "present").cast("int").alias("days_under_way"),
+        days_past_promise.alias("days_past_promise"),
+        flag(days_past_promise > 0).alias("is_overdue"),
+    )
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each order spent in each status, read from the change feed in the order of its log."""
     changes = Shop.open(spark, data_dir).raw(source.CHANGES)

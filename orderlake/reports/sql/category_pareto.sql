@@ -4,7 +4,8 @@ WITH categories AS (
     LEFT JOIN dim_produtos USING (product_id)
     GROUP BY category
 )
-SELECT category, (row_number() OVER ranking)::INT AS position, revenue, revenue / nullif(sum(revenue) OVER (), 0) AS share,
+SELECT category, (row_number() OVER ranking)::INT AS position, revenue,
+    revenue / nullif(sum(revenue) OVER (), 0) AS share,
     sum(revenue) OVER ranking / nullif(sum(revenue) OVER (), 0) AS cumulative_share
 FROM categories
 WINDOW ranking AS (ORDER BY revenue DESC, category NULLS LAST)

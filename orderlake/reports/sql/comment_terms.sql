@@ -1,12 +1,15 @@
 WITH opinions AS (
     SELECT review_score <= 2 AS is_unhappy,
-        strip_accents(replace(translate(lower(review_comment_message), 'ªº¹²³´¨¸¯' || chr(160), 'ao123     '), 'ﬁ', 'fi')) AS message
+        strip_accents(replace(translate(lower(review_comment_message), 'ªº¹²³´¨¸¯' || chr(160), 'ao123     '), 'ﬁ',
+            'fi')) AS message
     FROM ratings
     WHERE has_comment = 1 AND review_score <> 3
 ), terms AS (
     SELECT term, count(*) FILTER (is_unhappy) AS u, count(*) FILTER (NOT is_unhappy) AS h
     FROM (
-        SELECT is_unhappy, unnest(list_distinct(regexp_split_to_array(regexp_replace(message, '[^\x00-\x7f]', '', 'g'), '[^a-z]'))) AS term
+        SELECT is_unhappy,
+            unnest(list_distinct(regexp_split_to_array(regexp_replace(message, '[^\x00-\x7f]', '', 'g'), '[^a-z]')))
+                AS term
         FROM opinions
     )
     WHERE length(term) >= 3

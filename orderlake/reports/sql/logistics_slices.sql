@@ -5,7 +5,8 @@ WITH items AS (
     JOIN deliveries USING (order_id)
     LEFT JOIN dim_produtos USING (product_id)
 )
-SELECT coalesce(i.regiao, '(All)') AS regiao, coalesce(i.ano, '(All)') AS ano, coalesce(i.category, '(All)') AS category,
+SELECT coalesce(i.regiao, '(All)') AS regiao, coalesce(i.ano, '(All)') AS ano,
+    coalesce(i.category, '(All)') AS category,
     count(*) AS item_count, coalesce(sum(freight_value), 0)::DECIMAL(20, 2) AS total_freight,
     count(DISTINCT order_id) AS delivered_orders, count(DISTINCT order_id) FILTER (is_delayed = 1) AS late_orders,
     late_orders / delivered_orders AS delay_rate

@@ -1,7 +1,8 @@
 SELECT o.order_id, i.*, p.*, r.*, o.is_delayed
 FROM silver_orders o,
 LATERAL (
-    SELECT count(*) AS item_count, count(DISTINCT seller_id) AS seller_count, coalesce(sum(total_value), 0)::DECIMAL(20, 2) AS order_value
+    SELECT count(*) AS item_count, count(DISTINCT seller_id) AS seller_count,
+        coalesce(sum(total_value), 0)::DECIMAL(20, 2) AS order_value
     FROM silver_order_items WHERE order_id = o.order_id
 ) i,
 LATERAL (

@@ -6,7 +6,8 @@ WITH years AS (
     WHERE horario_venda IS NOT NULL
     GROUP BY ALL
 ), summed AS (
-    SELECT *, sum(revenue) OVER (PARTITION BY ano ORDER BY revenue DESC, category) AS so_far, sum(revenue) OVER (PARTITION BY ano) AS total
+    SELECT *, sum(revenue) OVER (PARTITION BY ano ORDER BY revenue DESC, category) AS so_far,
+        sum(revenue) OVER (PARTITION BY ano) AS total
     FROM years
 )
 SELECT s.ano, s.category, s.revenue,

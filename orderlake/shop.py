@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import money_sum
@@ -112,6 +112,19 @@ class Shop:
         """The sales fact before quarantine, so that reports add up to everything that was sold."""
         return gold.build_sales(self.items, self.orders)
 
+    def modelled(self, table: Table) -> DataFrame:
+        """A table of the star schema as it is before repeated keys are settled and sales are quarantined."""
+        build = {
+            gold.CALENDAR: lambda: gold.build_calendar(self.spark),
+            gold.CUSTOMERS: lambda: self.customers,
+            gold.PRODUCTS: lambda: self.products,
+            gold.SELLERS: lambda: self.sellers,
+            gold.SALES: lambda: self.sales,
+            gold.PAYMENTS: lambda: self.payments,
+            gold.REVIEWS: lambda: self.reviews,
+        }[table]
+        return table.conform(build())
+
     @staticmethod
     def totals_of(items: DataFrame) -> DataFrame:
         """``item_count`` and ``order_value`` of each order id among ``items``."""
@@ -128,6 +141,11 @@ class Shop:
         """``order_totals`` with the order's columns, which are null for an unknown order."""
         return self.order_totals.join(self.orders, "order_id", "left")
 
+    @property
+    def present(self) -> Column:
+        """A day after the newest purchase. It stands in for the clock, so the same tables give the same results."""
+        return self.orders.select(F.max(source.PURCHASED_AT) + F.expr("INTERVAL 24 HOURS")).scalar()
+
     @property
     def orders_in_transit(self) -> DataFrame:
         return self.orders.where(silver.is_in_transit())

@@ -39,6 +39,9 @@ class MergeTable:
     def is_new(self) -> bool:
         return not self._complete_parts()
 
+    def has(self, batch: int) -> bool:
+        return batch < _next_batch(self._complete_parts())
+
     def read(self) -> DataFrame:
         snapshot, *deltas = self._read_parts(self._live_parts())
         return self._apply(snapshot, deltas)
@@ -88,9 +91,12 @@ class MergeTable:
         return [reader.parquet(self._path(name)) for name in live] or [self.table.empty(self.layer.spark)]
 
     def _write(self, live: list[str], batch: int | None, kind: str, rows: DataFrame) -> None:
-        next_batch = int(live[-1].split("-")[0]) + 1 if live else 0
-        batch = next_batch if batch is None else batch
-        if batch >= next_batch:
+        batch = _next_batch(live) if batch is None else batch
+        if batch >= _next_batch(live):
             path = self._path(f"{batch:012d}-{kind}")
             self.table.conform(rows).write.mode("overwrite").parquet(path)
             files.write_text(self.layer.spark, f"{path}/{COMPLETE_MARKER}")
+
+
+def _next_batch(parts: list[str]) -> int:
+    return int(parts[-1].split("-")[0]) + 1 if parts else 0

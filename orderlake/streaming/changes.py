@@ -59,7 +59,8 @@ def track_orders(changes: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def current_orders(lake: Lake) -> DataFrame:
     """The newest status and delivery figures of each tracked order."""
-    return stored_orders(lake).read().select("order_id", "change_id", "order_status", "changed_at", *silver.DELIVERY_FIGURES)
+    orders = stored_orders(lake).read()
+    return orders.select("order_id", "change_id", "order_status", "changed_at", *silver.DELIVERY_FIGURES)
 
 
 def watch_handling(changes: DataFrame, lake: Lake) -> DataStreamWriter:

@@ -25,8 +25,15 @@ def track_zip_reference(sightings: DataFrame, lake: Lake) -> DataStreamWriter:
     The state has a row per spelling of a ZIP's place, not per sighting, so it levels off.
     """
     reference = MergeTable(lake.silver, CURRENT_ZIP_REFERENCE)
-    writer = checkpointed(tally(sightings), lake, CURRENT_ZIP_REFERENCE).outputMode("complete")
-    return writer.foreachBatch(lambda tallies, number: reference.replace(consolidate(tallies), number))
+
+    def publish(tallies: DataFrame, number: int) -> None:
+        if reference.has(number):
+            # A replayed batch has to be read all the same, or Spark does not commit its state.
+            tallies.write.format("noop").mode("append").save()
+        else:
+            reference.replace(consolidate(tallies), number)
+
+    return checkpointed(tally(sightings), lake, CURRENT_ZIP_REFERENCE).outputMode("complete").foreachBatch(publish)
 
 
 def current_zip_reference(lake: Lake) -> DataFrame:

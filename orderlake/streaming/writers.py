@@ -24,7 +24,8 @@ def merging(
 
     ``prepare`` runs as a batch job, in which adaptive execution can split the hot keys of its joins.
     """
-    return checkpointed(rows, lake, target.table).foreachBatch(lambda batch, number: target.merge(prepare(batch), number))
+    writer = checkpointed(rows, lake, target.table)
+    return writer.foreachBatch(lambda batch, number: target.merge(prepare(batch), number))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

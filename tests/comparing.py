@@ -1,4 +1,4 @@
-"""Comparing a Spark result with what DuckDB makes of the same files."""
+"""Comparing Spark's results with what DuckDB, or plain Python, makes of the same rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from orderlake.plans import source
@@ -46,6 +47,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows_of(result), sql_rows(data_dir, sql))
 
 
+def area_under_curve(scored: list[tuple[int, float]]) -> float:
+    """The area under the ROC curve of labels with their scores, by comparing every pair."""
+    positive, negative = (np.array([score for label, score in scored if label == side]) for side in (1, 0))
+    return float(np.mean(np.sign(positive[:, None] - negative) + 1) / 2)
+
+
+def file_states(folder: str) -> dict[Path, int]:
+    """Every file under ``folder`` with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _in_order(rows) -> list[tuple]:
     def place(value: object) -> tuple:
         return value is not None, round(value, 6) if isinstance(value, float) else value

@@ -16,6 +16,7 @@ from orderlake.session import run_together
 from orderlake.shop import Shop
 from orderlake.sources.extracts import Extracts
 from orderlake.sources.lake import Lake
+from orderlake.sources.scratch import scratch_folder
 from orderlake.table import Table
 
 
@@ -32,10 +33,13 @@ def write_silver(shop: Shop, lake: Lake, tables: Collection[Table]) -> None:
 
 def _write(lake: Lake, read_raw: Callable[[Table], DataFrame], tables: Collection[Table], exact_medians: bool) -> None:
     """Customers and sellers wait for a fresh ZIP reference; all other tables are written meanwhile."""
+    stored_reference = partial(lake.silver.read, silver.ZIP_REFERENCE)
+
+    def medians() -> dict[str, float | None]:
+        return silver.measure_medians(read_raw(source.PRODUCTS), exact_medians)
 
     def write(table: Table) -> None:
-        stored_reference = partial(lake.silver.read, silver.ZIP_REFERENCE)
-        lake.silver.write(table, silver.derive(table, read_raw, stored_reference, exact_medians))
+        lake.silver.write(table, silver.derive(table, read_raw, stored_reference, medians))
 
     steps = {table.name: partial(write, table) for table in tables}
     parties = {table.name: steps.pop(table.name) for table in silver.PARTIES.values() if table in tables}
@@ -116,6 +120,7 @@ def silver_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def silver_payments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the silver payments, those of a positive amount, and pass them on as the payments fact."""
+    lake_dir = lake_dir or scratch_folder(spark)
     payments = _refreshed(silver.PAYMENTS, spark, data_dir, lake_dir)
     Lake.at(spark, lake_dir).gold.write(gold.PAYMENTS, payments)
     return payments

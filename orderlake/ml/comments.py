@@ -58,13 +58,13 @@ def comment_dissatisfaction_model(spark: SparkSession, data_dir: str, cutoff: da
 
     Naive Bayes over hashed phrases takes one pass, and the model's size does not grow with the vocabulary.
     """
-    opinions = Shop.open(spark, data_dir).opinions
+    shop = Shop.open(spark, data_dir)
     is_earlier = F.col("review_creation_date") < time_literal(cutoff)
     # A blank comment of each class smooths the prior, so both classes exist even in a shop without complaints.
     blanks = literal_table(spark, ({MESSAGE: "", "is_unhappy": label} for label in (0, 1)))
-    examples = opinions.where(is_earlier).select(blanks.columns).unionByName(blanks)
+    examples = shop.opinions(is_earlier).select(blanks.columns).unionByName(blanks)
     model = NaiveBayes(labelCol="is_unhappy").fit(_with_features(examples))
-    return model.transform(_with_features(opinions.where(~is_earlier))).select(
+    return model.transform(_with_features(shop.opinions(~is_earlier))).select(
         "review_id", "order_id", "is_unhappy", vector_to_array("probability")[1].alias("unhappy_probability")
     )
 

@@ -26,7 +26,7 @@ TUNED_CONFIGURATION = "tuned_config.json"
 VALIDATION_START = datetime(2020, 1, 1)
 CANDIDATES = {
     "forest": FOREST,
-    "deep_forest": Recipe("random_forest", {**FOREST.settings, "maxDepth": 9}),
+    "deep_forest": Recipe("random_forest", {**FOREST.settings, "numTrees": 30, "maxDepth": 8}),
     "boosted_trees": Recipe("boosted_trees", {"maxIter": 8, "maxDepth": 3, "stepSize": 0.3, "seed": 1}),
     "logistic": Recipe("logistic", {"regParam": 0.001, "maxIter": 30}),
     "damped_logistic": Recipe("logistic", {"regParam": 0.1, "maxIter": 30}),

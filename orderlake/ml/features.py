@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.geo import route_key, shipping_km
 from orderlake.functions.temporal import elapsed_hours
 from orderlake.ml.risk import Risks, delivery_outcomes
+from orderlake.operators.joins import narrowed
 from orderlake.plans import source
 from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
 from orderlake.session import run_together
@@ -54,10 +55,20 @@ class Lookups:
         steps = {"products": lambda: shop.products, "sellers": lambda: shop.positions("seller")}
         return cls(items=shop.items, **run_together(shop.spark, steps), customers=shop.positions("customer"))
 
+    def near(self, orders: DataFrame) -> Lookups:
+        """Lookups that describe ``orders`` just the same, and spare most of a shuffle if the orders are few."""
+        size = orders.count()
+        items = narrowed(self.items, orders, "order_id", size)
+        return replace(self, items=items, customers=narrowed(self.customers, orders, "customer_id", size))
+
     def describe(self, orders: DataFrame, now: Column, *kept: str) -> DataFrame:
-        """One row per item of ``orders`` whose product, seller and customer are known.
+        """Those rows of ``describe_all`` that the model can use."""
+        return self.describe_all(orders, now, *kept).where("is_usable")
+
+    def describe_all(self, orders: DataFrame, now: Column, *kept: str) -> DataFrame:
+        """One row per item of ``orders``; ``is_usable`` holds if its product, seller and customer are known.
 
-        It holds the item's key, the order's ``kept`` columns, ``route_key`` and ``category`` to look the
+        It has the item's key, the order's ``kept`` columns, ``route_key`` and ``category`` to look the
         two risks up by, and the other eight features, 0 where they cannot be worked out. An order that
         the carrier does not have yet has been in handling until ``now``.
         """
@@ -73,13 +84,14 @@ class Lookups:
             "handling_time_h": handling_hours(F.coalesce(HANDED_OVER_AT, now)),
         }
         return (
-            orders.join(self.customers, "customer_id")
+            orders.join(self.customers.withColumn("has_customer", F.lit(True)), "customer_id", "left")
             .join(self.items, "order_id")
-            .join(self.sellers, "seller_id")
-            .join(self.products, "product_id")
+            .join(self.sellers.withColumn("has_seller", F.lit(True)), "seller_id", "left")
+            .join(self.products.withColumn("has_product", F.lit(True)), "product_id", "left")
             .select(
                 *source.ITEMS.key,
                 *kept,
+                F.expr("has_customer AND has_seller AND has_product").alias("is_usable"),
                 route_key("seller_state", "customer_state").alias("route_key"),
                 F.col("product_category_name").alias("category"),
                 *(F.zeroifnull(value.cast(FEATURE_TYPES[name])).alias(name) for name, value in features.items()),
@@ -88,18 +100,19 @@ class Lookups:
 
 
 def items_in_transit(shop: Shop) -> DataFrame:
-    """The described items of the orders that are on their way."""
-    return Lookups.of(shop).describe(shop.orders_in_transit, shop.present)
+    """The usable items of the orders that are on their way."""
+    orders = shop.orders_in_transit
+    return Lookups.of(shop).near(orders).describe(orders, shop.present)
 
 
-def labelled_items(shop: Shop) -> DataFrame:
-    """The described items whose outcome is known, with ``is_delayed`` and their times of purchase and delivery."""
-    orders = shop.delivered_orders.where(F.isnotnull(PURCHASED_AT))
-    return Lookups.of(shop).describe(orders, shop.present, PURCHASED_AT, DELIVERED_AT, "is_delayed")
+def delivered_items(shop: Shop) -> DataFrame:
+    """All items whose outcome is known, usable or not, with ``is_delayed`` and the times of purchase and delivery."""
+    return Lookups.of(shop).describe_all(shop.delivered_orders, shop.present, PURCHASED_AT, DELIVERED_AT, "is_delayed")
 
 
 def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features of every item in transit, with the risks that all deliveries so far give."""
     shop = Shop.open(spark, data_dir)
-    risks = Risks.learn(delivery_outcomes(shop))
-    return risks.attach(items_in_transit(shop)).select(*source.ITEMS.key, *FEATURES)
+    steps = {"risks": lambda: Risks.learn(delivery_outcomes(shop)), "items": lambda: items_in_transit(shop)}
+    risks, items = run_together(spark, steps).values()
+    return risks.attach(items).select(*source.ITEMS.key, *FEATURES)

@@ -92,7 +92,11 @@ class Recipe:
             return without_summary(estimator.fit(_assembled(content, FEATURES)))
 
 
-FOREST = Recipe("random_forest", {"numTrees": 30, "maxDepth": 6, "minInstancesPerNode": 20, "seed": 1})
+# Every level of depth is one more pass over all examples, so the forest is kept small.
+FOREST = Recipe(
+    "random_forest",
+    {"numTrees": 16, "maxDepth": 5, "featureSubsetStrategy": "5", "minInstancesPerNode": 20, "seed": 1},
+)
 
 
 def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:

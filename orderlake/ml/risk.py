@@ -75,10 +75,10 @@ def delivery_outcomes(shop: Shop) -> DataFrame:
 
 
 def _publish_risk(outcomes: DataFrame, key: str, lake: Lake) -> DataFrame:
-    """The counts behind each risk, with the risk as a reader of the JSON object gets it."""
+    """Write the JSON object that a model trained now would be saved with, and give the counts behind its risks."""
     groups = outcomes.where(F.isnotnull(key)).groupBy(key)
     counts = materialize(groups.agg(F.count("*").alias("item_count"), F.sum("is_delayed").alias("late_items")))
-    path = map_path(lake.model_folder, key)
+    path = map_path(lake.gold.root, key)
     write_json_map(counts.select(key, ratio("late_items", "item_count").alias("risk")), path)
     return counts.join(read_json_map(lake.spark, path, key, "risk"), key, "left")
 

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.temporal import time_literal
-from orderlake.ml.features import FEATURE_TYPES, labelled_items
+from orderlake.ml.features import FEATURE_TYPES, delivered_items
 from orderlake.ml.model import ALERT_THRESHOLD, FOREST, DelayModel, Examples, Recipe, saved_versions
+from orderlake.ml.risk import Risks
 from orderlake.operators.reshape import literal_table
 from orderlake.plans import gold, source
 from orderlake.plans.source import DELIVERED_AT, PURCHASED_AT
+from orderlake.session import run_together
 from orderlake.shop import Shop
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
@@ -40,14 +42,19 @@ def bought_before(time: datetime) -> Column:
 
 @dataclass(frozen=True)
 class History:
-    """All items whose outcome is known, joined once and stored. Those bought from ``holdout_start`` on are held out."""
+    """All delivered items, joined once and stored. Those bought from ``holdout_start`` on are held out."""
 
-    items: DataFrame
+    deliveries: DataFrame
     holdout_start: datetime
 
     @classmethod
     def of(cls, shop: Shop, holdout_start: datetime = HOLDOUT_START) -> History:
-        return cls(materialize(labelled_items(shop)), holdout_start)
+        return cls(materialize(delivered_items(shop)), holdout_start)
+
+    @property
+    def items(self) -> DataFrame:
+        """The deliveries that a classifier can learn from or be measured on."""
+        return self.deliveries.where(F.col("is_usable") & F.isnotnull(PURCHASED_AT))
 
     @cached_property
     def examples(self) -> Examples:
@@ -61,8 +68,9 @@ class History:
         return self.items.where(~bought_before(start) & bought_before(end))
 
     def score_holdout(self, model: DelayModel) -> DataFrame:
-        """One row per held-out order with ``is_delayed`` and its probability."""
-        return model.probabilities(self.items.where(~bought_before(self.holdout_start)), "is_delayed")
+        """One row per held-out order with ``is_delayed`` and its probability, by the risks of the train items."""
+        unspoiled = replace(model, risks=self.examples.risks)
+        return unspoiled.probabilities(self.items.where(~bought_before(self.holdout_start)), "is_delayed")
 
 
 def feature_importance(spark: SparkSession, model: DelayModel) -> DataFrame:
@@ -74,10 +82,15 @@ def feature_importance(spark: SparkSession, model: DelayModel) -> DataFrame:
 
 
 def train(history: History, lake: Lake, recipe: Recipe = FOREST, threshold: float = ALERT_THRESHOLD) -> None:
-    """Fit a model, save it as the lake's newest, and publish the importance of its features."""
-    model = replace(DelayModel.fit(history.examples, recipe), threshold=threshold)
-    model.save(lake.spark, lake.model_folder)
-    lake.gold.write(gold.FEATURE_IMPORTANCE, feature_importance(lake.spark, model))
+    """Fit a model, save it as the lake's newest, and publish the importance of its features.
+
+    Orders in transit have no outcome to give away, so the model is saved with the risks of all deliveries.
+    """
+    spark = lake.spark
+    steps = {"fit": lambda: DelayModel.fit(history.examples, recipe), "risks": lambda: Risks.learn(history.deliveries)}
+    model, risks = run_together(spark, steps).values()
+    replace(model, risks=risks, threshold=threshold).save(spark, lake.model_folder)
+    lake.gold.write(gold.FEATURE_IMPORTANCE, feature_importance(spark, model))
 
 
 def train_if_absent(shop: Shop, lake: Lake) -> None:

@@ -6,56 +6,83 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import flag
-
-BLOCK_SIZE = 1 << 20
+from orderlake.operators.hot_keys import MAX_GROUP_ROWS, per_key
+from orderlake.operators.running import in_even_blocks
 
 
 def value_periods(
-    log: DataFrame, key: str, sequence: str, value: str, time: str, block_size: int = BLOCK_SIZE
+    log: DataFrame, key: str, sequence: str, value: str, time: str, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """One row per run of consecutive entries of a key that share a value (null equals null).
 
     Gives ``period_number`` from 1, the value, ``valid_from`` (the time of the run's first entry),
     ``valid_to`` (the start of the next run, null for the last) and ``change_count``.
 
-    ``sequence`` is a whole number that orders a key's entries without ties. Windows run over blocks
-    of ``block_size`` such numbers, so a key with a very long log is shared between tasks.
+    ``sequence`` orders a key's entries without ties. Copies of an entry count once.
     """
-    entries = log.select(key, sequence, value, time, F.floor(F.col(sequence) / block_size).alias("block"))
-    within = Window.partitionBy(key, "block").orderBy(sequence)
-    opens_block = F.lag(sequence).over(within).isNull()
-    marked = entries.withColumns(
-        {"opens_block": opens_block, "switches": ~opens_block & ~F.col(value).eqNullSafe(F.lag(value).over(within))}
-    ).withColumn("switches_so_far", F.sum(flag(F.col("switches"))).over(within))
+    entries = log.select(key, sequence, value, time).toDF("key", "sequence", "value", "time")
+    periods = per_key(entries, "key", _of_short_logs, _of_long_logs, max_group_rows)
+    return periods.withColumnsRenamed({"key": key, "value": value})
+
+
+def _with_switches(entries: DataFrame, *group: str) -> DataFrame:
+    """Mark the entry that ``opens`` each group and each later one that ``switches`` the value, and count those."""
+    within = Window.partitionBy(*group).orderBy("sequence")
+    opens = F.lag("sequence").over(within).isNull()
+    switches = ~opens & ~F.col("value").eqNullSafe(F.lag("value").over(within))
+    marked = entries.withColumns({"opens": opens, "switches": switches})
+    return marked.withColumn("switches_so_far", F.sum(flag(F.col("switches"))).over(within))
+
+
+def _of_short_logs(entries: DataFrame) -> DataFrame:
+    """One shuffle and one sort. The first entry of a run learns all it needs from the first entry of the next."""
+    log = Window.partitionBy("key").orderBy("sequence")
+    whole_log = log.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = (
+        _with_switches(entries.repartition("key").distinct(), "key")
+        .withColumn("remaining", F.count("*").over(whole_log) - F.row_number().over(log) + 1)
+        .where(F.col("opens") | F.col("switches"))
+    )
+    return starts.select(
+        "key",
+        (F.col("switches_so_far") + 1).cast("int").alias("period_number"),
+        "value",
+        F.col("time").alias("valid_from"),
+        F.lead("time").over(log).alias("valid_to"),
+        (F.col("remaining") - F.lead("remaining", default=0).over(log)).alias("change_count"),
+    )
+
+
+def _of_long_logs(entries: DataFrame) -> DataFrame:
+    """Windows run over even blocks of each log, which are then stitched together."""
+    marked = _with_switches(in_even_blocks(entries.distinct(), ["key", "sequence"], "block"), "key", "block")
 
     # A block's first entry starts a period unless it carries on the last value of the block before.
-    summaries = marked.groupBy(key, "block").agg(
-        F.min_by(value, sequence).alias("first_value"),
-        F.max_by(value, sequence).alias("last_value"),
+    summaries = marked.groupBy("key", "block").agg(
+        F.min_by("value", "sequence").alias("first_value"),
+        F.max_by("value", "sequence").alias("last_value"),
         F.max("switches_so_far").alias("switch_count"),
     )
-    across = Window.partitionBy(key).orderBy("block")
-    starts_anew = F.lag("block").over(across).isNull() | ~F.col("first_value").eqNullSafe(
-        F.lag("last_value").over(across)
-    )
+    across = Window.partitionBy("key").orderBy("block")
+    carries_on = F.col("first_value").eqNullSafe(F.lag("last_value").over(across))
     periods_so_far = F.sum(flag(F.col("starts_anew")) + F.col("switch_count")).over(across)
-    first_periods = summaries.withColumn("starts_anew", starts_anew).select(
-        key, "block", "starts_anew", (periods_so_far - F.col("switch_count")).alias("first_period")
+    first_periods = summaries.withColumn("starts_anew", F.lag("block").over(across).isNull() | ~carries_on).select(
+        "key", "block", "starts_anew", (periods_so_far - F.col("switch_count")).alias("first_period")
     )
 
     # An entry counts for its own period; one that starts a period also ends the period before.
     number = F.col("first_period") + F.col("switches_so_far")
-    starts_period = F.col("switches") | (F.col("opens_block") & F.col("starts_anew"))
+    starts_period = F.col("switches") | (F.col("opens") & F.col("starts_anew"))
     roles = (
-        marked.join(first_periods, [key, "block"])
-        .select(key, value, time, number.alias("number"), starts_period.alias("starts_period"))
+        marked.join(first_periods, ["key", "block"])
+        .select("key", "value", "time", number.alias("number"), starts_period.alias("starts_period"))
         .withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False))))
         .where(F.col("is_own") | (F.col("starts_period") & (F.col("number") > 1)))
     )
     is_own = F.col("is_own")
-    return roles.groupBy(key, (F.col("number") - flag(~is_own)).cast("int").alias("period_number")).agg(
-        F.max(F.when(is_own, F.col(value))).alias(value),
-        F.max(F.when(is_own & F.col("starts_period"), F.col(time))).alias("valid_from"),
-        F.max(F.when(~is_own, F.col(time))).alias("valid_to"),
+    return roles.groupBy("key", (F.col("number") - flag(~is_own)).cast("int").alias("period_number")).agg(
+        F.max(F.when(is_own, F.col("value"))).alias("value"),
+        F.max(F.when(is_own & F.col("starts_period"), F.col("time"))).alias("valid_from"),
+        F.max(F.when(~is_own, F.col("time"))).alias("valid_to"),
         F.count_if(is_own).alias("change_count"),
     )

@@ -12,6 +12,11 @@ from orderlake.sources.scratch import materialize
 _BLOCK = "_block"
 
 
+def in_even_blocks(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a number that rises along ``order`` and cuts the rows into even blocks. Storing them pins the cuts."""
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -26,12 +31,9 @@ def running_totals(
     is summed on its own, and only the blocks' totals meet to give each its starting offset.
 
     ``block`` is a non-null expression that never falls along the order, such as the day of a time.
-    Without one, the rows are cut into even ranges and stored, which pins the cuts.
+    Without one, the rows are cut into even blocks.
     """
-    if block is None:
-        rows = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    else:
-        rows = rows.withColumn(_BLOCK, block)
+    rows = in_even_blocks(rows, [*keys, *order], _BLOCK) if block is None else rows.withColumn(_BLOCK, block)
     blocks = [*keys, _BLOCK]
 
     across = Window.partitionBy(*keys).orderBy(_BLOCK)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import flag
-from orderlake.functions.temporal import epoch_micros, parse_time
+from orderlake.functions.temporal import epoch_micros
 from orderlake.operators.keys import latest_per_key
 from orderlake.plans import silver, source
 from orderlake.table import Table
@@ -21,9 +21,10 @@ ORDER_VERSIONS = Table(
 
 def clean_changes(changes: DataFrame) -> DataFrame:
     """One row per change with typed times; ``bad_times`` counts the texts that named no real time."""
-    unreadable = (F.col(name).isNotNull() & parse_time(F.col(name)).isNull() for name in source.ORDER_TIMES)
+    filled_times = sum(flag(F.isnotnull(name)) for name in source.ORDER_TIMES)
     distinct = source.CHANGES.conform(changes).dropDuplicates(list(source.CHANGES.key))
-    return silver.with_typed_times(distinct.withColumn("bad_times", sum(map(flag, unreadable))))
+    typed = silver.with_typed_times(distinct.withColumn("time_texts", filled_times))
+    return typed.withColumn("bad_times", F.col("time_texts") - filled_times).drop("time_texts")
 
 
 def order_versions(changes: DataFrame) -> DataFrame:

@@ -156,14 +156,14 @@ def _sale_order_columns(orders: DataFrame) -> DataFrame:
     return with_sale_date(orders).select("order_id", *SALE_ORDER_COLUMNS)
 
 
-def _with_fitted_total(sales: DataFrame) -> DataFrame:
+def with_fitted_total(sales: DataFrame) -> DataFrame:
     """A total that does not fit its column becomes null instead of failing the load."""
     return sales.withColumn("total_value", F.col("total_value").try_cast(AMOUNT))
 
 
 def build_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per item with its order's columns, which are all null if the order is unknown."""
-    return SALES.conform(_with_fitted_total(items.join(_sale_order_columns(orders), "order_id", "left")))
+    return SALES.conform(with_fitted_total(items.join(_sale_order_columns(orders), "order_id", "left")))
 
 
 def lacks_order() -> Column:
@@ -198,4 +198,4 @@ def check_sales(
         | (F.abs("total_value") >= AMOUNT_LIMIT),
     }
     reason = F.coalesce(*(F.when(breach, name) for name, breach in breaches.items()))
-    return QUARANTINE.conform(_with_fitted_total(sales.withColumn("reason", reason)))
+    return QUARANTINE.conform(with_fitted_total(sales.withColumn("reason", reason)))

@@ -158,13 +158,13 @@ def derive(
     table: Table,
     read_raw: Callable[[Table], DataFrame],
     zip_reference: Callable[[], DataFrame],
-    exact_medians: bool = True,
+    medians: Callable[[], Mapping[str, float | None]],
 ) -> DataFrame:
-    """The rows of any silver table, from a reader of source tables and, if needed, the ZIP reference."""
+    """The rows of any silver table, from a reader of source tables and, if needed, the ZIP reference or medians."""
     raw, clean = {
         ZIP_REFERENCE: (source.GEOLOCATION, build_zip_reference),
         ORDERS: (source.ORDERS, clean_orders),
-        PRODUCTS: (source.PRODUCTS, lambda rows: clean_products(rows, measure_medians(rows, exact_medians))),
+        PRODUCTS: (source.PRODUCTS, lambda rows: clean_products(rows, medians())),
         CUSTOMERS: (source.CUSTOMERS, lambda rows: locate(rows, zip_reference(), "customer")),
         SELLERS: (source.SELLERS, lambda rows: locate(rows, zip_reference(), "seller")),
         ITEMS: (source.ITEMS, clean_items),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.geo import OTHER_REGION, shipping_km
 from orderlake.functions.measures import as_money, delay_figures, money_sum, ratio
-from orderlake.functions.temporal import DAY, HOUR, elapsed_micros
+from orderlake.functions.temporal import HOUR, elapsed_micros
+from orderlake.operators.hot_keys import MAX_GROUP_ROWS, per_key
 from orderlake.operators.joins import join_aggregate
+from orderlake.operators.keys import sum_per_key
 from orderlake.operators.running import median_per_key, top
 from orderlake.plans import gold
 from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
@@ -97,13 +99,19 @@ def logistics_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     orders = gold.with_region(shop.delivered_orders.join(shop.addresses("customer"), "customer_id", "left"))
     filters = ("regiao", "ano", "category")
-    slices = (
+    finest = (
         order_parts.join(orders, "order_id")
         .withColumn("ano", F.coalesce(F.year(PURCHASED_AT).cast("string"), F.lit(UNKNOWN)))
-        .groupingSets([filters, ("regiao", "category"), ("ano", "category"), ("category",)], *filters)
-        .agg(F.sum("items").alias("item_count"), money_sum("freight").alias("total_freight"), *delay_figures())
+        .select(*filters, "items", "freight", "is_delayed", F.lit(1).alias("orders"))
+        .transform(sum_per_key, filters)
     )
-    return slices.fillna(ALL, ["regiao", "ano"])
+    slices = finest.groupingSets([filters, ("regiao", "category"), ("ano", "category"), ("category",)], *filters).agg(
+        F.sum("items").alias("item_count"),
+        money_sum("freight").alias("total_freight"),
+        F.sum("orders").alias("delivered_orders"),
+        F.sum("is_delayed").alias("late_orders"),
+    )
+    return slices.fillna(ALL, ["regiao", "ano"]).withColumn("delay_rate", ratio("late_orders", "delivered_orders"))
 
 
 def delay_by_distance(spark: SparkSession, data_dir: str, band_km: int = 250) -> DataFrame:
@@ -123,34 +131,41 @@ def delay_by_distance(spark: SparkSession, data_dir: str, band_km: int = 250) ->
     )
 
 
-def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_scorecard(spark: SparkSession, data_dir: str, large_above: int = MAX_GROUP_ROWS) -> DataFrame:
     """Orders, revenue, delay rate, median handling time and mean rating of every seller.
 
-    An order counts once for each seller in it. The median is exact, also for a seller who holds
-    more orders than fit in one task.
+    An order counts once for each seller in it. The median is exact. For a seller with more than
+    ``large_above`` orders it is found without gathering them in one task.
     """
     shop = Shop.open(spark, data_dir)
+    handling = elapsed_micros(APPROVED_AT, HANDED_OVER_AT)
     orders = shop.orders.join(shop.order_ratings, "order_id", "left").select(
         "order_id",
         F.when(F.col(DELIVERED_AT).isNotNull(), F.col("is_delayed")).alias("was_late"),
-        elapsed_micros(APPROVED_AT, HANDED_OVER_AT).alias("handling"),
+        F.when(handling >= 0, handling).alias("handling"),
         "review_count",
         "score_sum",
     )
-    shares = shop.items.groupBy("order_id", "seller_id").agg(F.sum("total_value").alias("value"))
+    sold = shop.items.where(F.isnotnull("seller_id"))
+    shares = sold.groupBy("order_id", "seller_id").agg(F.sum("total_value").alias("value"))
     seller_orders = materialize(join_aggregate(shares, orders, "order_id").drop("order_id"))
-
-    totals = seller_orders.groupBy("seller_id").agg(
+    figures = [
         F.count("*").alias("order_count"),
         F.sum("value").alias("gmv"),
         F.avg("was_late").alias("delay_rate"),
         ratio(F.sum("score_sum"), F.sum("review_count")).alias("average_score"),
-    )
-    medians = median_per_key(seller_orders.where(F.col("handling") >= 0), ["seller_id"], "handling", block_size=DAY)
+    ]
+
+    def of_small_sellers(rows: DataFrame) -> DataFrame:
+        return rows.repartition("seller_id").groupBy("seller_id").agg(*figures, F.median("handling").alias("median"))
+
+    def of_large_sellers(rows: DataFrame) -> DataFrame:
+        medians = median_per_key(rows, ["seller_id"], "handling", block_size=HOUR)
+        return rows.groupBy("seller_id").agg(*figures).join(medians, "seller_id", "left")
+
     return (
         shop.addresses("seller")
-        .join(totals, "seller_id", "left")
-        .join(medians, "seller_id", "left")
+        .join(per_key(seller_orders, "seller_id", of_small_sellers, of_large_sellers, large_above), "seller_id", "left")
         .select(
             "seller_id",
             F.zeroifnull("order_count").alias("order_count"),

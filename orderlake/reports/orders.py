@@ -31,17 +31,18 @@ STAR_EXTRACT = Table(
 
 
 def sales_star_extract(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish the sales fact flattened with its four dimensions. An unknown id leaves its dimension null."""
+    """Publish the sales fact flattened with its four dimensions. An unknown id leaves its dimension null.
+
+    Items and orders each pick up their own dimensions before they meet, so the wide rows are never shuffled.
+    """
     shop = Shop.open(spark, data_dir)
-    dimensions = {
-        "fk_data_venda": gold.build_calendar(spark).withColumnRenamed("id_data", "fk_data_venda"),
-        "product_id": shop.categories.withColumnRenamed("category", "product_category_name"),
-        "seller_id": shop.sellers.selectExpr("seller_id", "seller_state", "location_full AS seller_location"),
-        "customer_id": shop.customers.withColumnRenamed("location_full", "customer_location"),
-    }
-    sales = shop.sales
-    for key, dimension in dimensions.items():
-        sales = sales.join(dimension, key, "left")
+    products = shop.categories.withColumnRenamed("category", "product_category_name")
+    sellers = shop.sellers.selectExpr("seller_id", "seller_state", "location_full AS seller_location")
+    customers = shop.customers.withColumnRenamed("location_full", "customer_location")
+    calendar = gold.build_calendar(spark).withColumnRenamed("id_data", "fk_data_venda")
+    goods = shop.items.join(products, "product_id", "left").join(sellers, "seller_id", "left")
+    orders = gold.with_sale_date(shop.orders).join(customers, "customer_id", "left")
+    sales = gold.with_fitted_total(goods).join(orders, "order_id", "left").join(calendar, "fk_data_venda", "left")
     return Lake.at(spark, lake_dir).gold.publish(STAR_EXTRACT, sales)
 
 
@@ -92,5 +93,4 @@ def ongoing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each order spent in each status, read from the change feed in the order of its log."""
     changes = Shop.open(spark, data_dir).raw(source.CHANGES)
-    log = changes.select("order_id", "change_id", "order_status", "changed_at").distinct()
-    return value_periods(log, key="order_id", sequence="change_id", value="order_status", time="changed_at")
+    return value_periods(changes, key="order_id", sequence="change_id", value="order_status", time="changed_at")

@@ -99,7 +99,7 @@ def worst_rated_categories(spark: SparkSession, data_dir: str, count: int = 10,
 
 def comment_terms(spark: SparkSession, data_dir: str, min_reviews: int = 5) -> DataFrame:
     """How much likelier each word is in an unhappy comment than in a happy one, as a smoothed odds ratio."""
-    opinions = Shop.open(spark, data_dir).opinions
+    opinions = Shop.open(spark, data_dir).opinions()
     counts = [
         F.count_if(F.col("is_unhappy") == 1).alias("unhappy_reviews"),
         F.count_if(F.col("is_unhappy") == 0).alias("happy_reviews"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class Shop:
 
     def cleaned(self, table: Table) -> DataFrame:
         """A silver table without its ingestion stamp."""
-        return silver.derive(table, self.raw, lambda: self._zip_reference)
+        return silver.derive(table, self.raw, lambda: self._zip_reference, lambda: self._medians)
 
     def addresses(self, role: str) -> DataFrame:
         """Customers or sellers with the columns of their source table, which need no ZIP reference."""
@@ -64,6 +64,10 @@ class Shop:
         own_zip = pad_zip(F.col(f"{role}_zip_code_prefix"))
         return self.addresses(role).join(self._zip_positions, own_zip == F.col(ZIP), "left")
 
+    @cached_property
+    def _medians(self) -> dict[str, float | None]:
+        return silver.measure_medians(self.raw(source.PRODUCTS))
+
     @cached_property
     def _zip_reference(self) -> DataFrame:
         return materialize(self.cleaned(silver.ZIP_REFERENCE))
@@ -80,7 +84,7 @@ class Shop:
     def sellers(self) -> DataFrame:
         return self.cleaned(silver.SELLERS)
 
-    @cached_property
+    @property
     def products(self) -> DataFrame:
         return self.cleaned(silver.PRODUCTS)
 
@@ -90,11 +94,11 @@ class Shop:
         category = silver.clean_category(F.col("product_category_name"))
         return self.raw(source.PRODUCTS).select("product_id", category.alias("category"))
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         return self.cleaned(silver.ORDERS)
 
-    @cached_property
+    @property
     def items(self) -> DataFrame:
         return self.cleaned(silver.ITEMS)
 
@@ -105,7 +109,7 @@ class Shop:
     @property
     def reviews(self) -> DataFrame:
         """Each review of each order once."""
-        return gold.build_reviews(self.cleaned(silver.REVIEWS))
+        return self._reviews_where()
 
     @property
     def sales(self) -> DataFrame:
@@ -170,8 +174,7 @@ class Shop:
     @property
     def ratings(self) -> DataFrame:
         """The reviews whose score is on the scale."""
-        on_scale = F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE)
-        return gold.build_reviews(self.cleaned(silver.REVIEWS).where(on_scale))
+        return self._reviews_where(F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE))
 
     @property
     def order_ratings(self) -> DataFrame:
@@ -184,20 +187,24 @@ class Shop:
 
     @property
     def comments(self) -> DataFrame:
-        """The reviews that have a comment. The others are dropped before copies are looked for."""
-        return gold.build_reviews(self.cleaned(silver.REVIEWS).where(F.col("has_comment") == 1))
+        """The reviews that have a comment."""
+        return self._reviews_where(F.col("has_comment") == 1)
 
-    @property
-    def opinions(self) -> DataFrame:
+    def opinions(self, *conditions: Column) -> DataFrame:
         """The commented reviews that are clearly unhappy (``is_unhappy`` 1) or clearly happy (0)."""
         score = F.col("review_score")
         is_unhappy = score.between(LOWEST_SCORE, HIGHEST_UNHAPPY_SCORE)
         is_happy = score.between(LOWEST_HAPPY_SCORE, HIGHEST_SCORE)
-        return self.comments.where(is_unhappy | is_happy).withColumn("is_unhappy", is_unhappy.cast("int"))
+        reviews = self._reviews_where(F.col("has_comment") == 1, is_unhappy | is_happy, *conditions)
+        return reviews.withColumn("is_unhappy", is_unhappy.cast("int"))
+
+    def _reviews_where(self, *conditions: Column) -> DataFrame:
+        """Filters before it looks for copies, an order that Spark cannot know to be safe."""
+        return gold.build_reviews(reduce(DataFrame.where, conditions, self.cleaned(silver.REVIEWS)))
 
 
 class StoredShop(Shop):
-    """A shop whose raw and cleaned tables are read from the bronze and silver layers of a lake."""
+    """A shop that reads the bronze and silver layers of a lake, as they are whenever a table is asked for."""
 
     def __init__(self, lake: Lake):
         super().__init__(lake.spark, lambda table: lake.bronze.read(bronze.COPIES[table]).select(*table.columns))

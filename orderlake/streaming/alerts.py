@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.ml.features import Lookups
 from orderlake.ml.model import DelayModel
-from orderlake.operators.joins import narrowed
 from orderlake.plans import bronze, gold, silver, source
 from orderlake.plans.changes import clean_changes
+from orderlake.plans.source import APPROVED_AT, HANDED_OVER_AT, PURCHASED_AT
 from orderlake.shop import Shop
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import cached
@@ -33,24 +31,25 @@ SCORED_CHANGES = Table(
 
 
 def score_changes(changes: DataFrame, lookups: Lookups, model: DelayModel) -> DataFrame:
-    """Score raw changes as of their own ingestion, with their own customer and times; one row per change."""
-    size = changes.count()
-    nearby = replace(
-        lookups,
-        items=narrowed(lookups.items, changes, "order_id", size),
-        customers=narrowed(lookups.customers, changes, "customer_id", size),
-    )
-    items = nearby.describe(clean_changes(changes), F.col("ingestion_date"), "change_id", "ingestion_date")
-    return model.alerts(items, "change_id", "ingestion_date", "handling_time_h")
+    """Score raw changes as of their own ingestion, with their own customer and times; one row per change.
+
+    Changes that show an order in the same situation are scored once, so its items do not meet each of them.
+    """
+    handling_end = F.coalesce(HANDED_OVER_AT, "ingestion_date").alias(HANDED_OVER_AT)
+    situation = F.struct("customer_id", PURCHASED_AT, APPROVED_AT, handling_end).alias("situation")
+    shown = clean_changes(changes).select("change_id", "ingestion_date", "order_id", situation)
+    situations = shown.select("order_id", "situation").distinct().select("*", "situation.*")
+    items = lookups.near(changes).describe(situations, F.col(HANDED_OVER_AT), "situation")
+    return shown.join(model.alerts(items, "situation", "handling_time_h"), ["order_id", "situation"])
 
 
 def raise_alerts(changes: DataFrame, shop: Shop, lake: Lake) -> DataStreamWriter:
     """Append the score of each change in transit once, by the model that is the lake's newest at the start."""
-    model, lookups = DelayModel.load(lake.spark, lake.model_folder), Lookups.of(shop)
+    model = DelayModel.load(lake.spark, lake.model_folder)
     lake.gold.declare(SCORED_CHANGES)
 
     def append(batch: DataFrame, _: int) -> None:
-        with cached(score_changes(batch, lookups, model)) as scored:
+        with cached(score_changes(batch, Lookups.of(shop), model)) as scored:
             lake.gold.append_new(SCORED_CHANGES, scored)
 
     return checkpointed(changes.where(silver.is_in_transit()), lake, SCORED_CHANGES).foreachBatch(append)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.temporal import DAY, elapsed_micros
-from orderlake.jobs.merges import stored_orders
 from orderlake.plans import bronze, silver, source
-from orderlake.plans.changes import order_versions
+from orderlake.plans.changes import ORDER_VERSIONS, newest_versions, order_versions
 from orderlake.plans.source import TIME
 from orderlake.sources.lake import Lake
 from orderlake.sources.merge_table import MergeTable
@@ -17,6 +18,7 @@ from orderlake.streaming.writers import checkpointed, merging
 from orderlake.table import Table
 
 LANDED_CHANGES = bronze.COPIES[source.CHANGES]
+TRACKED_ORDERS = replace(ORDER_VERSIONS, name="tracked_orders")
 # An approved order is stalled unless it reaches one of these statuses within this many hours.
 RELEASE_STATUSES = ("shipped", "delivered", "canceled", "unavailable")
 HANDLING_LIMIT_HOURS = 120
@@ -52,14 +54,18 @@ def daily_intake(lake: Lake) -> DataFrame:
     )
 
 
+def _tracked_orders(lake: Lake) -> MergeTable:
+    return MergeTable(lake.silver, TRACKED_ORDERS, newest_versions)
+
+
 def track_orders(changes: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep each order's newest change in the stored orders. An older change that arrives later has no effect."""
-    return merging(changes, lake, stored_orders(lake), order_versions)
+    """Keep each order's newest change in a table. An older change that arrives later has no effect."""
+    return merging(changes, lake, _tracked_orders(lake), order_versions)
 
 
 def current_orders(lake: Lake) -> DataFrame:
     """The newest status and delivery figures of each tracked order."""
-    orders = stored_orders(lake).read()
+    orders = _tracked_orders(lake).read()
     return orders.select("order_id", "change_id", "order_status", "changed_at", *silver.DELIVERY_FIGURES)
 
 

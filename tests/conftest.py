@@ -58,3 +58,19 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large tables: nothing is broadcast or merged, and a few kilobytes on one key count as skew."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -27,3 +27,8 @@ def test_query_equals_its_statement(spark, medium_dir, odd_dir, empty_dir, name)
 
     folders = {"generated": medium_dir, "odd": odd_dir, "empty": empty_dir}
     run_together(spark, {label: partial(check, folder) for label, folder in folders.items()})
+
+
+def test_large_sellers_get_the_same_scorecard(spark, odd_dir):
+    scorecard = QUERIES["seller_scorecard"](spark, odd_dir, large_above=22)
+    assert_matches_sql(scorecard, odd_dir, STATEMENTS["seller_scorecard"])

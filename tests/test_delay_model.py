@@ -81,6 +81,13 @@ def test_the_forest_ranks_held_out_orders_well(trained, large_dir):
     assert area_under_curve([row[1:] for row in holdout]) >= 0.78
 
 
+def test_the_model_is_saved_with_the_risks_of_all_deliveries(spark, trained, large_dir):
+    risks = DelayModel.load(spark, f"{trained[0]}/model").risks
+    for key, name in {"route_key": "route_risk", "category": "category_risk"}.items():
+        expected = sql_rows(large_dir, f"SELECT {key}, risk FROM ({STATEMENTS[name]})")
+        assert_same_rows(rows_of(risks.tables[key]), expected)
+
+
 def test_handling_time_and_route_matter_most(spark, trained):
     importance = dict(Lake.at(spark, trained[0]).gold.read(gold.FEATURE_IMPORTANCE).collect())
     assert importance.keys() == set(FEATURES) and sum(importance.values()) == pytest.approx(1)
@@ -181,7 +188,7 @@ def test_neither_holdout_outcomes_nor_partitioning_change_the_forest(spark, medi
     history = training.History.of(Shop.open(spark, medium_dir))
     is_train = training.bought_before(history.holdout_start)
     label = F.when(is_train, F.col("is_delayed")).otherwise(1 - F.col("is_delayed"))
-    altered = replace(history, items=history.items.withColumn("is_delayed", label).repartition(5))
+    altered = replace(history, deliveries=history.deliveries.withColumn("is_delayed", label).repartition(5))
     first, second = (rows_of(history.score_holdout(DelayModel.fit(past.examples))) for past in (history, altered))
     assert_same_rows(first, second)
 

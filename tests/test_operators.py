@@ -31,7 +31,7 @@ def by_key(rows: list[tuple]) -> dict[str, list[tuple]]:
 
 
 @pytest.mark.parametrize("block_size", [None, 1, 16, 1000])
-def test_running_totals_do_not_depend_on_the_blocks(spark, block_size):
+def test_running_totals_do_not_depend_on_the_blocks(spark, small_partitions, block_size):
     rows = keyed_rows(range(-5, 20))
     block = block_size and F.floor(F.col("place") / block_size)
     table = values(spark, "key string, place int, amount int", rows)
@@ -56,16 +56,16 @@ def test_top_numbers_the_first_rows(spark):
     assert rows_of(top(table, [F.desc("score"), "name"], 3)) == [(1, "b", 5), (2, "c", 5), (3, "a", 1)]
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1 << 20])
-def test_periods_carry_on_across_blocks(spark, block_size):
+@pytest.mark.parametrize("max_group_rows", [0, 150, 1000])
+def test_periods_are_the_same_for_short_and_long_logs(spark, small_partitions, max_group_rows):
     log = [(key, place, value, place * 7 % 11) for key, place, value in keyed_rows(("x", "x", "y", None))]
     expected = []
     for key, entries in by_key(log).items():
         runs = [list(run) for _, run in groupby(entries, lambda entry: entry[2])]
         spans = pairwise([*(run[0][3] for run in runs), None])
         expected += [(key, number, run[0][2], *next(spans), len(run)) for number, run in enumerate(runs, 1)]
-    table = values(spark, "key string, place int, value string, time int", log)
-    assert_same_rows(rows_of(value_periods(table, "key", "place", "value", "time", block_size)), expected)
+    table = values(spark, "key string, place int, value string, time int", log * 2)
+    assert_same_rows(rows_of(value_periods(table, "key", "place", "value", "time", max_group_rows)), expected)
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

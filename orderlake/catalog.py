@@ -1,4 +1,4 @@
-"""The library's queries by name: every public function that takes a session and a data folder."""
+"""The library's queries by name: every public function that takes a session and the shop's data."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from orderlake import jobs, ml, quality, reports
 
+_QUERY_PARAMETERS = (("spark", "data"), ("spark", "data_dir"))
+
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     modules = (
@@ -22,5 +24,5 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_") and tuple(inspect.signature(function).parameters)[:2] in _QUERY_PARAMETERS
     }

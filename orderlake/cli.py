@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake import catalog
 from orderlake.deployment import Deployment, SettingsError
-from orderlake.jobs import daily, merges, months
+from orderlake.jobs import daily, dashboards, merges, months
 from orderlake.ml.model import ALERT_THRESHOLD
 from orderlake.ml.training import HOLDOUT_START, History, train
 from orderlake.plans import source
@@ -42,6 +42,13 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     daily.run(Deployment.load(spark, arguments.settings), arguments.stages, arguments.run_id)
 
 
+def _dashboards(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Publish the measures of all dashboards to the gold layer and the warehouse."""
+    deployment = Deployment.load(spark, arguments.settings)
+    tables = dashboards.publish_dashboards(StoredShop(deployment.lake), deployment.lake)
+    deployment.warehouse.replace({table: deployment.lake.gold.read(table) for table in tables.values()})
+
+
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Train a new version of the delay model on the silver layer."""
     lake = Deployment.load(spark, arguments.settings).lake
@@ -98,6 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--stages", nargs="+", choices=daily.STAGES, default=tuple(daily.STAGES))
     option("--run-id", help="record finished stages under this name, and skip those already recorded")
 
+    command("dashboards", _dashboards)
+
     option = command("train", _train)
     option("--holdout-start", type=datetime.fromisoformat, default=HOLDOUT_START, help="learn from purchases before")
     option("--threshold", type=float, default=ALERT_THRESHOLD, help="alert from this probability on")

@@ -13,7 +13,7 @@ from orderlake.operators.reshape import stack
 from orderlake.plans import bronze, changes, gold, silver, source
 from orderlake.plans.zip_reference import CITY, LATITUDE
 from orderlake.session import run_together
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.extracts import Extracts
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
@@ -82,55 +82,55 @@ def silver_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     )
 
 
-def _refreshed(table: Table, spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
+def _refreshed(table: Table, spark: SparkSession, data: ShopData, lake_dir: str | None) -> DataFrame:
     lake = Lake.at(spark, lake_dir)
-    write_silver(Shop.open(spark, data_dir), lake, [table])
+    write_silver(Shop.open(spark, data), lake, [table])
     return lake.silver.read(table).drop(*bronze.STAMP)
 
 
-def silver_geo_reference(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_geo_reference(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the ZIP reference: the commonest city and state and the mean position of each ZIP prefix."""
-    return _refreshed(silver.ZIP_REFERENCE, spark, data_dir, lake_dir)
+    return _refreshed(silver.ZIP_REFERENCE, spark, data, lake_dir)
 
 
-def silver_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_orders(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the silver orders: each with its days to delivery, days past the promise and delay flag."""
-    return _refreshed(silver.ORDERS, spark, data_dir, lake_dir)
+    return _refreshed(silver.ORDERS, spark, data, lake_dir)
 
 
-def silver_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_products(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the silver products: cleaned categories, gaps in the measures filled with medians, and volumes."""
-    return _refreshed(silver.PRODUCTS, spark, data_dir, lake_dir)
+    return _refreshed(silver.PRODUCTS, spark, data, lake_dir)
 
 
-def silver_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_customers(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the ZIP reference and the silver customers, who get the city and position of their ZIP."""
-    return _refreshed(silver.CUSTOMERS, spark, data_dir, lake_dir)
+    return _refreshed(silver.CUSTOMERS, spark, data, lake_dir)
 
 
-def silver_sellers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_sellers(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the ZIP reference and the silver sellers, who get the city and position of their ZIP."""
-    return _refreshed(silver.SELLERS, spark, data_dir, lake_dir)
+    return _refreshed(silver.SELLERS, spark, data, lake_dir)
 
 
-def silver_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_order_items(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the silver items: each with the total of its price and freight."""
-    return _refreshed(silver.ITEMS, spark, data_dir, lake_dir)
+    return _refreshed(silver.ITEMS, spark, data, lake_dir)
 
 
-def silver_payments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_payments(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the silver payments, those of a positive amount, and pass them on as the payments fact."""
     lake_dir = lake_dir or scratch_folder(spark)
-    payments = _refreshed(silver.PAYMENTS, spark, data_dir, lake_dir)
+    payments = _refreshed(silver.PAYMENTS, spark, data, lake_dir)
     Lake.at(spark, lake_dir).gold.write(gold.PAYMENTS, payments)
     return payments
 
 
-def silver_reviews(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_reviews(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the silver reviews: comments on one line, placeholders as nulls, and a flag for having a comment."""
-    return _refreshed(silver.REVIEWS, spark, data_dir, lake_dir)
+    return _refreshed(silver.REVIEWS, spark, data, lake_dir)
 
 
-def silver_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_order_changes(spark: SparkSession, data: ShopData) -> DataFrame:
     """The change feed with typed times and without redelivered rows. Unreadable times are null, and counted."""
-    return changes.clean_changes(Shop.open(spark, data_dir).raw(source.CHANGES))
+    return changes.clean_changes(Shop.open(spark, data).raw(source.CHANGES))

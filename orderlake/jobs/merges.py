@@ -15,7 +15,7 @@ from orderlake.operators.joins import join_aggregate
 from orderlake.operators.keys import latest_per_key
 from orderlake.plans import gold, source
 from orderlake.plans.changes import ORDER_VERSIONS, load_windows, newest_versions, order_versions
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.lake import Lake
 from orderlake.sources.merge_table import MergeTable
 from orderlake.table import Table
@@ -66,13 +66,13 @@ def merge_sales(shop: Shop, lake: Lake, changes: DataFrame) -> None:
     )
 
 
-def orders_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None, batches: int = 3) -> DataFrame:
+def orders_merge(spark: SparkSession, data: ShopData, lake_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Merge the whole feed in ``batches`` by time of ingestion, and show what became of each order.
 
     The last batch is merged twice, as it is after a crash just behind a merge. ``action`` compares an
     order with the full extract: 'inserted', 'updated' or 'unchanged'.
     """
-    shop, lake = Shop.open(spark, data_dir), Lake.at(spark, lake_dir)
+    shop, lake = Shop.open(spark, data), Lake.at(spark, lake_dir)
     windows = load_windows(shop.raw(source.CHANGES), batches)
     for changes in (*windows, windows[-1]):
         merge_orders(shop, lake, changes)
@@ -89,9 +89,9 @@ def orders_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     )
 
 
-def fato_vendas_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def fato_vendas_merge(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Merge the whole feed into the stored sales, and list the items that it completed or updated."""
-    shop, lake = Shop.open(spark, data_dir), Lake.at(spark, lake_dir)
+    shop, lake = Shop.open(spark, data), Lake.at(spark, lake_dir)
     merge_sales(shop, lake, shop.raw(source.CHANGES))
     changed = stored_sales(lake).read().where(F.col("action") != UNCHANGED)
     return changed.select(*SALE_VERSIONS.key, *gold.SALE_ORDER_COLUMNS, "action")

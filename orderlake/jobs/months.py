@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.measures import money_sum
 from orderlake.functions.temporal import in_month
 from orderlake.plans import gold
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.lake import Lake, Layer
 
 LOADED_SALES = replace(gold.SALES, name="fato_vendas_loads", columns={**gold.SALES.columns, "load_number": "int"})
@@ -37,13 +37,13 @@ def load_sales(shop: Shop, layer: Layer, load_number: int, months: Collection[in
 
 def sales_month_reload(
     spark: SparkSession,
-    data_dir: str,
+    data: ShopData,
     lake_dir: str | None = None,
     months: Collection[int] = LAST_CALENDAR_QUARTER,
     attempts: int = 2,
 ) -> DataFrame:
     """Load all sales, then rebuild ``months`` as often as a retrying scheduler might, and sum up each stored month."""
-    shop, layer = Shop.open(spark, data_dir), Lake.at(spark, lake_dir).gold
+    shop, layer = Shop.open(spark, data), Lake.at(spark, lake_dir).gold
     load_sales(shop, layer, load_number=1)
     for _ in range(attempts):
         load_sales(shop, layer, load_number=2, months=months)

@@ -14,7 +14,7 @@ from orderlake.ml.model import DelayModel
 from orderlake.ml.training import train_if_absent
 from orderlake.operators.running import running_totals
 from orderlake.plans import gold, silver, source
-from orderlake.shop import Shop, StoredShop
+from orderlake.shop import Shop, ShopData, StoredShop
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
 from orderlake.table import Table
@@ -42,9 +42,9 @@ def publish_predictions(lake: Lake) -> int:
     If any part of the model is missing, nothing is written. Without orders in transit the table
     becomes empty, so that no stale alert survives.
     """
-    model = DelayModel.load(lake.spark, lake.model_folder)
-    scored = lake.gold.publish(gold.PREDICTIONS, model.alerts(items_in_transit(StoredShop(lake)))).count()
-    log.info("scored %d orders in transit", scored)
+    model, shop = DelayModel.load(lake.spark, lake.model_folder), StoredShop(lake)
+    scored = lake.gold.publish(gold.PREDICTIONS, model.alerts(items_in_transit(shop))).count()
+    log.info("scored %d of %d orders in transit", scored, shop.orders_in_transit.count())
     return scored
 
 
@@ -61,21 +61,21 @@ def rank_critical_orders(predictions: DataFrame, shop: Shop) -> DataFrame:
     return ranked.withColumn("critical_rank", F.when(F.col("alerta_atraso") == 1, F.col("alerts")))
 
 
-def _scored_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
+def _scored_lake(spark: SparkSession, data: ShopData, lake_dir: str | None) -> Lake:
     lake = Lake.at(spark, lake_dir)
-    if lake_dir != data_dir:
-        write_silver(Shop.open(spark, data_dir), lake, SCORING_INPUTS)
+    if lake_dir != data:
+        write_silver(Shop.open(spark, data), lake, SCORING_INPUTS)
     train_if_absent(StoredShop(lake), lake)
     publish_predictions(lake)
     return lake
 
 
-def predict_order_delays(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def predict_order_delays(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Clean what scoring needs, train a model if the lake has none, and publish the predictions."""
-    return _scored_lake(spark, data_dir, lake_dir).gold.read(gold.PREDICTIONS)
+    return _scored_lake(spark, data, lake_dir).gold.read(gold.PREDICTIONS)
 
 
-def critical_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def critical_orders(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Publish the predictions and, from them, the work list for operations: which orders to chase first."""
-    lake = _scored_lake(spark, data_dir, lake_dir)
+    lake = _scored_lake(spark, data, lake_dir)
     return lake.gold.publish(CRITICAL_ORDERS, rank_critical_orders(lake.gold.read(gold.PREDICTIONS), StoredShop(lake)))

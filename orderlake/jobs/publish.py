@@ -15,7 +15,7 @@ from orderlake.operators.keys import has_repeats, one_per_key
 from orderlake.operators.reshape import stack
 from orderlake.plans import gold
 from orderlake.session import run_together
-from orderlake.shop import Shop, StoredShop
+from orderlake.shop import Shop, ShopData, StoredShop
 from orderlake.sources.lake import Lake, Layer
 from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import Warehouse
@@ -71,42 +71,42 @@ def gold_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     )
 
 
-def _published(table: Table, spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
-    return Lake.at(spark, lake_dir).gold.publish(table, _rows(Shop.open(spark, data_dir), table))
+def _published(table: Table, spark: SparkSession, data: ShopData, lake_dir: str | None) -> DataFrame:
+    return Lake.at(spark, lake_dir).gold.publish(table, _rows(Shop.open(spark, data), table))
 
 
-def dim_clientes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dim_clientes(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the customer dimension: corrected city, position, and the region of the customer's own state."""
-    return _published(gold.CUSTOMERS, spark, data_dir, lake_dir)
+    return _published(gold.CUSTOMERS, spark, data, lake_dir)
 
 
-def dim_produtos(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dim_produtos(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the product dimension: cleaned category, weight and volume of every product, sold or not."""
-    return _published(gold.PRODUCTS, spark, data_dir, lake_dir)
+    return _published(gold.PRODUCTS, spark, data, lake_dir)
 
 
-def dim_vendedores(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dim_vendedores(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the seller dimension: corrected city and position of every seller."""
-    return _published(gold.SELLERS, spark, data_dir, lake_dir)
+    return _published(gold.SELLERS, spark, data, lake_dir)
 
 
-def fato_vendas(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def fato_vendas(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the sales fact with every item and what its order says about it, without any quarantine."""
-    return _published(gold.SALES, spark, data_dir, lake_dir)
+    return _published(gold.SALES, spark, data, lake_dir)
 
 
-def fato_pagamentos(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def fato_pagamentos(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the payments fact: every payment in which money came in."""
-    return _published(gold.PAYMENTS, spark, data_dir, lake_dir)
+    return _published(gold.PAYMENTS, spark, data, lake_dir)
 
 
-def fato_reviews(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def fato_reviews(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the review fact: each review of each order once, with its cleaned comment."""
-    return _published(gold.REVIEWS, spark, data_dir, lake_dir)
+    return _published(gold.REVIEWS, spark, data, lake_dir)
 
 
-def sales_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def sales_quarantine(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the sales fact and its quarantine, and list the refused sales with the reason for each."""
-    shop, layer = Shop.open(spark, data_dir), Lake.at(spark, lake_dir).gold
+    shop, layer = Shop.open(spark, data), Lake.at(spark, lake_dir).gold
     publish_sales(shop, layer, shop.categories, shop.addresses("seller"), shop.addresses("customer"))
     return layer.read(gold.QUARANTINE).select(*gold.QUARANTINE.key, "price", "freight_value", "reason")

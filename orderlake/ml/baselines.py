@@ -13,7 +13,7 @@ from orderlake.ml.model import Recipe
 from orderlake.ml.training import History
 from orderlake.operators.reshape import literal_table
 from orderlake.plans.source import APPROVED_AT, HANDED_OVER_AT
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.table import Table
 
 # Spark halves ``regParam``, so the mean weighted log loss is penalised by 0.005 times the squared coefficients.
@@ -32,13 +32,13 @@ def _standardized(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: scaled(name) for name in FEATURES})
 
 
-def delay_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_logistic_baseline(spark: SparkSession, data: ShopData) -> DataFrame:
     """By what factor one standard deviation more of each feature multiplies the odds of a late delivery.
 
     The 'intercept' gives the class-balanced odds of an average item. Without both classes there is
     nothing to fit, and no row.
     """
-    examples = History.of(Shop.open(spark, data_dir)).examples
+    examples = History.of(Shop.open(spark, data)).examples
     if not examples.has_both_classes:
         return ODDS.empty(spark)
     fitted = RIDGE_LOGISTIC.fit(_standardized(examples.rows), examples.count)
@@ -46,8 +46,8 @@ def delay_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, ({"term": term, "odds_factor": math.exp(value)} for term, value in terms.items()))
 
 
-def handling_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def handling_rule_thresholds(spark: SparkSession, data: ShopData) -> DataFrame:
     """How the rule "alert when handling takes this many whole hours or more" fares at every observed threshold."""
-    orders = Shop.open(spark, data_dir).delivered_orders.where(F.isnotnull(APPROVED_AT) & F.isnotnull(HANDED_OVER_AT))
+    orders = Shop.open(spark, data).delivered_orders.where(F.isnotnull(APPROVED_AT) & F.isnotnull(HANDED_OVER_AT))
     counts = outcome_counts(orders, F.floor(handling_hours(HANDED_OVER_AT)).alias("threshold_h"))
     return threshold_sweep(counts, "threshold_h")

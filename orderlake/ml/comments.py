@@ -22,7 +22,7 @@ from orderlake.ml.training import HOLDOUT_START
 from orderlake.operators.reshape import literal_table
 from orderlake.operators.running import top
 from orderlake.plans import source
-from orderlake.shop import HIGHEST_SCORE, HIGHEST_UNHAPPY_SCORE, LOWEST_SCORE, Shop
+from orderlake.shop import HIGHEST_SCORE, HIGHEST_UNHAPPY_SCORE, LOWEST_SCORE, Shop, ShopData
 from orderlake.sources.scratch import cached, materialize
 from orderlake.table import Table
 
@@ -53,12 +53,12 @@ def _with_features(comments: DataFrame) -> DataFrame:
     return hashing.transform(paired.withColumn("phrases", F.concat("words", "pairs")))
 
 
-def comment_dissatisfaction_model(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
+def comment_dissatisfaction_model(spark: SparkSession, data: ShopData, cutoff: datetime = HOLDOUT_START) -> DataFrame:
     """Learn from the comments before ``cutoff`` which are unhappy, and score the later ones by their text alone.
 
     Naive Bayes over hashed phrases takes one pass, and the model's size does not grow with the vocabulary.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     is_earlier = F.col("review_creation_date") < time_literal(cutoff)
     # A blank comment of each class smooths the prior, so both classes exist even in a shop without complaints.
     blanks = literal_table(spark, ({MESSAGE: "", "is_unhappy": label} for label in (0, 1)))
@@ -69,13 +69,13 @@ def comment_dissatisfaction_model(spark: SparkSession, data_dir: str, cutoff: da
     )
 
 
-def comment_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
+def comment_themes(spark: SparkSession, data: ShopData, themes: int = 12) -> DataFrame:
     """The recurring themes of comments, with their typical words and the ratings of the reviews that raise them.
 
     One comment often touches on several things, so its sentences are clustered, by k-means on their
     TF-IDF vectors. Scores play no part in that. ``position`` 1 is the theme with the lowest mean score.
     """
-    sentences = materialize(_sentences(Shop.open(spark, data_dir).comments))
+    sentences = materialize(_sentences(Shop.open(spark, data).comments))
     vocabulary = _commonest_words(sentences)
     if not vocabulary:
         return THEMES.empty(spark)

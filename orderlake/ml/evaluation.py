@@ -17,7 +17,7 @@ from orderlake.ml.model import FOREST, PROBABILITY, DelayModel, Recipe
 from orderlake.ml.training import History, train
 from orderlake.operators.reshape import literal_table, stack
 from orderlake.session import run_together
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources import files
 from orderlake.sources.lake import Lake
 
@@ -39,13 +39,13 @@ def highest_permille(probability: Column) -> Column:
     return nearest - flag(probability < nearest / PERMILLE)
 
 
-def tune_alert_threshold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def tune_alert_threshold(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Alerts and F1 on the held-out orders at every threshold from 0 to 1000 per mille.
 
     The best threshold is saved in a configuration of its own, so the alerts in use change only when
     someone adopts it.
     """
-    history = History.of(Shop.open(spark, data_dir))
+    history = History.of(Shop.open(spark, data))
     model = DelayModel.fit(history.examples)
     name = "threshold_permille"
     counts = outcome_counts(history.score_holdout(model), highest_permille(F.col(PROBABILITY)).alias(name))
@@ -65,17 +65,17 @@ def tune_alert_threshold(spark: SparkSession, data_dir: str, lake_dir: str | Non
     )
 
 
-def delay_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_model_metrics(spark: SparkSession, data: ShopData) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 of the forest's alerts on the held-out orders."""
-    history = History.of(Shop.open(spark, data_dir))
+    history = History.of(Shop.open(spark, data))
     model = DelayModel.fit(history.examples)
     cells = confusion(history.score_holdout(model), F.col(PROBABILITY) >= model.threshold)
     return cells.selectExpr("tp + fp + fn + tn AS order_count", "tp + fn AS late_orders", "*")
 
 
-def delay_model_backtest(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+def delay_model_backtest(spark: SparkSession, data: ShopData, year: int = 2020) -> DataFrame:
     """For each quarter of ``year``: how well a forest fitted to what was known at its start ranks its orders."""
-    history = History.of(Shop.open(spark, data_dir))
+    history = History.of(Shop.open(spark, data))
     starts = [datetime(year + quarter // 4, quarter % 4 * 3 + 1, 1) for quarter in range(5)]
 
     def replay(quarter: int) -> tuple[dict, DataFrame]:
@@ -100,7 +100,7 @@ def delay_model_backtest(spark: SparkSession, data_dir: str, year: int = 2020) -
 
 
 def delay_model_selection(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, candidates: Mapping[str, Recipe] = CANDIDATES
+    spark: SparkSession, data: ShopData, lake_dir: str | None = None, candidates: Mapping[str, Recipe] = CANDIDATES
 ) -> DataFrame:
     """Compare ``candidates`` on the half year before the holdout, and save the best as the lake's model.
 
@@ -108,7 +108,7 @@ def delay_model_selection(
     ``validation_auc`` (the first listed among equals) is fitted again to all train items. Only it gets
     a ``holdout_auc``, which the choice has not touched and which so says what to expect in use.
     """
-    history, lake = History.of(Shop.open(spark, data_dir)), Lake.at(spark, lake_dir)
+    history, lake = History.of(Shop.open(spark, data)), Lake.at(spark, lake_dir)
     areas = _validation_areas(history, candidates)
     best = max(candidates, key=lambda name: areas.get(name) or 0)
     train(history, lake, candidates[best])

@@ -14,7 +14,7 @@ from orderlake.operators.joins import narrowed
 from orderlake.plans import source
 from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
 from orderlake.session import run_together
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 
 # The model's inputs, in the order of its feature vector.
 FEATURES = (
@@ -110,9 +110,9 @@ def delivered_items(shop: Shop) -> DataFrame:
     return Lookups.of(shop).describe_all(shop.delivered_orders, shop.present, PURCHASED_AT, DELIVERED_AT, "is_delayed")
 
 
-def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_features(spark: SparkSession, data: ShopData) -> DataFrame:
     """The ten features of every item in transit, with the risks that all deliveries so far give."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     steps = {"risks": lambda: Risks.learn(delivery_outcomes(shop)), "items": lambda: items_in_transit(shop)}
     risks, items = run_together(spark, steps).values()
     return risks.attach(items).select(*source.ITEMS.key, *FEATURES)

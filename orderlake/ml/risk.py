@@ -17,7 +17,7 @@ from orderlake.operators.reshape import records
 from orderlake.operators.running import running_totals
 from orderlake.plans import source
 from orderlake.plans.source import DELIVERED_AT, PURCHASED_AT
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.json_map import read_json_map, write_json_map
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
@@ -83,26 +83,26 @@ def _publish_risk(outcomes: DataFrame, key: str, lake: Lake) -> DataFrame:
     return counts.join(read_json_map(lake.spark, path, key, "risk"), key, "left")
 
 
-def route_risk(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def route_risk(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Publish the share of late items on every route, over all deliveries so far, as a JSON lookup."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     return _publish_risk(_routed_items(shop, shop.delivered_orders, "inner"), "route_key", Lake.at(spark, lake_dir))
 
 
-def category_risk(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def category_risk(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Publish the share of late items in every category, over all deliveries so far, as a JSON lookup."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     outcomes = shop.items.join(shop.delivered_orders, "order_id").join(shop.categories, "product_id")
     return _publish_risk(outcomes, "category", Lake.at(spark, lake_dir))
 
 
-def route_risk_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_risk_as_of(spark: SparkSession, data: ShopData) -> DataFrame:
     """For every item, the risk of its route from the other orders that had been delivered when it was bought.
 
     No item is paired with its history. Deliveries are counted along each route's timeline, and the
     item reads the count off at its moment of purchase.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     routed = _routed_items(shop, shop.orders, "inner").where(F.isnotnull("route_key"))
     items = materialize(routed.select(*source.ITEMS.key, "route_key", PURCHASED_AT, DELIVERED_AT, "is_delayed"))
     history_items = F.col("earlier_items") - F.col("own_items")

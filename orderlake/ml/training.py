@@ -17,7 +17,7 @@ from orderlake.operators.reshape import literal_table
 from orderlake.plans import gold, source
 from orderlake.plans.source import DELIVERED_AT, PURCHASED_AT
 from orderlake.session import run_together
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
 from orderlake.table import Table
@@ -98,9 +98,9 @@ def train_if_absent(shop: Shop, lake: Lake) -> None:
         train(History.of(shop), lake)
 
 
-def delay_training_set(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def delay_training_set(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Publish the labelled 'train' and 'holdout' items. Risks and class weights come from the train items alone."""
-    history = History.of(Shop.open(spark, data_dir))
+    history = History.of(Shop.open(spark, data))
     is_train = bought_before(history.holdout_start)
     rows = history.examples.risks.attach(history.items).withColumns(
         {
@@ -111,14 +111,14 @@ def delay_training_set(spark: SparkSession, data_dir: str, lake_dir: str | None
     return Lake.at(spark, lake_dir).gold.publish(TRAINING_SET, rows)
 
 
-def train_delay_model(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def train_delay_model(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Train and save the class-balanced random forest, and score the held-out orders with it as loaded again."""
-    history, lake = History.of(Shop.open(spark, data_dir)), Lake.at(spark, lake_dir)
+    history, lake = History.of(Shop.open(spark, data)), Lake.at(spark, lake_dir)
     train(history, lake)
     return history.score_holdout(DelayModel.load(spark, lake.model_folder))
 
 
-def delay_feature_importance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def delay_feature_importance(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Fit the forest and publish how much each of the ten features contributes to it."""
-    model = DelayModel.fit(History.of(Shop.open(spark, data_dir)).examples)
+    model = DelayModel.fit(History.of(Shop.open(spark, data)).examples)
     return Lake.at(spark, lake_dir).gold.publish(gold.FEATURE_IMPORTANCE, feature_importance(spark, model))

@@ -73,6 +73,11 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def is_delivered() -> Column:
+    """An order is delivered once it has a delivery time, whatever its status says."""
+    return F.isnotnull(DELIVERED_AT)
+
+
 def is_in_transit() -> Column:
     return F.col("order_status").isin(*source.IN_TRANSIT)
 

@@ -10,7 +10,7 @@ from orderlake.functions.temporal import SECOND, elapsed_whole
 from orderlake.operators.joins import with_known
 from orderlake.operators.reshape import records
 from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 
 # Each problem with the time that is too early and the time that it must not precede.
 _REVERSALS = {
@@ -21,7 +21,7 @@ _REVERSALS = {
 }
 
 
-def dq_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_order_timeline(spark: SparkSession, data: ShopData) -> DataFrame:
     """One row per order and problem: steps that happened in the wrong order, or a status at odds with the delivery."""
     reversals = [
         {"problem": problem, "found": F.col(time) < F.col(bound), "gap_seconds": elapsed_whole(SECOND, time, bound)}
@@ -33,13 +33,13 @@ def dq_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         {"problem": "delivered_without_date", "found": has_status & ~has_date, "gap_seconds": no_gap},
         {"problem": "date_without_status", "found": has_date & ~has_status, "gap_seconds": no_gap},
     ]
-    checks = Shop.open(spark, data_dir).orders.select("order_id", F.inline(records(reversals + mismatches)))
+    checks = Shop.open(spark, data).orders.select("order_id", F.inline(records(reversals + mismatches)))
     return checks.where("found").drop("found")
 
 
-def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_reconciliation(spark: SparkSession, data: ShopData) -> DataFrame:
     """The order ids, known or not, for which the money received differs from price plus freight."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     billed, paid = as_money("order_value"), as_money("paid_value")
     finding = (
         F.when(F.col("item_count").isNull(), "no_items")
@@ -60,9 +60,9 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unscored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def unscored_orders(spark: SparkSession, data: ShopData) -> DataFrame:
     """The orders in transit that get no delay prediction, each with the first reason that applies."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     items = shop.items.join(shop.orders_in_transit, "order_id", "left_semi")
     checked = with_known(with_known(items, shop.categories, "product_id"), shop.addresses("seller"), "seller_id")
     contents = checked.groupBy("order_id").agg(

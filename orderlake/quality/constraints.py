@@ -13,7 +13,7 @@ from orderlake.functions.temporal import date_key
 from orderlake.operators.reshape import stack, summarize
 from orderlake.plans import gold, source
 from orderlake.plans.source import PURCHASED_AT
-from orderlake.shop import HIGHEST_SCORE, LOWEST_SCORE, Shop
+from orderlake.shop import HIGHEST_SCORE, LOWEST_SCORE, Shop, ShopData
 from orderlake.sources.scratch import materialize
 from orderlake.table import Table
 
@@ -65,15 +65,15 @@ def rule_violations(table: Table, rows: DataFrame, rules: Mapping[str, Column])
     return summarize(rows, reports)
 
 
-def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_duplicate_keys(spark: SparkSession, data: ShopData) -> DataFrame:
     """Repeated keys in each raw table, measured also where the source is supposed to rule them out."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     return stack(key_repeats(table, shop.raw(table)) for table in (*source.TABLES, source.CHANGES))
 
 
-def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_orphans(spark: SparkSession, data: ShopData) -> DataFrame:
     """The ids that raw rows refer to but that their parent table lacks. A null refers to nothing and is fine."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
 
     def orphans(child: Table, parent: Table) -> DataFrame:
         (key,) = parent.key
@@ -83,9 +83,9 @@ def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(orphans(child, parent) for child, parent in source.FOREIGN_KEYS)
 
 
-def dq_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_star_integrity(spark: SparkSession, data: ShopData) -> DataFrame:
     """The rows that each primary and foreign key of the star schema would refuse, before any sale is quarantined."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     star = {table: shop.modelled(table) for table in gold.STAR}
     star[gold.SALES] = materialize(star[gold.SALES].select(*gold.SALES.key, *gold.SALE_REFERENCES))
 
@@ -103,15 +103,15 @@ def dq_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([*map(primary_key, gold.STAR), *starmap(foreign_key, gold.SALE_REFERENCES.items())])
 
 
-def dq_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_required_values(spark: SparkSession, data: ShopData) -> DataFrame:
     """Nulls in the fact columns that the warehouse requires, before any sale is quarantined."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     return stack(null_counts(table, shop.modelled(table), columns) for table, columns in gold.REQUIRED.items())
 
 
-def dq_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_value_limits(spark: SparkSession, data: ShopData) -> DataFrame:
     """Values that are too long or too large for their column in the warehouse, and scores off the scale."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     tables = {
         gold.CUSTOMERS: shop.customers,
         gold.PRODUCTS: shop.categories.withColumnRenamed("category", "product_category_name"),
@@ -133,9 +133,9 @@ def dq_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(rule_violations(table, rows, rules(table)) for table, rows in tables.items())
 
 
-def dq_calendar_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_calendar_gap(spark: SparkSession, data: ShopData) -> DataFrame:
     """The days with sales that lie before or after the calendar dimension, and so on no dashboard."""
-    orders = Shop.open(spark, data_dir).sold_orders.where(~gold.in_calendar(PURCHASED_AT))
+    orders = Shop.open(spark, data).sold_orders.where(~gold.in_calendar(PURCHASED_AT))
     side = F.when(F.year(PURCHASED_AT) < gold.FIRST_YEAR, "before").otherwise("after")
     return orders.groupBy(date_key(PURCHASED_AT).alias("fk_data_venda"), side.alias("side")).agg(
         F.sum("item_count").alias("item_count"),

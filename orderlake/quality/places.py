@@ -12,16 +12,16 @@ from orderlake.operators.keys import sum_per_key
 from orderlake.operators.reshape import stack
 from orderlake.plans import silver, source
 from orderlake.plans.zip_reference import CITY, LATITUDE, LONGITUDE, STATE, ZIP
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.scratch import materialize
 
 # A name competes for a ZIP if it has at least one in this many of the ZIP's sightings.
 MOST_RIVALS = 5
 
 
-def city_name_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_name_cleaning(spark: SparkSession, data: ShopData) -> DataFrame:
     """Every spelling of a city in the sources, with its cleaned form, its display form and its number of uses."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     columns = {source.GEOLOCATION: CITY, source.CUSTOMERS: "customer_city", source.SELLERS: "seller_city"}
     uses = stack(shop.raw(table).select(F.col(name).alias("raw_name")) for table, name in columns.items())
     return (
@@ -33,9 +33,9 @@ def city_name_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dq_zip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_zip_coverage(spark: SparkSession, data: ShopData) -> DataFrame:
     """Per state, the customers and sellers that the ZIP reference cannot locate, corrects or contradicts."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
 
     def coverage(role: str) -> DataFrame:
         own_state, zip_city = F.col(f"{role}_state"), F.col("geolocation_city_normalized")
@@ -52,13 +52,13 @@ def dq_zip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(coverage, silver.PARTIES))
 
 
-def city_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_spelling_groups(spark: SparkSession, data: ShopData) -> DataFrame:
     """Cleaned city names, grouped when they compete for the same ZIPs directly or through other names.
 
     A group is named after its most sighted name. Misspellings and border conflicts show up as
     groups of more than one name.
     """
-    sightings = _sightings_by_name(Shop.open(spark, data_dir).raw(source.GEOLOCATION))
+    sightings = _sightings_by_name(Shop.open(spark, data).raw(source.GEOLOCATION))
     names = materialize(
         sightings.groupBy("city_name")
         .agg(F.sum("points").alias("point_count"))

@@ -11,7 +11,7 @@ from orderlake.functions.measures import period_level
 from orderlake.functions.temporal import HOUR, elapsed_whole
 from orderlake.plans import silver, source
 from orderlake.plans.source import DELIVERED_AT, PURCHASED_AT
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.lake import Lake
 from orderlake.table import Table
 
@@ -28,14 +28,14 @@ BUYER_SKETCHES = Table(
 )
 
 
-def approx_product_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_product_medians(spark: SparkSession, data: ShopData) -> DataFrame:
     """For each weight and size: an estimate of the median that fills its gaps, and how many gaps there are."""
-    return silver.estimate_medians(Shop.open(spark, data_dir).raw(source.PRODUCTS))
+    return silver.estimate_medians(Shop.open(spark, data).raw(source.PRODUCTS))
 
 
-def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_percentiles(spark: SparkSession, data: ShopData) -> DataFrame:
     """Typical and worst-case hours from purchase to delivery, per customer state and overall."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     orders = shop.delivered_orders.where(F.col(PURCHASED_AT).isNotNull()).select(
         "customer_id", elapsed_whole(HOUR, PURCHASED_AT, DELIVERED_AT).cast("double").alias("hours")
     )
@@ -52,12 +52,12 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return groups.select("level", "customer_state", "order_count", *estimates)
 
 
-def approx_active_buyers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def approx_active_buyers(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """How many different people ordered in each month, each year and overall.
 
     One sketch per month is stored. Longer periods are unions of these, so nobody counts twice.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     months = (
         shop.orders.join(shop.addresses("customer"), "customer_id")
         .where(F.col(PURCHASED_AT).isNotNull() & F.col("customer_unique_id").isNotNull())
@@ -77,14 +77,14 @@ def approx_active_buyers(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return periods.select("level", "ano", "mes", "order_count", "buyer_estimate")
 
 
-def approx_dominant_sellers_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def approx_dominant_sellers_products(spark: SparkSession, data: ShopData, share: float = 0.01) -> DataFrame:
     """The sellers and products that hold at least ``share`` of all items, found without a shuffle by id.
 
     Ids are reported from three quarters of ``share`` on, so that the sketch's error hides none.
     """
     cutoff = 0.75 * share
     ids = (
-        Shop.open(spark, data_dir)
+        Shop.open(spark, data)
         .items.selectExpr("seller_id AS seller", "product_id AS product")
         .unpivot([], ["seller", "product"], "kind", "entity_id")
         .where(F.col("entity_id").isNotNull())

@@ -13,22 +13,22 @@ from orderlake.functions.measures import as_money, delay_figures, money_sum, per
 from orderlake.functions.temporal import date_key
 from orderlake.plans import gold
 from orderlake.plans.source import DELIVERED_AT, PURCHASED_AT
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.lake import Lake
 
 
-def gmv_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def gmv_by_month(spark: SparkSession, data: ShopData) -> DataFrame:
     """Items and gross merchandise value (price plus freight) per month of purchase.
 
     Sales without a calendar day form one row with a null month, so the rows add up to all items.
     """
-    months = Shop.open(spark, data_dir).sold_orders.groupBy(*gold.calendar_month(PURCHASED_AT))
+    months = Shop.open(spark, data).sold_orders.groupBy(*gold.calendar_month(PURCHASED_AT))
     return months.agg(F.sum("item_count").alias("item_count"), money_sum("order_value").alias("gmv"))
 
 
-def average_ticket_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_ticket_by_month(spark: SparkSession, data: ShopData) -> DataFrame:
     """Orders with items, their mean value and their mean size per month of purchase."""
-    months = Shop.open(spark, data_dir).sold_orders.groupBy(*gold.calendar_month(PURCHASED_AT))
+    months = Shop.open(spark, data).sold_orders.groupBy(*gold.calendar_month(PURCHASED_AT))
     return months.agg(
         F.count("*").alias("order_count"),
         ratio(F.sum("order_value"), F.count("*")).alias("average_ticket"),
@@ -36,16 +36,16 @@ def average_ticket_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delay_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_rate_by_month(spark: SparkSession, data: ShopData) -> DataFrame:
     """The share of late deliveries per month of purchase, and by how many days they were late."""
-    months = Shop.open(spark, data_dir).deliveries.groupBy(*gold.calendar_month(PURCHASED_AT))
+    months = Shop.open(spark, data).deliveries.groupBy(*gold.calendar_month(PURCHASED_AT))
     days_late = F.when(F.col("is_delayed") == 1, F.col("delay_diff_days"))
     return months.agg(*delay_figures(), F.avg(days_late).alias("average_days_late"))
 
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, data: ShopData) -> DataFrame:
     """Revenue, orders, average ticket and delay rate by month, by year and over the whole calendar."""
-    orders = Shop.open(spark, data_dir).sold_orders.where(gold.in_calendar(PURCHASED_AT))
+    orders = Shop.open(spark, data).sold_orders.where(gold.in_calendar(PURCHASED_AT))
     periods = orders.withColumns({"ano": F.year(PURCHASED_AT), "mes": F.month(PURCHASED_AT)}).rollup("ano", "mes")
     figures = periods.agg(
         period_level().alias("level"),
@@ -59,11 +59,11 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select("level", *figures.drop("level").columns)
 
 
-def calendar_daily_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def calendar_daily_sales(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Publish the calendar dimension, and show orders and revenue for each of its days, also the empty ones."""
     calendar = Lake.at(spark, lake_dir).gold.publish(gold.CALENDAR, gold.build_calendar(spark))
     days = (
-        Shop.open(spark, data_dir)
+        Shop.open(spark, data)
         .sold_orders.where(gold.in_calendar(PURCHASED_AT))
         .groupBy(date_key(PURCHASED_AT).alias("id_data"))
         .agg(F.count("*").alias("order_count"), F.sum("order_value").alias("gmv"))

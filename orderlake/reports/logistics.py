@@ -16,19 +16,18 @@ from orderlake.operators.hot_keys import MAX_GROUP_ROWS, per_key
 from orderlake.operators.joins import join_aggregate
 from orderlake.operators.keys import sum_per_key
 from orderlake.operators.running import median_per_key, top
-from orderlake.plans import gold
+from orderlake.plans import gold, silver
 from orderlake.plans.source import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.scratch import materialize
 
 ALL = "(All)"
 UNKNOWN = "(Unknown)"
 
 
-def sla_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_by_region(spark: SparkSession, data: ShopData) -> DataFrame:
     """Delay rate, mean delivery time and mean days past the promise for each region of customers."""
-    shop = Shop.open(spark, data_dir)
-    deliveries = gold.with_region(shop.deliveries.join(shop.addresses("customer"), "customer_id", "left"))
+    deliveries = Shop.open(spark, data).addressed_orders.where(silver.is_delivered())
     return deliveries.groupBy("regiao").agg(
         *delay_figures(),
         F.avg("delivery_days").alias("average_delivery_days"),
@@ -36,17 +35,16 @@ def sla_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def worst_delay_states(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def worst_delay_states(spark: SparkSession, data: ShopData, count: int = 10) -> DataFrame:
     """The states with the highest share of late deliveries; among equals, the busier state comes first."""
-    shop = Shop.open(spark, data_dir)
-    customers = gold.with_region(shop.addresses("customer")).where(F.col("regiao") != OTHER_REGION)
-    states = shop.deliveries.join(customers, "customer_id").groupBy("customer_state", "regiao").agg(*delay_figures())
+    deliveries = Shop.open(spark, data).addressed_orders.where(silver.is_delivered())
+    states = deliveries.where(F.col("regiao") != OTHER_REGION).groupBy("customer_state", "regiao").agg(*delay_figures())
     return top(states, [F.desc("delay_rate"), F.desc("delivered_orders"), "customer_state"], count)
 
 
-def freight_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def freight_by_state(spark: SparkSession, data: ShopData) -> DataFrame:
     """Freight per item, and freight as a share of the price, by the customer's state as it is stored."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     has_both = F.col("total_value").isNotNull()
     orders = shop.items.groupBy("order_id").agg(
         F.count("*").alias("items"),
@@ -68,9 +66,9 @@ def freight_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_time_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_time_by_city(spark: SparkSession, data: ShopData) -> DataFrame:
     """Mean and longest delivery time per corrected city. Namesakes in different states stay apart."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     return (
         shop.deliveries.where(F.col(PURCHASED_AT).isNotNull())
         .join(shop.customers, "customer_id")
@@ -83,13 +81,13 @@ def delivery_time_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def logistics_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistics_slices(spark: SparkSession, data: ShopData) -> DataFrame:
     """Freight and delays for every setting of the dashboard's region, year and category filters.
 
     Only the category splits an order. Each order therefore gets one row per category and one for all
     of them, after which orders add up over regions and years without a distinct count.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     own_and_all = F.array(F.coalesce("category", F.lit(UNKNOWN)), F.lit(ALL))
     order_parts = (
         shop.items.join(shop.categories, "product_id", "left")
@@ -114,9 +112,9 @@ def logistics_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return slices.fillna(ALL, ["regiao", "ano"]).withColumn("delay_rate", ratio("late_orders", "delivered_orders"))
 
 
-def delay_by_distance(spark: SparkSession, data_dir: str, band_km: int = 250) -> DataFrame:
+def delay_by_distance(spark: SparkSession, data: ShopData, band_km: int = 250) -> DataFrame:
     """Freight and the share of late items by distance from seller to customer; unknown distances form one row."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     destinations = shop.delivered_orders.join(shop.positions("customer"), "customer_id")
     items = shop.items.join(shop.positions("seller"), "seller_id").join(destinations, "order_id")
     return (
@@ -131,13 +129,13 @@ def delay_by_distance(spark: SparkSession, data_dir: str, band_km: int = 250) ->
     )
 
 
-def seller_scorecard(spark: SparkSession, data_dir: str, large_above: int = MAX_GROUP_ROWS) -> DataFrame:
+def seller_scorecard(spark: SparkSession, data: ShopData, large_above: int = MAX_GROUP_ROWS) -> DataFrame:
     """Orders, revenue, delay rate, median handling time and mean rating of every seller.
 
     An order counts once for each seller in it. The median is exact. For a seller with more than
     ``large_above`` orders it is found without gathering them in one task.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     handling = elapsed_micros(APPROVED_AT, HANDED_OVER_AT)
     orders = shop.orders.join(shop.order_ratings, "order_id", "left").select(
         "order_id",

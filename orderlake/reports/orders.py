@@ -10,7 +10,7 @@ from orderlake.functions.temporal import DAY, elapsed_whole
 from orderlake.operators.periods import value_periods
 from orderlake.plans import gold, source
 from orderlake.plans.source import PROMISED_AT, PURCHASED_AT
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.lake import Lake
 from orderlake.table import Table
 
@@ -30,12 +30,12 @@ STAR_EXTRACT = Table(
 )
 
 
-def sales_star_extract(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def sales_star_extract(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Publish the sales fact flattened with its four dimensions. An unknown id leaves its dimension null.
 
     Items and orders each pick up their own dimensions before they meet, so the wide rows are never shuffled.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     products = shop.categories.withColumnRenamed("category", "product_category_name")
     sellers = shop.sellers.selectExpr("seller_id", "seller_state", "location_full AS seller_location")
     customers = shop.customers.withColumnRenamed("location_full", "customer_location")
@@ -46,9 +46,9 @@ def sales_star_extract(spark: SparkSession, data_dir: str, lake_dir: str | None
     return Lake.at(spark, lake_dir).gold.publish(STAR_EXTRACT, sales)
 
 
-def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_summary(spark: SparkSession, data: ShopData) -> DataFrame:
     """Items, payments and reviews of every order. Each is summed before the join, so none multiplies another."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     items = shop.items.groupBy("order_id").agg(
         F.count("*").alias("item_count"),
         F.count_distinct("seller_id").alias("seller_count"),
@@ -73,12 +73,12 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ongoing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def ongoing_orders(spark: SparkSession, data: ShopData) -> DataFrame:
     """The orders in transit, with their whole days under way and past the promise a day after the newest purchase.
 
     An order with ``is_overdue`` 1 needs no prediction: it would be late even if it arrived at once.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     days_past_promise = elapsed_whole(DAY, PROMISED_AT, "present").cast("int")
     return shop.orders_in_transit.withColumn("present", shop.present).select(
         "order_id",
@@ -90,7 +90,7 @@ def ongoing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(spark: SparkSession, data: ShopData) -> DataFrame:
     """The periods that each order spent in each status, read from the change feed in the order of its log."""
-    changes = Shop.open(spark, data_dir).raw(source.CHANGES)
+    changes = Shop.open(spark, data).raw(source.CHANGES)
     return value_periods(changes, key="order_id", sequence="change_id", value="order_status", time="changed_at")

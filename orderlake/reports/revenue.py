@@ -9,7 +9,7 @@ from orderlake.functions.measures import money_sum, ratio
 from orderlake.functions.temporal import month_key
 from orderlake.operators.running import running_totals, top
 from orderlake.plans.source import PURCHASED_AT
-from orderlake.shop import Shop
+from orderlake.shop import Shop, ShopData
 from orderlake.sources.scratch import materialize
 
 # A category is in the first class whose percentage of the year's revenue it does not pass, else in class C.
@@ -18,12 +18,12 @@ ABC_PERCENT = {"A": 80, "B": 95}
 _LTV_BLOCK_WIDTH = 100
 
 
-def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_pareto(spark: SparkSession, data: ShopData) -> DataFrame:
     """Categories by falling revenue with their cumulative share. Unknown products form a null category.
 
     The window sees one row per category of the catalogue, however many items were sold.
     """
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     products = shop.items.groupBy("product_id").agg(F.sum("total_value").alias("revenue"))
     categories = (
         products.join(shop.categories, "product_id", "left")
@@ -41,9 +41,9 @@ def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def strategic_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategic_categories(spark: SparkSession, data: ShopData) -> DataFrame:
     """The ABC class of each category within each year's revenue, and its growth over the year before."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     years = shop.orders.where(F.col(PURCHASED_AT).isNotNull()).select("order_id", F.year(PURCHASED_AT).alias("ano"))
     categories = (
         shop.items.join(years, "order_id")
@@ -64,14 +64,9 @@ def strategic_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("growth_factor", F.when(F.col("previous_revenue") > 0, ratio("revenue", "previous_revenue")))
 
 
-def _purchases(shop: Shop) -> DataFrame:
-    """The orders with items whose person is known. One person may stand behind many customer records."""
-    people = shop.addresses("customer").where(F.col("customer_unique_id").isNotNull())
-    return shop.sold_orders.join(people, "customer_id")
-
-
 def _lifetime_values(shop: Shop) -> DataFrame:
-    people = _purchases(shop).groupBy("customer_unique_id")
+    """One row per person who bought something. A person may stand behind many customer records."""
+    people = shop.addressed_orders.where(F.isnotnull("customer_unique_id")).groupBy("customer_unique_id")
     return people.agg(
         money_sum("order_value").alias("ltv"),
         F.count("*").alias("order_count"),
@@ -80,17 +75,17 @@ def _lifetime_values(shop: Shop) -> DataFrame:
     )
 
 
-def customer_ltv_top(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def customer_ltv_top(spark: SparkSession, data: ShopData, count: int = 100) -> DataFrame:
     """The people with the highest lifetime value: everything they bought, under all their customer records."""
-    return top(_lifetime_values(Shop.open(spark, data_dir)), [F.desc("ltv"), "customer_unique_id"], count)
+    return top(_lifetime_values(Shop.open(spark, data)), [F.desc("ltv"), "customer_unique_id"], count)
 
 
-def customer_ltv_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_ltv_rank(spark: SparkSession, data: ShopData) -> DataFrame:
     """Every person's rank by lifetime value, and the share of revenue from people at or above them.
 
     The distinct amounts are ranked, not the people, so ties share a rank and no task sorts everyone.
     """
-    people = materialize(_lifetime_values(Shop.open(spark, data_dir)).drop("first_purchase", "last_purchase"))
+    people = materialize(_lifetime_values(Shop.open(spark, data)).drop("first_purchase", "last_purchase"))
     amounts = running_totals(
         people.groupBy("ltv").agg(F.count("*").alias("people")),
         [F.desc("ltv")],
@@ -104,9 +99,9 @@ def customer_ltv_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mix_by_month(spark: SparkSession, data: ShopData) -> DataFrame:
     """The money received per month of purchase and type of payment, with installments and the type's share."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     orders = shop.payments.groupBy("order_id", "payment_type").agg(
         F.count("*").alias("payments"),
         F.sum("payment_value").alias("paid"),

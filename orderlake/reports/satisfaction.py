@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.geo import OTHER_REGION, region_of
+from orderlake.functions.geo import OTHER_REGION
 from orderlake.functions.measures import correlation, count_sum, ratio
 from orderlake.functions.text import terms
 from orderlake.operators.joins import join_aggregate
 from orderlake.operators.reshape import summarize
 from orderlake.operators.running import top
-from orderlake.shop import HIGHEST_SCORE, LOWEST_SCORE, Shop
+from orderlake.shop import HIGHEST_SCORE, LOWEST_SCORE, Shop, ShopData
 
 
 def _rating_figures() -> list[Column]:
@@ -25,10 +25,10 @@ def _rating_figures() -> list[Column]:
     ]
 
 
-def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_distribution(spark: SparkSession, data: ShopData) -> DataFrame:
     """Reviews and comments for each of the five scores, also for one that nobody gave, and the mean rating."""
     given = (
-        Shop.open(spark, data_dir)
+        Shop.open(spark, data)
         .ratings.groupBy("review_score")
         .agg(F.count("*").alias("review_count"), F.sum("has_comment").alias("commented"))
     )
@@ -43,9 +43,9 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delay_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_vs_rating(spark: SparkSession, data: ShopData) -> DataFrame:
     """The ratings of late deliveries beside those of deliveries on time."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     return (
         shop.deliveries.join(shop.order_ratings, "order_id")
         .groupBy("is_delayed")
@@ -53,11 +53,10 @@ def delay_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delay_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_rating_correlation(spark: SparkSession, data: ShopData) -> DataFrame:
     """How strongly days past the promise go with the score: over single reviews, and over the states' means."""
-    shop = Shop.open(spark, data_dir)
-    customers = shop.addresses("customer").where(region_of(F.col("customer_state")) != OTHER_REGION)
-    deliveries = shop.deliveries.where(F.col("delay_diff_days").isNotNull()).join(customers, "customer_id")
+    shop = Shop.open(spark, data)
+    deliveries = shop.addressed_orders.where(F.isnotnull("delay_diff_days") & (F.col("regiao") != OTHER_REGION))
 
     # One pass gives a row per state and, with a null state, one for all reviews.
     is_state = F.col("customer_state").isNotNull()
@@ -84,9 +83,9 @@ def delay_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(summaries, [over_reviews, over_states])
 
 
-def worst_rated_categories(spark: SparkSession, data_dir: str, count: int = 10, min_reviews: int = 10) -> DataFrame:
+def worst_rated_categories(spark: SparkSession, data: ShopData, count: int = 10, min_reviews: int = 10) -> DataFrame:
     """The categories with the lowest mean rating. A review counts once for each category in its order."""
-    shop = Shop.open(spark, data_dir)
+    shop = Shop.open(spark, data)
     order_categories = shop.items.join(shop.categories, "product_id").select("order_id", "category").distinct()
     categories = (
         join_aggregate(order_categories, shop.order_ratings, "order_id")
@@ -97,9 +96,9 @@ def worst_rated_categories(spark: SparkSession, data_dir: str, count: int = 10,
     return top(categories, ["average_score", F.desc("review_count"), "category"], count)
 
 
-def comment_terms(spark: SparkSession, data_dir: str, min_reviews: int = 5) -> DataFrame:
+def comment_terms(spark: SparkSession, data: ShopData, min_reviews: int = 5) -> DataFrame:
     """How much likelier each word is in an unhappy comment than in a happy one, as a smoothed odds ratio."""
-    opinions = Shop.open(spark, data_dir).opinions()
+    opinions = Shop.open(spark, data).opinions()
     counts = [
         F.count_if(F.col("is_unhappy") == 1).alias("unhappy_reviews"),
         F.count_if(F.col("is_unhappy") == 0).alias("happy_reviews"),

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property, reduce
+from copy import copy
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from orderlake.functions.measures import money_sum
 from orderlake.functions.text import pad_zip
 from orderlake.plans import bronze, gold, silver, source
 from orderlake.plans.zip_reference import LATITUDE, LONGITUDE, ZIP, mean_positions
-from orderlake.session import apply_job_defaults
+from orderlake.session import apply_job_defaults, run_together
 from orderlake.sources import files
 from orderlake.sources.extracts import Extracts
 from orderlake.sources.lake import Lake
@@ -25,6 +26,11 @@ HIGHEST_UNHAPPY_SCORE = 2
 LOWEST_HAPPY_SCORE = 4
 
 
+def _storable(view: Callable[[Shop], DataFrame]) -> property:
+    """A view of the shop that ``Shop.prepared`` replaces with a stored copy."""
+    return property(lambda shop: shop._stored_views.get(view.__name__) or view(shop), doc=view.__doc__)
+
+
 class Shop:
     """The silver tables and the views on them that reports share, derived from raw tables as far as needed.
 
@@ -34,13 +40,24 @@ class Shop:
     def __init__(self, spark: SparkSession, read_raw: Callable[[Table], DataFrame]):
         self.spark = apply_job_defaults(spark)
         self._read_raw = read_raw
+        self._stored_views: dict[str, DataFrame] = {}
 
     @staticmethod
-    def open(spark: SparkSession, data_dir: str) -> Shop:
-        """The shop in ``data_dir``: the root of a lake if it has a silver layer, else a folder of extracts."""
-        if files.exists(spark, f"{data_dir}/silver"):
-            return StoredShop(Lake.at(spark, data_dir))
-        return Shop(spark, Extracts(spark, data_dir).read)
+    def open(spark: SparkSession, data: ShopData) -> Shop:
+        """A folder is taken for the root of a lake if it has a silver layer, and otherwise for extracts."""
+        if isinstance(data, Shop):
+            return data
+        if files.exists(spark, f"{data}/silver"):
+            return StoredShop(Lake.at(spark, data))
+        return Shop(spark, Extracts(spark, data).read)
+
+    def prepared(self) -> Shop:
+        """The same shop with its order-level views computed and stored, for many reports in a row."""
+        views = {"addressed_orders": self.addressed_orders, "order_ratings": self.order_ratings}
+        stored = run_together(self.spark, {name: partial(materialize, view) for name, view in views.items()})
+        prepared = copy(self)
+        prepared._stored_views = {**stored, "sold_orders": stored["addressed_orders"].select(self.sold_orders.columns)}
+        return prepared
 
     def raw(self, table: Table) -> DataFrame:
         """A source table as it came."""
@@ -140,11 +157,17 @@ class Shop:
         """The totals of every order id that has items, known or not."""
         return self.totals_of(self.items)
 
-    @property
+    @_storable
     def sold_orders(self) -> DataFrame:
         """``order_totals`` with the order's columns, which are null for an unknown order."""
         return self.order_totals.join(self.orders, "order_id", "left")
 
+    @_storable
+    def addressed_orders(self) -> DataFrame:
+        """``sold_orders`` with ``regiao`` and the customer's person and state, which are null for an unknown one."""
+        customers = self.addresses("customer").select("customer_id", "customer_unique_id", "customer_state")
+        return gold.with_region(self.sold_orders.join(customers, "customer_id", "left"))
+
     @property
     def present(self) -> Column:
         """A day after the newest purchase. It stands in for the clock, so the same tables give the same results."""
@@ -156,13 +179,12 @@ class Shop:
 
     @property
     def delivered_orders(self) -> DataFrame:
-        """The orders that have a delivery time, whatever their status says."""
-        return self.orders.where(F.col(source.DELIVERED_AT).isNotNull())
+        return self.orders.where(silver.is_delivered())
 
     @property
     def deliveries(self) -> DataFrame:
         """The delivered orders in which something was sold."""
-        return self.delivered_orders.join(self.items.select("order_id").distinct(), "order_id", "left_semi")
+        return self.sold_orders.where(silver.is_delivered())
 
     @property
     def order_payments(self) -> DataFrame:
@@ -176,7 +198,7 @@ class Shop:
         """The reviews whose score is on the scale."""
         return self._reviews_where(F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE))
 
-    @property
+    @_storable
     def order_ratings(self) -> DataFrame:
         """``review_count``, ``score_sum`` and ``unhappy_count`` of every rated order."""
         return self.ratings.groupBy("order_id").agg(
@@ -222,3 +244,7 @@ class StoredShop(Shop):
     @property
     def categories(self) -> DataFrame:
         return self.products.select("product_id", F.col("product_category_name").alias("category"))
+
+
+# What a query reads: a folder of extracts, the root of a lake, or a shop on any other source.
+ShopData = str | Shop

@@ -32,3 +32,12 @@ def test_query_equals_its_statement(spark, medium_dir, odd_dir, empty_dir, name)
 def test_large_sellers_get_the_same_scorecard(spark, odd_dir):
     scorecard = QUERIES["seller_scorecard"](spark, odd_dir, large_above=22)
     assert_matches_sql(scorecard, odd_dir, STATEMENTS["seller_scorecard"])
+
+
+def test_dashboards_published_together_equal_their_single_reports(spark, odd_dir, tmp_path):
+    published = QUERIES["dashboard_refresh"](spark, odd_dir, str(tmp_path)).collect()
+    assert {dashboard for dashboard, *_ in published} == {"executive", "logistics", "revenue", "satisfaction"}
+    for _, name, row_count in published:
+        stored = spark.read.parquet(f"{tmp_path}/gold/{name}")
+        assert stored.count() == row_count
+        assert_matches_sql(stored, odd_dir, STATEMENTS[name])

@@ -21,7 +21,7 @@ from orderlake.shop import Shop, StoredShop
 from orderlake.sources.extracts import Landing
 from orderlake.sources.lake import Lake
 from orderlake.streaming import alerts, changes, complaints, places, totals
-from orderlake.streaming.writers import catch_up, follow
+from orderlake.streaming.writers import run_stream
 
 STREAMS: dict[str, Callable[[Landing, Shop, Lake], DataStreamWriter]] = {
     "changes": lambda landing, shop, lake: changes.land_changes(landing.stream(source.CHANGES), lake),
@@ -75,10 +75,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if deployment.landing is None:
         raise SettingsError(f"{arguments.settings} lacks 'landing'")
     writer = STREAMS[arguments.name](deployment.landing, StoredShop(deployment.lake), deployment.lake)
-    if arguments.every:
-        follow(writer, arguments.every)
-    else:
-        catch_up(writer)
+    run_stream(spark, writer, arguments.every, arguments.partitions)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -121,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("stream", _stream)
     option("name", choices=STREAMS)
     option("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; otherwise stop when caught up")
+    option("--partitions", type=int, help="shuffle and state partitions, about one per core")
 
     queries = catalog.queries()
     listing = "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.reshape import stack
 from orderlake.sources import files
 from orderlake.sources.lake import COMPLETE_MARKER, Layer
 from orderlake.table import Table
@@ -65,14 +64,16 @@ class MergeTable:
         return [self._path(name) for name in self._complete_parts() if name not in live]
 
     def _apply(self, snapshot: DataFrame, deltas: list[DataFrame]) -> DataFrame:
-        """Only rows that a delta touches are combined; with small deltas the snapshot is not shuffled."""
+        """Only rows that a delta may touch are combined; with small deltas the snapshot is not shuffled.
+
+        Hashes of the keys pick those rows. A row picked by a collision passes through ``combine`` unchanged.
+        """
         if not deltas:
             return snapshot
-        changes = reduce(DataFrame.unionByName, deltas)
-        changed_keys = changes.select(*(F.col(name).alias(f"changed_{name}") for name in self.table.key))
-        is_changed = reduce(and_, (F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in self.table.key))
-        combined = self.combine(snapshot.join(changed_keys, is_changed, "left_semi").unionByName(changes))
-        return snapshot.join(changed_keys, is_changed, "left_anti").unionByName(self.table.conform(combined))
+        changes, key_hash = stack(deltas), F.xxhash64(*self.table.key)
+        touched, is_touched = changes.select(key_hash.alias("touched_hash")), key_hash == F.col("touched_hash")
+        combined = self.combine(snapshot.join(touched, is_touched, "left_semi").unionByName(changes))
+        return snapshot.join(touched, is_touched, "left_anti").unionByName(self.table.conform(combined))
 
     def _path(self, part: str) -> str:
         return f"{self.layer.path(self.table)}/{part}"

@@ -1,16 +1,18 @@
-"""Writers with durable progress, and ways to run them."""
+"""Writers with durable progress, and running them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.sources.lake import Lake
 from orderlake.sources.merge_table import MergeTable
 from orderlake.table import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def checkpointed(rows: DataFrame, lake: Lake, table: Table) -> DataStreamWriter:
     """A writer that resumes where the last one for ``table`` in this lake stopped."""
@@ -28,11 +30,18 @@ def merging(
     return writer.foreachBatch(lambda batch, number: target.merge(prepare(batch), number))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, every: str | None = None, partitions: int | None = None
+) -> None:
+    """Process what has arrived and stop or, with ``every`` such as '1 minute', keep looking for more.
 
-def follow(writer: DataStreamWriter, interval: str) -> None:
-    """Look for new rows every ``interval``, such as '1 minute', until the application is stopped."""
-    writer.trigger(processingTime=interval).start().awaitTermination()
+    ``partitions`` replaces the session's shuffle partitions for this stream. Each costs a stream with
+    state a store per batch, and their number is fixed at its first start, so about one per core is right.
+    """
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, partitions or usual)
+    try:
+        stream = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+    stream.awaitTermination()

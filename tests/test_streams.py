@@ -22,7 +22,7 @@ from orderlake.plans.source import DELIVERED_AT
 from orderlake.shop import Shop
 from orderlake.sources.extracts import Landing
 from orderlake.streaming import alerts, changes, complaints, places, totals
-from orderlake.streaming.writers import catch_up
+from orderlake.streaming.writers import run_stream
 from orderlake.table import Table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.shops import NOON, arrow_table, change, customer, item, odd_tables, order, review, write_shop
@@ -42,12 +42,12 @@ def deliver(spark, lake, tmp_path) -> Callable:
             folder.mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
         writer = job(*map(landing.stream, arrivals), lake=lake)
-        catch_up(writer)
+        run_stream(spark, writer, partitions=3)
         if crash:
             commit = max(Path(lake.state_folder).glob("streams/*/commits/[0-9]"))
             commit.unlink()
             commit.with_name(f".{commit.name}.crc").unlink()
-            catch_up(writer)
+            run_stream(spark, writer, partitions=3)
 
     return run
 
@@ -79,6 +79,7 @@ def test_the_streamed_zip_reference_equals_the_batch_one(deliver, lake, odd_dir)
     assert_same_rows(rows_of(reference.drop("point_count")), sql_rows(odd_dir, expected))
     with_zip = sql_rows(odd_dir, "SELECT count(geolocation_zip_code_prefix) FROM shop_geolocation")
     assert rows_of(reference.select(F.sum("point_count"))) == with_zip
+    assert len(list(Path(lake.state_folder).glob("streams/*/state/0/[0-9]"))) == 3
 
 
 def test_a_silent_order_is_flagged_and_a_late_release_withdraws_the_flag(deliver, lake):

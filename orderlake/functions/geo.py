@@ -9,10 +9,10 @@ EARTH_RADIUS_KM = 6371
 
 # The country's five regions with the codes of their states, and the label for everything else.
 REGION_STATES = {
-    "Norte": ("AC", "AM", "AP", "PA", "RO", "RR", "TO"),
-    "Nordeste": ("AL", "BA", "CE", "MA", "PB", "PE", "PI", "RN", "SE"),
-    "Centro-Oeste": ("DF", "GO", "MS", "MT"),
-    "Sudeste": ("ES", "MG", "RJ", "SP"),
+    "Norte": ("AM", "RR", "AP", "PA", "TO", "RO", "AC"),
+    "Nordeste": ("MA", "PI", "CE", "RN", "PE", "PB", "SE", "AL", "BA"),
+    "Centro-Oeste": ("MT", "MS", "GO", "DF"),
+    "Sudeste": ("SP", "RJ", "ES", "MG"),
     "Sul": ("PR", "RS", "SC"),
 }
 OTHER_REGION = "Outros"

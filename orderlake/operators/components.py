@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import join_aggregate
 from orderlake.sources.scratch import materialize
 
 
@@ -19,24 +20,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic in number (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = _simple_edges(edges.toDF("a", "b"))
-    steps = []
-    for step in count():
-        if steps and edges.isEmpty():
-            break
-        merges = materialize(_lowest_neighbours(edges, seed=step))
-        steps.append(merges)
-        edges = _simple_edges(
-            edges.join(merges.toDF("a", "new_a"), "a")
-            .join(merges.toDF("b", "new_b"), "b")
-            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-        )
-
-    labels = steps[0]
-    for merges in steps[1:]:
-        labels = labels.join(merges.toDF("component", "merged_into"), "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return labels
+    labels = merges = _lowest_neighbours(edges, seed=0)
+    for step in count(1):
+        half_renamed = join_aggregate(edges, merges.toDF("a", "new_a"), "a")
+        renamed = join_aggregate(half_renamed, merges.toDF("b", "new_b"), "b")
+        edges = _simple_edges(renamed.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
+        if edges.isEmpty():
+            return labels
+        merges = _lowest_neighbours(edges, seed=step)
+        followed = join_aggregate(labels, merges.toDF("component", "merged_into"), "component", "left")
+        labels = followed.select("node", F.coalesce("merged_into", "component").alias("component"))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Eight bytes each, however long the keys are.
-MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_HASHES = 1_000_000
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 

@@ -13,7 +13,7 @@ PROMISED_AT = "order_estimated_delivery_date"
 ORDER_TIMES = (PURCHASED_AT, APPROVED_AT, HANDED_OVER_AT, DELIVERED_AT, PROMISED_AT)
 
 # The statuses of an order that is paid for and on its way.
-IN_TRANSIT = ("processing", "invoiced", "shipped")
+IN_TRANSIT = ("shipped", "processing", "invoiced")
 
 PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 

@@ -221,7 +221,7 @@ class Shop:
         return reviews.withColumn("is_unhappy", is_unhappy.cast("int"))
 
     def _reviews_where(self, *conditions: Column) -> DataFrame:
-        """Filters before it looks for copies, an order that Spark cannot know to be safe."""
+        """Filter first and drop copies after. Spark cannot know that swapping the two is safe."""
         return gold.build_reviews(reduce(DataFrame.where, conditions, self.cleaned(silver.REVIEWS)))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,13 +35,15 @@ SCORED_CHANGES = Table(
 def score_changes(changes: DataFrame, lookups: Lookups, model: DelayModel) -> DataFrame:
     """Score raw changes as of their own ingestion, with their own customer and times; one row per change.
 
-    Changes that show an order in the same situation are scored once, so its items do not meet each of them.
+    Changes that show an order in the same situation are scored once, and so are lines that repeat each other.
     """
     handling_end = F.coalesce(HANDED_OVER_AT, "ingestion_date").alias(HANDED_OVER_AT)
     situation = F.struct("customer_id", PURCHASED_AT, APPROVED_AT, handling_end).alias("situation")
     shown = clean_changes(changes).select("change_id", "ingestion_date", "order_id", situation)
     situations = shown.select("order_id", "situation").distinct().select("*", "situation.*")
-    items = lookups.near(changes).describe(situations, F.col(HANDED_OVER_AT), "situation")
+    nearby = lookups.near(changes)
+    goods = nearby.items.dropDuplicates(["order_id", "product_id", "seller_id", "price", "freight_value"])
+    items = replace(nearby, items=goods).describe(situations, F.col(HANDED_OVER_AT), "situation")
     return shown.join(model.alerts(items, "situation", "handling_time_h"), ["order_id", "situation"])
 
 

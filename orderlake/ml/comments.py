@@ -1,48 +1,23 @@
-"""Learning from the text of review comments: whether a customer was dissatisfied, and about what."""
+"""Telling from the text of a review comment alone whether the customer was dissatisfied."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, NGram, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.temporal import time_literal
 from orderlake.functions.text import terms
-from orderlake.ml.fitting import laid_out, without_summary
 from orderlake.ml.training import HOLDOUT_START
 from orderlake.operators.reshape import literal_table
-from orderlake.operators.running import top
-from orderlake.plans import source
-from orderlake.shop import HIGHEST_SCORE, HIGHEST_UNHAPPY_SCORE, LOWEST_SCORE, Shop, ShopData
-from orderlake.sources.scratch import cached, materialize
-from orderlake.table import Table
+from orderlake.shop import Shop, ShopData
 
 MESSAGE = "review_comment_message"
-THEMES = Table(
-    "comment_themes",
-    {
-        "position": "int",
-        "top_terms": "string",
-        "review_count": "bigint",
-        "average_score": "double",
-        "unhappy_share": "double",
-    },
-    key=("position",),
-)
-
 _HASH_BUCKETS = 1 << 16
-_VOCABULARY_SIZE = 4096
-_LABEL_WORDS = 8
-_SENTENCE_END = r"[.!?;]+"
 
 
 def _with_features(comments: DataFrame) -> DataFrame:
@@ -67,59 +42,3 @@ def comment_dissatisfaction_model(spark: SparkSession, data: ShopData, cutoff: d
     return model.transform(_with_features(shop.opinions(~is_earlier))).select(
         "review_id", "order_id", "is_unhappy", vector_to_array("probability")[1].alias("unhappy_probability")
     )
-
-
-def comment_themes(spark: SparkSession, data: ShopData, themes: int = 12) -> DataFrame:
-    """The recurring themes of comments, with their typical words and the ratings of the reviews that raise them.
-
-    One comment often touches on several things, so its sentences are clustered, by k-means on their
-    TF-IDF vectors. Scores play no part in that. ``position`` 1 is the theme with the lowest mean score.
-    """
-    sentences = materialize(_sentences(Shop.open(spark, data).comments))
-    vocabulary = _commonest_words(sentences)
-    if not vocabulary:
-        return THEMES.empty(spark)
-    words = list(vocabulary)
-    counter = CountVectorizerModel.from_vocabulary(words, "words", "bag", binary=True)
-    bags = counter.transform(sentences).where(F.size(F.unwrap_udt("bag")["indices"]) > 0)
-    model = _cluster(bags, vocabulary.values(), sentences.count(), themes)
-
-    labels = (
-        {"theme": theme, "top_terms": " ".join(words[i] for i in (-centre).argsort()[:_LABEL_WORDS] if centre[i])}
-        for theme, centre in enumerate(model.stages[-1].clusterCenters())
-    )
-    score = F.when(F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE), F.col("review_score"))
-    mentions = model.transform(bags).select("theme", *source.REVIEWS.key, "review_score").distinct()
-    ratings = mentions.groupBy("theme").agg(
-        F.count("*").alias("review_count"),
-        F.avg(score).alias("average_score"),
-        F.avg((score <= HIGHEST_UNHAPPY_SCORE).cast("int")).alias("unhappy_share"),
-    )
-    labelled = ratings.join(literal_table(spark, labels), "theme")
-    return THEMES.conform(top(labelled, [F.asc_nulls_last("average_score"), "top_terms"], themes))
-
-
-def _sentences(comments: DataFrame) -> DataFrame:
-    split = comments.select("*", F.explode(F.split(MESSAGE, _SENTENCE_END)).alias("sentence"))
-    return split.select(*source.REVIEWS.key, "review_score", terms(F.col("sentence")).alias("words"))
-
-
-def _commonest_words(sentences: DataFrame) -> dict[str, int]:
-    """At most ``_VOCABULARY_SIZE`` recurring words other than fillers, each with the sentences that use it."""
-    fillers = terms(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
-    uses = sentences.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = uses.join(sentences.sparkSession.range(1).select(F.explode(fillers).alias("word")), "word", "left_anti")
-    return dict(telling.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect())
-
-
-def _cluster(bags: DataFrame, word_uses: Iterable[int], sentence_count: int, themes: int) -> PipelineModel:
-    """A model from a ``bag`` of words to its ``theme``. Equal bags take part in the fit as one weighted point."""
-    rarities = Vectors.dense([math.log(1 + sentence_count / uses) for uses in word_uses])
-    weighting = [
-        ElementwiseProduct(scalingVec=rarities, inputCol="bag", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    distinct = laid_out(bags.groupBy("bag").count(), ["bag"], sentence_count)
-    with cached(PipelineModel(weighting).transform(distinct).select("features", "count")) as points:
-        clusters = KMeans(k=themes, predictionCol="theme", weightCol="count", maxIter=15, seed=1).fit(points)
-    return PipelineModel([*weighting, without_summary(clusters)])

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from orderlake.ml.comments import comment_dissatisfaction_model, comment_themes
+import pytest
+
+from orderlake.ml.comments import comment_dissatisfaction_model
+from orderlake.ml.themes import comment_themes
 from orderlake.plain_sql import statements
 from orderlake.plans import source
 from tests.comparing import area_under_curve, assert_same_rows, rows_of, sql_rows
@@ -67,7 +70,14 @@ def test_planted_themes_are_found_and_each_review_counts_once_in_each(spark, tmp
     )
 
 
-def test_waiting_is_among_the_worst_rated_themes(spark, large_dir):
-    themes = sorted(comment_themes(spark, large_dir).collect())
-    assert themes[0].average_score < 2.5 and themes[-1].average_score > 4
-    assert {"atraso", "esperando"} & {word for theme in themes[:3] for word in theme.top_terms.split()}
+@pytest.mark.parametrize("sample", ["medium_dir", "large_dir"])
+def test_late_broken_and_wrong_goods_are_separate_and_badly_rated_themes(spark, request, sample):
+    themes = sorted(comment_themes(spark, request.getfixturevalue(sample)).collect())
+    telltales = {
+        "late": {"atraso", "esperando", "rastreio"},
+        "broken": {"defeito", "fragil", "torto", "trincado"},
+        "wrong": {"diferente", "faltava", "modelo", "trocado"},
+    }
+    complaints = [set(theme.top_terms.split()) for theme in themes if theme.average_score < 2.6]
+    found = {tuple(kind for kind, signs in telltales.items() if signs & words) for words in complaints}
+    assert found == {("late",), ("broken",), ("wrong",)} and themes[-1].average_score > 4

@@ -23,11 +23,12 @@ ODDS = Table("delay_odds", {"term": "string", "odds_factor": "double"}, ("term",
 
 def _standardized(rows: DataFrame) -> DataFrame:
     """Each feature in population standard deviations from its mean; a constant one becomes 0."""
-    moments = rows.select(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
+    measures = (F.min, F.max, F.avg, F.stddev_pop)
+    found = rows.select(*(F.struct(*(measure(name) for measure in measures)).alias(name) for name in FEATURES)).first()
 
     def scaled(name: str) -> Column:
-        mean, deviation = moments[name]
-        return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        lowest, highest, mean, deviation = found[name]
+        return (F.col(name) - mean) / deviation if lowest < highest else F.lit(0.0)
 
     return rows.withColumns({name: scaled(name) for name in FEATURES})
 

@@ -82,8 +82,8 @@ def _with_bags(sentences: DataFrame, word_uses: Mapping[str, int]) -> DataFrame:
     """The sentences with a known word, and their ``bag`` of those. Over all bags, every word weighs the same."""
     counted = CountVectorizerModel.from_vocabulary(list(word_uses), "words", "present").transform(sentences)
     weights = Vectors.dense([uses**-0.5 for uses in word_uses.values()])
-    weighting = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="bag")
-    return weighting.transform(counted.where(F.size(F.unwrap_udt("present")["indices"]) > 0))
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="bag").transform(counted)
+    return materialize(weighted.drop("words", "present")).where(F.size(F.unwrap_udt("bag")["indices"]) > 0)
 
 
 def _cluster(bags: DataFrame, words: list[str], most_bags: int, themes: int) -> tuple[PipelineModel, DataFrame]:

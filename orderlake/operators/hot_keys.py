@@ -23,7 +23,8 @@ def per_key(
     ``gathered`` may bring a key's rows into one task, and gets the keys with at most ``max_group_rows``.
     ``spread`` must not, which costs it more shuffles, and gets the rest. ``rows`` is read more than once.
     """
-    hot = materialize(rows.groupBy(key).count().where(F.col("count") > max_group_rows).select(key))
+    hot = rows.groupBy(key).count().where(F.col("count") > max_group_rows).select(key)
     if hot.isEmpty():
         return gathered(rows)
+    hot = materialize(hot)
     return gathered(rows.join(hot, key, "left_anti")).unionByName(spread(rows.join(hot, key, "left_semi")))

@@ -5,7 +5,7 @@ import math
 import random
 import statistics
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -183,6 +183,17 @@ def test_the_logistic_baseline_reaches_the_minimum_that_newton_steps_find(spark,
     assert dict(baselines.delay_logistic_baseline(spark, medium_dir).collect()) == pytest.approx(expected, rel=1e-6)
 
 
+def test_a_constant_feature_moves_no_odds_and_has_no_importance(spark, tmp_path):
+    slow = {HANDED_OVER_AT: NOON + timedelta(days=9)}
+    orders = [order(f"o{n}", days_late=2, **slow) if n < 40 else order(f"o{n}") for n in range(130)]
+    items = [item(row["order_id"], price="0.10") for row in orders]
+    data_dir = write_shop(tmp_path, plain_tables() | {source.ORDERS: orders, source.ITEMS: items})
+    odds = dict(baselines.delay_logistic_baseline(spark, data_dir).collect())
+    assert odds["handling_time_h"] > 1 and {odds[name] for name in FEATURES if name != "handling_time_h"} == {1}
+    importance = dict(training.delay_feature_importance(spark, data_dir).collect())
+    assert importance == dict.fromkeys(FEATURES, 0) | {"handling_time_h": 1}
+
+
 def test_neither_holdout_outcomes_nor_partitioning_change_the_forest(spark, medium_dir):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     history = training.History.of(Shop.open(spark, medium_dir))

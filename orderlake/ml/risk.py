@@ -29,6 +29,7 @@ RISK_FEATURES = {"route_key": "risk_route", "category": "risk_category"}
 
 
 def map_path(folder: str, key: str) -> str:
+    """Where the JSON object with the risks by ``key`` lies. It is named after the feature that it feeds."""
     return f"{folder}/{RISK_FEATURES[key]}.json"
 
 

@@ -94,6 +94,7 @@ def train(history: History, lake: Lake, recipe: Recipe = FOREST, threshold: floa
 
 
 def train_if_absent(shop: Shop, lake: Lake) -> None:
+    """Give a new lake its first model. A saved one is never replaced unasked."""
     if not saved_versions(lake.spark, lake.model_folder):
         train(History.of(shop), lake)
 

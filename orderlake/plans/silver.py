@@ -83,6 +83,7 @@ def is_in_transit() -> Column:
 
 
 def clean_category(category: Column) -> Column:
+    """Only a null category becomes ``UNNAMED_CATEGORY``; an empty one stays a category of its own."""
     return F.coalesce(clean_name(category), F.lit(UNNAMED_CATEGORY))
 
 

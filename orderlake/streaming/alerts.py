@@ -60,4 +60,5 @@ def raise_alerts(changes: DataFrame, shop: Shop, lake: Lake) -> DataStreamWriter
 
 
 def delay_alerts(lake: Lake) -> DataFrame:
+    """Every change that ``raise_alerts`` has scored, with its handling time, probability and alert."""
     return lake.gold.read(SCORED_CHANGES).select(*_ALERT)

@@ -87,6 +87,7 @@ def watch_handling(changes: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def stalled_orders(lake: Lake) -> DataFrame:
+    """The orders that ``watch_handling`` flags at present."""
     return MergeTable(lake.gold, STALLED_ORDERS).read()
 
 

@@ -47,4 +47,5 @@ def pair_complaints(orders: DataFrame, reviews: DataFrame, lake: Lake, lanes: in
 
 
 def late_order_complaints(lake: Lake) -> DataFrame:
+    """The pairs that ``pair_complaints`` has found so far."""
     return lake.gold.read(COMPLAINTS)

@@ -37,4 +37,5 @@ def track_zip_reference(sightings: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def current_zip_reference(lake: Lake) -> DataFrame:
+    """What ``track_zip_reference`` published last: the sightings, city, state and position of each ZIP."""
     return MergeTable(lake.silver, CURRENT_ZIP_REFERENCE).read()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -13,19 +15,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.jobs.clean import write_silver
 from orderlake.ml.features import Lookups
 from orderlake.ml.model import DelayModel
 from orderlake.ml.training import train_if_absent
 from orderlake.plain_sql import statements
-from orderlake.plans import source
+from orderlake.plans import silver, source
 from orderlake.plans.source import DELIVERED_AT
-from orderlake.shop import Shop
+from orderlake.shop import Shop, StoredShop
 from orderlake.sources.extracts import Landing
 from orderlake.streaming import alerts, changes, complaints, places, totals
 from orderlake.streaming.writers import run_stream
 from orderlake.table import Table
 from tests.comparing import assert_same_rows, rows_of, sql_rows
-from tests.shops import NOON, arrow_table, change, customer, item, odd_tables, order, review, write_shop
+from tests.shops import NOON, arrow_table, change, customer, frame, item, odd_tables, order, review, write_shop
 
 STATEMENTS = statements()
 ODD = odd_tables()
@@ -114,6 +117,33 @@ def test_an_item_counts_once_on_the_day_of_its_order(spark, deliver, lake, tmp_p
     ]
 
 
+def test_a_running_stream_sees_the_silver_tables_of_the_next_day(spark, lake, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+
+    def refresh_and_land(state: str) -> None:
+        extracts = write_shop(tmp_path / state, {source.CUSTOMERS: [customer(state=state)], source.ORDERS: [order()]})
+        write_silver(Shop.open(spark, extracts), lake, [silver.CUSTOMERS, silver.ORDERS])
+        frame(spark, source.ITEMS, [item()]).write.mode("append").parquet(landing.path(source.ITEMS))
+
+    refresh_and_land("SP")
+    writer = totals.track_gmv(landing.stream(source.ITEMS), StoredShop(lake), lake)
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(run_stream, spark, writer, every="100 milliseconds")
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.05)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            refresh_and_land("RS")
+            # The first wait may end on a look at the folder that began before the file was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    following.result()
+    assert rows_of(totals.daily_gmv(lake), "regiao", "item_count") == [("Sudeste", 1), ("Sul", 1)]
+
+
 def test_a_delivery_falls_into_four_windows_that_start_on_mondays(spark, deliver, lake, tmp_path):
     shop = Shop.open(spark, write_shop(tmp_path / "extracts", {source.CUSTOMERS: [customer()]}))
     job, monday = partial(totals.track_delay_rate, shop=shop), datetime(2019, 4, 1)

@@ -21,6 +21,8 @@ MAX_REPEAT_PERCENT = 30
 MAX_RULES = 12
 
 BASE_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Letters, hyphens and apostrophes, with at most a quote or bracket and one closing mark around them.
+_PLAIN_WORD = r"""["(“«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[")”»]?[.,;:!?]?["”]?"""
 
 
 @dataclass(frozen=True)
@@ -139,8 +141,7 @@ def text_signals(documents: DataFrame) -> DataFrame:
         "n_distinct_words": F.size(F.array_distinct("hashes")),
         "n_stutters": F.expr("size(filter(hashes, (hash, i) -> hash = get(hashes, i - 1)))"),
         "n_non_letters": found(r"[^\s\p{L}\p{M}]"),
-        # Anything but letters, hyphens and apostrophes, with a quote or bracket and one closing mark around them.
-        "n_odd_words": found(r"""(?<!\S)(?!["(“«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[")”»]?[.,;:!?]?["”]?(?!\S))\S"""),
+        "n_odd_words": found(rf"(?<!\S)(?!{_PLAIN_WORD}(?!\S))\S"),
         # Up to three small letters that lead on to another word: in many languages, mostly articles and the like.
         "n_short_words": found(r" \p{Ll}{1,3}+(?= \p{L})"),
         "n_shouted_words": found(r"\p{Lu}{2,}"),

@@ -56,7 +56,7 @@ def test_accuracies_are_recovered_from_agreement_alone():
 def test_one_objection_is_outvoted_but_junk_is_rejected(spark):
     # Prose spoiled on purpose for this test.
     junk = [prose(1).replace(" ", " | "), prose(2).upper().replace(" ", "!! "), prose(3).replace(" ", "$$$ ")]
-    texts = [*junk, prose(4, 100) + " $5 & $6 & $7 & $8 & $9 & 10%", *map(prose, range(10, 60))]
+    texts = [*junk, prose(4, 100) + " $5 & $6 & $7 & $8 & $9 & 10% & 20%", *map(prose, range(10, 60))]
     scored = score_quality(documents_of(spark, enumerate(texts)))
     assert rows_of(scored.where("NOT kept"), "doc_id") == [(0,), (1,), (2,)]
     assert -1 in scored.where("doc_id = 3").first().votes

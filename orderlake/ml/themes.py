@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+import math
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vector, Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Normalizer, StopWordsRemover
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import terms
 from orderlake.ml.fitting import laid_out, without_summary
-from orderlake.operators.reshape import literal_table
+from orderlake.operators.joins import join_aggregate
 from orderlake.operators.running import top
 from orderlake.plans import source
 from orderlake.shop import HIGHEST_SCORE, HIGHEST_UNHAPPY_SCORE, LOWEST_SCORE, Shop, ShopData
@@ -34,75 +34,111 @@ THEMES = Table(
 )
 
 _SENTENCE_END = r"[.!?;]+"
-# Themes are made of the commonest words that this share of the sentences uses. Rarer ones are mostly names.
-_LEAST_WORD_SHARE = 0.003
-_VOCABULARY_SIZE = 512
 _LABEL_WORDS = 8
+_POWER_STEPS = 4
 
 
 def comment_themes(spark: SparkSession, data: ShopData, themes: int = 8) -> DataFrame:
     """The recurring themes of comments, with their typical words and the ratings of the reviews that raise them.
 
-    A comment often touches on several things, so its sentences are clustered one by one. Scores play
-    no part in that. ``position`` 1 is the theme with the lowest mean score.
+    A comment often touches on several things, so its sentences are clustered one by one, by all their words but
+    fillers. Scores play no part in that. ``position`` 1 is the theme with the lowest mean score. Comments without
+    any such word make a last row without ``top_terms``, so every commented review counts somewhere.
     """
-    sentences = materialize(_sentences(Shop.open(spark, data).comments))
-    sentence_count = sentences.count()
-    word_uses = _recurring_words(sentences, least_uses=max(2, _LEAST_WORD_SHARE * sentence_count))
-    if not word_uses:
-        return THEMES.empty(spark)
-    bags = _with_bags(sentences, word_uses)
-    model, labels = _cluster(bags, list(word_uses), sentence_count, themes)
+    comments, review = materialize(Shop.open(spark, data).comments), list(source.REVIEWS.key)
+    sentences = materialize(_sentences(comments))
+    entries = materialize(_weighted_entries(sentences))
+    assigned = materialize(_cluster(entries, themes))
 
+    raised = sentences.join(assigned, "bag").select("theme", *review).distinct()
     score = F.when(F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE), F.col("review_score"))
-    mentions = model.transform(bags).select("theme", *source.REVIEWS.key, "review_score").distinct()
+    mentions = comments.join(raised, review, "left")
     ratings = mentions.groupBy("theme").agg(
         F.count("*").alias("review_count"),
         F.avg(score).alias("average_score"),
         F.avg((score <= HIGHEST_UNHAPPY_SCORE).cast("int")).alias("unhappy_share"),
     )
-    return THEMES.conform(top(ratings.join(labels, "theme"), [F.asc_nulls_last("average_score"), "top_terms"], themes))
+    order = [F.isnull("theme"), F.asc_nulls_last("average_score"), "top_terms"]
+    return THEMES.conform(top(ratings.join(_labels(entries, assigned), "theme", "left"), order, themes + 1))
 
 
 def _sentences(comments: DataFrame) -> DataFrame:
+    """The distinct ``words`` of each sentence, and ``bag``, which is the same for the same words."""
+    stop_words = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese")))
+    fillers = comments.sparkSession.range(1).select(terms(stop_words)).first()[0]
+    telling = F.filter(F.array_distinct(terms(F.col("sentence"))), lambda word: ~word.isin(fillers))
     split = comments.withColumn("sentence", F.explode(F.split("review_comment_message", _SENTENCE_END)))
-    return split.select(*source.REVIEWS.key, "review_score", F.array_distinct(terms(F.col("sentence"))).alias("words"))
+    worded = split.select(*source.REVIEWS.key, F.sort_array(telling).alias("words"))
+    return worded.withColumn("bag", F.xxhash64("words"))
 
 
-def _recurring_words(sentences: DataFrame, least_uses: float) -> dict[str, int]:
-    """At most ``_VOCABULARY_SIZE`` words other than fillers, each with the number of sentences that use it."""
-    fillers = terms(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
-    uses = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = uses.join(sentences.sparkSession.range(1).select(F.explode(fillers).alias("word")), "word", "left_anti")
-    recurring = telling.where(F.col("count") >= least_uses)
-    return dict(recurring.orderBy(F.desc("count"), "word").limit(_VOCABULARY_SIZE).collect())
+def _weighted_entries(sentences: DataFrame) -> DataFrame:
+    """The sparse matrix of bags and words: ``bag``, the ``times`` it occurs, ``word``, its ``uses`` and ``weight``.
 
-
-def _with_bags(sentences: DataFrame, word_uses: Mapping[str, int]) -> DataFrame:
-    """The sentences with a known word, and their ``bag`` of those. Over all bags, every word weighs the same."""
-    counted = CountVectorizerModel.from_vocabulary(list(word_uses), "words", "present").transform(sentences)
-    weights = Vectors.dense([uses**-0.5 for uses in word_uses.values()])
-    weighted = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="bag").transform(counted)
-    return materialize(weighted.drop("words", "present")).where(F.size(F.unwrap_udt("bag")["indices"]) > 0)
-
-
-def _cluster(bags: DataFrame, words: list[str], most_bags: int, themes: int) -> tuple[PipelineModel, DataFrame]:
-    """A model from a ``bag`` to its ``theme``, and each theme's ``top_terms``.
-
-    Bags are reduced to their principal components first (latent semantic analysis), which brings
-    together sentences that say the same in other words. Equal bags enter k-means as one weighted point.
+    A word weighs less the more it is used. The mean of the uses is added to each, so that words used once, which
+    are mostly names and typos, count without making themes of their own. Long bags are scaled down.
+    """
+    bags = sentences.groupBy("bag", "words").agg(F.count("*").alias("times"))
+    entries = bags.select("bag", "times", F.size("words").alias("length"), F.explode("words").alias("word"))
+    uses = materialize(entries.groupBy("word").agg(F.sum("times").alias("uses")))
+    weight = 1 / F.sqrt((F.col("uses") + uses.select(F.avg("uses")).scalar()) * F.col("length"))
+    return entries.join(uses, "word").select("bag", "times", "word", "uses", weight.alias("weight"))
+
+
+def _cluster(entries: DataFrame, themes: int) -> DataFrame:
+    """Each ``bag`` with its ``theme``, by k-means on the directions of the bags' meanings."""
+    if entries.isEmpty():
+        return entries.select("bag", F.lit(0).alias("theme"))
+    meanings = _meanings(entries, dimensions=math.ceil(0.75 * themes), probes=3 * themes)
+    directions = Normalizer(inputCol="meaning", outputCol="features").transform(meanings)
+    with cached(laid_out(directions, ["bag"], meanings.count())) as points:
+        # The default solver fails when there are fewer distinct points than themes.
+        k_means = KMeans(k=themes, solver="row", predictionCol="theme", weightCol="times", maxIter=15, seed=1)
+        return without_summary(k_means.fit(points)).transform(directions).select("bag", "theme")
+
+
+def _meanings(entries: DataFrame, dimensions: int, probes: int) -> DataFrame:
+    """Each bag's ``meaning``: its place along the leading singular vectors of the matrix (latent semantic analysis).
+
+    That brings together sentences that say the same in other words. The vectors are found by passing ``probes``
+    random ones back and forth between words and bags (Halko, Martinsson and Tropp, 2011). Each pass is a join, and
+    only the probes' products with each other are collected, so the vocabulary may be of any size.
     """
-    # The centres of k clusters span k - 1 dimensions.
-    components = PCA(k=min(themes - 1, len(words)), inputCol="bag", outputCol="reduced").fit(bags)
-    embedding = [components, Normalizer(inputCol="reduced", outputCol="features")]
-    distinct = laid_out(bags.groupBy("bag").count(), ["bag"], most_bags)
-    with cached(PipelineModel(embedding).transform(distinct)) as points:
-        k_means = KMeans(k=themes, predictionCol="theme", weightCol="count", maxIter=15, seed=1)
-        clusters = without_summary(k_means.fit(points))
-        totals = clusters.transform(points).groupBy("theme").agg(Summarizer.sum(F.col("bag"), F.col("count"))).collect()
-
-    def label(theme: int, total: Vector) -> dict:
-        ranked = sorted((-weight, word) for weight, word in zip(total.toArray(), words, strict=True) if weight)
-        return {"theme": theme, "top_terms": " ".join(word for _, word in ranked[:_LABEL_WORDS])}
-
-    return PipelineModel([*embedding, clusters]), literal_table(bags.sparkSession, (label(*row) for row in totals))
+
+    def multiplied(vectors: DataFrame, over: str, per: list[str], factor: str) -> DataFrame:
+        sums = ", ".join(f"sum({factor} * vector[{place}])" for place in range(probes))
+        return join_aggregate(entries, vectors, over).groupBy(per).agg(F.expr(f"array({sums}) AS vector"))
+
+    noise = f"transform(sequence(1, {probes}), probe -> xxhash64(word, probe) / 9e18) AS vector"
+    words = entries.select("word").distinct().selectExpr("word", noise)
+    for _ in range(_POWER_STEPS):
+        bags = multiplied(words, "word", ["bag"], "weight")
+        words = _orthonormal(materialize(multiplied(bags, "bag", ["word"], "times * weight")), probes)
+    bags = multiplied(words, "word", ["bag", "times"], "weight")
+    return materialize(bags.select("bag", "times", array_to_vector(F.slice("vector", 1, dimensions)).alias("meaning")))
+
+
+def _orthonormal(vectors: DataFrame, width: int) -> DataFrame:
+    """Recombine the ``width`` components of ``vector`` so that they are orthonormal over all rows, strongest first."""
+    sums = (F.expr(f"sum(col * vector[{place}])") for place in range(width))
+    products = vectors.select("vector", F.posexplode("vector")).groupBy("pos").agg(*sums).collect()
+    strengths, axes = np.linalg.eigh([row[1:] for row in sorted(products)])
+    is_real = strengths > 1e-12 * strengths[-1]
+    mixes = (axes * is_real / np.sqrt(np.where(is_real, strengths, 1))).T[::-1]
+
+    def mixed(mix: Column) -> Column:
+        return F.aggregate(F.zip_with("vector", mix, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+    matrix = F.from_json(F.lit(json.dumps(mixes.tolist())), "array<array<double>>")
+    return materialize(vectors.withColumn("vector", F.transform(matrix, mixed)))
+
+
+def _labels(entries: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each theme's ``top_terms``: the words that it uses much and other themes little."""
+    typicality = F.sum("times") / F.sqrt("uses")
+    words = entries.join(assigned, "bag").groupBy("theme", "word", "uses").agg(typicality.alias("typicality"))
+    # Spark keeps only each task's best words before it ranks them.
+    rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("typicality"), "word"))
+    best = words.withColumn("rank", rank).where(F.col("rank") <= _LABEL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("top_terms"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -45,7 +46,7 @@ def test_only_the_words_of_the_whole_message_count(spark, tmp_path):
 def test_without_earlier_comments_every_comment_is_a_toss_up(spark, tmp_path):
     data_dir = write_shop(tmp_path, {source.REVIEWS: [review(message="ótimo", answered=LATER)]})
     assert_same_rows(rows_of(comment_dissatisfaction_model(spark, data_dir)), [("r1", "o1", 0, 0.5)])
-    assert comment_themes(spark, data_dir).isEmpty()
+    assert rows_of(comment_themes(spark, data_dir)) == [(1, "otimo", 1, 5.0, 0.0)]
 
 
 def test_planted_themes_are_found_and_each_review_counts_once_in_each(spark, tmp_path):
@@ -61,18 +62,29 @@ def test_planted_themes_are_found_and_each_review_counts_once_in_each(spark, tmp
     reviews = [review(f"r{number}", score=score, message=message) for number, (score, message) in enumerate(planted)]
     themes = rows_of(comment_themes(spark, write_shop(tmp_path, {source.REVIEWS: reviews * 2}), themes=3))
     assert_same_rows(
-        [(position, *sorted(words.split()), *rest) for position, words, *rest in themes],
+        [(position, *sorted((words or "").split()), *rest) for position, words, *rest in themes],
         [
             (1, "atrasada", "entrega", 5, 1.4, 0.8),
             (2, "produto", "quebrado", 4, 2.0, 1.0),
             (3, "excelente", "qualidade", 6, 28 / 6, 0.0),
+            (4, 1, 4.0, 0.0),
         ],
     )
 
 
+def test_thousands_of_rare_words_still_make_themes_that_hold_every_review(spark, tmp_path, empty_dir):
+    words = ["zz" + "".join(letters) for letters in product("bcdfghjklmnpqrs", repeat=3)]
+    messages = [" ".join(words[start : start + 6]) for start in range(0, 3000, 6)] * 4
+    reviews = [review(f"r{number}", message=message) for number, message in enumerate(messages)]
+    themes = comment_themes(spark, write_shop(tmp_path, {source.REVIEWS: reviews})).collect()
+    assert len(themes) == 8 and all(theme.top_terms for theme in themes)
+    assert sum(theme.review_count for theme in themes) == len(reviews)
+    assert comment_themes(spark, empty_dir).isEmpty()
+
+
 @pytest.mark.parametrize("sample", ["medium_dir", "large_dir"])
 def test_late_broken_and_wrong_goods_are_separate_and_badly_rated_themes(spark, request, sample):
-    themes = sorted(comment_themes(spark, request.getfixturevalue(sample)).collect())
+    themes = sorted(comment_themes(spark, request.getfixturevalue(sample)).dropna(subset="top_terms").collect())
     telltales = {
         "late": {"atraso", "esperando", "rastreio"},
         "broken": {"defeito", "fragil", "torto", "trincado"},

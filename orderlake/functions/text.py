@@ -13,7 +13,6 @@ ZIP_LENGTH = 5
 # What an export writes in place of a missing comment.
 NULL_PLACEHOLDERS = ("nan", "None")
 
-_NON_ASCII = r"[^\x00-\x7f]"
 # White space (the four ASCII separator controls included), slashes, commas and hyphens.
 _SEPARATORS = r"[\s\x1c-\x1f/,-]+"
 # The look-behind tries each run of two-letter words once, which keeps the search linear.
@@ -23,19 +22,24 @@ _END_OF_SECOND_PLANE = 0x20000
 
 
 @cache
-def _ascii_forms() -> str:
-    """A JSON object with what NFKD leaves in ASCII of each other character, where it leaves anything."""
+def _ascii_forms() -> dict[str, str]:
+    """What NFKD leaves in ASCII of each other character, where it leaves anything."""
     characters = filter(unicodedata.decomposition, map(chr, range(0x80, _END_OF_SECOND_PLANE)))
     forms = {char: "".join(filter(str.isascii, unicodedata.normalize("NFKD", char))) for char in characters}
-    return json.dumps({char: form for char, form in forms.items() if form}, ensure_ascii=False)
+    return {char: form for char, form in forms.items() if form}
 
 
 def to_ascii(text: Column) -> Column:
-    """Decompose by Unicode NFKD and drop what is not ASCII: 'ã' gives 'a', 'ﬁ' gives 'fi', an emoji nothing."""
-    form_of = F.from_json(F.lit(_ascii_forms()), "map<string,string>")
-    foreign = F.array_distinct(F.regexp_extract_all(text, F.lit(_NON_ASCII), 0))
-    replaced = F.reduce(foreign, text, lambda done, char: F.replace(done, char, F.coalesce(form_of[char], F.lit(""))))
-    return F.when(F.octet_length(text) == F.length(text), text).otherwise(replaced)
+    """Decompose by Unicode NFKD and drop what is not ASCII: 'ã' gives 'a', 'ﬁ' gives 'fi', an emoji nothing.
+
+    The accented letters of Latin-1 are translated in one pass. Only other characters are looked up one by one.
+    """
+    latin = {char: form for char, form in _ascii_forms().items() if char <= "\xff" and len(form) == 1}
+    translated = F.translate(text, "".join(latin), "".join(latin.values()))
+    others = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"[^\x00-\x7f{''.join(latin)}]"), 0))
+    form_of = F.from_json(F.lit(json.dumps(_ascii_forms(), ensure_ascii=False)), "map<string,string>")
+    folded = F.reduce(others, translated, lambda done, char: F.replace(done, char, F.ifnull(form_of[char], F.lit(""))))
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(folded)
 
 
 def clean_name(text: Column) -> Column:

@@ -99,6 +99,33 @@ def customer_ltv_rank(spark: SparkSession, data: ShopData) -> DataFrame:
     )
 
 
+def customer_cohorts(spark: SparkSession, data: ShopData) -> DataFrame:
+    """People by the month of their first purchase: how many buy in each later month, and what they have spent by then.
+
+    Orders are first summed per person and month, so the windows see one row per month however much someone buys.
+    """
+    orders = Shop.open(spark, data).addressed_orders.dropna(subset=["customer_unique_id", PURCHASED_AT])
+    visits = orders.groupBy("customer_unique_id", month_key(PURCHASED_AT).alias("month"))
+    first_month = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    months = (
+        visits.agg(F.sum("order_value").alias("spent"))
+        .withColumn("cohort", first_month)
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("active_people"), money_sum("spent").alias("revenue"))
+    )
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    size = F.first("active_people").over(so_far)
+    return months.select(
+        "cohort",
+        F.expr("CAST(12 * (month div 100 - cohort div 100) + month % 100 - cohort % 100 AS int) AS month_number"),
+        size.alias("cohort_size"),
+        "active_people",
+        ratio("active_people", size).alias("retention"),
+        "revenue",
+        ratio(F.sum("revenue").over(so_far), size).alias("ltv_per_person"),
+    )
+
+
 def payment_mix_by_month(spark: SparkSession, data: ShopData) -> DataFrame:
     """The money received per month of purchase and type of payment, with installments and the type's share."""
     shop = Shop.open(spark, data)

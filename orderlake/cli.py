@@ -12,10 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake import catalog
 from orderlake.deployment import Deployment, SettingsError
-from orderlake.jobs import daily, dashboards, merges, months
+from orderlake.jobs import daily, dashboards, load, merges, months
 from orderlake.ml.model import ALERT_THRESHOLD
 from orderlake.ml.training import HOLDOUT_START, History, train
-from orderlake.plans import source
+from orderlake.plans import declared, source
 from orderlake.session import build_session
 from orderlake.shop import Shop, StoredShop
 from orderlake.sources.extracts import Landing
@@ -62,11 +62,17 @@ def _load_sales(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Merge a batch of order changes into the stored orders and sales."""
+    """Merge a batch of order changes into the silver orders and the published sales."""
     lake = Deployment.load(spark, arguments.settings).lake
     batch = spark.read.schema(source.CHANGES.ddl).parquet(arguments.changes)
-    merges.merge_orders(StoredShop(lake), lake, batch)
-    merges.merge_sales(StoredShop(lake), lake, batch)
+    merges.merge_changes(StoredShop(lake), lake, batch)
+
+
+def _load_warehouse(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Reload the warehouse from the published gold tables, setting aside the rows that it would refuse."""
+    deployment = Deployment.load(spark, arguments.settings)
+    scored = filter(deployment.lake.gold.has, declared.MODEL_TABLES)
+    load.load_warehouse(deployment.lake, deployment.warehouse, [*declared.STAR, *scored])
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -103,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-id", help="record finished stages under this name, and skip those already recorded")
 
     command("dashboards", _dashboards)
+    command("load-warehouse", _load_warehouse)
 
     option = command("train", _train)
     option("--holdout-start", type=datetime.fromisoformat, default=HOLDOUT_START, help="learn from purchases before")
@@ -118,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("stream", _stream)
     option("name", choices=STREAMS)
     option("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; otherwise stop when caught up")
-    option("--partitions", type=int, help="shuffle and state partitions, about one per core")
+    option("--partitions", type=int, help="shuffle partitions, about one per core")
 
     queries = catalog.queries()
     listing = "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())

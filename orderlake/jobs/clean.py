@@ -39,7 +39,8 @@ def _write(lake: Lake, read_raw: Callable[[Table], DataFrame], tables: Collectio
         return silver.measure_medians(read_raw(source.PRODUCTS), exact_medians)
 
     def write(table: Table) -> None:
-        lake.silver.write(table, silver.derive(table, read_raw, stored_reference, medians))
+        rows = silver.derive(table, read_raw, stored_reference, medians)
+        lake.silver.write(table, _under_merged_changes(lake, rows) if table is silver.ORDERS else rows)
 
     steps = {table.name: partial(write, table) for table in tables}
     parties = {table.name: steps.pop(table.name) for table in silver.PARTIES.values() if table in tables}
@@ -53,6 +54,15 @@ def _write(lake: Lake, read_raw: Callable[[Table], DataFrame], tables: Collectio
     run_together(lake.spark, steps)
 
 
+def _under_merged_changes(lake: Lake, extracted: DataFrame) -> DataFrame:
+    """Freshly extracted orders, except that the feed stays the authority for those that it has changed."""
+    orders = silver.ORDERS.conform(extracted.withColumn(silver.CHANGE, F.lit(None)))
+    if not lake.silver.has(silver.ORDERS):
+        return orders
+    merged = lake.silver.read(silver.ORDERS).where(F.isnotnull(silver.CHANGE))
+    return orders.join(merged, "order_id", "left_anti").unionByName(merged)
+
+
 def silver_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Ingest and clean the extracts in ``data_dir``.
 
@@ -85,7 +95,7 @@ def silver_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 def _refreshed(table: Table, spark: SparkSession, data: ShopData, lake_dir: str | None) -> DataFrame:
     lake = Lake.at(spark, lake_dir)
     write_silver(Shop.open(spark, data), lake, [table])
-    return lake.silver.read(table).drop(*bronze.STAMP)
+    return lake.silver.read(table).drop(*silver.PROVENANCE)
 
 
 def silver_geo_reference(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from orderlake.deployment import Deployment
 from orderlake.jobs.clean import refresh_silver
 from orderlake.jobs.ingest import ingest
-from orderlake.jobs.predict import publish_predictions
+from orderlake.jobs.load import load_warehouse
+from orderlake.jobs.predict import publish_critical_orders, publish_predictions
 from orderlake.jobs.publish import refresh_gold
 from orderlake.ml.training import train_if_absent
 from orderlake.operators.reshape import stack
-from orderlake.plans import bronze, gold, silver, source
+from orderlake.plans import bronze, declared, gold, silver, source
 from orderlake.shop import StoredShop
 from orderlake.sources import files
 from orderlake.sources.lake import Lake
@@ -26,9 +28,11 @@ log = logging.getLogger(__name__)
 
 def _predict(deployment: Deployment) -> None:
     lake = deployment.lake
-    train_if_absent(StoredShop(lake), lake)
+    if deployment.train_first_model:
+        train_if_absent(StoredShop(lake), lake)
     publish_predictions(lake)
-    deployment.warehouse.replace({table: lake.gold.read(table) for table in gold.MODEL_TABLES if lake.gold.has(table)})
+    publish_critical_orders(lake)
+    load_warehouse(lake, deployment.warehouse, [table for table in declared.MODEL_TABLES if lake.gold.has(table)])
 
 
 STAGES: dict[str, Callable[[Deployment], object]] = {
@@ -44,9 +48,12 @@ def run(deployment: Deployment, stages: Collection[str] = tuple(STAGES), run_id:
 
     A stage that still fails after its retries ends the run. Under a ``run_id``, such as the day,
     finished stages are recorded in the lake, and the same id resumes at the first unfinished one.
+    Scoring that is run alone never trains a model.
     """
     if unknown := set(stages) - STAGES.keys():
         raise ValueError(f"no stage named {', '.join(sorted(unknown))}")
+    if set(stages) == {"predict"}:
+        deployment = replace(deployment, train_first_model=False)
     lake = deployment.lake
     performed = []
     for stage in (name for name in STAGES if name in stages):

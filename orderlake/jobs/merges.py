@@ -1,69 +1,52 @@
-"""Carrying the change feed into stored orders and sales, instead of reloading them in full.
+"""Carrying the change feed into the silver orders and the published sales, instead of reloading them in full.
 
-Every stored row remembers the change that it reflects, and only a higher one replaces it. The order
-of batches, the way they are cut and their repetition therefore make no difference.
+Every stored order remembers the change that it reflects, and only a higher one replaces it. The order
+of batches, the way they are cut and their repetition therefore make no difference. Reports see a merge
+at once, and the next daily run keeps it.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import join_aggregate
-from orderlake.operators.keys import latest_per_key
-from orderlake.plans import gold, source
-from orderlake.plans.changes import ORDER_VERSIONS, load_windows, newest_versions, order_versions
+from orderlake.jobs.clean import write_silver
+from orderlake.jobs.publish import check_sales, publish_all_sales, publish_sales, stored_sales
+from orderlake.plans import gold, silver, source
+from orderlake.plans.changes import load_windows
 from orderlake.shop import Shop, ShopData
 from orderlake.sources.lake import Lake
-from orderlake.sources.merge_table import MergeTable
-from orderlake.table import Table
-
-SALE_VERSIONS = Table(
-    "current_sales", {**gold.SALES.columns, "change_id": "bigint", "action": "string"}, gold.SALES.key
-)
-UNCHANGED = "unchanged"
-
-
-def stored_orders(lake: Lake) -> MergeTable:
-    """The silver orders as of the newest merged change."""
-    return MergeTable(lake.silver, ORDER_VERSIONS, newest_versions)
-
-
-def stored_sales(lake: Lake) -> MergeTable:
-    """The sales fact as of the newest merged change, before any quarantine."""
-    return MergeTable(lake.gold, SALE_VERSIONS, partial(latest_per_key, key=SALE_VERSIONS.key, version="change_id"))
+from orderlake.sources.scratch import materialize
 
 
 def merge_orders(shop: Shop, lake: Lake, changes: DataFrame) -> None:
-    """Update known orders and insert new ones. The first merge starts from the orders of ``shop``."""
-    orders = stored_orders(lake)
-    if orders.is_new():
-        orders.replace(shop.orders.withColumns(dict.fromkeys(("change_id", "changed_at"), F.lit(None))))
-    orders.merge(order_versions(changes))
+    """Update known silver orders and insert new ones. A lake without orders starts from those of ``shop``."""
+    if not lake.silver.has(silver.ORDERS):
+        write_silver(shop, lake, [silver.ORDERS])
+    lake.silver.stored(silver.ORDERS).merge(silver.clean_orders(changes))
 
 
-def merge_sales(shop: Shop, lake: Lake, changes: DataFrame) -> None:
-    """Derive the order's columns anew for the items of changed orders. The first merge starts from ``shop``.
+def merge_changes(shop: Shop, lake: Lake, changes: DataFrame) -> None:
+    """Merge a batch into the orders, and derive and screen the sales of its orders anew.
 
-    ``action`` tells what the change did to an item: 'completed' one that came before its order,
-    'updated' it, or left it 'unchanged'.
+    A sale may so change its month, or move between the fact and the quarantine. Only the months that such sales
+    leave or enter are rewritten. A lake without sales starts from those of ``shop``. After a failure, merge again.
     """
-    sales = stored_sales(lake)
-    if sales.is_new():
-        sales.replace(shop.sales.withColumns({"change_id": F.lit(None), "action": F.lit(UNCHANGED)}))
-    from_order = F.struct(*gold.SALE_ORDER_COLUMNS)
-    news = gold.with_sale_date(newest_versions(order_versions(changes))).select(
-        "order_id", F.col("change_id").alias("new_change_id"), from_order.alias("new")
-    )
-    action = F.when(gold.lacks_order(), "completed").when(from_order == F.col("new"), UNCHANGED).otherwise("updated")
-    sales.merge(
-        join_aggregate(sales.read(), news, "order_id")
-        .where(F.isnull("change_id") | (F.col("new_change_id") > F.col("change_id")))
-        .withColumns({"change_id": F.col("new_change_id"), "action": action})
-        .withColumns({name: F.col("new")[name] for name in gold.SALE_ORDER_COLUMNS})
-    )
+    if not lake.gold.has(gold.SALES):
+        publish_all_sales(shop, lake.gold)
+    merge_orders(shop, lake, changes)
+
+    touched, key = materialize(changes.select("order_id").distinct()), list(gold.SALES.key)
+    orders = lake.silver.stored(silver.ORDERS).lookup(touched, "order_id", touched.count())
+    stored, month = stored_sales(lake.gold), gold.BY_SALE_MONTH
+    before = stored.join(touched, "order_id", "left_semi").select(*key, "load_number", month.name, _sale().alias("old"))
+    after = check_sales(shop, shop.items.join(touched, "order_id", "left_semi"), orders)
+    changed = materialize(after.join(before, key, "left").where(~_sale().eqNullSafe(F.col("old"))).drop("old"))
+
+    left_or_entered = changed.select(F.explode(F.array_compact(F.array(month.name, F.expr(month.expression)))))
+    if months := [value for (value,) in left_or_entered.distinct().collect()]:
+        unchanged = stored.where(F.col(month.name).isin(months)).join(changed, key, "left_anti")
+        publish_sales(lake.gold, unchanged.unionByName(changed), months)
 
 
 def orders_merge(spark: SparkSession, data: ShopData, lake_dir: str | None = None, batches: int = 3) -> DataFrame:
@@ -76,22 +59,29 @@ def orders_merge(spark: SparkSession, data: ShopData, lake_dir: str | None = Non
     windows = load_windows(shop.raw(source.CHANGES), batches)
     for changes in (*windows, windows[-1]):
         merge_orders(shop, lake, changes)
-    content = F.struct(*(name for name in source.ORDERS.columns if name != "order_id"))
-    action = (
-        F.when(F.isnull("extracted"), "inserted").when(content == F.col("extracted"), UNCHANGED).otherwise("updated")
-    )
-    return (
-        stored_orders(lake)
-        .read()
-        .join(shop.orders.select("order_id", content.alias("extracted")), "order_id", "left")
-        .withColumn("action", action)
-        .drop("change_id", "changed_at", "extracted")
-    )
+    orders = lake.silver.read(silver.ORDERS).drop(*silver.PROVENANCE)
+    return _with_action(orders, shop, F.struct(*source.ORDERS.columns), "inserted")
 
 
 def fato_vendas_merge(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
-    """Merge the whole feed into the stored sales, and list the items that it completed or updated."""
+    """Merge the whole feed into the stored sales, and list the items, quarantined or not, that it has changed.
+
+    ``action`` is 'completed' for an item whose order the full extract lacks, and otherwise 'updated'.
+    """
     shop, lake = Shop.open(spark, data), Lake.at(spark, lake_dir)
-    merge_sales(shop, lake, shop.raw(source.CHANGES))
-    changed = stored_sales(lake).read().where(F.col("action") != UNCHANGED)
-    return changed.select(*SALE_VERSIONS.key, *gold.SALE_ORDER_COLUMNS, "action")
+    merge_changes(shop, lake, shop.raw(source.CHANGES))
+    sales = stored_sales(lake.gold).where(~gold.lacks_order()).select(*gold.SALES.key, *gold.SALE_ORDER_COLUMNS)
+    return _with_action(sales, shop, F.struct(*gold.SALE_ORDER_COLUMNS), "completed").where("action != 'unchanged'")
+
+
+def _sale() -> Column:
+    """All that a change of its order can alter about a sale."""
+    return F.struct(*gold.SALE_ORDER_COLUMNS, "reason")
+
+
+def _with_action(rows: DataFrame, shop: Shop, content: Column, if_new: str) -> DataFrame:
+    """Add ``action``, by comparing ``content`` with that of the row's order in the full extract."""
+    extracted = gold.with_sale_date(silver.clean_orders(shop.raw(source.ORDERS)))
+    compared = rows.join(extracted.select("order_id", content.alias("extracted")), "order_id", "left")
+    action = F.when(F.isnull("extracted"), if_new).when(content == F.col("extracted"), "unchanged").otherwise("updated")
+    return compared.withColumn("action", action).drop("extracted")

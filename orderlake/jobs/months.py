@@ -1,9 +1,8 @@
-"""A sales fact that is corrected month by month. Each row tells which load wrote it."""
+"""Correcting the published sales fact month by month. Each row tells which load wrote it."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -12,27 +11,27 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import money_sum
 from orderlake.functions.temporal import in_month
+from orderlake.jobs.publish import check_sales, publish_all_sales, publish_sales, stored_sales
 from orderlake.plans import gold
 from orderlake.shop import Shop, ShopData
 from orderlake.sources.lake import Lake, Layer
 
-LOADED_SALES = replace(gold.SALES, name="fato_vendas_loads", columns={**gold.SALES.columns, "load_number": "int"})
 LAST_CALENDAR_QUARTER = tuple(gold.LAST_YEAR * 100 + month for month in (10, 11, 12))
 
 
 def load_sales(shop: Shop, layer: Layer, load_number: int, months: Collection[int] | None = None) -> None:
-    """Write the whole fact, or rebuild only ``months`` (yyyymm, or 0 for sales without a time).
+    """Write the whole fact and its quarantine, or rebuild only ``months`` (yyyymm, or 0 for sales without a time).
 
     The months become ranges of the purchase time, which reach the scan of the orders. The files of
     other months are not touched, and a repeated load replaces its own rows.
     """
-    sales = shop.sales.withColumn("load_number", F.lit(load_number))
     if months is None:
-        layer.write(LOADED_SALES, sales)
+        publish_all_sales(shop, layer, load_number)
     elif months:
         sold_at = F.col("horario_venda")
         spans = (sold_at.isNull() if month == gold.NO_MONTH else in_month(sold_at, month) for month in months)
-        layer.replace_partitions(LOADED_SALES, sales.where(reduce(or_, spans)), months)
+        sales = check_sales(shop, shop.items, shop.orders).where(reduce(or_, spans))
+        publish_sales(layer, sales.withColumn("load_number", F.lit(load_number)), months)
 
 
 def sales_month_reload(
@@ -47,7 +46,7 @@ def sales_month_reload(
     load_sales(shop, layer, load_number=1)
     for _ in range(attempts):
         load_sales(shop, layer, load_number=2, months=months)
-    stored = layer.read(LOADED_SALES).groupBy(gold.BY_SALE_MONTH.name)
+    stored = stored_sales(layer).groupBy(gold.BY_SALE_MONTH.name)
     return stored.agg(
         F.count("*").alias("item_count"),
         money_sum("total_value").alias("gmv"),

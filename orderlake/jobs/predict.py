@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.measures import MONEY
+from orderlake.functions.measures import count_sum
+from orderlake.functions.temporal import HOUR, elapsed_whole
 from orderlake.jobs.clean import write_silver
 from orderlake.ml.features import items_in_transit
 from orderlake.ml.model import DelayModel
 from orderlake.ml.training import train_if_absent
 from orderlake.operators.running import running_totals
 from orderlake.plans import gold, silver, source
+from orderlake.plans.changes import newest_versions, order_versions
+from orderlake.plans.source import DELIVERED_AT, PROMISED_AT
 from orderlake.shop import Shop, ShopData, StoredShop
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
@@ -22,18 +25,13 @@ from orderlake.table import Table
 log = logging.getLogger(__name__)
 
 SCORING_INPUTS = (silver.ORDERS, silver.ITEMS, silver.PRODUCTS, silver.CUSTOMERS, silver.SELLERS)
-CRITICAL_ORDERS = Table(
-    "critical_orders",
-    {
-        **gold.PREDICTIONS.columns_named("order_id", "probabilidade_atraso"),
-        "critical_rank": "bigint",
-        **source.ORDERS.columns_named("order_status", source.PROMISED_AT),
-        **gold.CUSTOMERS.columns_named("regiao", "location_full"),
-        "item_count": "bigint",
-        "order_value": MONEY,
-    },
+ALERT_OUTCOMES = Table(
+    "delay_alert_outcomes",
+    {**gold.PREDICTIONS.columns, "outcome": "string", "warning_hours": "bigint", "verdict": "string"},
     gold.PREDICTIONS.key,
 )
+# Statuses in which an order is no longer expected to arrive.
+CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
 
 
 def publish_predictions(lake: Lake) -> int:
@@ -43,16 +41,23 @@ def publish_predictions(lake: Lake) -> int:
     becomes empty, so that no stale alert survives.
     """
     model, shop = DelayModel.load(lake.spark, lake.model_folder), StoredShop(lake)
-    scored = lake.gold.publish(gold.PREDICTIONS, model.alerts(items_in_transit(shop))).count()
-    log.info("scored %d of %d orders in transit", scored, shop.orders_in_transit.count())
-    return scored
+    written, figures = Observation(), (F.count("*").alias("orders"), count_sum("alerta_atraso").alias("alerts"))
+    lake.gold.write(gold.PREDICTIONS, model.alerts(items_in_transit(shop)).observe(written, *figures))
+    log.info("scored %(orders)d orders in transit, and alerted %(alerts)d", written.get)
+    return written.get["orders"]
+
+
+def publish_critical_orders(lake: Lake) -> DataFrame:
+    """Replace the work list for operations with what the published predictions say."""
+    ranked = rank_critical_orders(lake.gold.read(gold.PREDICTIONS), StoredShop(lake))
+    return lake.gold.publish(gold.CRITICAL_ORDERS, ranked)
 
 
 def rank_critical_orders(predictions: DataFrame, shop: Shop) -> DataFrame:
     """Scored orders with their value and destination. The alerted ones are numbered from the likeliest delay on."""
     totals = shop.totals_of(shop.items.join(predictions, "order_id", "left_semi"))
     described = predictions.join(shop.orders, "order_id").join(totals, "order_id").join(shop.customers, "customer_id")
-    details = [name for name in CRITICAL_ORDERS.columns if name != "critical_rank"]
+    details = [name for name in gold.CRITICAL_ORDERS.columns if name != "critical_rank"]
     ranked = running_totals(
         materialize(described.select(*details, "alerta_atraso")),
         [F.desc("probabilidade_atraso"), "order_id"],
@@ -61,11 +66,38 @@ def rank_critical_orders(predictions: DataFrame, shop: Shop) -> DataFrame:
     return ranked.withColumn("critical_rank", F.when(F.col("alerta_atraso") == 1, F.col("alerts")))
 
 
+def follow_up(predictions: DataFrame, shop: Shop) -> DataFrame:
+    """Hold each prediction against the newest state of its order, by the change feed or else the full extract.
+
+    ``outcome`` is 'late' or 'on_time' for a delivery, 'closed' for an order that ended without one, 'overdue' once
+    the feed has passed the deadline, and else 'open'. ``warning_hours`` is the time from scoring to that deadline.
+    Where the outcome settles it, ``verdict`` is 'hit', 'miss', 'false_alarm' or 'quiet'.
+    """
+    feed, extract = shop.raw(source.CHANGES), Shop(shop.spark, shop.raw)
+    versions = order_versions(feed).unionByName(extract.orders, allowMissingColumns=True)
+    states = newest_versions(versions.join(predictions, "order_id", "left_semi"))
+    deadline = F.col(PROMISED_AT) + F.expr("INTERVAL 24 HOURS")
+    outcome = (
+        F.when(F.col(DELIVERED_AT) >= deadline, "late")
+        .when(F.isnotnull(DELIVERED_AT), "on_time")
+        .when(F.col("order_status").isin(*CLOSED_STATUSES), "closed")
+        .when(feed.select(F.max("changed_at")).scalar() >= deadline, "overdue")
+        .otherwise("open")
+    )
+    is_alerted = F.col("alerta_atraso") == 1
+    if_late = F.when(is_alerted, "hit").otherwise("miss")
+    if_punctual = F.when(is_alerted, "false_alarm").otherwise("quiet")
+    verdict = F.when(F.col("outcome").isin("late", "overdue"), if_late).when(F.col("outcome") == "on_time", if_punctual)
+    figures = {"outcome": outcome, "warning_hours": elapsed_whole(HOUR, extract.present, deadline)}
+    return predictions.join(states, "order_id", "left").withColumns(figures).withColumn("verdict", verdict)
+
+
 def _scored_lake(spark: SparkSession, data: ShopData, lake_dir: str | None) -> Lake:
+    """A lake that is given as its own input is only scored; it is neither cleaned nor given a model."""
     lake = Lake.at(spark, lake_dir)
     if lake_dir != data:
         write_silver(Shop.open(spark, data), lake, SCORING_INPUTS)
-    train_if_absent(StoredShop(lake), lake)
+        train_if_absent(StoredShop(lake), lake)
     publish_predictions(lake)
     return lake
 
@@ -77,5 +109,12 @@ def predict_order_delays(spark: SparkSession, data: ShopData, lake_dir: str | No
 
 def critical_orders(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Publish the predictions and, from them, the work list for operations: which orders to chase first."""
-    lake = _scored_lake(spark, data, lake_dir)
-    return lake.gold.publish(CRITICAL_ORDERS, rank_critical_orders(lake.gold.read(gold.PREDICTIONS), StoredShop(lake)))
+    return publish_critical_orders(_scored_lake(spark, data, lake_dir))
+
+
+def delay_alert_outcomes(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
+    """Publish what became of every prediction. A lake without predictions is scored first; others stay as they are."""
+    lake = Lake.at(spark, lake_dir)
+    if not lake.gold.has(gold.PREDICTIONS):
+        lake = _scored_lake(spark, data, lake_dir)
+    return lake.gold.publish(ALERT_OUTCOMES, follow_up(lake.gold.read(gold.PREDICTIONS), Shop.open(spark, data)))

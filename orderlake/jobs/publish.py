@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from orderlake.deployment import Deployment
 from orderlake.functions.measures import MONEY, money_sum
 from orderlake.jobs.clean import refresh_silver
 from orderlake.jobs.ingest import ingest
+from orderlake.jobs.load import load_warehouse
 from orderlake.operators.keys import has_repeats, one_per_key
 from orderlake.operators.reshape import stack
-from orderlake.plans import gold
+from orderlake.plans import declared, gold
 from orderlake.session import run_together
 from orderlake.shop import Shop, ShopData, StoredShop
 from orderlake.sources.lake import Lake, Layer
@@ -21,22 +23,50 @@ from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import Warehouse
 from orderlake.table import Table
 
+# The dimensions that come from the source, in the order in which a sale is checked against them.
+_PARENTS = (gold.PRODUCTS, gold.SELLERS, gold.CUSTOMERS)
+
 
 def _rows(shop: Shop, table: Table) -> DataFrame:
-    """A dimension gets each key once. Keys hardly ever repeat, so whole rows are shuffled only if some do."""
+    """A dimension gets each key once. Keys hardly ever repeat, so whole rows are shuffled only if the bare keys do."""
     rows = shop.modelled(table)
-    return one_per_key(rows, table.key) if table in gold.DIMENSIONS and has_repeats(rows, table.key) else rows
+    return one_per_key(rows, table.key) if table in _PARENTS and has_repeats(_keys(shop, table), table.key) else rows
+
+
+def _keys(shop: Shop, dimension: Table) -> DataFrame:
+    """A dimension's key column, without the joins and medians that its other columns need."""
+    (key,) = dimension.key
+    return (shop.categories if dimension is gold.PRODUCTS else shop.addresses(key.removesuffix("_id"))).select(key)
 
 
 def _write(shop: Shop, layer: Layer, table: Table) -> None:
     layer.write(table, _rows(shop, table))
 
 
-def publish_sales(shop: Shop, layer: Layer, products: DataFrame, sellers: DataFrame, customers: DataFrame) -> None:
-    """Write the sales that keep the warehouse's constraints as the fact, and the others to the quarantine."""
-    checked = materialize(gold.check_sales(shop.items, shop.orders, products, sellers, customers))
-    shares = {gold.SALES: checked.where(F.isnull("reason")), gold.QUARANTINE: checked.where(F.isnotnull("reason"))}
-    run_together(shop.spark, {table.name: partial(layer.write, table, rows) for table, rows in shares.items()})
+def check_sales(shop: Shop, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The sales of these items and orders, with the ``reason`` for which the quarantine takes one, if any."""
+    return gold.check_sales(items, orders, *(_keys(shop, dimension) for dimension in _PARENTS))
+
+
+def publish_sales(layer: Layer, checked: DataFrame, months: Collection[int] | None = None) -> None:
+    """Split sales with ``reason`` and ``load_number`` into the fact and its quarantine: all, or only ``months``.
+
+    This is the only way into either table, so no sale is ever in both.
+    """
+    checked = materialize(checked)
+    write = layer.write if months is None else partial(layer.replace_partitions, values=months)
+    shares = {gold.LOADED_SALES: F.isnull("reason"), gold.QUARANTINE: F.isnotnull("reason")}
+    run_together(layer.spark, {table.name: partial(write, table, checked.where(own)) for table, own in shares.items()})
+
+
+def publish_all_sales(shop: Shop, layer: Layer, load_number: int = 1) -> None:
+    """Replace the fact and its quarantine with all sales of ``shop``."""
+    publish_sales(layer, check_sales(shop, shop.items, shop.orders).withColumn("load_number", F.lit(load_number)))
+
+
+def stored_sales(layer: Layer) -> DataFrame:
+    """Every stored sale once, with a ``reason`` if it is in the quarantine."""
+    return layer.read(gold.LOADED_SALES).unionByName(layer.read(gold.QUARANTINE), allowMissingColumns=True)
 
 
 def refresh_gold(lake: Lake, warehouse: Warehouse) -> None:
@@ -44,9 +74,8 @@ def refresh_gold(lake: Lake, warehouse: Warehouse) -> None:
     shop = StoredShop(lake)
     run_together(lake.spark, {table.name: partial(_write, shop, lake.gold, table) for table in gold.DIMENSIONS})
     facts = {table.name: partial(_write, shop, lake.gold, table) for table in (gold.PAYMENTS, gold.REVIEWS)}
-    dimensions = map(lake.gold.read, (gold.PRODUCTS, gold.SELLERS, gold.CUSTOMERS))
-    run_together(lake.spark, {gold.SALES.name: partial(publish_sales, shop, lake.gold, *dimensions), **facts})
-    warehouse.replace({table: lake.gold.read(table) for table in gold.STAR})
+    run_together(lake.spark, {gold.SALES.name: partial(publish_all_sales, shop, lake.gold), **facts})
+    load_warehouse(lake, warehouse, declared.STAR)
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -61,7 +90,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     rejected = {gold.SALES: trial.lake.gold.read(gold.QUARANTINE).select(F.count("*")).scalar()}
     amounts = {gold.SALES: money_sum("total_value"), gold.PAYMENTS: money_sum("payment_value")}
     return stack(
-        trial.warehouse.read(table).select(
+        trial.lake.gold.read(table).select(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.lit(rejected.get(table, 0)).cast("bigint").alias("rejected_rows"),
@@ -91,8 +120,8 @@ def dim_vendedores(spark: SparkSession, data: ShopData, lake_dir: str | None = N
 
 
 def fato_vendas(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
-    """Replace the sales fact with every item and what its order says about it, without any quarantine."""
-    return _published(gold.SALES, spark, data, lake_dir)
+    """Write every item with what its order says about it. Without a quarantine, this is not the published fact."""
+    return Lake.at(spark, lake_dir).gold.publish(gold.UNSCREENED_SALES, Shop.open(spark, data).sales)
 
 
 def fato_pagamentos(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
@@ -108,5 +137,5 @@ def fato_reviews(spark: SparkSession, data: ShopData, lake_dir: str | None = Non
 def sales_quarantine(spark: SparkSession, data: ShopData, lake_dir: str | None = None) -> DataFrame:
     """Replace the sales fact and its quarantine, and list the refused sales with the reason for each."""
     shop, layer = Shop.open(spark, data), Lake.at(spark, lake_dir).gold
-    publish_sales(shop, layer, shop.categories, shop.addresses("seller"), shop.addresses("customer"))
+    publish_all_sales(shop, layer)
     return layer.read(gold.QUARANTINE).select(*gold.QUARANTINE.key, "price", "freight_value", "reason")

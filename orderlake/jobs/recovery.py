@@ -22,10 +22,11 @@ _RUN_ID = "rehearsal"
 class _CrashingLayer(Layer):
     """A layer in which the write of the sales fact never finishes, and leaves its files behind."""
 
-    def mark_complete(self, table: Table) -> None:
-        if table is gold.SALES:
+    def write(self, table: Table, rows: DataFrame) -> None:
+        if table.name == gold.SALES.name:
+            rows.write.parquet(self.stored(table).new_folder())
             raise InterruptedError(f"stopped while writing {table.name}")
-        super().mark_complete(table)
+        super().write(table, rows)
 
 
 def crash_in_gold(deployment: Deployment, run_id: str) -> None:

@@ -40,6 +40,14 @@ def handling_hours(ended_at: Column | str) -> Column:
     return F.when(hours >= 0, hours).otherwise(USUAL_HANDLING_HOURS)
 
 
+def timing_features(now: Column) -> dict[str, Column]:
+    """The two features that follow from an order's times alone, and so are the same for all its items."""
+    return {
+        "dia_semana_compra": F.zeroifnull(F.weekday(PURCHASED_AT)),
+        "handling_time_h": handling_hours(F.coalesce(HANDED_OVER_AT, now)),
+    }
+
+
 @dataclass(frozen=True)
 class Lookups:
     """The tables that describe the goods of an order and the two ends of their journey."""
@@ -80,8 +88,7 @@ class Lookups:
             "volume_cm3": volume,
             "distancia_km": shipping_km(),
             "densidade_prod": F.try_divide(weight, volume + 1),
-            "dia_semana_compra": F.weekday(PURCHASED_AT),
-            "handling_time_h": handling_hours(F.coalesce(HANDED_OVER_AT, now)),
+            **timing_features(now),
         }
         return (
             orders.join(self.customers.withColumn("has_customer", F.lit(True)), "customer_id", "left")

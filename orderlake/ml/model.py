@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
+import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml import Model, classification
 from pyspark.ml.feature import VectorAssembler
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.measures import count_sum, flag, ratio
 from orderlake.ml.features import FEATURES
 from orderlake.ml.fitting import laid_out, without_summary
-from orderlake.ml.risk import DEFAULT_RISK, RISK_FEATURES, Risks, map_path
+from orderlake.ml.risk import DEFAULT_RISK, Risks
 from orderlake.operators.reshape import literal_table
 from orderlake.plans import source
 from orderlake.session import run_together
@@ -31,6 +33,9 @@ ALERT_THRESHOLD = 0.5162652892054522
 PROBABILITY = "probabilidade_atraso"
 CONFIGURATION = "config.json"
 CLASSIFIER = "classifier"
+# Beside the versions: which of them is in use, and the files that it consists of.
+CURRENT = "current.json"
+_VERSION = "[0-9]" * 6
 
 # The estimator and the fitted model of each family of classifiers.
 _FAMILIES = {
@@ -128,42 +133,77 @@ class DelayModel:
             return cls(FOREST.family, _uninformed_forest(examples.items.sparkSession), examples.risks)
         return cls(recipe.family, recipe.fit(examples.rows, examples.count), examples.risks)
 
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """Add the probability of delay to rows that have all ten features."""
+        classified = self.classifier.transform(_assembled(rows, self.features))
+        return classified.select(*rows.columns, vector_to_array("probability")[1].alias(PROBABILITY))
+
     def probabilities(self, items: DataFrame, *kept: str) -> DataFrame:
         """One row per order and ``kept`` columns. An order is as likely to be late as its riskiest item."""
-        scored = self.classifier.transform(_assembled(self.risks.attach(items), self.features))
-        return scored.groupBy("order_id", *kept).agg(F.max(vector_to_array("probability")[1]).alias(PROBABILITY))
+        orders = self.scored(self.risks.attach(items)).groupBy("order_id", *kept)
+        return orders.agg(F.max(PROBABILITY).alias(PROBABILITY))
+
+    def with_alert(self, probabilities: DataFrame) -> DataFrame:
+        """Add ``alerta_atraso``, which is 1 from the threshold on."""
+        return probabilities.withColumn("alerta_atraso", flag(F.col(PROBABILITY) >= self.threshold))
 
     def alerts(self, items: DataFrame, *kept: str) -> DataFrame:
-        """``probabilities`` with ``alerta_atraso``, which is 1 from the threshold on."""
-        return self.probabilities(items, *kept).withColumn("alerta_atraso", flag(F.col(PROBABILITY) >= self.threshold))
+        return self.with_alert(self.probabilities(items, *kept))
+
+    @property
+    def has_trees(self) -> bool:
+        return hasattr(self.classifier, "trees")
+
+    def coarsened(self, rows: DataFrame) -> DataFrame:
+        """Raise each feature that ``rows`` have to the next value at which a tree splits; no probability changes.
+
+        That leaves a feature at most as many values as the trees had bins. Without trees, the rows stay as they are.
+        """
+
+        def raised(name: str) -> Column:
+            limits = [*sorted(self._split_values[name]), math.inf]
+            return F.coalesce(*(F.when(F.col(name) <= limit, limit) for limit in limits))
+
+        return rows.withColumns({name: raised(name) for name in self._split_values if name in rows.columns})
+
+    @cached_property
+    def _split_values(self) -> dict[str, set[float]]:
+        if not self.has_trees:
+            return {}
+        values: dict[str, set[float]] = {name: set() for name in self.features}
+        for number, limit in re.findall(r"feature (\d+) <= (\S+)\)", self.classifier.toDebugString):
+            values[self.features[int(number)]].add(float(limit))
+        return values
 
     def configuration(self) -> str:
         return json.dumps({"family": self.family, "features": list(self.features), "best_threshold": self.threshold})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Add a version under ``folder``. It counts once its configuration, which is written last, is there."""
-        versions = saved_versions(spark, folder)
-        version = f"{folder}/{int(versions[-1]) + 1 if versions else 1:06d}"
-        save_classifier = partial(self.classifier.write().overwrite().save, f"{version}/{CLASSIFIER}")
+        """Add a version under ``folder`` and, once all of it is there, record it as the current one."""
+        name = f"{max(map(int, files.matching(spark, f'{folder}/{_VERSION}')), default=0) + 1:06d}"
+        version = f"{folder}/{name}"
+        save_classifier = partial(self.classifier.save, f"{version}/{CLASSIFIER}")
         run_together(spark, {CLASSIFIER: save_classifier, **self.risks.writes(version)})
         files.write_text(spark, f"{version}/{CONFIGURATION}", self.configuration())
+        record = {"version": name, "files": files.filled_files(spark, version)}
+        files.write_text(spark, f"{folder}/{CURRENT}", json.dumps(record))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DelayModel:
-        """The newest version under ``folder``."""
-        versions = saved_versions(spark, folder)
-        if not versions:
-            raise MissingModel(f"no model is saved under {folder}")
-        version = f"{folder}/{versions[-1]}"
-        parts = (f"{version}/{CLASSIFIER}", *(map_path(version, key) for key in RISK_FEATURES))
-        if missing := [part for part in parts if not files.exists(spark, part)]:
-            raise MissingModel(f"the saved model lacks {', '.join(missing)}")
+        """The current version under ``folder``. If any of its files is gone or empty, no other stands in for it."""
+        if not files.exists(spark, f"{folder}/{CURRENT}"):
+            raise MissingModel(f"no model is recorded in {folder}/{CURRENT}")
+        record = json.loads(files.read_text(spark, f"{folder}/{CURRENT}"))
+        version = f"{folder}/{record['version']}"
+        if missing := set(record["files"]) - set(files.filled_files(spark, version)):
+            raise MissingModel(f"the model in {version} lacks {', '.join(sorted(missing))}")
         settings = json.loads(files.read_text(spark, f"{version}/{CONFIGURATION}"))
         classifier = _FAMILIES[settings["family"]][1].load(f"{version}/{CLASSIFIER}")
         risks = Risks.load(spark, version)
         return cls(settings["family"], classifier, risks, tuple(settings["features"]), settings["best_threshold"])
 
 
-def saved_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The complete versions of the model under ``folder``, oldest first."""
-    return [name for name in files.folders_holding(spark, folder, CONFIGURATION) if name.isdigit()]
+def was_ever_saved(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` shows any trace of a finished model, whole or not."""
+    traces = (f"{folder}/{CURRENT}", f"{folder}/{_VERSION}/{CONFIGURATION}")
+    return any(files.matching(spark, trace) for trace in traces)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.temporal import time_literal
 from orderlake.ml.features import FEATURE_TYPES, delivered_items
-from orderlake.ml.model import ALERT_THRESHOLD, FOREST, DelayModel, Examples, Recipe, saved_versions
+from orderlake.ml.model import ALERT_THRESHOLD, FOREST, DelayModel, Examples, Recipe, was_ever_saved
 from orderlake.ml.risk import Risks
 from orderlake.operators.reshape import literal_table
 from orderlake.plans import gold, source
@@ -74,15 +74,13 @@ class History:
 
 
 def feature_importance(spark: SparkSession, model: DelayModel) -> DataFrame:
-    """Each feature's share of the impurity that the splits remove. A model without trees gives no rows."""
-    if not hasattr(model.classifier, "featureImportances"):
-        return gold.FEATURE_IMPORTANCE.empty(spark)
+    """Each feature's share of the impurity that the splits of the model's trees remove."""
     shares = zip(model.features, model.classifier.featureImportances.toArray().tolist(), strict=True)
     return literal_table(spark, ({"feature": feature, "importance": share} for feature, share in shares))
 
 
 def train(history: History, lake: Lake, recipe: Recipe = FOREST, threshold: float = ALERT_THRESHOLD) -> None:
-    """Fit a model, save it as the lake's newest, and publish the importance of its features.
+    """Fit a model, save it as the lake's current one and, if it has trees, publish the importance of its features.
 
     Orders in transit have no outcome to give away, so the model is saved with the risks of all deliveries.
     """
@@ -90,12 +88,13 @@ def train(history: History, lake: Lake, recipe: Recipe = FOREST, threshold: floa
     steps = {"fit": lambda: DelayModel.fit(history.examples, recipe), "risks": lambda: Risks.learn(history.deliveries)}
     model, risks = run_together(spark, steps).values()
     replace(model, risks=risks, threshold=threshold).save(spark, lake.model_folder)
-    lake.gold.write(gold.FEATURE_IMPORTANCE, feature_importance(spark, model))
+    if model.has_trees:
+        lake.gold.write(gold.FEATURE_IMPORTANCE, feature_importance(spark, model))
 
 
 def train_if_absent(shop: Shop, lake: Lake) -> None:
-    """Give a new lake its first model. A saved one is never replaced unasked."""
-    if not saved_versions(lake.spark, lake.model_folder):
+    """Give a new lake its first model. A saved one is never replaced unasked, not even a damaged one."""
+    if not was_ever_saved(lake.spark, lake.model_folder):
         train(History.of(shop), lake)
 
 

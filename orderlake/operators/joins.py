@@ -20,12 +20,13 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str | list[str],
 
 
 def with_known(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Add ``known_<key>``: whether ``parents``, which hold each key once, have the row's key.
+    """Add ``known_<key>``: whether ``parents`` have the row's key.
 
     An outer join does this, because adaptive execution cannot split a hot key of an EXISTS subquery.
     """
     mark = f"known_{key}"
-    return rows.join(parents.select(key, F.lit(True).alias(mark)), key, "left").withColumn(mark, F.isnotnull(mark))
+    known = parents.select(key).distinct().withColumn(mark, F.lit(True))
+    return join_aggregate(rows, known, key, "left").withColumn(mark, F.isnotnull(mark))
 
 
 def narrowed(lookup: DataFrame, rows: DataFrame, key: str, row_count: int) -> DataFrame:

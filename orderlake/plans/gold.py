@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.geo import region_of
-from orderlake.functions.measures import flag
+from orderlake.functions.measures import MONEY, flag
 from orderlake.functions.temporal import date_key
 from orderlake.operators.joins import with_known
 from orderlake.plans import silver, source
@@ -84,17 +85,31 @@ SALE_ORDER_COLUMNS = ("customer_id", "order_status", "horario_venda", "fk_data_v
 PAYMENTS = Table("fato_pagamentos", source.PAYMENTS.columns, source.PAYMENTS.key)
 REVIEWS = Table("fato_reviews", {**source.REVIEWS.columns, "has_comment": "int"}, source.REVIEWS.key)
 
-QUARANTINE = Table("fato_vendas_quarantine", {**SALES.columns, "reason": "string"}, SALES.key)
+# The fact as it is stored: each row also tells which load wrote it.
+LOADED_SALES = replace(SALES, columns={**SALES.columns, "load_number": "int"})
+QUARANTINE = replace(SALES, name="fato_vendas_quarantine", columns={**LOADED_SALES.columns, "reason": "string"})
+UNSCREENED_SALES = replace(SALES, name="fato_vendas_unscreened")
 PREDICTIONS = Table(
     "fato_previsoes_logistica",
     {"order_id": "string", "probabilidade_atraso": "double", "alerta_atraso": "int"},
     key=("order_id",),
 )
 FEATURE_IMPORTANCE = Table("dim_ml_feature_importance", {"feature": "string", "importance": "double"}, ("feature",))
+CRITICAL_ORDERS = Table(
+    "critical_orders",
+    {
+        **PREDICTIONS.columns_named("order_id", "probabilidade_atraso"),
+        "critical_rank": "bigint",
+        **source.ORDERS.columns_named("order_status", source.PROMISED_AT),
+        **CUSTOMERS.columns_named("regiao", "location_full"),
+        "item_count": "bigint",
+        "order_value": MONEY,
+    },
+    PREDICTIONS.key,
+)
 
 DIMENSIONS = (CALENDAR, CUSTOMERS, PRODUCTS, SELLERS)
 STAR = (*DIMENSIONS, SALES, PAYMENTS, REVIEWS)
-MODEL_TABLES = (PREDICTIONS, FEATURE_IMPORTANCE)
 # The dimension that each column of the sales fact refers to.
 SALE_REFERENCES = {"fk_data_venda": CALENDAR, "product_id": PRODUCTS, "seller_id": SELLERS, "customer_id": CUSTOMERS}
 # The columns of each fact that the warehouse declares NOT NULL.
@@ -198,4 +213,4 @@ def check_sales(
         | (F.abs("total_value") >= AMOUNT_LIMIT),
     }
     reason = F.coalesce(*(F.when(breach, name) for name, breach in breaches.items()))
-    return QUARANTINE.conform(with_fitted_total(sales.withColumn("reason", reason)))
+    return with_fitted_total(sales.withColumn("reason", reason)).select(*SALES.columns, "reason")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from orderlake.table import Table
 
 UNNAMED_CATEGORY = "outros"
 COUNTRY = "Brazil"
+CHANGE = "change_id"
+# Columns that tell where a silver row came from, and that reports do not see.
+PROVENANCE = (*STAMP, CHANGE)
 DELIVERY_FIGURES = {"delivery_days": "int", "delay_diff_days": "int", "is_delayed": "int"}
 
 ZIP_REFERENCE = Table(
@@ -34,7 +38,8 @@ def _extending(raw: Table, name: str, added: Mapping[str, str]) -> Table:
     return Table(name, {**raw.columns, **added, **STAMP}, raw.key)
 
 
-ORDERS = _extending(source.ORDERS, "silver_orders", DELIVERY_FIGURES)
+# An order remembers the change that was merged into it. One from a full extract has none, and is older than any.
+ORDERS = replace(_extending(source.ORDERS, "silver_orders", {**DELIVERY_FIGURES, CHANGE: "bigint"}), version=CHANGE)
 PRODUCTS = _extending(source.PRODUCTS, "silver_products", dict.fromkeys((*PRODUCT_MEASURES, "volume_cm3"), "double"))
 CUSTOMERS = _extending(source.CUSTOMERS, "silver_customers", _LOCATION)
 SELLERS = _extending(source.SELLERS, "silver_sellers", _LOCATION)

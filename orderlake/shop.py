@@ -226,14 +226,23 @@ class Shop:
 
 
 class StoredShop(Shop):
-    """A shop that reads the bronze and silver layers of a lake, as they are whenever a table is asked for."""
+    """A shop that reads the bronze and silver layers of a lake, as they are whenever a table is asked for.
+
+    Its orders include the changes that were merged into them.
+    """
 
     def __init__(self, lake: Lake):
-        super().__init__(lake.spark, lambda table: lake.bronze.read(bronze.COPIES[table]).select(*table.columns))
-        self._silver = lake.silver
+        super().__init__(lake.spark, self._landed)
+        self._bronze, self._silver = lake.bronze, lake.silver
+
+    def _landed(self, table: Table) -> DataFrame:
+        """The change feed comes by its own stream, and is empty in a lake that has never taken it in."""
+        if table is source.CHANGES and not self._bronze.has(bronze.COPIES[table]):
+            return table.empty(self.spark)
+        return self._bronze.read(bronze.COPIES[table]).select(*table.columns)
 
     def cleaned(self, table: Table) -> DataFrame:
-        return self._silver.read(table).drop(*bronze.STAMP)
+        return self._silver.read(table).drop(*silver.PROVENANCE)
 
     def addresses(self, role: str) -> DataFrame:
         return self._positioned(role).select(*source.PARTIES[role].columns)

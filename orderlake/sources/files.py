@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -17,21 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small file, with any missing folders above it."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
@@ -40,6 +37,37 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return sorted(match.getPath().getParent().getName() for match in file_system.globStatus(pattern) or ())
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern, in order."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(match.getPath().getName() for match in file_system.globStatus(location) or ())
+
+
+def filled_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files anywhere under ``folder`` that are not empty, as paths from there, in order."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    top, listing, found = file_system.makeQualified(location).toString(), file_system.listFiles(location, True), []
+    while listing.hasNext():
+        if (status := listing.next()).getLen():
+            found.append(status.getPath().toString().removeprefix(f"{top}/"))
+    return sorted(found)
+
+
+def join_files(spark: SparkSession, parts: Sequence[str], path: str, head: str, tail: str, skip: int) -> None:
+    """Stream ``parts``, less their first ``skip`` bytes, into one file between two texts. Nothing is held in memory."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as target:
+        target.write(head.encode())
+        for number, part in enumerate(parts):
+            part_system, part_location = _locate(spark, part)
+            with closing(part_system.open(part_location)) as content:
+                content.seek(0 if number else skip)
+                content.transferTo(target)
+        target.write(tail.encode())
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when this application ends."""
     file_system, location = _locate(spark, path)

@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ENTRIES_PER_OBJECT = 100_000
+from orderlake.sources import files
+from orderlake.sources.scratch import scratch_folder
 
 
-def write_json_map(entries: DataFrame, path: str, entries_per_object: int = ENTRIES_PER_OBJECT) -> None:
-    """Write two columns, a key and a number, as one JSON object in a Spark output folder.
+def write_json_map(entries: DataFrame, path: str) -> None:
+    """Write two columns, a key and a number, as one file with one JSON object, which is ``{}`` without entries.
 
-    A lookup too large for one task is spread over several objects, one per file.
-    ``entries`` is read twice, so pass stored rows.
+    Tasks write the entries, each after a comma, and their parts are then streamed into the file.
     """
-    key, value = entries.columns
-    object_count = max(math.ceil(entries.count() / entries_per_object), 1)
-    pairs = F.sort_array(F.collect_list(F.struct(key, value)))
-    objects = entries.groupBy(F.pmod(F.xxhash64(key), object_count)).agg(F.map_from_entries(pairs).alias("entries"))
-    objects.select(F.to_json("entries")).write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    spark = entries.sparkSession
+    folder = f"{scratch_folder(spark)}/entries"
+    entry = F.regexp_replace(F.to_json(F.create_map(*entries.columns)), r"(?s)\{(.*)\}", ",$1")
+    entries.select(entry).write.text(folder, compression="none")
+    parts = [f"{folder}/{name}" for name in files.filled_files(spark, folder) if name.startswith("part-")]
+    files.join_files(spark, parts, path, "{", "}", skip=1)
 
 
 def read_json_map(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    """Read a JSON file that holds one object, or a folder of such files, as two columns.
+    """Read a JSON file that holds one object as two columns.
 
     Text that is not such an object fails the read instead of passing for an empty lookup.
     """
-    documents = spark.read.text(path, wholetext=True).where(F.col("value").rlike(r"\S"))
     entries = F.from_json("value", "map<string,double>", {"mode": "FAILFAST"})
-    return documents.select(F.explode(entries).alias(key, value))
+    return spark.read.text(path, wholetext=True).select(F.explode(entries).alias(key, value))

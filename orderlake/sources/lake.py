@@ -1,51 +1,57 @@
-"""The lake: bronze, silver and gold layers with one Parquet folder per table."""
+"""The lake: bronze, silver and gold layers with one folder of Parquet versions per table."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.keys import latest_per_key
 from orderlake.session import apply_job_defaults
 from orderlake.sources import files
+from orderlake.sources.merge_table import MergeTable, laid_out, writer
 from orderlake.sources.scratch import scratch_folder
 from orderlake.table import Table
 
-# Written after a table's data. Spark skips files whose names start with an underscore.
-COMPLETE_MARKER = "_COMPLETE"
-
 
 class MissingTable(FileNotFoundError):
-    """A table was never written, or its last write did not finish."""
+    """No write of a table has ever finished."""
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A folder of tables. Writes conform rows to the declared columns; reads refuse unfinished writes."""
+    """A folder of tables. Writes conform rows to the declared columns, and replace a table only once they are whole."""
 
     spark: SparkSession
     root: str
 
+    def stored(self, table: Table, combine: Callable[[DataFrame], DataFrame] | None = None) -> MergeTable:
+        """The table's versions. Merges ``combine`` the rows of a key, by default into that of the highest version."""
+        if table.version and not combine:
+            combine = partial(latest_per_key, key=table.key, version=table.version)
+        return MergeTable(self.spark, f"{self.root}/{table.name}", table, combine)
+
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
+        """The Parquet folder of the table's last whole write."""
+        if folder := self.stored(table).snapshot_folder():
+            return folder
+        raise MissingTable(f"no complete table at {self.stored(table).folder}")
 
     def has(self, table: Table) -> bool:
-        return files.exists(self.spark, f"{self.path(table)}/{COMPLETE_MARKER}")
+        return not self.stored(table).is_new()
 
     def read(self, table: Table) -> DataFrame:
-        """The declared columns, followed by the partition column if the table has one."""
+        """The declared columns with all merges applied, followed by the partition column if the table has one."""
         if not self.has(table):
-            raise MissingTable(f"no complete table at {self.path(table)}")
-        ddl = f"{table.ddl}, {table.partition.name} {table.partition.dtype}" if table.partition else table.ddl
-        return self.spark.read.schema(ddl).parquet(self.path(table))
+            raise MissingTable(f"no complete table at {self.stored(table).folder}")
+        return self.stored(table).read()
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        writer = _writer(table, _laid_out(table, rows))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
-        self.mark_complete(table)
+        """Replace the whole table. If that fails, the earlier rows stay."""
+        self.stored(table).replace(rows)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return its declared columns as stored."""
@@ -53,22 +59,21 @@ class Layer:
         return self.read(table).select(*table.columns)
 
     def declare(self, table: Table) -> None:
-        """Make a table that does not exist yet readable as an empty one. No data file is written."""
-        if not files.exists(self.spark, self.path(table)):
-            self.mark_complete(table)
+        """Make a table that does not exist yet readable as an empty one."""
+        self.stored(table).declare()
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection[object]) -> None:
-        """Replace the partitions named by ``values`` with their share of ``rows``; no other file is touched."""
-        if not self.has(table):
-            raise MissingTable(f"no complete table at {self.path(table)}")
-        partition = F.col(table.partition.name)
-        seen = Observation()
-        chosen = _laid_out(table, rows).where(partition.isin(*values))
-        writer = _writer(table, chosen.observe(seen, F.collect_set(partition).alias("values")))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        """Replace the partitions named by ``values`` with their share of ``rows``; no other file is touched.
+
+        Spark stages the new files and swaps them in at the end, so a write that fails leaves the earlier rows.
+        """
+        path, partition, seen = self.path(table), F.col(table.partition.name), Observation()
+        chosen = laid_out(table, rows).where(partition.isin(*values))
+        output = writer(table, chosen.observe(seen, F.collect_set(partition).alias("values")))
+        output.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
         # A dynamic overwrite passes over partitions that got no rows, which would leave their old rows.
         for value in set(values) - set(seen.get["values"]):
-            folder = f"{self.path(table)}/{table.partition.name}={value}"
+            folder = f"{path}/{table.partition.name}={value}"
             if files.exists(self.spark, folder):
                 table.conform(rows).limit(0).write.mode("overwrite").parquet(folder)
 
@@ -85,23 +90,7 @@ class Layer:
         stored = self.read(table).where(F.col(table.partition.name).between(first, last))
         key = list(table.key)
         new_rows = rows.dropDuplicates(key).join(stored.select(key), key, "left_anti")
-        _writer(table, _laid_out(table, new_rows)).mode("append").parquet(self.path(table))
-
-    def mark_complete(self, table: Table) -> None:
-        files.write_text(self.spark, f"{self.path(table)}/{COMPLETE_MARKER}")
-
-
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """The declared columns and the partition column, grouped so that each partition gets few, even files."""
-    conformed = table.conform(rows)
-    if table.partition is None:
-        return conformed
-    value = F.expr(table.partition.expression).cast(table.partition.dtype)
-    return conformed.withColumn(table.partition.name, value).hint("rebalance", table.partition.name)
-
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy(table.partition.name) if table.partition else rows.write
+        writer(table, laid_out(table, new_rows)).mode("append").parquet(self.path(table))
 
 
 @dataclass(frozen=True)

@@ -1,36 +1,39 @@
-"""Upserts on plain Parquet: batches are appended, and reduced to one row per key when read."""
+"""A table as numbered Parquet folders: snapshots that replace all rows, and deltas that are combined with them."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.reshape import stack
+from orderlake.operators.joins import MAX_BROADCAST_HASHES, narrowed
 from orderlake.sources import files
-from orderlake.sources.lake import COMPLETE_MARKER, Layer
 from orderlake.table import Table
 
+# Written after a folder's data. Spark skips files whose names start with an underscore.
+COMPLETE_MARKER = "_COMPLETE"
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A keyed table made of its newest snapshot and the deltas after it.
+    """A table made of the newest snapshot in ``folder`` and the deltas after it.
 
-    A merge writes only its own rows, so it costs as much as the batch and not as the table. Each
-    batch goes to a numbered folder that counts once it is marked complete, so a stopped merge leaves
-    the previous version readable. A stream passes its own ``batch`` numbers, and one that is already
-    in is skipped; without a number, the next one is taken. There must be one writer at a time.
+    Every write goes to a new numbered folder that counts once it is marked complete, so a write that
+    fails leaves the previous version, and a reader is never disturbed. A merge writes only its own
+    rows. A stream passes its own ``batch`` numbers, and one that is already in is skipped; without a
+    number, the next one is taken. There must be one writer at a time.
 
     ``combine`` reduces the rows of each key to one and must not depend on their order or grouping.
     After ``max_deltas`` deltas the next merge writes a snapshot, which bounds the cost of reading.
     """
 
-    layer: Layer
+    spark: SparkSession
+    folder: str
     table: Table
     combine: Callable[[DataFrame], DataFrame] | None = None
     max_deltas: int = 16
@@ -41,9 +44,29 @@ class MergeTable:
     def has(self, batch: int) -> bool:
         return batch < _next_batch(self._complete_parts())
 
+    def snapshot_folder(self) -> str | None:
+        return next(map(self._path, self._live_parts()), None)
+
     def read(self) -> DataFrame:
-        snapshot, *deltas = self._read_parts(self._live_parts())
-        return self._apply(snapshot, deltas)
+        """The declared columns, followed by the partition column if the table has one."""
+        return self._apply(*self._read_parts(self._live_parts()))
+
+    def lookup(self, wanted: DataFrame, column: str, row_count: int) -> DataFrame:
+        """At least the rows whose key ``column`` has one of the ``wanted`` values, which are ``row_count`` at most.
+
+        The files are read once and cut down before anything is combined, so few keys cost no large shuffle.
+        """
+        return self.table.conform(self.combine(narrowed(self.uncombined(), wanted, column, row_count)))
+
+    def uncombined(self) -> DataFrame:
+        """The rows of the snapshot and the deltas as they were written, on which filters reach the files."""
+        snapshot, deltas = self._read_parts(self._live_parts())
+        return snapshot.unionByName(deltas) if deltas else snapshot
+
+    def declare(self) -> None:
+        """Make a new table readable as an empty one. No data file is written."""
+        if self.is_new():
+            self._mark_complete(self.new_folder())
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows``, which hold each key once, the whole table."""
@@ -55,48 +78,74 @@ class MergeTable:
         if len(live) <= self.max_deltas:
             self._write(live, batch, _DELTA if live else _SNAPSHOT, self.combine(rows))
         else:
-            snapshot, *deltas = self._read_parts(live)
-            self._write(live, batch, _SNAPSHOT, self._apply(snapshot, [*deltas, rows]))
+            snapshot, deltas = self._read_parts(live)
+            self._write(live, batch, _SNAPSHOT, self._apply(snapshot, rows.unionByName(deltas) if deltas else rows))
+
+    def new_folder(self, batch: int = 0, kind: str = _SNAPSHOT) -> str:
+        """Each attempt at a batch gets its own folder, so what a stopped one left is never mixed in or deleted."""
+        return self._path(f"{batch:012d}-{uuid.uuid4().hex[:8]}-{kind}")
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. They are left to the storage's retention rules."""
         live = self._live_parts()
         return [self._path(name) for name in self._complete_parts() if name not in live]
 
-    def _apply(self, snapshot: DataFrame, deltas: list[DataFrame]) -> DataFrame:
-        """Only rows that a delta may touch are combined; with small deltas the snapshot is not shuffled.
+    def _apply(self, snapshot: DataFrame, deltas: DataFrame | None) -> DataFrame:
+        """With few changes only the rows that they may touch are shuffled; with many, all rows are, once.
 
         Hashes of the keys pick those rows. A row picked by a collision passes through ``combine`` unchanged.
         """
         if not deltas:
             return snapshot
-        changes, key_hash = stack(deltas), F.xxhash64(*self.table.key)
-        touched, is_touched = changes.select(key_hash.alias("touched_hash")), key_hash == F.col("touched_hash")
-        combined = self.combine(snapshot.join(touched, is_touched, "left_semi").unionByName(changes))
+        if deltas.count() > MAX_BROADCAST_HASHES:
+            return self.table.conform(self.combine(snapshot.unionByName(deltas)))
+        key_hash = F.xxhash64(*self.table.key)
+        touched, is_touched = F.broadcast(deltas.select(key_hash.alias("touched"))), key_hash == F.col("touched")
+        combined = self.combine(snapshot.join(touched, is_touched, "left_semi").unionByName(deltas))
         return snapshot.join(touched, is_touched, "left_anti").unionByName(self.table.conform(combined))
 
     def _path(self, part: str) -> str:
-        return f"{self.layer.path(self.table)}/{part}"
+        return f"{self.folder}/{part}"
 
     def _complete_parts(self) -> list[str]:
-        return files.folders_holding(self.layer.spark, self.layer.path(self.table), COMPLETE_MARKER)
+        return files.folders_holding(self.spark, self.folder, COMPLETE_MARKER)
 
     def _live_parts(self) -> list[str]:
         parts = self._complete_parts()
         newest_snapshot = max((index for index, name in enumerate(parts) if name.endswith(_SNAPSHOT)), default=0)
         return parts[newest_snapshot:]
 
-    def _read_parts(self, live: list[str]) -> list[DataFrame]:
-        """The snapshot, which is empty for a new table, followed by the deltas."""
-        reader = self.layer.spark.read.schema(self.table.ddl)
-        return [reader.parquet(self._path(name)) for name in live] or [self.table.empty(self.layer.spark)]
+    def _read_parts(self, live: list[str]) -> tuple[DataFrame, DataFrame | None]:
+        """The snapshot, which is empty for a new table, and the rows of all deltas if there are any."""
+        if not live:
+            return self.table.empty(self.spark), None
+        ddl, partition = self.table.ddl, self.table.partition
+        reader = self.spark.read.schema(f"{ddl}, {partition.name} {partition.dtype}" if partition else ddl)
+        snapshot, *deltas = map(self._path, live)
+        return reader.parquet(snapshot), reader.parquet(*deltas) if deltas else None
 
     def _write(self, live: list[str], batch: int | None, kind: str, rows: DataFrame) -> None:
         batch = _next_batch(live) if batch is None else batch
         if batch >= _next_batch(live):
-            path = self._path(f"{batch:012d}-{kind}")
-            self.table.conform(rows).write.mode("overwrite").parquet(path)
-            files.write_text(self.layer.spark, f"{path}/{COMPLETE_MARKER}")
+            folder = self.new_folder(batch, kind)
+            writer(self.table, laid_out(self.table, rows)).parquet(folder)
+            self._mark_complete(folder)
+
+    def _mark_complete(self, folder: str) -> None:
+        files.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}")
+
+
+def laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """The declared columns and the partition column, grouped so that each partition gets few, even files."""
+    conformed = table.conform(rows)
+    if table.partition is None:
+        return conformed
+    value = F.expr(table.partition.expression).cast(table.partition.dtype)
+    return conformed.withColumn(table.partition.name, value).hint("rebalance", table.partition.name)
+
+
+def writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    return rows.write.partitionBy(table.partition.name) if table.partition else rows.write
 
 
 def _next_batch(parts: list[str]) -> int:

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderlake.ml.features import Lookups
-from orderlake.ml.model import DelayModel
+from orderlake.ml.features import Lookups, timing_features
+from orderlake.ml.model import PROBABILITY, DelayModel
+from orderlake.operators.joins import join_aggregate
+from orderlake.operators.keys import latest_per_key
 from orderlake.plans import bronze, gold, silver, source
 from orderlake.plans.changes import clean_changes
-from orderlake.plans.source import APPROVED_AT, HANDED_OVER_AT, PURCHASED_AT
 from orderlake.shop import Shop
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import cached
 from orderlake.streaming.writers import checkpointed
 from orderlake.table import Partition, Table
 
+_SHIPMENT = ["order_id", "customer_id"]
 _ALERT = {
     **source.CHANGES.columns_named("change_id", "order_id"),
     "handling_time_h": "double",
@@ -35,20 +35,36 @@ SCORED_CHANGES = Table(
 def score_changes(changes: DataFrame, lookups: Lookups, model: DelayModel) -> DataFrame:
     """Score raw changes as of their own ingestion, with their own customer and times; one row per change.
 
-    Changes that show an order in the same situation are scored once, and so are lines that repeat each other.
+    A change is as likely to be late as its riskiest item, but not every change is paired with every item. Trees
+    tell only a few hundred timings apart, and a linear model has the same riskiest item at every timing. So the
+    work for a huge order grows with the sum of its changes and its items, for each customer that it names.
     """
-    handling_end = F.coalesce(HANDED_OVER_AT, "ingestion_date").alias(HANDED_OVER_AT)
-    situation = F.struct("customer_id", PURCHASED_AT, APPROVED_AT, handling_end).alias("situation")
-    shown = clean_changes(changes).select("change_id", "ingestion_date", "order_id", situation)
-    situations = shown.select("order_id", "situation").distinct().select("*", "situation.*")
-    nearby = lookups.near(changes)
-    goods = nearby.items.dropDuplicates(["order_id", "product_id", "seller_id", "price", "freight_value"])
-    items = replace(nearby, items=goods).describe(situations, F.col(HANDED_OVER_AT), "situation")
-    return shown.join(model.alerts(items, "situation", "handling_time_h"), ["order_id", "situation"])
+    timing = timing_features(F.col("ingestion_date"))
+    typed = clean_changes(changes).withColumns(timing)
+    shown = model.coarsened(typed.withColumn("hours", F.col("handling_time_h")))
+    situation = [*_SHIPMENT, *timing]
+
+    no_time = F.lit(None).cast(source.TIME)
+    shipments = typed.select(_SHIPMENT).distinct().withColumns(dict.fromkeys(source.ORDER_TIMES, no_time))
+    items = model.risks.attach(lookups.near(changes).describe(shipments, no_time, "customer_id"))
+    contenders = _contenders(items.select(*_SHIPMENT, *model.features), model)
+    pairs = contenders.drop(*timing).join(shown.select(situation).distinct(), _SHIPMENT)
+    scored = model.scored(pairs.hint("rebalance", *model.features))
+    alerts = model.with_alert(scored.groupBy(situation).agg(F.max(PROBABILITY).alias(PROBABILITY)))
+    return join_aggregate(shown, alerts, situation).withColumn("handling_time_h", F.col("hours"))
+
+
+def _contenders(items: DataFrame, model: DelayModel) -> DataFrame:
+    """Of each shipment's items, enough to include the riskiest one at any timing."""
+    if model.has_trees:
+        return model.coarsened(items).distinct()
+    weights = zip(model.features, model.classifier.coefficients.toArray().tolist(), strict=True)
+    margin = sum(F.col(name) * weight for name, weight in weights)
+    return latest_per_key(items.withColumn("margin", margin), _SHIPMENT, "margin")
 
 
 def raise_alerts(changes: DataFrame, shop: Shop, lake: Lake) -> DataStreamWriter:
-    """Append the score of each change in transit once, by the model that is the lake's newest at the start."""
+    """Append the score of each change in transit once, by the model that is the lake's current one at the start."""
     model = DelayModel.load(lake.spark, lake.model_folder)
     lake.gold.declare(SCORED_CHANGES)
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderlake.functions.temporal import DAY, elapsed_micros
+from orderlake.functions.temporal import DAY, elapsed_micros, time_literal
 from orderlake.plans import bronze, silver, source
 from orderlake.plans.changes import ORDER_VERSIONS, newest_versions, order_versions
 from orderlake.plans.source import TIME
 from orderlake.sources.lake import Lake
 from orderlake.sources.merge_table import MergeTable
+from orderlake.sources.scratch import cached
 from orderlake.streaming.writers import checkpointed, merging
 from orderlake.table import Table
 
@@ -23,15 +25,14 @@ TRACKED_ORDERS = replace(ORDER_VERSIONS, name="tracked_orders")
 RELEASE_STATUSES = ("shipped", "delivered", "canceled", "unavailable")
 HANDLING_LIMIT_HOURS = 120
 
-MILESTONES = Table(
-    "order_milestones",
-    {"order_id": "string", "approved_at": TIME, "released_at": TIME, "changed_at": TIME},
-    key=("order_id",),
-)
+MILESTONES = Table("order_milestones", {"order_id": "string", "approved_at": TIME, "released_at": TIME}, ("order_id",))
+FEED_CLOCK = Table("order_feed_clock", {"now": TIME})
+# A flag is withdrawn by a later row without a deadline.
 STALLED_ORDERS = Table(
     "stalled_orders",
-    {"order_id": "string", "approved_at": TIME, "deadline": TIME, "released_at": TIME},
+    {"order_id": "string", "approved_at": TIME, "deadline": TIME, "released_at": TIME, "batch": "bigint"},
     key=("order_id",),
+    version="batch",
 )
 
 
@@ -55,7 +56,7 @@ def daily_intake(lake: Lake) -> DataFrame:
 
 
 def _tracked_orders(lake: Lake) -> MergeTable:
-    return MergeTable(lake.silver, TRACKED_ORDERS, newest_versions)
+    return lake.silver.stored(TRACKED_ORDERS, newest_versions)
 
 
 def track_orders(changes: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -73,34 +74,68 @@ def watch_handling(changes: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep the list of orders that were not released within ``HANDLING_LIMIT_HOURS`` of their approval.
 
     The newest change of any order serves as the clock, so an order that falls silent is flagged too.
-    The flags follow from the milestones after every batch, which lets a late change withdraw one.
+    A batch looks again at its own orders, which lets a late change withdraw a flag, and at those whose
+    deadline the clock has just passed. It writes only the flags that change.
     """
-    milestones, flags = MergeTable(lake.silver, MILESTONES, _earliest_milestones), MergeTable(lake.gold, STALLED_ORDERS)
+    milestones = lake.silver.stored(MILESTONES, _earliest_milestones)
+    clock, flags = lake.silver.stored(FEED_CLOCK), lake.gold.stored(STALLED_ORDERS)
 
     def update(batch: DataFrame, number: int) -> None:
-        status, time = F.col("order_status"), F.col("changed_at")
-        reached = {"approved_at": status == "approved", "released_at": status.isin(*RELEASE_STATUSES)}
-        milestones.merge(batch.withColumns({name: F.when(met, time) for name, met in reached.items()}), number)
-        flags.replace(_overdue(milestones.read()), number)
+        times = batch.select("changed_at").unionByName(clock.read(), allowMissingColumns=True)
+        before, now = times.select(F.max("now"), F.max(F.coalesce("changed_at", "now"))).first()
+        if now is None or clock.has(number):
+            return
+        reached = _milestones_in(batch)
+        milestones.merge(reached, number)
+        just_due = milestones.uncombined().where(_is_due(now) & ~_is_due(before))
+        with cached(reached.union(just_due).select("order_id").distinct()) as watched:
+            size = watched.count()
+            current = _flagged(flags.lookup(watched, "order_id", size))
+            wanted = _overdue(milestones.lookup(watched, "order_id", size), now)
+            flags.merge(_differences(current, wanted).withColumn("batch", F.lit(number)), number)
+        # The clock moves last, so a batch that is replayed after a crash finds the same orders due.
+        clock.replace(batch.sparkSession.range(1, numPartitions=1).select(time_literal(now).alias("now")), number)
 
     return checkpointed(changes, lake, STALLED_ORDERS).foreachBatch(update)
 
 
 def stalled_orders(lake: Lake) -> DataFrame:
     """The orders that ``watch_handling`` flags at present."""
-    return MergeTable(lake.gold, STALLED_ORDERS).read()
+    return _flagged(lake.gold.stored(STALLED_ORDERS).read())
 
 
-def _earliest_milestones(milestones: DataFrame) -> DataFrame:
-    return milestones.groupBy("order_id").agg(
-        F.min("approved_at").alias("approved_at"),
-        F.min("released_at").alias("released_at"),
-        F.max("changed_at").alias("changed_at"),
+def _flagged(flags: DataFrame) -> DataFrame:
+    return flags.where(F.isnotnull("deadline")).drop("batch")
+
+
+def _milestones_in(changes: DataFrame) -> DataFrame:
+    status, time = F.col("order_status"), F.col("changed_at")
+    is_approval, is_release = status == "approved", status.isin(*RELEASE_STATUSES)
+    return changes.where(is_approval | is_release).select(
+        "order_id", F.when(is_approval, time).alias("approved_at"), F.when(is_release, time).alias("released_at")
     )
 
 
-def _overdue(milestones: DataFrame) -> DataFrame:
-    clock = milestones.select(F.max("changed_at")).scalar()
-    deadline = F.col("approved_at") + F.expr(f"INTERVAL {HANDLING_LIMIT_HOURS} HOURS")
-    unreleased = milestones.where(F.isnull("released_at") | (F.col("released_at") > deadline))
-    return unreleased.withColumn("deadline", deadline).where(deadline < clock)
+def _earliest_milestones(milestones: DataFrame) -> DataFrame:
+    return milestones.groupBy("order_id").agg(*(F.min(name).alias(name) for name in ("approved_at", "released_at")))
+
+
+def _handling_limit() -> Column:
+    return F.expr(f"INTERVAL {HANDLING_LIMIT_HOURS} HOURS")
+
+
+def _is_due(now: datetime | None) -> Column:
+    """Whether the deadline is past, as a condition on the approval by which a scan can skip files."""
+    return F.col("approved_at") < time_literal(now) - _handling_limit() if now else F.lit(False)
+
+
+def _overdue(milestones: DataFrame, now: datetime) -> DataFrame:
+    due = milestones.where(_is_due(now)).withColumn("deadline", F.col("approved_at") + _handling_limit())
+    return due.where(F.isnull("released_at") | (F.col("released_at") > F.col("deadline")))
+
+
+def _differences(current: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` flags that are new or altered, and an empty row for each ``current`` one that is not wanted."""
+    details = F.struct("approved_at", "deadline", "released_at")
+    both = wanted.join(current.select("order_id", details.alias("current")), "order_id", "full")
+    return both.where(~details.eqNullSafe(F.col("current")))

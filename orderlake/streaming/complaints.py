@@ -2,50 +2,69 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.temporal import DAY, elapsed_micros
+from orderlake.operators.joins import narrowed
+from orderlake.operators.keys import one_per_key
 from orderlake.plans import silver, source
 from orderlake.plans.source import DELIVERED_AT
 from orderlake.shop import HIGHEST_UNHAPPY_SCORE, LOWEST_SCORE
-from orderlake.sources.lake import Lake
+from orderlake.sources.lake import Lake, Layer
+from orderlake.sources.merge_table import MergeTable
+from orderlake.sources.scratch import cached
 from orderlake.streaming.writers import checkpointed
 from orderlake.table import Table
 
 # A review is taken to be about a delivery if it was answered at most this many days before or after it.
 MAX_DAYS_APART = 14
 _ANSWERED_AT = "review_answer_timestamp"
-_REVIEW = source.REVIEWS.columns_named(*source.REVIEWS.key, "review_score", _ANSWERED_AT)
-COMPLAINTS = Table("late_order_complaints", {**_REVIEW, "delay_diff_days": "int"}, source.REVIEWS.key)
+LATE_ORDERS = Table(
+    "late_deliveries", silver.ORDERS.columns_named("order_id", DELIVERED_AT, "delay_diff_days"), source.ORDERS.key
+)
+BAD_REVIEWS = Table(
+    "bad_reviews", source.REVIEWS.columns_named(*source.REVIEWS.key, "review_score", _ANSWERED_AT), source.REVIEWS.key
+)
+COMPLAINTS = Table("late_order_complaints", {**BAD_REVIEWS.columns, "delay_diff_days": "int"}, source.REVIEWS.key)
 
 
-def pair_complaints(orders: DataFrame, reviews: DataFrame, lake: Lake, lanes: int = 4) -> DataStreamWriter:
+def pair_complaints(orders: DataFrame, reviews: DataFrame, lake: Lake) -> DataStreamWriter:
     """Append each pair of a late order and an unhappy review once, whichever of the two comes first.
 
-    Either may follow the other by any margin, so both wait in Spark's streaming state for good;
-    only late orders and unhappy reviews get that far. A join with state cannot split a hot key by
-    itself, so an order's reviews are spread over ``lanes``, and the order waits in each.
+    Either may follow the other by any margin, so both are kept in tables, and each batch is joined with
+    the stored rows of its own orders. Those are batch joins, in which adaptive execution splits a hot order.
     """
-    late_orders = (
-        silver.clean_orders(orders)
-        .where(F.col("is_delayed") == 1)
-        .select("order_id", DELIVERED_AT, "delay_diff_days", F.explode(F.lit(list(range(lanes)))).alias("lane"))
-    )
-    bad_reviews = (
-        reviews.where(F.col("review_score").between(LOWEST_SCORE, HIGHEST_UNHAPPY_SCORE) & F.isnotnull(_ANSWERED_AT))
-        .select(*_REVIEW, F.pmod(F.hash("review_id"), lanes).alias("lane"))
-        .dropDuplicates(list(source.REVIEWS.key))
+    is_unhappy = F.col("review_score").between(LOWEST_SCORE, HIGHEST_UNHAPPY_SCORE) & F.isnotnull(_ANSWERED_AT)
+    arrivals = LATE_ORDERS.conform(silver.clean_orders(orders).where(F.col("is_delayed") == 1)).unionByName(
+        BAD_REVIEWS.conform(reviews.where(is_unhappy)), allowMissingColumns=True
     )
-    pairs = bad_reviews.join(late_orders, ["order_id", "lane"]).where(
-        F.abs(elapsed_micros(DELIVERED_AT, _ANSWERED_AT)) <= MAX_DAYS_APART * DAY
-    )
-    lake.gold.declare(COMPLAINTS)
-    writer = checkpointed(COMPLAINTS.conform(pairs), lake, COMPLAINTS)
-    return writer.format("parquet").option("path", lake.gold.path(COMPLAINTS))
+    late_orders, bad_reviews = _each_once(lake.silver, LATE_ORDERS), _each_once(lake.silver, BAD_REVIEWS)
+    complaints, key = _each_once(lake.gold, COMPLAINTS), list(COMPLAINTS.key)
+
+    def update(batch: DataFrame, number: int) -> None:
+        with cached(batch.distinct()) as rows:
+            size = rows.count()
+            new_orders = LATE_ORDERS.conform(rows.where(F.isnull("review_score")))
+            new_reviews = BAD_REVIEWS.conform(rows.where(F.isnotnull("review_score")))
+            late_orders.merge(new_orders, number)
+            bad_reviews.merge(new_reviews, number)
+            answered = new_reviews.join(narrowed(late_orders.uncombined(), new_reviews, "order_id", size), "order_id")
+            awaited = narrowed(bad_reviews.uncombined(), new_orders, "order_id", size).join(new_orders, "order_id")
+            is_near = F.abs(elapsed_micros(DELIVERED_AT, _ANSWERED_AT)) <= MAX_DAYS_APART * DAY
+            known = narrowed(complaints.uncombined(), rows, "order_id", size)
+            complaints.merge(answered.unionByName(awaited).where(is_near).join(known, key, "left_anti"), number)
+
+    return checkpointed(arrivals, lake, COMPLAINTS).foreachBatch(update)
 
 
 def late_order_complaints(lake: Lake) -> DataFrame:
     """The pairs that ``pair_complaints`` has found so far."""
-    return lake.gold.read(COMPLAINTS)
+    return _each_once(lake.gold, COMPLAINTS).uncombined()
+
+
+def _each_once(layer: Layer, table: Table) -> MergeTable:
+    return layer.stored(table, partial(one_per_key, key=table.key))

@@ -2,40 +2,56 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderlake.functions.text import pad_zip
+from orderlake.operators.keys import sum_per_key
 from orderlake.plans import source
 from orderlake.plans.zip_reference import CITY, COORDINATES, STATE, ZIP, consolidate, tally
 from orderlake.sources.lake import Lake
-from orderlake.sources.merge_table import MergeTable
+from orderlake.sources.scratch import cached
 from orderlake.streaming.writers import checkpointed
 from orderlake.table import Table
 
+ZIP_TALLIES = Table(
+    "geo_tallies",
+    {
+        **source.GEOLOCATION.columns_named(ZIP, CITY, STATE),
+        "points": "bigint",
+        **{f"{name}_sum": "double" for name in COORDINATES},
+        **{f"{name}_count": "bigint" for name in COORDINATES},
+    },
+    key=(ZIP, CITY, STATE),
+)
+# A ZIP only ever gains sightings, so its newest row is the one with the most.
 CURRENT_ZIP_REFERENCE = Table(
     "current_geo_reference",
     {ZIP: "string", "point_count": "bigint", **source.GEOLOCATION.columns_named(CITY, STATE, *COORDINATES)},
     key=(ZIP,),
+    version="point_count",
 )
 
 
 def track_zip_reference(sightings: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Tally the sightings in Spark's streaming state, and publish the reference anew after each batch.
+    """Add each batch to the stored tallies, and write the reference anew for the ZIPs that it has sighted.
 
-    The state has a row per spelling of a ZIP's place, not per sighting, so it levels off.
+    The tallies have a row per spelling of a ZIP's place, not per sighting, so they level off.
     """
-    reference = MergeTable(lake.silver, CURRENT_ZIP_REFERENCE)
+    tallies = lake.silver.stored(ZIP_TALLIES, partial(sum_per_key, key=ZIP_TALLIES.key))
+    reference = lake.silver.stored(CURRENT_ZIP_REFERENCE)
 
-    def publish(tallies: DataFrame, number: int) -> None:
-        if reference.has(number):
-            # A replayed batch has to be read all the same, or Spark does not commit its state.
-            tallies.write.format("noop").mode("append").save()
-        else:
-            reference.replace(consolidate(tallies), number)
+    def update(batch: DataFrame, number: int) -> None:
+        with cached(tally(batch.withColumn(ZIP, pad_zip(F.col(ZIP))))) as new:
+            tallies.merge(new, number)
+            reference.merge(consolidate(tallies.lookup(new, ZIP, new.count())), number)
 
-    return checkpointed(tally(sightings), lake, CURRENT_ZIP_REFERENCE).outputMode("complete").foreachBatch(publish)
+    return checkpointed(sightings, lake, CURRENT_ZIP_REFERENCE).foreachBatch(update)
 
 
 def current_zip_reference(lake: Lake) -> DataFrame:
-    """What ``track_zip_reference`` published last: the sightings, city, state and position of each ZIP."""
-    return MergeTable(lake.silver, CURRENT_ZIP_REFERENCE).read()
+    """What ``track_zip_reference`` has published: the sightings, city, state and position of each ZIP."""
+    return lake.silver.stored(CURRENT_ZIP_REFERENCE).read()

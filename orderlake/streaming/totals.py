@@ -38,7 +38,7 @@ _TO_MONDAY = "4 days"
 
 
 def _totals(lake: Lake, table: Table) -> MergeTable:
-    return MergeTable(lake.gold, table, partial(sum_per_key, key=table.key))
+    return lake.gold.stored(table, partial(sum_per_key, key=table.key))
 
 
 def _with_region(orders: DataFrame, shop: Shop, most_orders: int) -> DataFrame:

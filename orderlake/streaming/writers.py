@@ -35,8 +35,8 @@ def run_stream(
 ) -> None:
     """Process what has arrived and stop or, with ``every`` such as '1 minute', keep looking for more.
 
-    ``partitions`` replaces the session's shuffle partitions for this stream. Each costs a stream with
-    state a store per batch, and their number is fixed at its first start, so about one per core is right.
+    ``partitions`` replaces the session's shuffle partitions for this stream. Spark keeps that number
+    from the stream's first start, and batches are small, so about one per core is right.
     """
     usual = spark.conf.get(_PARTITIONS)
     spark.conf.set(_PARTITIONS, partitions or usual)

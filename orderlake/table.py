@@ -19,12 +19,25 @@ class Partition:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their Spark types, its key and its optional partitioning."""
+    """A table's name, its columns with their Spark types, its key and its optional partitioning.
+
+    A table with a ``version`` column takes upserts, of which the highest version of a key counts. ``required``,
+    ``widths`` (in characters) and ``references`` (to another table's key) are constraints for a warehouse.
+    """
 
     name: str
     columns: Mapping[str, str] = field(repr=False)
     key: tuple[str, ...] = ()
     partition: Partition | None = None
+    version: str | None = None
+    required: tuple[str, ...] = field(default=(), repr=False)
+    widths: Mapping[str, int] = field(default_factory=dict, repr=False)
+    references: Mapping[str, Table] = field(default_factory=dict, repr=False)
+
+    @property
+    def not_null(self) -> list[str]:
+        """The key and the required columns, in the table's order."""
+        return [name for name in self.columns if name in (*self.key, *self.required)]
 
     @property
     def ddl(self) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderlake import catalog
 from orderlake.plain_sql import statements
@@ -17,14 +18,23 @@ STATEMENTS = statements()
 SLOW_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "Pandas")
 
 
+def assert_plan_scales(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in SLOW_NODES if node in plan]
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
-def test_query_equals_its_statement(spark, medium_dir, odd_dir, empty_dir, name):
+def test_query_equals_its_statement(spark, medium_dir, odd_dir, empty_dir, monkeypatch, name):
+    def write_checked(writer: DataFrameWriter, *arguments, write=DataFrameWriter.parquet) -> None:
+        assert_plan_scales(writer._df)
+        write(writer, *arguments)
+
     def check(data_dir: str) -> None:
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, data_dir, STATEMENTS[name])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in SLOW_NODES if node in plan]
+        assert_plan_scales(result)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_checked)
     folders = {"generated": medium_dir, "odd": odd_dir, "empty": empty_dir}
     run_together(spark, {label: partial(check, folder) for label, folder in folders.items()})
 
@@ -38,6 +48,6 @@ def test_dashboards_published_together_equal_their_single_reports(spark, odd_dir
     published = QUERIES["dashboard_refresh"](spark, odd_dir, str(tmp_path)).collect()
     assert {dashboard for dashboard, *_ in published} == {"executive", "logistics", "revenue", "satisfaction"}
     for _, name, row_count in published:
-        stored = spark.read.parquet(f"{tmp_path}/gold/{name}")
+        stored = spark.read.parquet(f"{tmp_path}/gold/{name}/*")
         assert stored.count() == row_count
         assert_matches_sql(stored, odd_dir, STATEMENTS[name])

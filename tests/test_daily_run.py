@@ -8,11 +8,11 @@ import pytest
 
 from orderlake import catalog
 from orderlake.deployment import Deployment
-from orderlake.jobs import daily, recovery
+from orderlake.jobs import daily, load, load_reports, recovery
 from orderlake.jobs.clean import refresh_silver
 from orderlake.jobs.ingest import EMPTY, WRITTEN, ingest
 from orderlake.plain_sql import statements
-from orderlake.plans import bronze, gold, silver, source
+from orderlake.plans import bronze, declared, gold, silver, source
 from orderlake.session import StepsFailed
 from orderlake.sources.extracts import Extracts
 from orderlake.sources.lake import MissingTable
@@ -94,7 +94,7 @@ def resumed(spark, small_dir, tmp_path_factory):
     recovery.crash_in_gold(trial, "today")
     with pytest.raises(MissingTable):
         trial.lake.gold.read(gold.SALES)
-    assert all(map(trial.lake.gold.has, gold.DIMENSIONS)) and file_states(trial.lake.gold.path(gold.SALES))
+    assert all(map(trial.lake.gold.has, gold.DIMENSIONS)) and file_states(trial.lake.gold.stored(gold.SALES).folder)
     earlier_files = file_states(trial.lake.bronze.root) | file_states(trial.lake.silver.root)
     assert daily.run(trial, run_id="today") == ["gold", "predict"]
     return trial, root, earlier_files
@@ -106,11 +106,38 @@ def test_a_resumed_run_leaves_finished_layers_alone_and_loses_nothing(resumed, s
     assert_matches_sql(daily.inventory(trial.lake), small_dir, statements()["daily_full_run"])
 
 
-def test_the_warehouse_holds_what_the_gold_layer_holds(resumed, small_dir):
+def test_every_gold_row_is_in_the_warehouse_or_among_its_rejects(resumed, small_dir):
     trial, *_ = resumed
-    assert_matches_sql(trial.warehouse.read(gold.SALES), small_dir, statements()["published_sales"])
-    for table in (*gold.STAR, *gold.MODEL_TABLES):
-        assert rows_of(trial.warehouse.read(table)) == rows_of(trial.lake.gold.read(table), *table.columns)
+    layer = trial.lake.gold
+    assert_matches_sql(gold.SALES.conform(layer.read(gold.SALES)), small_dir, statements()["published_sales"])
+    for table in (*declared.STAR, *declared.MODEL_TABLES):
+        both = trial.warehouse.read(table).union(table.conform(layer.read(declared.rejects_of(table))))
+        offered = layer.read(table).where("critical_rank > 0" if table is declared.CRITICAL_ORDERS else "true")
+        assert rows_of(both) == rows_of(offered, *table.columns)
+
+
+def test_the_warehouse_keeps_its_definitions_through_a_reload(resumed):
+    trial, *_ = resumed
+    loaded = rows_of(load_reports.loaded_tables(trial.lake, trial.warehouse))
+    assert [(name, *definition) for name, _, _, *definition in loaded] == [
+        ("dim_calendario", 9, 9, "id_data"),
+        ("dim_clientes", 8, 1, "customer_id"),
+        ("dim_ml_feature_importance", 2, 1, "feature"),
+        ("dim_produtos", 4, 1, "product_id"),
+        ("dim_vendedores", 6, 1, "seller_id"),
+        ("fato_pagamentos", 5, 2, "order_id,payment_sequential"),
+        ("fato_previsoes_logistica", 3, 1, "order_id"),
+        ("fato_reviews", 7, 2, "review_id,order_id"),
+        ("fato_vendas", 14, 7, "order_id,order_item_id"),
+    ]
+    assert trial.warehouse.properties(declared.SALES)["definition"].count("FOREIGN KEY") == 4
+    load.load_warehouse(trial.lake, trial.warehouse, (*declared.STAR, *declared.MODEL_TABLES))
+    assert rows_of(load_reports.loaded_tables(trial.lake, trial.warehouse)) == loaded
+
+
+def test_a_feed_that_never_arrived_counts_as_empty(spark, resumed):
+    row_counts = dict(rows_of(catalog.queries()["dq_duplicate_keys"](spark, resumed[1]), "table_name", "row_count"))
+    assert row_counts.pop(source.CHANGES.name) == 0 and all(row_counts.values())
 
 
 def test_silver_tables_keep_the_stamp_of_their_ingestion(resumed):

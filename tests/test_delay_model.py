@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 import math
 import random
+import shutil
 import statistics
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -13,16 +14,17 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from orderlake.jobs import predict
+from orderlake.deployment import Deployment
+from orderlake.jobs import daily, predict
 from orderlake.jobs.clean import write_silver
 from orderlake.ml import baselines, evaluation, metrics, training
 from orderlake.ml.features import FEATURES, delay_features
-from orderlake.ml.model import ALERT_THRESHOLD, CONFIGURATION, FOREST, DelayModel, MissingModel, Recipe
+from orderlake.ml.model import ALERT_THRESHOLD, CONFIGURATION, CURRENT, DelayModel, MissingModel, Recipe
 from orderlake.ml.risk import DEFAULT_RISK
 from orderlake.plain_sql import statements
 from orderlake.plans import gold, source
-from orderlake.plans.source import APPROVED_AT, HANDED_OVER_AT
-from orderlake.shop import Shop
+from orderlake.plans.source import APPROVED_AT, HANDED_OVER_AT, PROMISED_AT
+from orderlake.shop import Shop, StoredShop
 from orderlake.sources.lake import Lake
 from tests.comparing import area_under_curve, assert_same_rows, file_states, rows_of, sql_rows
 from tests.shops import NOON, customer, item, order, plain_tables, product, values, write_shop
@@ -161,11 +163,13 @@ def test_selection_keeps_the_candidate_that_validates_best(spark, medium_dir, la
         "stump": Recipe("boosted_trees", {"maxIter": 1, "maxDepth": 1}),
         "logistic": evaluation.CANDIDATES["logistic"],
     }
+    lake.gold.write(gold.FEATURE_IMPORTANCE, values(spark, gold.FEATURE_IMPORTANCE.ddl, [("price", 1.0)]))
     board = evaluation.delay_model_selection(spark, medium_dir, str(tmp_path / "lake"), candidates).collect()
     (best,) = (row for row in board if row.is_best)
     assert best == max(board, key=lambda row: row.validation_auc) and best.holdout_auc >= 0.6
     assert [(row.validation_auc, row.holdout_auc) for row in board if row.candidate == "blind"] == [(0.5, None)]
     assert DelayModel.load(spark, lake.model_folder).family == best.family
+    assert not lake.gold.read(gold.FEATURE_IMPORTANCE).isEmpty()
 
 
 def test_the_logistic_baseline_reaches_the_minimum_that_newton_steps_find(spark, medium_dir):
@@ -212,20 +216,55 @@ def test_a_shop_without_late_deliveries_is_still_scored(spark, tmp_path, past, p
     assert baselines.delay_logistic_baseline(spark, data_dir).isEmpty()
 
 
-def test_predictions_stay_without_a_whole_model_and_go_without_orders_in_transit(spark, lake, trained, tmp_path):
-    write_silver(Shop.open(spark, write_shop(tmp_path / "extracts", plain_tables())), lake, predict.SCORING_INPUTS)
+@pytest.fixture
+def scored_before(spark, lake, tmp_path) -> Deployment:
+    """A lake with silver tables and earlier predictions, but no model."""
+    data_dir = write_shop(tmp_path / "extracts", plain_tables())
+    write_silver(Shop.open(spark, data_dir), lake, predict.SCORING_INPUTS)
     lake.gold.write(gold.PREDICTIONS, values(spark, gold.PREDICTIONS.ddl, [("stale", 0.9, 1)]))
-    published = file_states(lake.gold.root)
+    return replace(Deployment.trial(spark, data_dir), lake=lake, retries=0)
+
+
+def test_scoring_alone_fails_on_any_missing_file_of_the_model_and_changes_nothing(trained, scored_before, tmp_path):
+    published = file_states(scored_before.lake.gold.root)
     with pytest.raises(MissingModel, match="no model"):
-        predict.publish_predictions(lake)
-
-    version = Path(lake.model_folder, "000001")
-    version.mkdir(parents=True)
-    configuration = {"family": FOREST.family, "features": FEATURES, "best_threshold": 0.5}
-    (version / CONFIGURATION).write_text(json.dumps(configuration))
-    with pytest.raises(MissingModel, match="risk_route"):
-        predict.publish_predictions(lake)
-    assert file_states(lake.gold.root) == published
-
-    assert predict.publish_predictions(replace(lake, model_folder=f"{trained[0]}/model")) == 0
-    assert lake.gold.read(gold.PREDICTIONS).isEmpty()
+        daily.run(scored_before, ["predict"])
+
+    for number, lost in enumerate([CONFIGURATION, CURRENT, "risk_route.json", "risk_category.json", "*.parquet"]):
+        damaged = replace(scored_before.lake, model_folder=f"{tmp_path}/model{number}")
+        shutil.copytree(f"{trained[0]}/model", damaged.model_folder, ignore=shutil.ignore_patterns(lost))
+        # A whole older version must not stand in for the damaged one, and no new one may be trained.
+        shutil.copytree(f"{trained[0]}/model/000001", f"{damaged.model_folder}/000000")
+        training.train_if_absent(StoredShop(damaged), damaged)
+        with pytest.raises(MissingModel, match=lost.lstrip("*")):
+            daily.run(replace(scored_before, lake=damaged), ["predict"])
+    assert file_states(scored_before.lake.gold.root) == published
+
+
+def test_predictions_go_without_orders_in_transit(trained, scored_before):
+    assert predict.publish_predictions(replace(scored_before.lake, model_folder=f"{trained[0]}/model")) == 0
+    assert scored_before.lake.gold.read(gold.PREDICTIONS).isEmpty()
+
+
+def test_predictions_are_held_against_the_newest_state_of_their_orders(spark, tmp_path):
+    states = {
+        "late": order("late", days_late=1),
+        "punctual": order("punctual", days_late=1 - 1 / 86400),
+        "unpromised": order("unpromised", **{PROMISED_AT: None}),
+        "canceled": order("canceled", status="canceled", days_late=None),
+        "postponed": order("postponed", status="shipped", days_late=None, bought=NOON + timedelta(minutes=1)),
+    }
+    alerted = {"late": 1, "punctual": 1, "unpromised": 0, "canceled": 1, "postponed": 0, "silent": 0}
+    extracted = [order(key, status="shipped", days_late=None) for key in alerted]
+    feed = [change(10 + number, state, NOON + timedelta(days=11)) for number, state in enumerate(states.values())]
+    data_dir = write_shop(tmp_path, {source.ORDERS: extracted, source.CHANGES: [*feed * 2, change(1, extracted[0])]})
+    predictions = values(spark, gold.PREDICTIONS.ddl, [(key, 0.5, alert) for key, alert in alerted.items()])
+    Lake.at(spark, f"{tmp_path}/lake").gold.write(gold.PREDICTIONS, predictions)
+    assert rows_of(predict.delay_alert_outcomes(spark, data_dir, f"{tmp_path}/lake")) == [
+        ("canceled", 0.5, 1, "closed", 240, None),
+        ("late", 0.5, 1, "late", 240, "hit"),
+        ("postponed", 0.5, 0, "open", 240, None),
+        ("punctual", 0.5, 1, "on_time", 240, "false_alarm"),
+        ("silent", 0.5, 0, "overdue", 240, "miss"),
+        ("unpromised", 0.5, 0, "on_time", None, "quiet"),
+    ]

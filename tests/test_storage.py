@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.keys import sum_per_key
-from orderlake.sources import scratch
+from orderlake.sources import merge_table, scratch
 from orderlake.sources.json_map import read_json_map, write_json_map
 from orderlake.sources.lake import Lake, MissingTable
 from orderlake.sources.merge_table import MergeTable
@@ -43,6 +44,21 @@ def test_an_unfinished_write_is_never_read(spark, lake):
         lake.gold.read(COUNTS)
 
 
+@pytest.mark.parametrize("table", [COUNTS, BY_TENS], ids=lambda table: table.name)
+def test_a_write_that_fails_midway_leaves_the_earlier_rows(spark, lake, table):
+    lake.gold.write(table, counts(spark, ("old", 1)))
+    opened = lake.gold.read(table)
+    failing = counts(spark, ("new", 2)).union(broken(spark.range(2).selectExpr("'a' AS name")))
+    with pytest.raises(Exception, match="made-up failure"):
+        lake.gold.write(table, failing)
+    if table.partition:
+        with pytest.raises(Exception, match="made-up failure"):
+            lake.gold.replace_partitions(table, failing, [0])
+    assert rows_of(lake.gold.read(table), "name") == [("old",)]
+    lake.gold.write(table, counts(spark, ("new", 2)))
+    assert rows_of(lake.gold.read(table), "name") == [("new",)] and rows_of(opened, "name") == [("old",)]
+
+
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(spark, lake):
     lake.gold.write(BY_TENS, counts(spark, ("a", 1), ("b", 11), ("c", 21)))
     spared = file_states(f"{lake.gold.path(BY_TENS)}/tens=0")
@@ -61,27 +77,31 @@ def test_each_key_is_appended_once(spark, lake):
 
 def test_parts_of_a_lake_can_lie_elsewhere(spark):
     lake = Lake.at(spark, "s3a://lake", gold="s3a://curated")
-    assert (lake.silver.path(COUNTS), lake.gold.path(COUNTS)) == ("s3a://lake/silver/counts", "s3a://curated/counts")
+    folders = [layer.stored(COUNTS).folder for layer in (lake.silver, lake.gold)]
+    assert folders == ["s3a://lake/silver/counts", "s3a://curated/counts"]
     with pytest.raises(ValueError, match="platinum"):
         Lake.at(spark, "s3a://lake", platinum="s3a://more")
 
 
 @pytest.fixture
 def sums(lake) -> MergeTable:
-    return MergeTable(lake.gold, COUNTS, partial(sum_per_key, key=COUNTS.key), max_deltas=2)
+    return replace(lake.gold.stored(COUNTS, partial(sum_per_key, key=COUNTS.key)), max_deltas=2)
 
 
-def test_merges_add_up_across_snapshots_and_skip_replayed_batches(spark, sums):
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_merges_add_up_across_snapshots_and_skip_replayed_batches(spark, sums, monkeypatch, most_broadcast):
+    monkeypatch.setattr(merge_table, "MAX_BROADCAST_HASHES", most_broadcast)
     assert sums.is_new() and rows_of(sums.read()) == []
     for batch in (0, 1, 1, 2, 3, 3, 0, 4):
         sums.merge(counts(spark, (None, 1), (None, 1), (f"only {batch}", 1)), batch)
     assert rows_of(sums.read()) == [(None, 10), *((f"only {batch}", 1) for batch in range(5))]
     assert len(sums.superseded_folders()) == 3
+    assert rows_of(sums.lookup(counts(spark, ("only 4", 0)), "name", 1)) == [("only 4", 1)]
 
 
 def test_a_stopped_merge_leaves_the_previous_version(spark, sums):
     sums.merge(counts(spark, ("a", 1)))
-    counts(spark, ("a", 1000)).write.parquet(f"{sums.layer.path(COUNTS)}/000000000001-delta")
+    counts(spark, ("a", 1000)).write.parquet(sums.new_folder(1))
     assert rows_of(sums.read()) == [("a", 1)]
     sums.merge(counts(spark, ("a", 2)))
     assert rows_of(sums.read()) == [("a", 3)]
@@ -90,12 +110,12 @@ def test_a_stopped_merge_leaves_the_previous_version(spark, sums):
 RISKS = {"": 0.0, "SP_RJ": 1 / 3, "sp_rj": 1e-7, 'a "b"\\\n🙂': 1.0, "a.b": 0.5}
 
 
-@pytest.mark.parametrize(("entries_per_object", "is_one_object"), [(100, True), (1, False)])
-def test_a_json_map_survives_the_round_trip(spark, tmp_path, entries_per_object, is_one_object):
-    write_json_map(values(spark, "key string, risk double", RISKS.items()), f"{tmp_path}/map", entries_per_object)
-    assert dict(read_json_map(spark, f"{tmp_path}/map", "key", "risk").collect()) == RISKS
-    objects = [json.loads(text) for part in tmp_path.glob("map/part-*") if (text := part.read_text())]
-    assert (objects == [RISKS]) == is_one_object
+@pytest.mark.parametrize("risks", [RISKS, {}, {str(key): key / 7 for key in range(100_001)}], ids=len)
+def test_a_json_map_of_any_size_is_one_object_in_one_file(spark, tmp_path, risks):
+    path = tmp_path / "map.json"
+    write_json_map(values(spark, "key string, risk double", risks.items()).repartition(7), str(path))
+    assert json.loads(path.read_text()) == risks
+    assert dict(read_json_map(spark, str(path), "key", "risk").collect()) == risks
 
 
 def test_a_json_map_from_another_tool_is_read_and_a_damaged_one_refused(spark, tmp_path):

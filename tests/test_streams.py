@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -16,19 +17,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.jobs.clean import write_silver
+from orderlake.ml.evaluation import CANDIDATES
 from orderlake.ml.features import Lookups
-from orderlake.ml.model import DelayModel
-from orderlake.ml.training import train_if_absent
+from orderlake.ml.model import FOREST, DelayModel
+from orderlake.ml.training import History, train_if_absent
 from orderlake.plain_sql import statements
 from orderlake.plans import silver, source
-from orderlake.plans.source import DELIVERED_AT
+from orderlake.plans.changes import clean_changes
+from orderlake.plans.source import DELIVERED_AT, HANDED_OVER_AT
 from orderlake.shop import Shop, StoredShop
 from orderlake.sources.extracts import Landing
 from orderlake.streaming import alerts, changes, complaints, places, totals
 from orderlake.streaming.writers import run_stream
 from orderlake.table import Table
-from tests.comparing import assert_same_rows, rows_of, sql_rows
-from tests.shops import NOON, arrow_table, change, customer, frame, item, odd_tables, order, review, write_shop
+from tests.comparing import assert_same_rows, file_states, rows_of, sql_rows
+from tests.shops import NOON, arrow_table, change, customer, frame, item, odd_tables, order, review, sighting, write_shop
 
 STATEMENTS = statements()
 ODD = odd_tables()
@@ -82,7 +85,6 @@ def test_the_streamed_zip_reference_equals_the_batch_one(deliver, lake, odd_dir)
     assert_same_rows(rows_of(reference.drop("point_count")), sql_rows(odd_dir, expected))
     with_zip = sql_rows(odd_dir, "SELECT count(geolocation_zip_code_prefix) FROM shop_geolocation")
     assert rows_of(reference.select(F.sum("point_count"))) == with_zip
-    assert len(list(Path(lake.state_folder).glob("streams/*/state/0/[0-9]"))) == 3
 
 
 def test_a_silent_order_is_flagged_and_a_late_release_withdraws_the_flag(deliver, lake):
@@ -194,3 +196,51 @@ def test_streamed_alerts_equal_batch_scoring(spark, deliver, lake, odd_dir):
         JOIN shop_products USING (product_id) JOIN shop_sellers USING (seller_id)
         WHERE order_status IN {source.IN_TRANSIT}"""
     assert_same_rows(rows_of(streamed, "change_id", "order_id", "handling_time_h"), sql_rows(odd_dir, expected))
+
+
+@pytest.mark.parametrize("recipe", [FOREST, CANDIDATES["logistic"]], ids=lambda recipe: recipe.family)
+def test_a_huge_order_is_scored_as_item_by_item_without_pairing_all(spark, medium_dir, monkeypatch, recipe):
+    shop, size, scored_rows = Shop.open(spark, medium_dir), 300, []
+    model, lookups = DelayModel.fit(History.of(shop).examples, recipe), Lookups.of(shop)
+    goods = shop.items.orderBy(*source.ITEMS.key).limit(size).withColumn("order_id", F.lit("huge"))
+    lookups = replace(lookups, items=shop.items.union(goods))
+    waiting = order("huge", shop.addresses("customer").first().customer_id, "processing", **{HANDED_OVER_AT: None})
+    hourly = [change(-hour, waiting, ingested=NOON + timedelta(hours=hour)) for hour in range(1, size + 1)]
+    huge = frame(spark, source.CHANGES, hourly)
+    feed = shop.raw(source.CHANGES).union(huge)
+
+    items = lookups.describe(clean_changes(feed), F.col("ingestion_date"), "change_id")
+    expected = model.alerts(items, "change_id", "handling_time_h")
+    assert_same_rows(rows_of(alerts.score_changes(feed, lookups, model), *expected.columns), rows_of(expected))
+
+    def counting(model: DelayModel, rows, score=DelayModel.scored):
+        scored_rows.append(rows.count())
+        return score(model, rows)
+
+    monkeypatch.setattr(DelayModel, "scored", counting)
+    alerts.score_changes(huge, lookups, model)
+    assert 0 < sum(scored_rows) <= 32 * size
+
+
+HISTORIES = {
+    places.track_zip_reference: lambda keys: {source.GEOLOCATION: [sighting(f"{key}") for key in keys]},
+    changes.watch_handling: lambda keys: {
+        source.CHANGES: [change(key, order(f"o{key}", status="approved"), NOON + timedelta(hours=key)) for key in keys]
+    },
+    complaints.pair_complaints: lambda keys: {
+        source.ORDERS: [order(f"o{key}", days_late=2) for key in keys],
+        source.REVIEWS: [review("r", f"o{key}", 1) for key in keys],
+    },
+}
+
+
+@pytest.mark.parametrize("job", HISTORIES, ids=lambda job: job.__name__)
+def test_a_small_batch_after_a_long_history_writes_one_row_per_table(deliver, tmp_path, job):
+    deliver(job, HISTORIES[job](range(2000)))
+    before = file_states(f"{tmp_path}/lake")
+    deliver(job, HISTORIES[job]([2000]))
+    written = Counter()
+    for path in file_states(f"{tmp_path}/lake").keys() - before.keys():
+        if path.suffix == ".parquet":
+            written[path.parent] += pq.read_metadata(path).num_rows
+    assert set(written.values()) == {1}

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from orderlake.jobs import merges, months
+from orderlake.deployment import Deployment
+from orderlake.jobs import daily, merges, months, publish
 from orderlake.plans import gold, source
 from orderlake.plans.changes import load_windows
-from orderlake.shop import Shop
+from orderlake.reports.executive import delay_rate_by_month
+from orderlake.shop import Shop, StoredShop
 from orderlake.sources.lake import Lake
 from tests.comparing import file_states, rows_of
-from tests.shops import change, frame, item, order, write_shop
+from tests.shops import change, frame, item, order, plain_tables, write_shop
+
+
+def assert_sales_equal_a_rebuild(shop: Shop, lake: Lake) -> None:
+    rebuilt = publish.check_sales(shop, shop.items, StoredShop(lake).orders)
+    assert rows_of(publish.stored_sales(lake.gold), *rebuilt.columns) == rows_of(rebuilt)
 
 
 def test_neither_order_nor_repetition_of_batches_changes_a_merge(spark, odd_dir):
@@ -20,42 +27,65 @@ def test_neither_order_nor_repetition_of_batches_changes_a_merge(spark, odd_dir)
     at_once, piecemeal = Lake.at(spark), Lake.at(spark)
     merges.merge_orders(shop, at_once, feed)
     for batch in (third, first, third, second):
-        merges.merge_orders(shop, piecemeal, batch)
-        merges.merge_sales(shop, piecemeal, batch)
-
-    orders = merges.stored_orders(at_once).read()
-    assert rows_of(merges.stored_orders(piecemeal).read()) == rows_of(orders)
-    rebuilt = gold.build_sales(shop.items, orders)
-    assert rows_of(merges.stored_sales(piecemeal).read(), *gold.SALES.columns) == rows_of(rebuilt)
+        merges.merge_changes(shop, piecemeal, batch)
+    assert rows_of(StoredShop(piecemeal).orders) == rows_of(StoredShop(at_once).orders)
+    assert_sales_equal_a_rebuild(shop, piecemeal)
 
 
 def test_a_change_that_alters_nothing_still_outranks_older_ones(spark, lake, tmp_path):
-    shop = Shop.open(spark, write_shop(tmp_path, {source.ORDERS: [order()], source.ITEMS: [item(), item("early")]}))
-    merges.merge_sales(shop, lake, frame(spark, source.CHANGES, [change(9, order()), change(8, order("early"))]))
-    merges.merge_sales(shop, lake, frame(spark, source.CHANGES, [change(1, order(status="created"))]))
-    assert rows_of(merges.stored_sales(lake).read(), "order_id", "order_status", "action") == [
-        ("early", "delivered", "completed"),
-        ("o1", "delivered", "unchanged"),
-    ]
+    tables = plain_tables() | {source.ITEMS: [item(), item("early")]}
+    shop = Shop.open(spark, write_shop(tmp_path, tables))
+    merges.merge_changes(shop, lake, frame(spark, source.CHANGES, [change(9, order()), change(8, order("early"))]))
+    merged = file_states(lake.gold.root)
+    merges.merge_changes(shop, lake, frame(spark, source.CHANGES, [change(1, order(status="created"))]))
+    sales = rows_of(lake.gold.read(gold.SALES), "order_id", "order_status")
+    assert sales == [("early", "delivered"), ("o1", "delivered")] and file_states(lake.gold.root) == merged
+
+
+def test_merges_reach_reports_and_the_published_fact_and_outlast_daily_runs(spark, tmp_path):
+    root = str(tmp_path / "lake")
+
+    def run_day(*order_ids: str) -> Lake:
+        orders = [order(order_id, status="shipped", days_late=None) for order_id in order_ids]
+        tables = plain_tables() | {source.ORDERS: orders, source.ITEMS: list(map(item, order_ids))}
+        trial = Deployment.trial(spark, write_shop(tmp_path / order_ids[-1], tables), root)
+        daily.run(trial, ["bronze", "silver", "gold"])
+        return trial.lake
+
+    def merge(*changes: dict) -> None:
+        merges.merge_changes(StoredShop(lake), lake, frame(spark, source.CHANGES, changes))
+
+    lake = run_day("a")
+    merge(change(1, order("a", days_late=2)))
+    assert rows_of(delay_rate_by_month(spark, root)) == [(2019, 3, 1, 1, 1.0, 2.0)]
+
+    run_day("a", "b", "c")
+    merge(change(2, order("b", bought=datetime(2020, 5, 1))), change(3, order("c", "stranger")))
+    assert_sales_equal_a_rebuild(StoredShop(lake), lake)
+    publish.fato_vendas(spark, root, root)
+    sales = rows_of(lake.gold.read(gold.SALES), "order_id", "ano_mes", "is_delayed")
+    assert sales == [("a", 201903, 1), ("b", 202005, 0)]
+    assert rows_of(lake.gold.read(gold.QUARANTINE), "order_id", "reason") == [("c", "unknown_customer")]
 
 
 def test_rebuilt_months_follow_the_source_and_others_keep_their_files(spark, lake, tmp_path):
     def shop(name: str, *orders: dict) -> Shop:
-        items = [item("stays"), item("moves"), item("orphan")]
-        return Shop.open(spark, write_shop(tmp_path / name, {source.ORDERS: orders, source.ITEMS: items}))
+        tables = {source.ORDERS: orders, source.ITEMS: [item("stays"), item("moves"), item("orphan")]}
+        return Shop.open(spark, write_shop(tmp_path / name, plain_tables() | tables))
 
     stays = order("stays", bought=datetime(2020, 1, 31, 23, 59))
     months.load_sales(shop("before", stays, order("moves", bought=datetime(2020, 2, 1))), lake.gold, 1)
-    january = f"{lake.gold.path(months.LOADED_SALES)}/ano_mes=202001"
+    january = f"{lake.gold.path(gold.SALES)}/ano_mes=202001"
     untouched = file_states(january)
 
     corrected = shop("after", stays, order("moves", bought=datetime(2020, 12, 31)))
     for _ in range(2):
         months.load_sales(corrected, lake.gold, 2, [gold.NO_MONTH, 202002, 202012])
-    stored = lake.gold.read(months.LOADED_SALES)
+    stored = publish.stored_sales(lake.gold)
     assert rows_of(stored, "ano_mes", "order_id", "load_number") == [
         (0, "orphan", 2),
         (202001, "stays", 1),
         (202012, "moves", 2),
     ]
-    assert file_states(january) == untouched
+    assert rows_of(lake.gold.read(gold.SALES), "ano_mes") == [(202001,), (202012,)]
+    assert file_states(january) == untouched != {}

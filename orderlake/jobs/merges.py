@@ -37,16 +37,17 @@ def merge_changes(shop: Shop, lake: Lake, changes: DataFrame) -> None:
     merge_orders(shop, lake, changes)
 
     touched, key = materialize(changes.select("order_id").distinct()), list(gold.SALES.key)
-    orders = lake.silver.stored(silver.ORDERS).lookup(touched, "order_id", touched.count())
-    stored, month = stored_sales(lake.gold), gold.BY_SALE_MONTH
+    stored, month, size = stored_sales(lake.gold), gold.BY_SALE_MONTH, touched.count()
+    orders = lake.silver.stored(silver.ORDERS).lookup(touched, "order_id", size)
     before = stored.join(touched, "order_id", "left_semi").select(*key, "load_number", month.name, _sale().alias("old"))
-    after = check_sales(shop, shop.items.join(touched, "order_id", "left_semi"), orders)
+    after = check_sales(shop, shop.items.join(touched, "order_id", "left_semi"), orders, size)
     changed = materialize(after.join(before, key, "left").where(~_sale().eqNullSafe(F.col("old"))).drop("old"))
 
     left_or_entered = changed.select(F.explode(F.array_compact(F.array(month.name, F.expr(month.expression)))))
     if months := [value for (value,) in left_or_entered.distinct().collect()]:
         unchanged = stored.where(F.col(month.name).isin(months)).join(changed, key, "left_anti")
-        publish_sales(lake.gold, unchanged.unionByName(changed), months)
+        # A merge that stopped halfway may have left a sale in two places, and it is then listed for both.
+        publish_sales(lake.gold, unchanged.unionByName(changed.dropDuplicates(key)), months)
 
 
 def orders_merge(spark: SparkSession, data: ShopData, lake_dir: str | None = None, batches: int = 3) -> DataFrame:

@@ -13,6 +13,7 @@ from orderlake.functions.measures import MONEY, money_sum
 from orderlake.jobs.clean import refresh_silver
 from orderlake.jobs.ingest import ingest
 from orderlake.jobs.load import load_warehouse
+from orderlake.operators.joins import narrowed
 from orderlake.operators.keys import has_repeats, one_per_key
 from orderlake.operators.reshape import stack
 from orderlake.plans import declared, gold
@@ -23,7 +24,7 @@ from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import Warehouse
 from orderlake.table import Table
 
-# The dimensions that come from the source, in the order in which a sale is checked against them.
+# The dimensions that come from the source.
 _PARENTS = (gold.PRODUCTS, gold.SELLERS, gold.CUSTOMERS)
 
 
@@ -43,9 +44,15 @@ def _write(shop: Shop, layer: Layer, table: Table) -> None:
     layer.write(table, _rows(shop, table))
 
 
-def check_sales(shop: Shop, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The sales of these items and orders, with the ``reason`` for which the quarantine takes one, if any."""
-    return gold.check_sales(items, orders, *(_keys(shop, dimension) for dimension in _PARENTS))
+def check_sales(shop: Shop, items: DataFrame, orders: DataFrame, most_orders: int | None = None) -> DataFrame:
+    """The sales of these items and orders, with the ``reason`` for which the quarantine takes one, if any.
+
+    Knowing that there are ``most_orders`` spares a small batch the shuffle of all customers.
+    """
+    products, sellers, customers = (_keys(shop, dimension) for dimension in _PARENTS)
+    if most_orders is not None:
+        customers = narrowed(customers, orders, "customer_id", most_orders)
+    return gold.check_sales(items, orders, products, sellers, customers)
 
 
 def publish_sales(layer: Layer, checked: DataFrame, months: Collection[int] | None = None) -> None:

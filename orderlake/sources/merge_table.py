@@ -61,7 +61,7 @@ class MergeTable:
     def uncombined(self) -> DataFrame:
         """The rows of the snapshot and the deltas as they were written, on which filters reach the files."""
         snapshot, deltas = self._read_parts(self._live_parts())
-        return snapshot.unionByName(deltas) if deltas else snapshot
+        return snapshot if deltas is None else snapshot.unionByName(deltas)
 
     def declare(self) -> None:
         """Make a new table readable as an empty one. No data file is written."""
@@ -79,7 +79,8 @@ class MergeTable:
             self._write(live, batch, _DELTA if live else _SNAPSHOT, self.combine(rows))
         else:
             snapshot, deltas = self._read_parts(live)
-            self._write(live, batch, _SNAPSHOT, self._apply(snapshot, rows.unionByName(deltas) if deltas else rows))
+            changes = rows if deltas is None else rows.unionByName(deltas)
+            self._write(live, batch, _SNAPSHOT, self._apply(snapshot, changes))
 
     def new_folder(self, batch: int = 0, kind: str = _SNAPSHOT) -> str:
         """Each attempt at a batch gets its own folder, so what a stopped one left is never mixed in or deleted."""
@@ -95,7 +96,7 @@ class MergeTable:
 
         Hashes of the keys pick those rows. A row picked by a collision passes through ``combine`` unchanged.
         """
-        if not deltas:
+        if deltas is None:
             return snapshot
         if deltas.count() > MAX_BROADCAST_HASHES:
             return self.table.conform(self.combine(snapshot.unionByName(deltas)))

@@ -31,7 +31,19 @@ from orderlake.streaming import alerts, changes, complaints, places, totals
 from orderlake.streaming.writers import run_stream
 from orderlake.table import Table
 from tests.comparing import assert_same_rows, file_states, rows_of, sql_rows
-from tests.shops import NOON, arrow_table, change, customer, frame, item, odd_tables, order, review, sighting, write_shop
+from tests.shops import (
+    NOON,
+    arrow_table,
+    change,
+    customer,
+    frame,
+    item,
+    odd_tables,
+    order,
+    review,
+    sighting,
+    write_shop,
+)
 
 STATEMENTS = statements()
 ODD = odd_tables()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
 
 # Zones, one letter per line: declared page furniture, unmarked text, loose text in an article, an article's prose.
 FURNITURE, UNMARKED, ARTICLE, PROSE = "fuap"
-_INVISIBLE = "i"
+# Two more that only elements have. A form is furniture, unless it turns out to wrap the whole page.
+_INVISIBLE, _FORM = "io"
 
 # HTML elements by their part in a page.
 _INVISIBLE_TAGS = {"audio", "button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg"}
@@ -23,85 +24,113 @@ _SELF_ENDING_TAGS = {"dd", "dt", "li", "td", "th", "tr"}
 
 # Words with which an id, class or role begins or ends when it names furniture.
 _FURNITURE_WORD = (
-    "(ads?|advert|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer"
-    "|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sidebar|sponsored)"
+    "(ads?|advert|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|copyright"
+    "|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share"
+    "|sidebar|site-header|social|sponsor|sponsored|subscribe)"
 )
-_NAMES_FURNITURE = re.compile(
-    rf"(?<!\S)(?!(?:has|no|with|tag|category)[-_])(?:{_FURNITURE_WORD}(?![a-z])|\S*[-_]{_FURNITURE_WORD}(?!\S))"
+# Names such as 'has-sidebar' or 'tag-cookies' describe the content instead.
+_DESCRIBES = r"(\S*[-_])?(has|no|with|tag|category)[-_]"
+_NAMES_FURNITURE = re.compile(rf"(?<!\S)(?!{_DESCRIBES})({_FURNITURE_WORD}(?![a-z])|\S*[-_]{_FURNITURE_WORD}(?!\S))")
+
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)  # a comment
+        | (script|style|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)  # an element whose content is not markup
+        | (/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)>?  # a tag: slash, name and attributes
+        | [!?/][^>]*>?  # a declaration
+    )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile("id|class|role|itemprop|hidden", re.IGNORECASE)
 
 
 def page_lines(html: str) -> tuple[list[str], str]:
     """The non-blank blocks of a page in order, with references decoded and white space collapsed, and their zones."""
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
+    reader, pieces = _LineReader(), _MARKUP.split(html)
+    reader.add_text(pieces[0])
+    for slash, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5], strict=True):
+        if slash:
+            reader.close(tag.lower())
+        elif tag:
+            reader.open(tag.lower(), attributes)
+        if text:
+            reader.add_text(text)
     reader.end_line()
-    return reader.lines, "".join(reader.zones)
+    return reader.lines, "".join(reader.zones).replace(_FORM, FURNITURE)
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     """Follows the open elements loosely enough for unclosed and stray tags."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.lines: list[str] = []
         self.zones: list[str] = []
         self._open = [("", UNMARKED)]
-        self._depths: Counter[str] = Counter()
+        self._depths: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
-        self._line_zone: str | None = None
+        self._line_zone = FURNITURE
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_line()
-            self._close("p")
+            self.close("p")
             if tag in _SELF_ENDING_TAGS and self._open[-1][0] == tag:
-                self._close(tag)
-        if tag not in _VOID_TAGS:
-            self._open.append((tag, _zone_of(tag, dict(attrs), self._open[-1][1])))
+                self.close(tag)
+            if tag in ("article", "h1"):
+                self._leave_form()
+        if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
+            self._open.append((tag, _zone_of(tag, attributes, self._open[-1][1])))
             self._depths[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+    def close(self, tag: str) -> None:
+        if self._parts and tag in _BLOCK_TAGS:
             self.end_line()
-        self._close(tag)
+        remaining = self._depths[tag] - 1
+        while self._depths[tag] > remaining >= 0:
+            self._depths[self._open.pop()[0]] -= 1
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         zone = self._open[-1][1]
-        if zone != _INVISIBLE:
-            self._parts.append(data)
+        if text and zone != _INVISIBLE:
+            self._parts.append(unescape(text))
             # Outside an article, a line of nothing but links is a menu entry.
-            if not data.isspace() and not (zone == UNMARKED and self._depths["a"] and not self._depths["h1"]):
+            if not text.isspace() and not (zone == UNMARKED and self._depths["a"] and not self._depths["h1"]):
                 self._line_zone = zone
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises on most of them."""
-        return self.parse_bogus_comment(i, report)
-
     def end_line(self) -> None:
-        if self._parts and (line := " ".join("".join(self._parts).split())):
+        line = "".join(self._parts).strip()
+        # The plain space is the only white space that is printable, so most lines need no splitting.
+        if "  " in line or not line.isprintable():
+            line = " ".join(line.split())
+        if line:
             self.lines.append(line)
-            self.zones.append(self._line_zone or FURNITURE)
-        self._parts, self._line_zone = [], None
+            self.zones.append(self._line_zone)
+        self._parts, self._line_zone = [], FURNITURE
 
-    def _close(self, tag: str) -> None:
-        remaining = self._depths[tag] - 1
-        while self._depths[tag] > remaining >= 0:
-            self._depths[self._open.pop()[0]] -= 1
+    def _leave_form(self) -> None:
+        depth = len(self._open) - 1
+        while self._open[depth][1] == _FORM:
+            self._open[depth] = (self._open[depth][0], UNMARKED)
+            depth -= 1
 
 
-def _zone_of(tag: str, attributes: dict[str, str | None], outer: str) -> str:
-    if outer == _INVISIBLE or tag in _INVISIBLE_TAGS or "hidden" in attributes:
+def _zone_of(tag: str, attributes: str, outer: str) -> str:
+    if outer == _INVISIBLE or tag in _INVISIBLE_TAGS:
         return _INVISIBLE
     in_article = outer in (ARTICLE, PROSE)
     if tag in ("html", "body", "main"):
         return outer if in_article else UNMARKED
-    names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role")) if attributes else ""
-    if _NAMES_FURNITURE.search(names.lower()):
-        return FURNITURE if tag in _BLOCK_TAGS else _INVISIBLE
+    if attributes and _TELLING_ATTRIBUTE.search(attributes):
+        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        if "hidden" in values:
+            return _INVISIBLE
+        if _NAMES_FURNITURE.search(" ".join(values.get(name, "") for name in ("id", "class", "role"))):
+            return FURNITURE if tag in _BLOCK_TAGS else _INVISIBLE
+        if values.get("itemprop") == "articlebody":
+            tag = "article"
+    if tag == "form" and outer == UNMARKED:
+        return _FORM
     if outer == FURNITURE or tag in _FURNITURE_TAGS and not (tag == "header" and in_article):
         return FURNITURE
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
+    if tag == "article":
         return ARTICLE
     return PROSE if in_article and tag in _PROSE_TAGS else outer

@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,6 +45,20 @@ def test_lines_are_visible_blocks_with_references_decoded():
     assert page_lines(page)[0] == ["A & bé", "inline text", "next", "a < b", "x", "y <"]
 
 
+@pytest.mark.parametrize(
+    ("page", "lines", "zones"),
+    [
+        ("""<P title="a > b" data-x='<p>'>one</P><svg/><p>two<!-- never closed <p>no""", ["one", "two"], "uu"),
+        ("<form><label>Search</label></form><form><div><h1>Title</h1><p>Text", ["Search", "Title", "Text"], "fuu"),
+        ('<div class="page-with-sidebar"><article><p>Text</article><div ID=sidebar>More', ["Text", "More"], "pf"),
+        ("<b>" * 50_000 + "deep" + "</i>" * 50_000 + "<a x='" * 50_001, ["deep"], "u"),
+    ],
+    ids=["quotes", "forms", "names", "hostile"],
+)
+def test_zones_of_untidy_markup(page, lines, zones):
+    assert page_lines(page) == (lines, zones)
+
+
 def test_differencing_alone_removes_the_template_of_each_section(spark, small_partitions):
     articles = {number: f"{prose(number, 12)}\n{prose(number + 500, 30)}" for number in range(80)}
     rows = [

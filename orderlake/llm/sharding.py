@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ BUCKET_BYTES = 16 << 20
 # What a row is taken to occupy in memory besides its text.
 _ROW_BYTES = 128
 _BUCKETS_PER_BLOCK = 10_000
+_MAX_TASKS = 100_000
 
 
 def write_shards(
@@ -36,7 +37,8 @@ def write_shards(
         raise ValueError("there must be at least one shard")
     records, ledger = with_draws(documents.drop("shard", "slot"), seed, record_size())
     row_count, size = ledger.agg(F.count("*"), F.sum(F.col("size") + _ROW_BYTES)).first()
-    bucket = F.pmod("draw", F.lit(max(shards, math.ceil((size or 0) / bucket_bytes)))).alias("bucket")
+    buckets = max(shards, math.ceil((size or 0) / bucket_bytes))
+    bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
     counts = ledger.groupBy(bucket).count()
     ends = running_totals(counts, ["bucket"], {"end": F.col("count")}, block=F.expr(f"bucket div {_BUCKETS_PER_BLOCK}"))
     shard_starts = np.array([-(-shard * row_count // shards) for shard in range(shards)])
@@ -49,9 +51,8 @@ def write_shards(
         return pa.table({"record": rows["record"].take(order), "shard": shard, "slot": positions - shard_starts[shard]})
 
     placed = (
-        records.select("*", bucket)
-        .groupBy("bucket")
-        .cogroup(ends.select("bucket", "end").groupBy("bucket"))
+        _by_bucket(records.select("*", bucket), buckets)
+        .cogroup(_by_bucket(ends.select("bucket", "end"), buckets))
         .applyInArrow(shuffle, StructType([records.schema["record"]]).add("shard", "integer").add("slot", "long"))
         .select("record.*", "slot", "shard")
     )
@@ -67,3 +68,10 @@ def fisher_yates(count: int, *seeds: int) -> list[int]:
         chosen = bits[last] * (last + 1) >> 64
         order[last], order[chosen] = order[chosen], order[last]
     return order
+
+
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Give each bucket its own task or, if there are very many, each task an even run of them to take in turn."""
+    tasks = min(buckets, _MAX_TASKS)
+    dealt = rows.withColumn("task", F.expr(f"CAST(bucket * {tasks} div {buckets} AS int)"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "bucket")

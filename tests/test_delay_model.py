@@ -27,7 +27,7 @@ from orderlake.plans.source import APPROVED_AT, HANDED_OVER_AT, PROMISED_AT
 from orderlake.shop import Shop, StoredShop
 from orderlake.sources.lake import Lake
 from tests.comparing import area_under_curve, assert_same_rows, file_states, rows_of, sql_rows
-from tests.shops import NOON, customer, item, order, plain_tables, product, values, write_shop
+from tests.shops import NOON, change, customer, item, order, plain_tables, product, values, write_shop
 
 STATEMENTS = statements()
 

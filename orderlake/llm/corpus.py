@@ -15,6 +15,9 @@ DOCUMENTS = Table(
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 
+# A key is two numbers, whatever the length of its text.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def read(spark: SparkSession, data_dir: str, table: Table = DOCUMENTS) -> DataFrame:
     return Extracts(apply_job_defaults(spark), data_dir).read(table)
@@ -40,5 +43,11 @@ def keyed_records(documents: DataFrame) -> DataFrame:
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is not among the ``key`` values of ``unwanted``."""
-    return keyed_records(documents).join(unwanted.select("key"), "key", "left_anti").select("record.*")
+    """The documents whose ``row_key`` is not among the ``key`` values of ``unwanted``, which should be stored rows.
+
+    Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that no text moves. Beyond that, the texts are shuffled once.
+    """
+    keys = unwanted.select("key")
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return keyed_records(documents).join(keys, "key", "left_anti").select("record.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderlake.llm.batches import Batches, map_texts
-from orderlake.llm.corpus import keyed_records, row_key, whole_text
+from orderlake.llm.corpus import keyed_records, row_key, whole_text, without
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import join_aggregate
 from orderlake.sources.scratch import materialize
@@ -42,9 +42,16 @@ def simhash_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, rad
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``simhash_groups``: the smallest id, nulls last."""
-    precedence = F.struct(F.isnull("key.doc_id"), "key")
-    kept = _members(documents, shingle_words, radius).groupBy("component").agg(F.min(precedence)["key"].alias("key"))
-    return keyed_records(documents).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("record.*")
+    members = _members(documents, shingle_words, radius)
+    heads = members.groupBy("component").agg(F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("head"))
+    keys = join_aggregate(members, heads, "component").groupBy("key", F.expr("key = head AS is_head")).count()
+    surplus = materialize(keys.where("NOT is_head OR count > 1"))
+    kept, repeated = without(documents, surplus), surplus.where("is_head")
+    if repeated.isEmpty():
+        return kept
+    # Rows with the same id and text can only be taken out together, so one of each is put back.
+    once = keyed_records(documents).join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return kept.union(once.select("record.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

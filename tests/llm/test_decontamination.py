@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from orderlake.llm import decontamination, queries
+from orderlake.llm import corpus, decontamination, queries
 from orderlake.llm.decontamination import SpacedSeeds, benchmark_overlaps, decontaminate, flag_contaminated
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, odd_documents, prose, sample_rows
@@ -66,7 +66,9 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         SpacedSeeds(masks=("########",))
 
 
-def test_odd_rows_are_judged_by_their_own_text(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, corpus.MAX_BROADCAST_KEYS])
+def test_odd_rows_are_judged_by_their_own_text(spark, small_partitions, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", broadcast_keys)
     quoted = (prose(1), prose(2), prose(4))
     benchmark = benchmark_of(spark, [(None, quoted[0]), (1, quoted[1]), (1, quoted[2]), (2, None), (3, "")])
     flags = rows_of(flag_contaminated(odd_documents(spark), benchmark))

@@ -96,9 +96,10 @@ def near_links(
         tiles.select(*this, F.explode(F.sequence("ones", F.col("ones") + radius)).alias("other_ones"))
         .join(shelves.toDF("pool", "other_ones", "tiles"), ["pool", "other_ones"])
         .withColumn("other_tile", F.explode(F.sequence(first_partner, F.col("tiles") - 1)))
+        # Tiles small enough to be broadcast would otherwise all be compared in one task.
+        .repartition(tasks, *this, *other[1:])
         .join(tiles, this)
         .join(tiles.toDF(*other, "right"), other)
-        .repartition(tasks, *this, *other[1:])
     )
 
     def compare(batches: Batches) -> Batches:

@@ -1,10 +1,13 @@
 """From raw documents to token files: quality rules, near-duplicate removal, decontamination, mixing, encoding.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the corpus.
+As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm import corpus
@@ -14,6 +17,7 @@ from orderlake.llm.quality_rules import drop_low_quality
 from orderlake.llm.queries import TARGET_WEIGHTS, manifest_of
 from orderlake.llm.simhash import drop_near_duplicates
 from orderlake.llm.token_files import write_token_files
+from orderlake.session import build_session
 from orderlake.sources.scratch import materialize, scratch_folder
 
 
@@ -61,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for _, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir))
     return encode(spark, docs, sf_dir, folder)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files and their manifest")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output).write.parquet(f"{arguments.output}/manifest")
+
+
+if __name__ == "__main__":
+    main()

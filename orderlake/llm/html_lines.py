@@ -40,13 +40,15 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING_ATTRIBUTE = re.compile("id|class|role|itemprop|hidden", re.IGNORECASE)
 
 
 def page_lines(html: str) -> tuple[list[str], str]:
     """The non-blank blocks of a page in order, with references decoded and white space collapsed, and their zones."""
-    reader, pieces = _LineReader(), _MARKUP.split(html)
+    reader, pieces = _LineReader(), _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.add_text(pieces[0])
     for slash, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5], strict=True):
         if slash:

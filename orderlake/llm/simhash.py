@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ RADIUS = 4
 HASH_SEED = 42
 TILE_SIZE = 16_384
 POOL_SIZE = 100_000
-# Comparisons per NumPy call, few enough to stay in the processor's cache.
+# Hashes or comparisons per NumPy call, few enough to stay in the processor's cache.
 _STRIP = 1 << 16
 
 
@@ -60,9 +60,11 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words end at ASCII white space, and only A to Z are lower-cased. A text shorter than a shingle is one shingle.
     """
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
+    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _STRIP):
+        ones += np.unpackbits(hashes[start : start + _STRIP].view(np.uint8)).reshape(-1, 64).sum(0, np.uint32)
     return int(np.packbits(ones > len(hashes) // 2).view("<i8")[0])
 
 

@@ -52,8 +52,9 @@ def test_lines_are_visible_blocks_with_references_decoded():
         ("<form><label>Search</label></form><form><div><h1>Title</h1><p>Text", ["Search", "Title", "Text"], "fuu"),
         ('<div class="page-with-sidebar"><article><p>Text</article><div ID=sidebar>More', ["Text", "More"], "pf"),
         ("<b>" * 50_000 + "deep" + "</i>" * 50_000 + "<a x='" * 50_001, ["deep"], "u"),
+        (f"a&#{'9' * 5000};b", ["a\ufffdb"], "u"),
     ],
-    ids=["quotes", "forms", "names", "hostile"],
+    ids=["quotes", "forms", "names", "hostile", "number"],
 )
 def test_zones_of_untidy_markup(page, lines, zones):
     assert page_lines(page) == (lines, zones)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from itertools import chain, combinations
 
 import numpy as np
@@ -80,11 +79,14 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     sieve = documents.sparkSession.sparkContext.broadcast(_sieve_of(tests))
     hits = _seed_rows(documents.select(row_key(), whole_text()), seeds, sieve).join(tests, "seed")
 
-    verified = hits.withColumn("equal", _equal_words(seeds)).withColumn("found", _verified_words(seeds))
+    windows = [(1 << seeds.window) - 1 << shift for shift in range(seeds.lead + 1)]
     lowest_bit = F.col("found").bitwiseAND(-F.col("found"))
     before = F.col("position") - seeds.lead - 1
     return (
-        verified.where("found != 0")
+        hits.withColumn("equal", _equal_words(seeds))
+        .withColumn("window", F.explode(F.lit(windows)))
+        .withColumn("found", F.col("equal").bitwiseAND(F.col("window")))
+        .where(F.bit_count("found") >= F.col("needed"))
         .groupBy("key", "item_id")
         .agg(
             F.min(before + F.length(F.bin(lowest_bit))).alias("first_word"),
@@ -180,10 +182,3 @@ def _equal_words(seeds: SpacedSeeds) -> Column:
         for place in range(seeds.lead + seeds.window)
     )
     return F.expr(" | ".join(bits))
-
-
-def _verified_words(seeds: SpacedSeeds) -> Column:
-    """The bits of ``equal`` that lie in a window with enough of them."""
-    windows = (F.col("equal").bitwiseAND((1 << seeds.window) - 1 << shift) for shift in range(seeds.lead + 1))
-    full = (F.when(F.bit_count(window) >= F.col("needed"), window).otherwise(0) for window in windows)
-    return reduce(lambda left, right: left.bitwiseOR(right), full)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.batches import Batches, in_portions, offsets_of, text_bytes
 from orderlake.llm.corpus import doc_id, whole_text
-from orderlake.llm.tokenizing import Encoder, Vocabulary, places_in
+from orderlake.llm.tokenizing import Encoder, Vocabulary, load_vocabulary, places_in
 from orderlake.sources.scratch import materialize
 
 # So many pre-tokens of so many bytes are broadcast at most: 21 MB with their counts.
@@ -32,7 +32,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | None = None, max_co
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select(doc_id(), whole_text())
-    vocabulary = Vocabulary.from_file(tokenizer_file)
+    vocabulary = load_vocabulary(tokenizer_file)
     pieces = materialize(_pieces_per_pre_token(texts, vocabulary))
     is_common = _is_common(pieces, max_common)
     common = context.broadcast(pieces.where(is_common).select("pre_token", "pieces").toArrow())

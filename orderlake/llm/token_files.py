@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from orderlake.llm.batches import PORTION_BYTES, Batches, in_portions
 from orderlake.llm.corpus import doc_id, whole_text
 from orderlake.llm.grammar import Grammar, compress
-from orderlake.llm.tokenizing import Encoder, Vocabulary
+from orderlake.llm.tokenizing import Encoder, load_vocabulary
 from orderlake.operators.running import running_totals
 
 END_ID = 2
@@ -58,7 +58,7 @@ def write_token_files(
     that of a mix. Null and empty texts are the end id alone. Repeated rows are each written, a text longer than
     ``shard_text_bytes`` makes its shard larger, other columns are ignored, and an empty table gives no shards.
     """
-    vocabulary = Vocabulary.from_file(tokenizer_file)
+    vocabulary = load_vocabulary(tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
 
     def build(batches: Batches) -> Batches:

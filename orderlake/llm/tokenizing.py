@@ -41,13 +41,13 @@ class Vocabulary:
     definition: str
     classes: np.ndarray
 
-    @classmethod
-    def from_file(cls, path: str | None = None) -> Vocabulary:
-        """Load a ``tokenizers`` file, which only the machine that starts the job needs to have."""
-        definition = Path(path or default_tokenizer_file()).read_text("utf-8")
-        if not _is_plain_byte_level(json.loads(definition)):
-            raise ValueError(f"{path} is not a byte-level tokenizer without normalizer, prefix space or dropout")
-        return cls(definition, _character_classes())
+
+def load_vocabulary(path: str | None = None) -> Vocabulary:
+    """Load a ``tokenizers`` file, which only the machine that starts the job needs to have."""
+    definition = Path(path or default_tokenizer_file()).read_text("utf-8")
+    if not _is_plain_byte_level(json.loads(definition)):
+        raise ValueError(f"{path} is not a byte-level tokenizer without normalizer, prefix space or dropout")
+    return Vocabulary(definition, _character_classes())
 
 
 @dataclass(frozen=True)

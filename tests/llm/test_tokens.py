@@ -18,12 +18,12 @@ from orderlake.llm import queries
 from orderlake.llm.grammar import compress
 from orderlake.llm.token_counts import count_tokens
 from orderlake.llm.token_files import write_token_files
-from orderlake.llm.tokenizing import Encoder, Vocabulary, default_tokenizer_file
+from orderlake.llm.tokenizing import Encoder, default_tokenizer_file, load_vocabulary
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, odd_documents, prose, sample_rows
 
 LIBRARY = Tokenizer.from_file(default_tokenizer_file())
-ENCODER = Encoder(Vocabulary.from_file())
+ENCODER = Encoder(load_vocabulary())
 FRAGMENTS = [*"' \n\t\x1c\x85\xa0　stmdrevlS1٣.é日🙂́", "'ll", "'re", "  ", "<|endoftext|>", "<|end", "oftext|>"]
 
 
@@ -51,7 +51,7 @@ def test_every_code_point_has_the_class_that_the_library_gives_it():
 
 def test_a_tokenizer_that_cuts_differently_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        Vocabulary.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+        load_vocabulary(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
 
 
 def test_counts_of_sample_documents(spark, small_dir):

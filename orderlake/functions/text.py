@@ -35,11 +35,19 @@ def to_ascii(text: Column) -> Column:
     The accented letters of Latin-1 are translated in one pass. Only other characters are looked up one by one.
     """
     latin = {char: form for char, form in _ascii_forms().items() if char <= "\xff" and len(form) == 1}
-    translated = F.translate(text, "".join(latin), "".join(latin.values()))
-    others = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"[^\x00-\x7f{''.join(latin)}]"), 0))
     form_of = F.from_json(F.lit(json.dumps(_ascii_forms(), ensure_ascii=False)), "map<string,string>")
-    folded = F.reduce(others, translated, lambda done, char: F.replace(done, char, F.ifnull(form_of[char], F.lit(""))))
-    return F.when(F.octet_length(text) == F.length(text), text).otherwise(folded)
+
+    def unless_ascii(value: Column, folded: Column) -> Column:
+        return F.when(F.octet_length(value) == F.length(value), value).otherwise(folded)
+
+    def fold_others(rest: Column) -> Column:
+        others = F.array_distinct(F.regexp_extract_all(rest, F.lit(r"[^\x00-\x7f]"), 0))
+        folded = F.reduce(others, rest, lambda done, char: F.replace(done, char, F.ifnull(form_of[char], F.lit(""))))
+        return unless_ascii(rest, folded)
+
+    # The array of one element lets the translation be used several times but computed once.
+    translated = F.array(F.translate(text, "".join(latin), "".join(latin.values())))
+    return unless_ascii(text, F.transform(translated, fold_others)[0])
 
 
 def clean_name(text: Column) -> Column:

@@ -23,6 +23,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 MAX_SIEVE_CELLS = 1 << 22
 # A seed sets the bits of its cell that these four of its 6-bit fields name.
 _SIEVE_FIELDS = (40, 46, 52, 58)
+# A hit is compared with each context of its seed up to this many. A seed with more is split by the words around it.
+MAX_CONTEXTS = 64
 
 
 def _cared_for(mask: str) -> list[int]:
@@ -58,6 +60,18 @@ class SpacedSeeds:
         """How many words before a seed a window that contains it can begin."""
         return self.window - min(map(len, self.masks))
 
+    def proofs(self, mask: str) -> list[int]:
+        """The smallest sets of words around a seed whose equality makes an overlap, as one bit for each word."""
+        seeded = {self.lead + offset for offset in _cared_for(mask)}
+        short_items = dict.fromkeys(range(len(mask), self.window - self.substitutions), 0)
+        found = set()
+        for length, substitutions in {self.window: self.substitutions, **short_items}.items():
+            for start in range(self.lead + len(mask) - length, self.lead + 1):
+                span = set(range(start, start + length))
+                for changed in combinations(span - seeded, substitutions):
+                    found.add(sum(1 << place for place in span.difference(changed)))
+        return sorted(found)
+
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row per document ``key`` and ``item_id`` that overlap, with the ``first_word`` and ``last_word`` found.
@@ -67,31 +81,31 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     A broadcast bit sieve of bounded size spares the join nearly all hashes that the benchmark does not have.
 
     An item too short to fill a window must be quoted whole, and one shorter than every mask (8 words by default)
-    is too common a phrase to match anything. Where items share a passage, the smallest id stands for them.
+    is too common a phrase to match anything. Of the items that match one window, the smallest id stands for all.
     """
     items = benchmark.select(F.col("item_id").alias("key"), whole_text())
     needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions))
     tests = materialize(
         _seed_rows(items, seeds)
-        .groupBy("seed", F.col("around").alias("expected"), needed.alias("needed"))
+        .groupBy("seed", "mask", F.col("around").alias("expected"), needed.alias("needed"))
         .agg(F.min("key").alias("item_id"))
     )
     sieve = documents.sparkSession.sparkContext.broadcast(_sieve_of(tests))
-    hits = _seed_rows(documents.select(row_key(), whole_text()), seeds, sieve).join(tests, "seed")
+    hits = _with_contexts(_seed_rows(documents.select(row_key(), whole_text()), seeds, sieve), tests, seeds)
 
     windows = [(1 << seeds.window) - 1 << shift for shift in range(seeds.lead + 1)]
-    lowest_bit = F.col("found").bitwiseAND(-F.col("found"))
     before = F.col("position") - seeds.lead - 1
+    first_word = before + F.length(F.bin(F.col("found").bitwiseAND(-F.col("found"))))
+    last_word = before + F.length(F.bin("found"))
     return (
         hits.withColumn("equal", _equal_words(seeds))
-        .withColumn("window", F.explode(F.lit(windows)))
+        .select("*", F.posexplode(F.lit(windows)).alias("shift", "window"))
         .withColumn("found", F.col("equal").bitwiseAND(F.col("window")))
         .where(F.bit_count("found") >= F.col("needed"))
-        .groupBy("key", "item_id")
-        .agg(
-            F.min(before + F.length(F.bin(lowest_bit))).alias("first_word"),
-            F.max(before + F.length(F.bin("found"))).alias("last_word"),
-        )
+        .groupBy("key", F.col("position") + F.col("shift"))
+        .agg(_of_first_item(first_word).alias("start"), _of_first_item(-last_word).alias("end"))
+        .groupBy("key", F.col("start.item_id").alias("item_id"))
+        .agg(F.min("start.value").alias("first_word"), F.max(-F.col("end.value")).alias("last_word"))
     )
 
 
@@ -114,6 +128,43 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     return without(documents, materialize(benchmark_overlaps(documents, benchmark, seeds).select("key").distinct()))
 
 
+def _with_contexts(hits: DataFrame, tests: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Pair each hit with the contexts of its seed in the benchmark, or with as many of them as can matter.
+
+    A stock phrase of the benchmark would pair all its items with all documents that use it. Such a seed is
+    extended by each of its ``proofs`` instead. Contexts that still agree are interchangeable, so one stands for them.
+    """
+    crowded = tests.groupBy("seed").count().where(F.col("count") > MAX_CONTEXTS).select("seed")
+    if crowded.isEmpty():
+        return hits.join(tests.drop("mask"), "seed")
+    crowded = materialize(crowded).withColumn("is_crowded", F.lit(True))
+    proofs = F.array(*(F.lit(seeds.proofs(mask)).cast("array<bigint>") for mask in seeds.masks))
+
+    def extended(rows: DataFrame, words: str) -> DataFrame:
+        own_proofs = F.when(F.col("is_crowded"), proofs[F.col("mask")]).otherwise(F.lit([0]))
+        return (
+            rows.join(crowded, "seed", "left")
+            .withColumn("proof", F.explode(own_proofs))
+            .withColumn("chosen", F.filter(words, lambda _, place: F.bit_get("proof", place) == 1))
+            .where(~F.array_contains("chosen", 0))
+            .withColumn("seed", F.xxhash64("seed", "proof", "chosen"))
+        )
+
+    contexts = materialize(
+        extended(tests, "expected")
+        .where("proof = 0 OR bit_count(proof) = needed")
+        .groupBy("seed", F.when(F.col("proof") == 0, F.struct("expected", "needed")))
+        .agg(_of_first_item(F.struct("expected", "needed")).alias("first"))
+        .select("seed", "first.item_id", "first.value.*")
+    )
+    return extended(hits, "around").join(contexts, "seed")
+
+
+def _of_first_item(value: Column) -> Column:
+    """An aggregate: the smallest ``item_id``, nulls last, with the least ``value`` that it has."""
+    return F.min(F.struct(F.isnull("item_id").alias("is_null"), "item_id", value.alias("value")))
+
+
 def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, sieve: Broadcast[np.ndarray] | None = None) -> DataFrame:
     """Each ``seed`` that passes the sieve, with the hashes of the words ``around`` it; 0 where the text has none."""
     reach = np.arange(-seeds.lead, seeds.window)
@@ -132,12 +183,13 @@ def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, sieve: Broadcast[np.ndarray
                     "key": portion["key"].take(owners),
                     "n_words": n_words[owners],
                     "position": places - starts[owners],
+                    "mask": np.full(len(places), number, np.int32),
                     "seed": hashes.view(np.int64)[places],
                     "around": pa.ListArray.from_arrays(np.arange(len(places) + 1) * len(reach), around),
                 }
                 yield pa.record_batch(columns)
 
-    added = "n_words bigint, position bigint, seed bigint, around array<bigint>"
+    added = "n_words bigint, position bigint, mask int, seed bigint, around array<bigint>"
     return texts.mapInArrow(run, f"{texts.select('key').schema.toDDL()}, {added}")
 
 

@@ -30,9 +30,10 @@ def overlaps(document: str, item: str) -> bool:
     return False
 
 
-@pytest.mark.parametrize("sieve_cells", [1, decontamination.MAX_SIEVE_CELLS])
-def test_altered_excerpts_are_found_as_by_trying_every_alignment(spark, monkeypatch, sieve_cells):
-    monkeypatch.setattr(decontamination, "MAX_SIEVE_CELLS", sieve_cells)
+@pytest.mark.parametrize("limits", [{}, {"MAX_SIEVE_CELLS": 1}, {"MAX_CONTEXTS": 0}], ids=str)
+def test_altered_excerpts_are_found_as_by_trying_every_alignment(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(decontamination, name, limit)
     chance = random.Random(3)
     items = [prose(900 + length, length) for length in (5, 8, 10, 12, 20, 40)]
 
@@ -48,6 +49,26 @@ def test_altered_excerpts_are_found_as_by_trying_every_alignment(spark, monkeypa
     assert rows_of(found, "key.doc_id", "item_id") == expected and 50 < len(expected) < 250
 
 
+def test_splitting_the_seeds_of_a_stock_phrase_changes_no_overlap(spark, monkeypatch):
+    chance = random.Random(5)
+
+    def around_the_phrase() -> str:
+        few = ["red", "green", "blue", "black", "white", "grey", "pink", "brown", "gold", "teal", "tan", "lime"]
+        before, after = (chance.choices(few, k=chance.randint(0, 3)) for _ in range(2))
+        return " ".join([*before, "which of the following answers is the best", *after])
+
+    items = [(number or None, around_the_phrase()) for number in range(150)]
+    items = [(number, text) for number, text in items if len(text.split()) > 9]
+    rows = [(number, around_the_phrase()) for number in range(250)]
+    documents, benchmark = documents_of(spark, rows), benchmark_of(spark, items)
+    split = rows_of(benchmark_overlaps(documents, benchmark), "key.doc_id", "item_id", "first_word", "last_word")
+    assert len({text for _, text in items}) > decontamination.MAX_CONTEXTS
+    monkeypatch.setattr(decontamination, "MAX_CONTEXTS", len(items))
+    whole = rows_of(benchmark_overlaps(documents, benchmark), "key.doc_id", "item_id", "first_word", "last_word")
+    expected = {number for number, text in rows if any(overlaps(text, item) for _, item in items)}
+    assert split == whole and {row[0] for row in split} == expected and 10 < len(expected) < 90
+
+
 def test_an_overlap_is_located_in_words(spark):
     documents = documents_of(spark, [(1, f"one two three {prose(7, 20)} four")])
     found = benchmark_overlaps(documents, benchmark_of(spark, [(9, prose(7, 20)), (5, prose(7, 20))]))

@@ -20,7 +20,7 @@ from orderlake.plans import declared, gold
 from orderlake.session import run_together
 from orderlake.shop import Shop, ShopData, StoredShop
 from orderlake.sources.lake import Lake, Layer
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import cached
 from orderlake.sources.warehouse import Warehouse
 from orderlake.table import Table
 
@@ -58,12 +58,11 @@ def check_sales(shop: Shop, items: DataFrame, orders: DataFrame, most_orders: in
 def publish_sales(layer: Layer, checked: DataFrame, months: Collection[int] | None = None) -> None:
     """Split sales with ``reason`` and ``load_number`` into the fact and its quarantine: all, or only ``months``.
 
-    This is the only way into either table, so no sale is ever in both.
+    This is the only way into either table, and both switch once both are written, so no sale is ever in both.
     """
-    checked = materialize(checked)
-    write = layer.write if months is None else partial(layer.replace_partitions, values=months)
     shares = {gold.LOADED_SALES: F.isnull("reason"), gold.QUARANTINE: F.isnotnull("reason")}
-    run_together(layer.spark, {table.name: partial(write, table, checked.where(own)) for table, own in shares.items()})
+    with cached(checked) as sales:
+        layer.write_together({table: sales.where(own) for table, own in shares.items()}, months)
 
 
 def publish_all_sales(shop: Shop, layer: Layer, load_number: int = 1) -> None:

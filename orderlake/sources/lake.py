@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.keys import latest_per_key
-from orderlake.session import apply_job_defaults
-from orderlake.sources import files
+from orderlake.session import apply_job_defaults, run_together
 from orderlake.sources.merge_table import MergeTable, laid_out, writer
 from orderlake.sources.scratch import scratch_folder
 from orderlake.table import Table
@@ -35,7 +34,7 @@ class Layer:
         return MergeTable(self.spark, f"{self.root}/{table.name}", table, combine)
 
     def path(self, table: Table) -> str:
-        """The Parquet folder of the table's last whole write."""
+        """The Parquet folder of the table's newest snapshot. Merged rows and borrowed partitions lie elsewhere."""
         if folder := self.stored(table).snapshot_folder():
             return folder
         raise MissingTable(f"no complete table at {self.stored(table).folder}")
@@ -62,20 +61,15 @@ class Layer:
         """Make a table that does not exist yet readable as an empty one."""
         self.stored(table).declare()
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Collection[object]) -> None:
-        """Replace the partitions named by ``values`` with their share of ``rows``; no other file is touched.
+    def write_together(self, loads: Mapping[Table, DataFrame], partitions: Collection[int] | None = None) -> None:
+        """Replace several tables, or only the named ``partitions`` of each, once the new rows of all are written.
 
-        Spark stages the new files and swaps them in at the end, so a write that fails leaves the earlier rows.
+        If one write fails, every table keeps its earlier rows. No stored file is changed or removed.
         """
-        path, partition, seen = self.path(table), F.col(table.partition.name), Observation()
-        chosen = laid_out(table, rows).where(partition.isin(*values))
-        output = writer(table, chosen.observe(seen, F.collect_set(partition).alias("values")))
-        output.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-        # A dynamic overwrite passes over partitions that got no rows, which would leave their old rows.
-        for value in set(values) - set(seen.get["values"]):
-            folder = f"{path}/{table.partition.name}={value}"
-            if files.exists(self.spark, folder):
-                table.conform(rows).limit(0).write.mode("overwrite").parquet(folder)
+        steps = {table.name: partial(self.stored(table).stage, rows, partitions) for table, rows in loads.items()}
+        staged = run_together(self.spark, steps)
+        for table in loads:
+            self.stored(table).mark_complete(staged[table.name])
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append each key that the table lacks, once, so that repeats and replays have no effect.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import groupby
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from orderlake.table import Table
 
 # Written after a folder's data. Spark skips files whose names start with an underscore.
 COMPLETE_MARKER = "_COMPLETE"
+# Lists the partition folders of earlier snapshots that also belong to this one.
+_BORROWED = "_BORROWED"
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
 
@@ -66,12 +70,35 @@ class MergeTable:
     def declare(self) -> None:
         """Make a new table readable as an empty one. No data file is written."""
         if self.is_new():
-            self._mark_complete(self.new_folder())
+            self.mark_complete(self.new_folder())
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows``, which hold each key once, the whole table."""
         self._write(self._live_parts(), batch, _SNAPSHOT, rows)
 
+    def stage(self, rows: DataFrame, partitions: Collection[int] | None = None) -> str:
+        """Write the next snapshot and return its folder, which no reader sees before ``mark_complete``.
+
+        With ``partitions``, only their share of ``rows`` is written, and all others are borrowed from where they lie.
+        """
+        live = self._live_parts()
+        folder, rows = self.new_folder(_next_batch(live)), laid_out(self.table, rows)
+        if partitions is None:
+            writer(self.table, rows).parquet(folder)
+            return folder
+        if len(live) != 1:
+            raise ValueError(f"replacing partitions needs a snapshot without deltas at {self.folder}")
+        (current,), column = live, self.table.partition.name
+        writer(self.table, rows.where(F.col(column).isin(*partitions))).parquet(folder)
+        own = (f"{current}/{name}" for name in files.matching(self.spark, self._path(f"{current}/{column}=*")))
+        replaced = {f"{column}={value}" for value in partitions}
+        kept = sorted(part for part in (*own, *self._borrowed(current)) if basename(part) not in replaced)
+        files.write_text(self.spark, f"{folder}/{_BORROWED}", "\n".join(kept))
+        return folder
+
+    def mark_complete(self, folder: str) -> None:
+        files.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}")
+
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
         """Combine ``rows`` with the stored rows of their keys, and insert those with new keys."""
         rows, live = self.table.conform(rows), self._live_parts()
@@ -89,7 +116,8 @@ class MergeTable:
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. They are left to the storage's retention rules."""
         live = self._live_parts()
-        return [self._path(name) for name in self._complete_parts() if name not in live]
+        needed = {*live, *(dirname(part) for name in live[:1] for part in self._borrowed(name))}
+        return [self._path(name) for name in self._complete_parts() if name not in needed]
 
     def _apply(self, snapshot: DataFrame, deltas: DataFrame | None) -> DataFrame:
         """With few changes only the rows that they may touch are shuffled; with many, all rows are, once.
@@ -116,24 +144,28 @@ class MergeTable:
         newest_snapshot = max((index for index, name in enumerate(parts) if name.endswith(_SNAPSHOT)), default=0)
         return parts[newest_snapshot:]
 
+    def _borrowed(self, snapshot: str) -> list[str]:
+        listing = self._path(f"{snapshot}/{_BORROWED}")
+        return files.read_text(self.spark, listing).splitlines() if files.exists(self.spark, listing) else []
+
     def _read_parts(self, live: list[str]) -> tuple[DataFrame, DataFrame | None]:
         """The snapshot, which is empty for a new table, and the rows of all deltas if there are any."""
         if not live:
             return self.table.empty(self.spark), None
         ddl, partition = self.table.ddl, self.table.partition
         reader = self.spark.read.schema(f"{ddl}, {partition.name} {partition.dtype}" if partition else ddl)
-        snapshot, *deltas = map(self._path, live)
-        return reader.parquet(snapshot), reader.parquet(*deltas) if deltas else None
+        first, *later = map(self._path, live)
+        snapshot, deltas = reader.parquet(first), reader.parquet(*later) if later else None
+        for lender, parts in groupby(map(self._path, self._borrowed(live[0])), dirname):
+            snapshot = snapshot.unionByName(reader.option("basePath", lender).parquet(*parts), allowMissingColumns=True)
+        return snapshot, deltas
 
     def _write(self, live: list[str], batch: int | None, kind: str, rows: DataFrame) -> None:
         batch = _next_batch(live) if batch is None else batch
         if batch >= _next_batch(live):
             folder = self.new_folder(batch, kind)
             writer(self.table, laid_out(self.table, rows)).parquet(folder)
-            self._mark_complete(folder)
-
-    def _mark_complete(self, folder: str) -> None:
-        files.write_text(self.spark, f"{folder}/{COMPLETE_MARKER}")
+            self.mark_complete(folder)
 
 
 def laid_out(table: Table, rows: DataFrame) -> DataFrame:

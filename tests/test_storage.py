@@ -53,7 +53,7 @@ def test_a_write_that_fails_midway_leaves_the_earlier_rows(spark, lake, table):
         lake.gold.write(table, failing)
     if table.partition:
         with pytest.raises(Exception, match="made-up failure"):
-            lake.gold.replace_partitions(table, failing, [0])
+            lake.gold.write_together({table: failing}, [0])
     assert rows_of(lake.gold.read(table), "name") == [("old",)]
     lake.gold.write(table, counts(spark, ("new", 2)))
     assert rows_of(lake.gold.read(table), "name") == [("new",)] and rows_of(opened, "name") == [("old",)]
@@ -61,12 +61,27 @@ def test_a_write_that_fails_midway_leaves_the_earlier_rows(spark, lake, table):
 
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(spark, lake):
     lake.gold.write(BY_TENS, counts(spark, ("a", 1), ("b", 11), ("c", 21)))
-    spared = file_states(f"{lake.gold.path(BY_TENS)}/tens=0")
-    lake.gold.replace_partitions(BY_TENS, counts(spark, ("ignored", 2), ("d", 12)), [1, 2, 3])
+    first, opened = lake.gold.path(BY_TENS), lake.gold.read(BY_TENS)
+    spared = file_states(first)
+    lake.gold.write_together({BY_TENS: counts(spark, ("ignored", 2), ("d", 12))}, [1, 2, 3])
+    second = lake.gold.path(BY_TENS)
     assert rows_of(lake.gold.read(BY_TENS)) == [("a", 1, 0), ("d", 12, 1)]
-    lake.gold.replace_partitions(BY_TENS, BY_TENS.empty(spark), [1])
+    lake.gold.write_together({BY_TENS: BY_TENS.empty(spark)}, [1])
     assert rows_of(lake.gold.read(BY_TENS)) == [("a", 1, 0)]
-    assert file_states(f"{lake.gold.path(BY_TENS)}/tens=0") == spared
+    assert rows_of(lake.gold.read(replace(BY_TENS, partition=None)), "name") == [("a",)]
+    assert all(f"{first}/tens=0/" in path for path in lake.gold.read(BY_TENS).inputFiles())
+    assert file_states(first) == spared and rows_of(opened, "name") == [("a",), ("b",), ("c",)]
+    assert lake.gold.stored(BY_TENS).superseded_folders() == [second]
+
+
+@pytest.mark.parametrize("partitions", [None, [0]])
+def test_tables_written_together_all_stay_as_they_were_if_one_write_fails(spark, lake, partitions):
+    twin = replace(BY_TENS, name="twin")
+    lake.gold.write_together(dict.fromkeys((BY_TENS, twin), counts(spark, ("old", 1))))
+    failing = broken(spark.range(2).selectExpr("'a' AS name"))
+    with pytest.raises(Exception, match="made-up failure"):
+        lake.gold.write_together({BY_TENS: counts(spark, ("new", 2)), twin: failing}, partitions)
+    assert rows_of(lake.gold.read(BY_TENS)) == rows_of(lake.gold.read(twin)) == [("old", 1, 0)]
 
 
 def test_each_key_is_appended_once(spark, lake):

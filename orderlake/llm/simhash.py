@@ -22,7 +22,9 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 HASH_SEED = 42
 TILE_SIZE = 16_384
-POOL_SIZE = 100_000
+POOL_SIZE = 16_384
+# Pools multiply what is shuffled, so a corpus is only dealt into them once it fills more than this many.
+MIN_POOLS = 32
 # Hashes or comparisons per NumPy call, few enough to stay in the processor's cache.
 _STRIP = 1 << 16
 
@@ -118,14 +120,17 @@ def pool_masks(count: int, radius: int, pool_size: int) -> list[int]:
 
     Of ``radius + k`` disjoint blocks of bits, ``k`` must be equal. The blocks are chosen to need the fewest
     comparisons for ``count`` fingerprints, without making pools much smaller than ``pool_size``. For a
-    corpus of a few pools' size that is the single mask zero, which puts everything in one pool.
+    corpus of up to ``MIN_POOLS`` pools that is the single mask zero, which puts everything in one pool.
     """
     if not 0 <= radius < 63:
         raise ValueError("the radius must be from 0 to 62")
+    if count <= MIN_POOLS * pool_size:
+        return [0]
 
     def comparisons(layout: tuple[int, int]) -> int:
+        """For one fingerprint. Shuffling it once more counts as much as comparing it with a pool."""
         equal, width = layout
-        return math.comb(radius + equal, equal) * max(count >> equal * width, pool_size)
+        return math.comb(radius + equal, equal) * (pool_size + max(count >> equal * width, pool_size))
 
     layouts = ((equal, width) for equal in range(1, 5) for width in range(1, 63 // (radius + equal) + 1))
     equal, width = min([(0, 0), *layouts], key=comparisons)

@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from orderlake.llm import queries
-from orderlake.llm.simhash import drop_near_duplicates, near_links, pool_masks, simhash_groups
+from orderlake.llm.simhash import POOL_SIZE, drop_near_duplicates, near_links, pool_masks, simhash_groups
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, odd_documents, sample_rows
 
@@ -69,6 +69,7 @@ def test_a_dense_cluster_yields_few_edges(spark):
 
 def test_pools_keep_the_work_per_fingerprint_bounded():
     assert pool_masks(400_000, 4, 100_000) == [0]
+    assert [len(pool_masks(count, 4, POOL_SIZE)) for count in (500_000, 10**6, 10**8, 5 * 10**10)] == [1, 5, 5, 15]
     masks, chance = pool_masks(5 * 10**10, 4, 100_000), random.Random(1)
     assert len(masks) == 15 and all(5 * 10**10 >> mask.bit_count() <= 100_000 for mask in masks)
     for _ in range(2000):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -32,6 +34,14 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
         cuts = np.searchsorted(offsets, np.arange(parts) * offsets[-1] // parts)
         for start, end in pairwise(np.unique([*cuts, len(batch)])):
             yield batch.slice(start, end - start)
+            release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand back what the allocators hoard. Spark reuses its Python workers, which would stay at their largest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

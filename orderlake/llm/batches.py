@@ -14,10 +14,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PORTION_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of about one portion, unless the session already has a limit of its own.
+
+    Spark's default is 64 MB, and a task holds its batch several times over, all of it outside the JVM's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, PORTION_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, without a copy, and the ``len(texts) + 1`` offsets that delimit them."""
     texts = texts.cast(pa.large_binary())
@@ -30,8 +42,9 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
     """Cut batches into even parts that exceed ``size`` bytes of ``column`` by less than one row."""
     for batch in batches:
         _, offsets = text_bytes(batch[column])
-        parts = offsets[-1] // size + 1
-        cuts = np.searchsorted(offsets, np.arange(parts) * offsets[-1] // parts)
+        before_last = offsets[len(batch) - 1]
+        parts = before_last // size + 1
+        cuts = np.searchsorted(offsets, np.arange(parts) * before_last // parts)
         for start, end in pairwise(np.unique([*cuts, len(batch)])):
             yield batch.slice(start, end - start)
             release_freed_memory()
@@ -60,4 +73,4 @@ def map_texts(
         for portion in in_portions(batches, source):
             yield pa.record_batch([*portion.drop_columns(source).columns, *compute(portion[source])], arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)

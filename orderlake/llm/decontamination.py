@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from orderlake.llm.batches import Batches, in_portions, offsets_of
+from orderlake.llm.batches import Batches, in_portions, map_batches, offsets_of
 from orderlake.llm.corpus import row_key, whole_text, without
 from orderlake.sources.scratch import materialize
 
@@ -190,7 +190,7 @@ def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, sieve: Broadcast[np.ndarray
                 yield pa.record_batch(columns)
 
     added = "n_words bigint, position bigint, mask int, seed bigint, around array<bigint>"
-    return texts.mapInArrow(run, f"{texts.select('key').schema.toDDL()}, {added}")
+    return map_batches(texts, run, f"{texts.select('key').schema.toDDL()}, {added}")
 
 
 def _word_hashes(texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray]:

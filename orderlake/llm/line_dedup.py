@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from orderlake.llm.batches import Batches, in_portions
+from orderlake.llm.batches import Batches, in_portions, map_batches
 from orderlake.llm.corpus import doc_id, row_key, whole_text
 from orderlake.llm.cuckoo import CuckooFilter
 from orderlake.sources import files
@@ -135,7 +135,7 @@ class LineIndex:
                 yield pa.record_batch(columns, ["doc_id", "text", "n_lines", "n_dropped"])
 
         marked = texts.join(materialize(losses), "key", "left").select("key.doc_id", "text", "lost")
-        return marked.mapInArrow(run, "doc_id bigint, text string, n_lines bigint, n_dropped bigint")
+        return map_batches(marked, run, "doc_id bigint, text string, n_lines bigint, n_dropped bigint")
 
     def _suspects(self, texts: DataFrame, max_broadcast_bytes: int) -> DataFrame:
         """The lines that a filter does not clear. Shards beyond the broadcast limit clear none."""
@@ -155,7 +155,7 @@ class LineIndex:
                     is_suspect[routes == shard] = cuckoo.contains(hashes[routes == shard])
                 yield lines.filter(is_suspect)
 
-        return texts.mapInArrow(run, f"line binary, {texts.select('key').schema.toDDL()}")
+        return map_batches(texts, run, f"line binary, {texts.select('key').schema.toDDL()}")
 
     def _updated(self, references: DataFrame, touched: DataFrame, new_counts: DataFrame) -> LineIndex:
         """Replace the counts of the ``touched`` lines, and move those that crossed the threshold in or out."""
@@ -194,7 +194,7 @@ def _references(documents: DataFrame, rule: LineRule) -> DataFrame:
     def run(batches: Batches) -> Batches:
         return (_lines_of(portion, "doc_id", rule) for portion in in_portions(batches))
 
-    return documents.select(doc_id(), whole_text()).mapInArrow(run, _TABLES["references"])
+    return map_batches(documents.select(doc_id(), whole_text()), run, _TABLES["references"])
 
 
 def _counted(references: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from orderlake.llm.batches import Batches, in_portions, map_texts
+from orderlake.llm.batches import Batches, in_portions, map_batches, map_texts
 from orderlake.llm.corpus import whole_text
 from orderlake.llm.html_lines import FURNITURE, PROSE, UNMARKED, page_lines
 from orderlake.operators.running import in_even_blocks
@@ -49,12 +49,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     identity = F.unhex(F.md5(F.concat_ws("#", "host", "path", F.hex("outline")))).alias("identity")
     outlines = map_texts(located.select("host", "path", "html"), _outlines, "outline binary", "html")
     paired = _with_neighbours(_with_layout(outlines.where("host IS NOT NULL AND length(outline) > 0")))
-    shared = materialize(paired.select(identity, "*").mapInArrow(_align, "identity binary, shared array<array<int>>"))
+    aligned = map_batches(paired.select(identity, "*"), _align, "identity binary, shared array<array<int>>")
+    shared = materialize(aligned)
 
     parsed = map_texts(located, _packed_lines, "outline binary, zones string, lines binary", "html")
     joined = parsed.select(identity, "page_id", "url", "zones", "lines").join(shared, "identity", "left")
     added = "text string, n_shared_lines bigint, n_other_lines bigint"
-    return joined.drop("identity").mapInArrow(_rebuild, f"{pages.select('page_id', 'url').schema.toDDL()}, {added}")
+    return map_batches(joined.drop("identity"), _rebuild, f"{pages.select('page_id', 'url').schema.toDDL()}, {added}")
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:

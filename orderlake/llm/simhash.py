@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orderlake.llm.batches import Batches, map_texts
+from orderlake.llm.batches import Batches, map_batches, map_texts
 from orderlake.llm.corpus import keyed_records, row_key, whole_text, without
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import join_aggregate
@@ -112,7 +112,7 @@ def near_links(
                 ends = _spanning_links(left.values.to_numpy(), right.values.to_numpy(), radius)
                 yield pa.record_batch(ends, ["a", "b"])
 
-    return pairs.select("left", "right").mapInArrow(compare, "a bigint, b bigint")
+    return map_batches(pairs.select("left", "right"), compare, "a bigint, b bigint")
 
 
 def pool_masks(count: int, radius: int, pool_size: int) -> list[int]:

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import Batches, in_portions, offsets_of, text_bytes
+from orderlake.llm.batches import Batches, in_portions, map_batches, offsets_of, text_bytes
 from orderlake.llm.corpus import doc_id, whole_text
 from orderlake.llm.tokenizing import Encoder, Vocabulary, load_vocabulary, places_in
 from orderlake.sources.scratch import materialize
@@ -64,13 +64,9 @@ def _pieces_per_pre_token(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame
         for batch in batches:
             yield batch.append_column("pieces", pa.array(encoder.count_pieces(batch["pre_token"]), pa.int32()))
 
-    return (
-        texts.select("text")
-        .mapInArrow(tally, "pre_token string, times bigint")
-        .groupBy("pre_token")
-        .agg(F.sum("times").alias("times"))
-        .mapInArrow(count_pieces, "pre_token string, times bigint, pieces int")
-    )
+    tallies = map_batches(texts.select("text"), tally, "pre_token string, times bigint")
+    totals = tallies.groupBy("pre_token").agg(F.sum("times").alias("times"))
+    return map_batches(totals, count_pieces, "pre_token string, times bigint, pieces int")
 
 
 def _is_common(pieces: DataFrame, max_common: int) -> Column:
@@ -105,4 +101,4 @@ def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast[pa.
             ):
                 yield pa.record_batch(columns, ["doc_id", "n_bytes", "pre_token", "times"])
 
-    return texts.mapInArrow(run, "doc_id bigint, n_bytes bigint, pre_token string, times bigint")
+    return map_batches(texts, run, "doc_id bigint, n_bytes bigint, pre_token string, times bigint")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderlake.llm.batches import PORTION_BYTES, Batches, in_portions
+from orderlake.llm.batches import PORTION_BYTES, Batches, in_portions, map_batches
 from orderlake.llm.corpus import doc_id, whole_text
 from orderlake.llm.grammar import Grammar, compress
 from orderlake.llm.tokenizing import Encoder, load_vocabulary
@@ -80,7 +80,7 @@ def write_token_files(
             }
             yield pa.RecordBatch.from_pylist([shard], schema)
 
-    shards = _in_runs(documents, keep_order).mapInArrow(build, _SHARDS)
+    shards = map_batches(_in_runs(documents, keep_order), build, _SHARDS)
     shards.write.options(**_WRITE_OPTIONS).parquet(f"{folder}/shards")
     written = TokenFiles(documents.sparkSession, folder)
     ends = running_totals(written.shards.select("run", "part", "n_tokens"), ["run", "part"], {"end": F.col("n_tokens")})
@@ -106,7 +106,7 @@ class TokenFiles:
     def documents(self) -> DataFrame:
         """``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit) of every document."""
         placed = self.shards.join(self.index, ["run", "part"])
-        return placed.mapInArrow(_decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        return map_batches(placed, _decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
     def window(self, start: int, length: int) -> np.ndarray:
         """Up to ``length`` ids from position ``start`` on, such as one training sample. No other id is decoded."""

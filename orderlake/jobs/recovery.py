@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,12 @@ _RUN_ID = "rehearsal"
 class _CrashingLayer(Layer):
     """A layer in which the write of the sales fact never finishes, and leaves its files behind."""
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        if table.name == gold.SALES.name:
-            rows.write.parquet(self.stored(table).new_folder())
-            raise InterruptedError(f"stopped while writing {table.name}")
-        super().write(table, rows)
+    def write_together(self, loads: Mapping[Table, DataFrame], partitions: Collection[int] | None = None) -> None:
+        for table, rows in loads.items():
+            if table.name == gold.SALES.name:
+                self.stored(table).stage(rows, partitions)
+                raise InterruptedError(f"stopped while writing {table.name}")
+        super().write_together(loads, partitions)
 
 
 def crash_in_gold(deployment: Deployment, run_id: str) -> None:

@@ -86,6 +86,21 @@ def test_a_final_failure_ends_the_run_and_its_id_resumes_it(spark, empty_dir, fl
         daily.run(trial, ["platinum"])
 
 
+def test_a_rehearsed_restart_stops_in_gold_and_repeats_only_that_stage(spark, tmp_path, monkeypatch):
+    calls, stages = [], dict(daily.STAGES)
+
+    def noted(name: str, deployment: Deployment) -> None:
+        calls.append(name)
+        stages[name](deployment)
+
+    for name in stages:
+        monkeypatch.setitem(daily.STAGES, name, partial(noted, name))
+    data_dir = write_shop(tmp_path / "extracts", plain_tables())
+    months = recovery.daily_run_restart(spark, data_dir)
+    assert calls == ["bronze", "silver", "gold", "gold"]
+    assert rows_of(months, "item_count", "order_count") == [(1, 1)]
+
+
 @pytest.fixture(scope="module")
 def resumed(spark, small_dir, tmp_path_factory):
     """A run that crashed in its gold stage and was then resumed to its end, with what was seen in between."""
